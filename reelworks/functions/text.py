@@ -12,7 +12,10 @@ LIST_SEPARATOR = "/"
 # The characters that Python's str.split() treats as white space. Java's \s knows only six of them.
 _SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
-_TERM = r"(?=(\p{IsHan}{2}|[\p{L}\p{N}&&\P{IsHan}]++))(?:\p{IsHan}|\1)"
+
+# The common Chinese characters. A term is two of them, overlapping, or a run of other letters and digits.
+_HAN = r"[\x{3400}-\x{9FFF}]"
+_TERM = rf"(?=({_HAN}{{2}}|(?!{_HAN})[\p{{L}}\p{{N}}&&[^{_HAN}]]++))(?:{_HAN}|\1)"
 
 
 def words(text: ColumnOrName) -> Column:

@@ -56,13 +56,18 @@ class AnalysisResult:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*_COMBINED_COLUMNS)
 
 
+def prepare_films(spark: SparkSession, source: str) -> DataFrame:
+    """The complete films in the CSV files at ``source``, parsed and de-duplicated once."""
+    typed = preparation.convert(read_catalog(spark, source))
+    return materialize(preparation.analysis_base(typed, catalog.FILE_ORDER))
+
+
 def run(spark: SparkSession, source: str, output: str | None = None) -> AnalysisResult:
     """Analyse the CSV files at ``source``; with ``output``, store each report as a table below it.
 
     The films are left registered as ``movies``, so further SQL sees what the reports saw.
     """
-    typed = preparation.convert(read_catalog(spark, source))
-    films = preparation.register_films(materialize(preparation.analysis_base(typed, catalog.FILE_ORDER)))
+    films = preparation.register_films(prepare_films(spark, source))
     report("Overview", reports.overview(films))
 
     results = {name: _with_positions(build(films)) for name, build in REPORTS.items()}

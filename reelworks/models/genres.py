@@ -1,6 +1,6 @@
 """Predicting a film's leading genre from its synopsis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.text import leading_token, terms
@@ -8,9 +8,10 @@ from reelworks.models.holdout import Prediction, is_test, is_train, role
 from reelworks.operators.joins import attach
 from reelworks.sources.scratch import materialize
 
-# A term is a clue to a genre if they share this many films, and more than chance would give them
-# both by a factor and by a number of standard deviations.
+# A term is a clue to a genre if they share enough films: in number, as a share of the term's films,
+# and compared with what chance would give, both as a factor and in standard deviations.
 MIN_SHARED_FILMS = 2
+MIN_SHARE = 0.1
 MIN_LIFT = 1.5
 MIN_DEVIATIONS = 3
 
@@ -23,7 +24,7 @@ def predict_genres(films: DataFrame) -> Prediction:
 
     The model is naive Bayes over the terms that are real clues. It is a table of term, genre and
     weight that is applied by a join, so neither the vocabulary nor the genres need fit in memory, and
-    a word that every film uses costs nothing.
+    a word that every film uses adds no rows.
     """
     label = F.trim(leading_token("genres"))
     examples = materialize(
@@ -32,28 +33,28 @@ def predict_genres(films: DataFrame) -> Prediction:
         )
     )
     train = examples.where(is_train()).select(F.col("label").alias("genre"), "terms")
-    priors = train.groupBy("genre").agg((F.count(F.lit(1)) / train.agg(F.count(F.lit(1))).scalar()).alias("prior"))
-    priors = materialize(priors)
-    commonest = priors.orderBy(F.desc("prior"), "genre").first()
-    fallback, fallback_odds = (None, 0.0) if commonest is None else (commonest.genre, _log_odds(F.lit(commonest.prior)))
+    train_films = train.agg(F.count(F.lit(1))).scalar()
+    priors = materialize(train.groupBy("genre").agg((F.count(F.lit(1)) / train_films).alias("prior")))
+    commonest, its_prior = priors.orderBy(F.desc("prior"), "genre").first() or (None, 0.5)
 
+    # A film leaves the commonest genre only for one whose clues outweigh that genre's head start.
     best = (
         attach(examples.select("movie_id", F.explode("terms").alias("term")), _clues(train, priors), ["term"])
         .groupBy("movie_id", "genre")
-        .agg((F.sum("weight") + _log_odds(F.max("prior"))).alias("odds"))
-        .where(F.col("odds") > fallback_odds)
+        .agg(F.round(F.sum("weight") + _log_odds(F.max("prior")), 9).alias("odds"))
+        .where(F.col("odds") > _log_odds(F.lit(its_prior)))
         .groupBy("movie_id")
-        .agg(F.min_by("genre", F.struct(-F.round("odds", 9), "genre")).alias("genre"))
+        .agg(F.min_by("genre", F.struct(-F.col("odds"), "genre")).alias("genre"))
     )
     predicted = materialize(
         examples.drop("terms")
         .join(best, "movie_id", "left")
-        .withColumn("predicted_genre", F.coalesce("genre", F.lit(fallback)))
+        .withColumn("predicted_genre", F.coalesce("genre", F.lit(commonest)))
     )
     evaluation = predicted.where(is_test()).agg(
         F.count(F.lit(1)).alias("test_films"),
         F.avg((F.col("label") == F.col("predicted_genre")).cast("int")).alias("model_accuracy"),
-        F.avg((F.col("label") == fallback).cast("int")).alias("commonest_accuracy"),
+        F.avg((F.col("label") == F.lit(commonest)).cast("int")).alias("commonest_accuracy"),
     )
     return Prediction(predicted.select("movie_id", "role", "predicted_genre"), evaluation)
 
@@ -65,14 +66,20 @@ def _clues(train: DataFrame, priors: DataFrame) -> DataFrame:
         .groupBy("term", "genre")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    term_films = counts.groupBy("term").agg(F.sum("shared").alias("films"))
     shared, films, prior = F.col("shared"), F.col("films"), F.col("prior")
+    candidates = attach(
+        counts.where(shared >= MIN_SHARED_FILMS), counts.groupBy("term").agg(F.sum("shared").alias("films")), ["term"]
+    )
     expected = films * prior
-    stands_out = (shared >= MIN_LIFT * expected) & (shared - expected >= MIN_DEVIATIONS * F.sqrt(expected * (1 - prior)))
+    is_clue = (
+        (shared >= MIN_SHARE * films)
+        & (shared >= MIN_LIFT * expected)
+        & (shared - expected >= MIN_DEVIATIONS * F.sqrt(expected * (1 - prior)))
+    )
     weight = _log_odds((shared + PRIOR_FILMS * prior) / (films + PRIOR_FILMS)) - _log_odds(prior)
-    candidates = attach(attach(counts.where(shared >= MIN_SHARED_FILMS), term_films, ["term"]), priors, ["genre"])
-    return materialize(candidates.where(stands_out).select("term", "genre", "prior", weight.alias("weight")))
+    clues = attach(candidates, priors, ["genre"]).where(is_clue)
+    return materialize(clues.select("term", "genre", "prior", weight.alias("weight")))
 
 
-def _log_odds(probability):
+def _log_odds(probability: Column) -> Column:
     return F.log(probability) - F.log1p(-probability)

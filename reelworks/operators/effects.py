@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.linear import solve
@@ -24,52 +24,43 @@ def additive_effects(
     against whole factors, which takes longer the more rows there are.
     """
     terms = _count_levels_and_pairs(df, factors, outcome)
-    levels = terms.where(F.col("row") == F.col("column")).select(
-        F.col("row").alias("id"), _factor_of("row").alias("centre"), "rows", "total", "squares"
+    levels = terms.where(F.col("a") == F.col("b")).select(
+        F.col("a").alias("id"), F.substring_index("a", ":", 1).alias("centre"), "rows", "target", "squares"
     )
     typical_size = levels.agg(F.sqrt(F.sum("squares") / F.sum("rows"))).first()[0] or 0.0
 
-    unknowns = levels.select("id", (F.col("rows") + penalty).alias("diagonal"), F.col("total").alias("target")).union(
-        levels.groupBy("centre").agg(F.count(F.lit(1)) * penalty, F.lit(0.0))
+    centres = levels.groupBy(F.col("centre").alias("id")).agg((F.count(F.lit(1)) * penalty).alias("diagonal"))
+    unknowns = levels.withColumn("diagonal", F.col("rows") + penalty).unionByName(
+        centres.withColumn("target", F.lit(0.0)), allowMissingColumns=True
     )
-    one_way = (
-        terms.where(F.col("row") != F.col("column"))
-        .select("row", "column", F.col("rows").cast("double").alias("value"))
-        .union(levels.select("id", "centre", F.lit(-penalty)))
-    )
-    couplings = materialize(one_way.union(one_way.select("column", "row", "value")))
+    shared_rows = terms.where(F.col("a") != F.col("b")).select("a", "b", F.col("rows").alias("value"))
+    couplings = shared_rows.union(levels.select("id", "centre", F.lit(-penalty)))
     solution = solve(unknowns, couplings, tolerance=accuracy * typical_size * penalty)
 
-    centres = solution.where(F.col("id").isin([str(index) for index in range(len(factors))]))
-    return (
-        levels.join(solution, "id")
-        .join(F.broadcast(centres.toDF("centre", "centre_x")), "centre")
-        .select(
-            F.get(F.lit(list(factors)), F.col("centre").cast("int")).alias("factor"),
-            F.substr("id", F.length("centre") + 2).alias("level"),
-            F.col("rows").alias("row_count"),
-            (F.col("x") - F.col("centre_x")).alias("effect"),
-            centres.agg(F.sum("x")).scalar().alias("constant"),
-        )
+    centre_of = dict(solution.where(F.col("centre").isNull()).select("id", "x").take(len(factors)))
+    index = F.col("centre").cast("int")
+    centre = F.get(F.lit([centre_of.get(str(number), 0.0) for number in range(len(factors))]), index)
+    return solution.where(F.col("centre").isNotNull()).select(
+        F.get(F.lit(list(factors)), index).alias("factor"),
+        F.substr("id", F.length("centre") + 2).alias("level"),
+        F.col("rows").alias("row_count"),
+        (F.col("x") - centre).alias("effect"),
+        F.lit(float(sum(centre_of.values()))).alias("constant"),
     )
 
 
 def _count_levels_and_pairs(df: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
-    """Totals per level (``row`` equals ``column``) and per two levels that occur together.
+    """Totals per level (``a`` equals ``b``) and per two levels that occur together.
 
     A level's id is ``<factor number>:<level>``; the factor number alone is its centre's id.
     """
     ids = [F.concat(F.lit(f"{index}:"), factor) for index, factor in enumerate(factors)]
     pairs = [(level, level) for level in ids] + list(combinations(ids, 2))
-    cells = F.inline(F.array(*[F.struct(row.alias("row"), column.alias("column")) for row, column in pairs]))
+    cells = F.inline(F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in pairs]))
     value = F.col(outcome)
     totals = (
         df.select(cells, outcome)
-        .groupBy("row", "column")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("target"), F.sum(value * value).alias("squares"))
     )
     return materialize(totals)
-
-
-def _factor_of(level_id: str) -> Column:
-    return F.substring_index(level_id, ":", 1)

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import attach
@@ -39,25 +39,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 5e-5) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-4) -> DataFrame:
     """Each ``node``'s ``degree`` and weighted PageRank; the ``rank`` values add up to 1.
 
-    Nodes are text and each edge is given once, with a positive ``weight``. On an undirected graph,
-    rank divided by a node's total weight solves a symmetric linear system, and a residual under
-    ``accuracy`` of the teleport share bounds every node's relative error by the same figure.
+    Each edge is given once, with a positive ``weight``. On an undirected graph, PageRank is a node's
+    share of all weight plus a correction that solves a symmetric linear system. Solving it until no
+    residual exceeds ``accuracy`` of the teleport share bounds every relative error by that figure.
     """
-    both_ways = F.inline(F.array(*[F.struct(F.col(x).alias("row"), F.col(y).alias("column")) for x, y in ("ab", "ba")]))
-    links = materialize(edges.select(both_ways, "weight"))
-    nodes = links.groupBy(F.col("row").alias("id")).agg(
-        F.sum("weight").alias("diagonal"), F.count(F.lit(1)).alias("degree")
+    edges = materialize(edges)
+    nodes = (
+        edges.select(F.explode(F.array("a", "b")).alias("id"), "weight")
+        .groupBy("id")
+        .agg(F.sum("weight").alias("diagonal"), F.count(F.lit(1)).alias("degree"))
     )
-    couplings = links.withColumn("value", -damping * F.col("weight"))
-    # Every target is 1 and the result is scaled afterwards, so the nodes need not be counted.
-    solution = solve(nodes.withColumn("target", F.lit(1.0)), couplings, tolerance=accuracy / 2)
-    ranks = nodes.join(solution, "id").withColumn("rank", F.col("x") * F.col("diagonal"))
-    total = ranks.agg(F.sum("rank")).scalar()
-    return ranks.select(F.col("id").alias("node"), "degree", (F.col("rank") / total).alias("rank"))
+    size, total_weight = nodes.agg(F.count(F.lit(1)), F.sum("diagonal")).first()
+    teleport = (1 - damping) / max(size, 1)
+    share = F.col("diagonal") / F.lit(total_weight)
+    solution = solve(
+        nodes.withColumn("target", teleport - (1 - damping) * share),
+        edges.withColumn("value", -damping * F.col("weight")),
+        tolerance=accuracy * teleport,
+    )
+    return solution.select(F.col("id").alias("node"), "degree", (share + F.col("x") * F.col("diagonal")).alias("rank"))
 
 
-def _preferred_end(step: int):
+def _preferred_end(step: int) -> Column:
     return F.when(F.xxhash64("a", F.lit(step)) <= F.xxhash64("b", F.lit(step)), F.col("a")).otherwise(F.col("b"))

@@ -1,16 +1,26 @@
 """Solving a sparse linear system whose matrix and solution are both DataFrames."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import attach
-from reelworks.sources.scratch import cut_lineage
+from reelworks.sources.scratch import cut_lineage, materialize
 
 MAX_STEPS = 500
 
-# The search direction is broadcast while it measures less than this, and shuffled beyond.
-BROADCAST_BYTES = 32 * 1024**2
-_ROW_BYTES = 48
+# The search direction, two numbers per unknown, is broadcast up to this many unknowns and shuffled beyond.
+MAX_BROADCAST_UNKNOWNS = 2_000_000
+
+# What each step adds up over all unknowns: r is the residual, d the search direction and p = A d.
+_SUMS = {
+    "dp": "d * p",
+    "rr": "r * r",
+    "rp": "r * p",
+    "pp": "p * p",
+    "scaled_rr": "r * r / diagonal",
+    "scaled_rp": "r * p / diagonal",
+    "scaled_pp": "p * p / diagonal",
+}
 
 
 class NotConvergedError(RuntimeError):
@@ -18,70 +28,59 @@ class NotConvergedError(RuntimeError):
 
 
 def solve(unknowns: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Solve ``A x = b`` for a symmetric, positive semi-definite ``A``; returns ``id`` and ``x``.
+    """Solve ``A x = b`` for a symmetric, positive semi-definite ``A``; returns ``unknowns`` with ``x``.
 
-    ``unknowns`` has each equation's text ``id``, its ``diagonal`` entry and its ``target``.
-    ``couplings`` has the other entries as ``row``, ``column`` and ``value``, in both directions,
-    and should be materialized. The residual's Euclidean norm ends at ``tolerance`` or below.
+    ``unknowns`` has each equation's ``id``, its ``diagonal`` entry of ``A`` and its ``target`` in ``b``.
+    ``couplings`` has each pair of other entries once, as the ids ``a`` and ``b`` and their ``value``.
+    The Euclidean norm of the residual ends at ``tolerance`` or below.
 
     This is the conjugate gradient method, scaled by the diagonal. It needs several times fewer steps
     than plain iteration, each one join and one aggregation, and only a few sums leave the cluster.
     """
-    diagonal, residual, direction, product = map(F.col, ("diagonal", "residual", "direction", "product"))
-    state, start = _settle(
-        unknowns.select(
-            "id",
-            diagonal.cast("double"),
-            F.lit(0.0).alias("x"),
-            F.col("target").cast("double").alias("residual"),
-            (F.col("target") / diagonal).alias("direction"),
-        ),
-        rr=residual * residual,
-        bytes=F.octet_length("id") + _ROW_BYTES,
-    )
-    squared_norm = start["rr"]
-
-    for _ in range(max_steps):
-        if squared_norm <= tolerance**2:
-            return state.select("id", "x")
-        state, dot = _settle(
-            _with_product(state, couplings, start["bytes"] <= BROADCAST_BYTES),
-            dp=direction * product,
-            rr=residual * residual,
-            rp=residual * product,
-            pp=product * product,
-            scaled_rr=residual * residual / diagonal,
-            scaled_rp=residual * product / diagonal,
-            scaled_pp=product * product / diagonal,
-        )
-        # The next residual is r - step * p, so its norms follow from these sums without another pass.
-        step = dot["scaled_rr"] / dot["dp"]
-        squared_norm = dot["rr"] - 2 * step * dot["rp"] + step**2 * dot["pp"]
-        momentum = (dot["scaled_rr"] - 2 * step * dot["scaled_rp"] + step**2 * dot["scaled_pp"]) / dot["scaled_rr"]
-        remaining = residual - step * product
-        state = state.select(
-            "id",
+    unknowns = materialize(unknowns.withColumn("row", F.monotonically_increasing_id()))
+    size, squared_norm = unknowns.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.pow("target", 2)), F.lit(0.0))).first()
+    matrix = _numbered_matrix(unknowns, couplings)
+    state = unknowns.selectExpr("row", "double(diagonal) AS diagonal", "0d AS x", "double(target) AS r")
+    state = state.withColumn("d", F.col("r") / F.col("diagonal"))
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()]
+
+    steps = 0
+    while not squared_norm <= tolerance**2:
+        if steps == max_steps:
+            raise NotConvergedError(f"residual {squared_norm**0.5:.3g} is above {tolerance:.3g} after {steps} steps")
+        state, dot = _checkpoint_and_sum(_with_product(state, matrix, size <= MAX_BROADCAST_UNKNOWNS), sums)
+        # The next residual is r - length * p, so its norms follow from these sums without another pass.
+        length = dot["scaled_rr"] / dot["dp"]
+        squared_norm = dot["rr"] - 2 * length * dot["rp"] + length**2 * dot["pp"]
+        momentum = 1 + (length**2 * dot["scaled_pp"] - 2 * length * dot["scaled_rp"]) / dot["scaled_rr"]
+        state = state.selectExpr(
+            "row",
             "diagonal",
-            (F.col("x") + step * direction).alias("x"),
-            remaining.alias("residual"),
-            (remaining / diagonal + momentum * direction).alias("direction"),
+            f"x + {length!r}d * d AS x",
+            f"r - {length!r}d * p AS r",
+            f"(r - {length!r}d * p) / diagonal + {momentum!r}d * d AS d",
         )
-    raise NotConvergedError(f"residual {squared_norm**0.5:.3g} is above {tolerance:.3g} after {max_steps} steps")
+        steps += 1
+    return unknowns.join(state.select("row", "x"), "row").drop("row")
+
+
+def _numbered_matrix(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Both halves of the matrix by row number, sorted so that a task's products fall into few rows."""
+    for end, number in (("a", "row"), ("b", "column")):
+        couplings = attach(couplings, unknowns.select(F.col("id").alias(end), F.col("row").alias(number)), [end])
+    mirrored = couplings.selectExpr("stack(2, row, column, column, row) AS (row, column)", "double(value) AS value")
+    return materialize(mirrored.orderBy("row", "column"))
 
 
-def _with_product(state: DataFrame, couplings: DataFrame, is_small: bool) -> DataFrame:
-    """Add the matrix times the search direction, as ``product``."""
-    direction = state.select(F.col("id").alias("column"), "direction")
-    from_others = attach(couplings, F.broadcast(direction) if is_small else direction, ["column"]).select(
-        F.col("row").alias("id"), (F.col("value") * F.col("direction")).alias("product")
+def _with_product(state: DataFrame, matrix: DataFrame, is_small: bool) -> DataFrame:
+    direction = state.selectExpr("row AS column", "d")
+    entries = matrix.join(F.broadcast(direction), "column") if is_small else attach(matrix, direction, ["column"])
+    terms = state.selectExpr("*", "diagonal * d AS p").unionByName(
+        entries.selectExpr("row", "value * d AS p"), allowMissingColumns=True
     )
-    own = state.withColumn("product", F.col("diagonal") * F.col("direction"))
-    terms = own.unionByName(from_others, allowMissingColumns=True)
-    return terms.groupBy("id").agg(*[F.sum(name).alias(name) for name in own.columns if name != "id"])
+    return terms.groupBy("row").agg(*[F.expr(f"sum({name}) AS {name}") for name in ("diagonal", "x", "r", "d", "p")])
 
 
-def _settle(state: DataFrame, **terms) -> tuple[DataFrame, dict[str, float]]:
-    """Checkpoint ``state`` and add up ``terms`` over its rows in the same pass."""
-    sums = Observation()
-    state = cut_lineage(state.observe(sums, *[F.sum(term).alias(name) for name, term in terms.items()]))
-    return state, {name: sums.get.get(name) or 0.0 for name in terms}
+def _checkpoint_and_sum(state: DataFrame, sums: list[Column]) -> tuple[DataFrame, dict[str, float]]:
+    observed = Observation()
+    return cut_lineage(state.observe(observed, *sums)), observed.get

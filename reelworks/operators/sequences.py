@@ -46,9 +46,9 @@ def running_total(
     return totalled.drop("_slice", "_place", "_carried")
 
 
-def label_runs(numbered: DataFrame, row_no: str, name: str = "run") -> DataFrame:
-    """Give the same label to rows whose ``row_no`` values follow one another without a gap."""
-    ranked = number_rows(numbered, [row_no], name="_rank")
+def label_runs(numbered: DataFrame, row_no: str, keys: Sequence[str] = (), name: str = "run") -> DataFrame:
+    """Label the runs of each key: its rows whose ``row_no`` values follow one another without a gap."""
+    ranked = number_rows(numbered, [*keys, row_no], name="_rank")
     return ranked.withColumn(name, F.col(row_no) - F.col("_rank")).drop("_rank")
 
 

@@ -12,8 +12,10 @@ from reelworks.functions.columns import names_where
 from reelworks.operators import cleaning
 from reelworks.operators.dedupe import dedupe
 from reelworks.operators.joins import with_keys
+from reelworks.operators.sequences import label_runs, number_rows
 from reelworks.plans.preparation import convert
 from reelworks.plans.quality import rejection_reason
+from reelworks.sources.scratch import materialize
 
 VERSION = ("fetched_at", "update_id")
 
@@ -57,6 +59,33 @@ def catalog_changes(films: DataFrame, latest: DataFrame) -> DataFrame:
     return compared.where(~F.col("changed_columns").eqNullSafe(""))
 
 
+def score_history(raw_updates: DataFrame) -> DataFrame:
+    """The periods in which each film's score stood still, from the timed fetches that have a score.
+
+    A period runs from the fetch that first showed the score to the one that first showed another;
+    the current one has no ``valid_to``. A much-fetched film is numbered across tasks, not in one.
+    """
+    scored = cleaning.require(convert(raw_updates), [*catalog.REQUIRED_FOR_CLEANING, "rating_score", "fetched_at"])
+    fetches = scored.select("movie_id", "rating_score", *VERSION).distinct()
+    fetches = number_rows(fetches, ["movie_id", *VERSION], name="place")
+    periods = materialize(
+        label_runs(fetches, "place", ["movie_id", "rating_score"])
+        .groupBy("movie_id", "rating_score", "run")
+        .agg(
+            F.min_by("update_id", "place").alias("first_update_id"),
+            F.min("fetched_at").alias("valid_from"),
+            F.count(F.lit(1)).alias("fetch_count"),
+            F.min("place").alias("place"),
+        )
+    )
+    ends = periods.select("movie_id", F.col("place").alias("next_place"), F.col("valid_from").alias("valid_to"))
+    return (
+        periods.withColumn("next_place", F.col("place") + F.col("fetch_count"))
+        .join(ends, ["movie_id", "next_place"], "left")
+        .select("movie_id", "first_update_id", "rating_score", "valid_from", "valid_to", "fetch_count")
+    )
+
+
 def _version(prefix: str) -> Column:
     """Structs compare field by field with null lowest, which is the order of fetches."""
     return F.struct(*[F.col(prefix + name).alias(name) for name in VERSION])

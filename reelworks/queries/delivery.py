@@ -37,3 +37,8 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that the later fetches add or change."""
     latest = updates.latest_updates(read_table(spark, data_dir, "movie_updates"))
     return updates.catalog_changes(usable_films(spark, data_dir), latest)
+
+
+def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each film's score stood still, according to the later fetches."""
+    return updates.score_history(read_table(spark, data_dir, "movie_updates"))

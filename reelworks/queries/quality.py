@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelworks import catalog
 from reelworks.operators import cleaning, profiling
-from reelworks.plans import duplicates, preparation, quality
+from reelworks.plans import duplicates, preparation, quality, repairs
 from reelworks.queries.inputs import raw_records, typed_records, usable_films
 
 
@@ -69,3 +69,13 @@ def imputation_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = typed_records(spark, data_dir)
     fill_score = cleaning.fill_values(typed, mean=["rating_score"])["rating_score"]
     return quality.imputation_bias(preparation.usable_films(typed), fill_score)
+
+
+def number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed values for the unreadable texts that do name a number, such as 7,5 or 1994年."""
+    return repairs.number_repairs(raw_records(spark, data_dir))
+
+
+def consolidated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per id, with each gap of its first record closed from its repeats."""
+    return repairs.consolidated_films(typed_records(spark, data_dir))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelworks.plans import associations, preparation, ratings, reports, trends
 from reelworks.queries.inputs import analysis_films
 
-# Runs unchanged in Spark and in DuckDB.
 GENRES_ABOVE_THEIR_DECADE_SQL = """
 SELECT decade, genre, movie_count, avg_rating, avg_rating - decade_rating AS margin
 FROM (
@@ -57,6 +56,11 @@ def country_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_genre_stats(analysis_films(spark, data_dir))
 
 
+def country_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of country and genre that occurs at least twenty times."""
+    return reports.country_genre_pairs(analysis_films(spark, data_dir))
+
+
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = GENRES_ABOVE_THEIR_DECADE_SQL) -> DataFrame:
     """Run ``statement`` against ``movies``; by default, the genres that beat their decade's mean."""
     return preparation.run_sql(analysis_films(spark, data_dir), statement)

@@ -5,8 +5,8 @@ with line breaks inside its fields to a single task. Deliveries differ in their
 file can be most of the data, so records are found here with ordinary DataFrame operations.
 
 All readers return one row per record: ``file_id``, ``record_no`` (0 for the header), the file's
-``header`` and the record's ``fields``, the latter still with their quotes. A file without any
-record gives one row with a null ``record_no``.
+``header`` and the record's ``fields``. A file without any record gives one row with a null
+``record_no``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -33,7 +33,7 @@ def records_of_texts(files: DataFrame, spread: bool = True) -> DataFrame:
     one large file does not hold up the job. Turn it off to save a shuffle when all are small.
     """
     split = files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("records"))
-    headed = split.withColumn("header", _header(F.get("records", 0)))
+    headed = split.withColumn("header", _fields(F.get("records", 0)))
     records = headed.select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
     return _with_fields(records.repartition("file_id", "record_no") if spread else records)
 
@@ -60,24 +60,17 @@ def records_of_folder(spark: SparkSession, path: str, whole_file_bytes: int = WH
     return records.unionByName(_records_of_lines(lines))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field, without its enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
+def _fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquote)
 
-def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
-
-def _header(record: Column) -> Column:
-    return F.transform(_split_fields(record), unquote)
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    # Exploding a one-element array keeps Spark from copying the split into every later filter.
-    fields = F.explode(F.array(_split_fields(F.col("record")))).alias("fields")
-    return records.select("file_id", F.col("record_no").cast("long"), "header", fields)
+    return records.select("file_id", F.col("record_no").cast("long"), "header", _fields(F.col("record")).alias("fields"))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
@@ -93,7 +86,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         )
     )
     first_records = _join_lines(lines.where(F.col("block") == 0)).where(F.col("record_no") == 0)
-    headers = materialize(first_records.select("file_id", _header(F.col("record")).alias("header")))
+    headers = materialize(first_records.select("file_id", _fields(F.col("record")).alias("header")))
     return _with_fields(_join_lines(lines).join(headers, "file_id"))
 
 

@@ -41,6 +41,11 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a catalogue export: ``src_order`` and the catalogue columns, all as text."""
+    return read_parquet(spark, path, "movies_raw")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table of a data folder."""
     return read_parquet(spark, table_path(data_dir, table), table)

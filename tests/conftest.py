@@ -33,6 +33,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    """Sample tables, small enough to compare all pairs of films."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables full of nulls, repeats, extremes and ties."""

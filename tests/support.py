@@ -16,7 +16,7 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir) / table}.parquet'")
-        return connection.execute(with_shared_relations(statement)).to_arrow_table()
+        return connection.sql(with_shared_relations(statement)).to_arrow_table()
 
 
 def rows_of(table) -> list[tuple]:
