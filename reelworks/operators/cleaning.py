@@ -74,3 +74,14 @@ def fill_missing(df: DataFrame, values: Mapping[str, object], flags_as: str | No
     if flags_as is not None:
         filled[flags_as] = names_where(missing)
     return df.withColumns(filled)
+
+
+def impute(
+    df: DataFrame,
+    mean: Sequence[str] = (),
+    median: Sequence[str] = (),
+    relative_error: float = 0.0,
+    stats_from: DataFrame | None = None,
+) -> DataFrame:
+    """Fill columns with their mean or median, taken from ``stats_from`` or else from ``df`` itself."""
+    return fill_missing(df, fill_values(df if stats_from is None else stats_from, mean, median, relative_error))

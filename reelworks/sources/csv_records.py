@@ -12,6 +12,7 @@ All readers return one row per record: ``file_id``, ``record_no`` (0 for the hea
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelworks.operators.joins import attach
 from reelworks.sources.scratch import materialize
 
 # Files up to this size are split inside one task, which needs about five times as much memory.
@@ -74,59 +75,65 @@ def _with_fields(records: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of large files together into records."""
-    line = F.col("line")
-    lines = materialize(
-        lines.withColumns(
-            {
-                "is_blank": line.isin("", "\r"),
-                "open_from_outside": line.contains('"') & line.rlike(_LINE_ENDS_IN_QUOTES),
-                "open_from_inside": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_LINE_ENDS_IN_QUOTES),
-            }
-        )
-    )
-    first_records = _join_lines(lines.where(F.col("block") == 0)).where(F.col("record_no") == 0)
-    headers = materialize(first_records.select("file_id", _fields(F.col("record")).alias("header")))
-    return _with_fields(_join_lines(lines).join(headers, "file_id"))
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records that ``lines`` form and join the lines of each.
+    """Put the lines of large files together into records.
 
     A task cannot see whether its block begins inside a quoted field. So each block is worked out
     for both cases, and a pass over one summary row per block then tells which case is true. This
     is the two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing" (SIGMOD 2019).
     """
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    has_text = ~F.col("is_blank")
-
-    lines = _track_quotes(lines, in_block)
-    blocks = lines.groupBy("file_id", "block").agg(
-        F.max_by(_ends_in_quotes("quoted_from_outside"), "line_no").alias("open_from_outside"),
-        F.max_by(_ends_in_quotes("quoted_from_inside"), "line_no").alias("open_from_inside"),
-        F.count_if(has_text & ~F.col("quoted_from_outside")).alias("starts_from_outside"),
-        F.count_if(has_text & ~F.col("quoted_from_inside")).alias("starts_from_inside"),
+    line = F.col("line")
+    marks = {
+        "has_text": ~line.isin("", "\r"),
+        "open_from_outside": line.contains('"') & line.rlike(_LINE_ENDS_IN_QUOTES),
+        "open_from_inside": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_LINE_ENDS_IN_QUOTES),
+    }
+    lines = materialize(lines.withColumns(marks))
+    blocks = materialize(_block_starts(lines))
+
+    first_records = _join_lines(lines, blocks.where(F.col("records_before") <= 1)).where(F.col("record_no") == 0)
+    headers = materialize(first_records.select("file_id", _fields(F.col("record")).alias("header")))
+    return _with_fields(attach(_join_lines(lines, blocks), headers, ["file_id"]))
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block, whether it begins inside quotes and how many records began before it."""
+    blocks = (
+        _track_quotes(lines, _in_block())
+        .groupBy("file_id", "block")
+        .agg(
+            F.max_by(_ends_in_quotes("quoted_from_outside"), "line_no").alias("open_from_outside"),
+            F.max_by(_ends_in_quotes("quoted_from_inside"), "line_no").alias("open_from_inside"),
+            F.count_if(F.col("has_text") & ~F.col("quoted_from_outside")).alias("starts_from_outside"),
+            F.count_if(F.col("has_text") & ~F.col("quoted_from_inside")).alias("starts_from_inside"),
+        )
     )
+    in_file = Window.partitionBy("file_id").orderBy("block")
     begins_quoted = F.col("quoted_from_outside")
     starts = F.when(begins_quoted, F.col("starts_from_inside")).otherwise(F.col("starts_from_outside"))
-    blocks = _track_quotes(blocks, in_file).select(
+    return _track_quotes(blocks, in_file).select(
         "file_id",
         "block",
         begins_quoted.alias("block_is_quoted"),
         (F.sum(starts).over(in_file) - starts).alias("records_before"),
     )
 
+
+def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number the records in the given blocks and join the lines of each."""
     quoted = F.when(F.col("block_is_quoted"), F.col("quoted_from_inside")).otherwise(F.col("quoted_from_outside"))
     numbered = (
-        lines.join(blocks, ["file_id", "block"])
-        .where(quoted | has_text)
-        .withColumn("record_no", F.col("records_before") + F.count_if(~quoted).over(in_block) - 1)
+        _track_quotes(lines.join(blocks, ["file_id", "block"]), _in_block())
+        .where(quoted | F.col("has_text"))
+        .withColumn("record_no", F.col("records_before") + F.count_if(~quoted).over(_in_block()) - 1)
     )
     ordered_lines = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     return numbered.groupBy("file_id", "record_no").agg(F.array_join(ordered_lines["line"], "\n").alias("record"))
 
 
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("file_id", "block").orderBy("line_no")
+
+
 def _ends_in_quotes(begins_quoted: str) -> Column:
     return F.when(F.col(begins_quoted), F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
 

@@ -1,5 +1,6 @@
 """The ping service's counter and traffic figures, kept live from its request stream."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +66,19 @@ def daily_clients(requests: DataFrame, state_dir: str, every: str | None = None)
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """Pass on each request of a stream the first time it comes.
+    """Pass on each request of a stream the first time it comes."""
+    return thin_out_copies(requests).dropDuplicates(["request_id"])
 
-    Spark's streaming de-duplication shuffles every copy to the task that owns the id. So that a
-    request resent endlessly cannot swamp that task, copies are first thinned out where they are read.
-    """
 
-    def thin_out(batches):
-        import numpy
+def thin_out_copies(requests: DataFrame) -> DataFrame:
+    """Drop the copies of a request that are read together, without a shuffle.
+
+    Spark's streaming de-duplication has no such step: it sends every copy to the one task that owns
+    the id, which a request that is resent endlessly would swamp.
+    """
 
+    def first_rows(batches):
         for batch in batches:
-            _, first_rows = numpy.unique(batch["request_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
+            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
 
-    return requests.mapInArrow(thin_out, requests.schema).dropDuplicates(["request_id"])
+    return requests.mapInArrow(first_rows, requests.schema)
