@@ -17,6 +17,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col("`" + column.replace("`", "``") + "`")
 
 
+def computed_once(*columns: ColumnOrName) -> Column:
+    """Select ``columns`` so that later filters use their values instead of computing them again.
+
+    Spark copies a projected expression into every filter on it, but not the output of a generator.
+    """
+    return F.inline(F.array(F.struct(*map(as_column, columns))))
+
+
 def is_missing(column: ColumnOrName, data_type: str) -> Column:
     """True for null, and for NaN in a floating column. Zero and blank text are values."""
     column = as_column(column)

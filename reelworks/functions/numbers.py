@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.columns import ColumnOrName, as_column
 
-_PADDING = r"[\x00-\x20]*+"
-_WITH_WHOLE_PART = rf"\A{_PADDING}[+-]?[0-9]++(?:\.[0-9]*+)?{_PADDING}\z"
-_WITHOUT_WHOLE_PART = rf"\A{_PADDING}[+-]?\.[0-9]*+{_PADDING}\z"
+_PADDING = r"[\x00-\x20]*"
+_WITH_WHOLE_PART = rf"\A{_PADDING}[+-]?\d+(?:\.\d*)?{_PADDING}\z"
+_WITHOUT_WHOLE_PART = rf"\A{_PADDING}[+-]?\.\d*{_PADDING}\z"
 
 # Sums of doubles differ in their last bits with the order of addition. Settling at this many
 # decimals first keeps that noise from deciding which way a half goes.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks import catalog
+from reelworks.jobs.concurrency import for_each
 from reelworks.jobs.reporting import report
 from reelworks.operators.sequences import number_sorted
 from reelworks.plans import preparation, reports
@@ -44,15 +45,20 @@ _COMBINED_COLUMNS = (
 
 @dataclass(frozen=True)
 class AnalysisResult:
-    """The prepared ``films`` and each report by name, sorted by its ``position`` column."""
+    """The prepared ``films``, and each report by name with its rows' ``position`` in the report."""
 
     films: DataFrame
-    reports: dict[str, DataFrame]
+    numbered: dict[str, DataFrame]
+
+    @property
+    def reports(self) -> dict[str, DataFrame]:
+        """Each report in its own order."""
+        return {name: df.orderBy("position") for name, df in self.numbered.items()}
 
     def combined(self) -> DataFrame:
         """All reports in one table, after an ``overview`` row with the number of films."""
         overview = self.films.agg(F.count(F.lit(1)).alias("movie_count")).withColumn("position", F.lit(1))
-        parts = [df.withColumn("report", F.lit(name)) for name, df in {"overview": overview, **self.reports}.items()]
+        parts = [df.withColumn("report", F.lit(name)) for name, df in {"overview": overview, **self.numbered}.items()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*_COMBINED_COLUMNS)
 
 
@@ -69,14 +75,12 @@ def run(spark: SparkSession, source: str, output: str | None = None) -> Analysis
     """
     films = preparation.register_films(prepare_films(spark, source))
     report("Overview", reports.overview(films))
-
-    results = {name: _with_positions(build(films)) for name, build in REPORTS.items()}
+    result = AnalysisResult(films, for_each(spark, lambda build: _with_positions(build(films)), REPORTS))
     if output is not None:
-        for name, df in results.items():
+        for name, df in result.reports.items():
             StoredTable(spark, posixpath.join(output, name)).replace(df)
-    return AnalysisResult(films, results)
+    return result
 
 
 def _with_positions(ordered: DataFrame) -> DataFrame:
-    numbered = number_sorted(ordered, name="position")
-    return numbered.select(F.col("position").cast("int"), *ordered.columns).orderBy("position")
+    return number_sorted(ordered, name="position").select(F.col("position").cast("int"), *ordered.columns)

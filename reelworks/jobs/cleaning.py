@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks import catalog
-from reelworks.jobs.reporting import log, report
+from reelworks.jobs.concurrency import for_each
+from reelworks.jobs.reporting import as_text, log
 from reelworks.operators import profiling
 from reelworks.operators.quantiles import DEFAULT_RELATIVE_ERROR
 from reelworks.operators.ranking import preview
@@ -48,6 +49,6 @@ def run(
     }
     log.info("Schema\n%s", typed.schema.treeString())
     log.info("Gaps are filled with %s", fills)
-    for title, df in reports.items():
-        report(title, df)
+    for title, text in for_each(spark, as_text, reports).items():
+        log.info("%s\n%s", title, text)
     return CleaningResult(films, fills, reports)

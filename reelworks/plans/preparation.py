@@ -7,11 +7,11 @@ invented value.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks import catalog
-from reelworks.functions.columns import if_present
+from reelworks.functions.columns import as_column, computed_once, if_present
 from reelworks.functions.numbers import bucket
 from reelworks.functions.text import leading_token, tokens
 from reelworks.operators import cleaning
@@ -26,9 +26,19 @@ def convert(raw: DataFrame) -> DataFrame:
     return cleaning.coerce(raw, catalog.NUMBER_TYPES)
 
 
-def one_per_film(typed: DataFrame, required: Sequence[str], order_by: Sequence[str] = catalog.EXPORT_ORDER) -> DataFrame:
+def complete_records(typed: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The records that have all ``required`` columns."""
+    numbers = [name for name in required if name in catalog.NUMBER_TYPES]
+    others = [as_column(name) for name in typed.columns if name not in numbers]
+    converted = typed.select(*others, computed_once(*numbers))
+    return cleaning.require(converted, required).select(*map(as_column, typed.columns))
+
+
+def one_per_film(
+    typed: DataFrame, required: Sequence[str], order_by: Sequence[str] = catalog.EXPORT_ORDER
+) -> DataFrame:
     """Each film's earliest record among those that have the ``required`` columns."""
-    return dedupe(cleaning.require(typed, required), ["movie_id"], order_by).drop(*order_by)
+    return dedupe(complete_records(typed, required), ["movie_id"], order_by).drop(*order_by)
 
 
 def usable_films(typed: DataFrame, order_by: Sequence[str] = catalog.EXPORT_ORDER) -> DataFrame:
@@ -48,7 +58,7 @@ def analysis_base(typed: DataFrame, order_by: Sequence[str] = catalog.EXPORT_ORD
 
 def first_records(typed: DataFrame, order_by: Sequence[str] = catalog.EXPORT_ORDER) -> DataFrame:
     """Each id's earliest record, however incomplete, with the number of ``copies`` the id has."""
-    first = dedupe_and_count(cleaning.require(typed, ["movie_id"]), ["movie_id"], order_by)
+    first = dedupe_and_count(complete_records(typed, ["movie_id"]), ["movie_id"], order_by)
     return first.select(*catalog.COLUMNS, *order_by, "copies")
 
 
@@ -119,5 +129,4 @@ def register_films(films: DataFrame) -> DataFrame:
 
 def run_sql(films: DataFrame, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run Spark SQL that reads ``films`` as ``movies``; ``parameters`` bind its ``:name`` markers."""
-    spark: SparkSession = register_films(films).sparkSession
-    return spark.sql(statement, dict(parameters or {}))
+    return register_films(films).sparkSession.sql(statement, dict(parameters or {}))

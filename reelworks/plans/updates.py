@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.functions.columns import names_where
-from reelworks.operators import cleaning
 from reelworks.operators.dedupe import dedupe
 from reelworks.operators.joins import with_keys
 from reelworks.operators.sequences import label_runs, number_rows
-from reelworks.plans.preparation import convert
+from reelworks.plans.preparation import complete_records, convert
 from reelworks.plans.quality import rejection_reason
 from reelworks.sources.scratch import materialize
 
@@ -22,7 +21,7 @@ VERSION = ("fetched_at", "update_id")
 
 def latest_updates(raw_updates: DataFrame, required: tuple[str, ...] = catalog.REQUIRED_FOR_CLEANING) -> DataFrame:
     """Each film's latest fetch among those that have the ``required`` columns."""
-    valid = cleaning.require(convert(raw_updates), required).select(*catalog.COLUMNS, "update_id", "fetched_at")
+    valid = complete_records(convert(raw_updates), required).select(*catalog.COLUMNS, "update_id", "fetched_at")
     return dedupe(valid, ["movie_id"], [F.desc_nulls_last(name) for name in VERSION])
 
 
@@ -65,7 +64,7 @@ def score_history(raw_updates: DataFrame) -> DataFrame:
     A period runs from the fetch that first showed the score to the one that first showed another;
     the current one has no ``valid_to``. A much-fetched film is numbered across tasks, not in one.
     """
-    scored = cleaning.require(convert(raw_updates), [*catalog.REQUIRED_FOR_CLEANING, "rating_score", "fetched_at"])
+    scored = complete_records(convert(raw_updates), [*catalog.REQUIRED_FOR_CLEANING, "rating_score", "fetched_at"])
     fetches = scored.select("movie_id", "rating_score", *VERSION).distinct()
     fetches = number_rows(fetches, ["movie_id", *VERSION], name="place")
     periods = materialize(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks import catalog
+from reelworks.functions.columns import computed_once
 from reelworks.sources.csv_records import records_of_folder, records_of_texts
 from reelworks.sources.tables import read_parquet
 
@@ -36,8 +37,7 @@ def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, k
     Further columns can be named in ``columns``; ``keep_extra`` returns all the others in the map
     ``extra_fields``, which needs no pass to find their names and cannot clash with a column.
     """
-    # Spark copies a projected expression into every later filter on it, but not a generated one.
-    bound = [F.inline(F.array(F.struct(*[_field_named(F.lit(name)).alias(name) for name in columns])))]
+    bound = [computed_once(*[_field_named(F.lit(name)).alias(name) for name in columns])]
     if keep_extra:
         others = _names_beyond(columns)
         bound.append(F.map_from_arrays(others, F.transform(others, _field_named)).alias(EXTRA_FIELDS))
