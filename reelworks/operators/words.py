@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.text import words
+from reelworks.sources.scratch import materialize
 
 # A frequent-items sketch with m slots, three quarters of them in use, is off by at most 3.5 / m of its input.
 _TRACKED_WORDS_PER_ERROR = 3.5 * 0.75
 
-# Sketches are kept apart by word hash, so that no single task has to merge all of them.
-_SKETCH_LANES = 16
-
 
 def count_words(df: DataFrame, column: str) -> DataFrame:
     """Each ``word`` with its ``word_count``, in no order. Works on a stream too."""
@@ -41,24 +39,26 @@ def count_words_and_texts(df: DataFrame, column: str, keys: Sequence[str] = ())
 def frequent_words(df: DataFrame, column: str, min_share: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Every ``word`` that makes up ``min_share`` of all words, with its ``approx_count``.
 
-    Memory and shuffle size depend on ``error``, not on the vocabulary. Counts are off by at most
-    ``error`` of all words, and no word under ``min_share - 2 * error`` is reported.
+    Each task sketches its own words in fixed memory and passes on only its leaders, so the cost does
+    not depend on the vocabulary. A task's figure for any word is off by at most ``error`` of its words,
+    and so is their sum. No word under ``min_share - 2 * error`` is reported.
     """
     if not 0 < 2 * error < min_share:
         raise ValueError("error must be above 0 and less than half of min_share")
-    tracked = math.ceil(_TRACKED_WORDS_PER_ERROR / error)
-    reported = math.ceil(1 / (min_share - 2 * error))
-    lanes = (
+    # Half of the error goes to the sketch, and half to the words that a task does not pass on.
+    passed_on, tracked = math.ceil(2 / error), math.ceil(2 * _TRACKED_WORDS_PER_ERROR / error)
+    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(passed_on), F.lit(tracked))
+    tasks = materialize(
         _each_word(df, column)
-        .groupBy(F.pmod(F.xxhash64("word"), _SKETCH_LANES).alias("lane"))
-        .agg(
-            F.count(F.lit(1)).alias("words"),
-            F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(tracked)).alias("leaders"),
-        )
+        .groupBy(F.spark_partition_id().alias("task"))
+        .agg(F.count(F.lit(1)).alias("words"), leaders.alias("leaders"))
+    )
+    return (
+        tasks.select(F.inline("leaders").alias("word", "count"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("approx_count"))
+        .where(F.col("approx_count") >= tasks.agg(F.sum("words")).scalar() * (min_share - error))
     )
-    overall = lanes.agg(F.sum("words").alias("words"), F.flatten(F.collect_list("leaders")).alias("leaders"))
-    leaders = overall.select("words", F.inline("leaders").alias("word", "approx_count"))
-    return leaders.where(F.col("approx_count") >= F.col("words") * (min_share - error)).drop("words")
 
 
 def _each_word(df: DataFrame, column: str) -> DataFrame:

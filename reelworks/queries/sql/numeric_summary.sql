@@ -15,7 +15,9 @@ SELECT
     END AS stddev,
     min(value) AS min,
     max(value) AS max
-FROM (VALUES ('before'), ('after')) AS stages (stage)
-CROSS JOIN (VALUES ('year'), ('rating_score'), ('rating_count'), ('collect_count')) AS names (column_name)
+FROM (
+    SELECT stage, unnest(['year', 'rating_score', 'rating_count', 'collect_count']) AS column_name
+    FROM (VALUES ('before'), ('after')) AS stages (stage)
+)
 LEFT JOIN measures USING (stage, column_name)
 GROUP BY stage, column_name

@@ -62,7 +62,9 @@ def records_of_folder(spark: SparkSession, path: str, whole_file_bytes: int = WH
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquote)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    is_plain = ~record.contains('"') & ~record.endswith("\r")
+    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(as_written, _unquote))
 
 
 def _unquote(field: Column) -> Column:
