@@ -32,6 +32,7 @@ _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the 'queries' command"},
     "data_dir": {"help": "a folder with one <table>.parquet per input table"},
     "--output": {"help": "store the whole result in this folder"},
+    "--same-header": {"action": "store_true", "help": "all files have one header: read them faster, one task each"},
     "--start-from": {"metavar": "EXPORT", "help": "fill the catalogue from this export if it does not exist yet"},
     "--every": {"help": "keep running and look for new files this often, such as '10 seconds'"},
     "--files-per-batch": {"type": int},
@@ -50,29 +51,30 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("clean", "csv", "--output")
+@_command("clean", "csv", "--same-header", "--output")
 def _clean(spark, args):
     """Profile and clean the catalogue's CSV files."""
-    cleaning.run(spark, args.csv, args.output)
+    cleaning.run(spark, args.csv, args.output, same_header=args.same_header)
 
 
-@_command("analyze", "csv", "--output", "--rows")
+@_command("analyze", "csv", "--same-header", "--output", "--rows")
 def _analyze(spark, args):
     """Make the overview and the five standard reports from the catalogue's CSV files."""
-    for name, result in analysis.run(spark, args.csv, args.output).reports.items():
+    for name, result in analysis.run(spark, args.csv, args.output, args.same_header).reports.items():
         report(name, result, args.rows)
 
 
-@_command("genre-means", "csv")
+@_command("genre-means", "csv", "--same-header")
 def _genre_means(spark, args):
     """Find the ten largest genres in the catalogue's CSV files, and time it."""
-    report("Largest genres", genre_means.run(spark, args.csv).genres)
+    report("Largest genres", genre_means.run(spark, args.csv, same_header=args.same_header).genres)
 
 
-@_command("sql", "csv", "statement", "--output", "--rows")
+@_command("sql", "csv", "statement", "--same-header", "--output", "--rows")
 def _sql(spark, args):
     """Run your own SQL on the films in the catalogue's CSV files."""
-    _deliver("Result", preparation.run_sql(analysis.prepare_films(spark, args.csv), args.statement), args)
+    films = analysis.prepare_films(spark, args.csv, args.same_header)
+    _deliver("Result", preparation.run_sql(films, args.statement), args)
 
 
 @_command("word-count", "text", "--output", "--rows")

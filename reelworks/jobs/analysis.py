@@ -62,18 +62,18 @@ class AnalysisResult:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*_COMBINED_COLUMNS)
 
 
-def prepare_films(spark: SparkSession, source: str) -> DataFrame:
+def prepare_films(spark: SparkSession, source: str, same_header: bool = False) -> DataFrame:
     """The complete films in the CSV files at ``source``, parsed and de-duplicated once."""
-    typed = preparation.convert(read_catalog(spark, source))
+    typed = preparation.convert(read_catalog(spark, source, same_header=same_header))
     return materialize(preparation.analysis_base(typed, catalog.FILE_ORDER))
 
 
-def run(spark: SparkSession, source: str, output: str | None = None) -> AnalysisResult:
+def run(spark: SparkSession, source: str, output: str | None = None, same_header: bool = False) -> AnalysisResult:
     """Analyse the CSV files at ``source``; with ``output``, store each report as a table below it.
 
     The films are left registered as ``movies``, so further SQL sees what the reports saw.
     """
-    films = preparation.register_films(prepare_films(spark, source))
+    films = preparation.register_films(prepare_films(spark, source, same_header))
     report("Overview", reports.overview(films))
     result = AnalysisResult(films, for_each(spark, lambda build: _with_positions(build(films)), REPORTS))
     if output is not None:

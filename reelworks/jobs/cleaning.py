@@ -26,14 +26,18 @@ class CleaningResult:
 
 
 def run(
-    spark: SparkSession, source: str, output: str | None = None, relative_error: float = DEFAULT_RELATIVE_ERROR
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    relative_error: float = DEFAULT_RELATIVE_ERROR,
+    same_header: bool = False,
 ) -> CleaningResult:
     """Clean the CSV files at ``source`` into a stored table at ``output`` and log the reports.
 
     The files are parsed once; all reports read typed Parquet. Columns beyond the known eleven are
     profiled and delivered in ``extra_fields``. A ``relative_error`` of 0 gives exact medians.
     """
-    typed = materialize(preparation.convert(read_catalog(spark, source, keep_extra=True)))
+    typed = materialize(preparation.convert(read_catalog(spark, source, keep_extra=True, same_header=same_header)))
     fills = preparation.fill_values(typed, relative_error)
     table = StoredTable(spark, output or new_path(spark, "cleaned"))
     table.replace(preparation.clean(typed, catalog.FILE_ORDER, fills))

@@ -21,11 +21,11 @@ class TimedResult:
     seconds: float
 
 
-def run(spark: SparkSession, source: str, k: int = 10) -> TimedResult:
+def run(spark: SparkSession, source: str, k: int = 10, same_header: bool = False) -> TimedResult:
     """Find the ``k`` largest genres in the CSV files at ``source`` and log how long that took."""
     started = time.perf_counter()
-    films = preparation.genre_base(preparation.convert(read_catalog(spark, source)), catalog.FILE_ORDER)
-    genres = materialize(reports.genre_means(films, k))
+    typed = preparation.convert(read_catalog(spark, source, same_header=same_header))
+    genres = materialize(reports.genre_means(preparation.genre_base(typed, catalog.FILE_ORDER), k))
     seconds = time.perf_counter() - started
     log.info("Genre means took %.4f seconds", seconds)
     return TimedResult(genres.orderBy(F.desc("movie_count"), "genre"), seconds)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks import catalog
-from reelworks.functions.columns import computed_once
+from reelworks.functions.columns import as_column, computed_once
 from reelworks.sources.csv_records import records_of_folder, records_of_texts
 from reelworks.sources.tables import read_parquet
 
@@ -24,10 +24,27 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_catalog(
-    spark: SparkSession, location: str, columns: Sequence[str] = catalog.COLUMNS, keep_extra: bool = False
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str] = catalog.COLUMNS,
+    keep_extra: bool = False,
+    same_header: bool = False,
 ) -> DataFrame:
-    """Read the CSV files at a location into text columns; see :func:`bind_columns`."""
-    return bind_columns(read_records(spark, location), columns, keep_extra)
+    """Read the CSV files at a location into text columns; see :func:`bind_columns`.
+
+    ``same_header`` promises that all files have one header, and fails if they do not. Spark's own
+    reader can then be used. It takes a fraction of the work but gives each file to a single task, so
+    it suits many files of moderate size. Its ``record_no`` rises within a file but has gaps.
+    """
+    if not same_header:
+        return bind_columns(read_records(spark, location), columns, keep_extra)
+    table = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+    bound = [(as_column(name) if name in table.columns else F.lit(None).cast("string")).alias(name) for name in columns]
+    if keep_extra:
+        pairs = [part for name in table.columns if name not in columns for part in (F.lit(name), as_column(name))]
+        bound.append(F.create_map(*pairs).cast("map<string, string>").alias(EXTRA_FIELDS))
+    origin = [F.col("_metadata.file_path").alias("file_id"), F.monotonically_increasing_id().alias("record_no")]
+    return table.select(*origin, *bound)
 
 
 def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, keep_extra: bool = False) -> DataFrame:

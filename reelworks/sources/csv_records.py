@@ -92,9 +92,11 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     lines = materialize(lines.withColumns(marks))
     blocks = materialize(_block_starts(lines))
 
-    first_records = _join_lines(lines, blocks.where(F.col("records_before") <= 1)).where(F.col("record_no") == 0)
-    headers = materialize(first_records.select("file_id", _fields(F.col("record")).alias("header")))
-    return _with_fields(attach(_join_lines(lines, blocks), headers, ["file_id"]))
+    place = ["file_id", "block", "line_no"]
+    first_lines = _number_records(lines, blocks.where(F.col("records_before") <= 1)).where(F.col("record_no") == 0)
+    header_lines = lines.join(materialize(first_lines.select(*place, "record_no")), place)
+    headers = materialize(_join_lines(header_lines).select("file_id", _fields(F.col("record")).alias("header")))
+    return _with_fields(attach(_join_lines(_number_records(lines, blocks)), headers, ["file_id"]))
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
@@ -120,14 +122,17 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Number the records in the given blocks and join the lines of each."""
+def _number_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each line in ``blocks`` the number of its record, and drop the empty lines between records."""
     quoted = F.when(F.col("block_is_quoted"), F.col("quoted_from_inside")).otherwise(F.col("quoted_from_outside"))
-    numbered = (
+    return (
         _track_quotes(lines.join(blocks, ["file_id", "block"]), _in_block())
         .where(quoted | F.col("has_text"))
         .withColumn("record_no", F.col("records_before") + F.count_if(~quoted).over(_in_block()) - 1)
     )
+
+
+def _join_lines(numbered: DataFrame) -> DataFrame:
     ordered_lines = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     return numbered.groupBy("file_id", "record_no").agg(F.array_join(ordered_lines["line"], "\n").alias("record"))
 
