@@ -46,7 +46,8 @@ def describe_decades(published: DataFrame) -> DataFrame:
 def export_csv(cleaned: DataFrame, path: str) -> DataFrame:
     """Write ``cleaned`` to a new folder of CSV files and return the films as the jobs read them back."""
     write_csv(cleaned.select(*catalog.COLUMNS), path)
-    return preparation.convert(read_catalog(cleaned.sparkSession, path)).select(*catalog.COLUMNS)
+    read_back = preparation.convert(read_catalog(cleaned.sparkSession, path, same_header=True))
+    return read_back.select(*catalog.COLUMNS)
 
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.plans.vocabulary import word_list
-from reelworks.sources.tables import from_lines
+from reelworks.sources.tables import from_lines, is_parquet
 
 
 def run(spark: SparkSession, source: DataFrame | str | Iterable[str | None], column: str = "line_text") -> DataFrame:
@@ -18,7 +18,7 @@ def run(spark: SparkSession, source: DataFrame | str | Iterable[str | None], col
         lines = source
     elif not isinstance(source, str):
         lines = from_lines(spark, source, column)
-    elif source.rstrip("/").endswith(".parquet"):
+    elif is_parquet(source):
         lines = spark.read.schema(f"`{column}` STRING").parquet(source)
     else:
         lines = spark.read.text(source).toDF(column)

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.functions.columns import as_column, computed_once
-from reelworks.sources.csv_records import records_of_folder, records_of_texts
-from reelworks.sources.tables import read_parquet
+from reelworks.sources.csv_records import WHOLE_FILE_BYTES, records_of_folder, records_of_texts
+from reelworks.sources.tables import is_parquet, read_parquet
 
 EXTRA_FIELDS = "extra_fields"
 
-# About 25 MB of typical records, which keeps exported files on the reader's shuffle-free path.
-DEFAULT_RECORDS_PER_FILE = 50_000
+# One task reads a lone file of this size in about half a minute, sooner than blocks could be pieced together.
+ONE_TASK_BYTES = 1024**3
+
+# About 200 MB of typical records, a good size for one task to read back.
+DEFAULT_RECORDS_PER_FILE = 500_000
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records at a location: CSV files, or a ``*.parquet`` table with one file per row."""
-    if location.rstrip("/").endswith(".parquet"):
+    if is_parquet(location):
         return records_of_texts(read_parquet(spark, location, "movie_files"))
     return records_of_folder(spark, location)
 
@@ -34,17 +37,11 @@ def read_catalog(
 
     ``same_header`` promises that all files have one header, and fails if they do not. Spark's own
     reader can then be used. It takes a fraction of the work but gives each file to a single task, so
-    it suits many files of moderate size. Its ``record_no`` rises within a file but has gaps.
+    it suits many files of moderate size. Its ``record_no`` rises within a file but need not start at 1.
     """
-    if not same_header:
-        return bind_columns(read_records(spark, location), columns, keep_extra)
-    table = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
-    bound = [(as_column(name) if name in table.columns else F.lit(None).cast("string")).alias(name) for name in columns]
-    if keep_extra:
-        pairs = [part for name in table.columns if name not in columns for part in (F.lit(name), as_column(name))]
-        bound.append(F.create_map(*pairs).cast("map<string, string>").alias(EXTRA_FIELDS))
-    origin = [F.col("_metadata.file_path").alias("file_id"), F.monotonically_increasing_id().alias("record_no")]
-    return table.select(*origin, *bound)
+    if not is_parquet(location) and (same_header or _is_one_moderate_file(spark, location)):
+        return _read_with_one_header(spark, location, columns, keep_extra)
+    return bind_columns(read_records(spark, location), columns, keep_extra)
 
 
 def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, keep_extra: bool = False) -> DataFrame:
@@ -93,6 +90,21 @@ def write_csv(df: DataFrame, path: str, records_per_file: int = DEFAULT_RECORDS_
     )
 
 
+def _is_one_moderate_file(spark: SparkSession, location: str) -> bool:
+    sizes = [row.length for row in spark.read.format("binaryFile").load(location).select("length").take(2)]
+    return len(sizes) == 1 and WHOLE_FILE_BYTES < sizes[0] <= ONE_TASK_BYTES
+
+
+def _read_with_one_header(spark: SparkSession, location: str, columns: Sequence[str], keep_extra: bool) -> DataFrame:
+    table = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+    bound = [(as_column(name) if name in table.columns else F.lit(None).cast("string")).alias(name) for name in columns]
+    if keep_extra:
+        pairs = [part for name in table.columns if name not in columns for part in (F.lit(name), as_column(name))]
+        bound.append(F.create_map(*pairs).cast("map<string, string>").alias(EXTRA_FIELDS))
+    record_no = F.monotonically_increasing_id() + 1
+    return table.select(F.col("_metadata.file_path").alias("file_id"), record_no.alias("record_no"), *bound)
+
+
 def _field_named(name: Column) -> Column:
     field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
     return F.when(field != "", field)

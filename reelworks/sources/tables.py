@@ -36,6 +36,11 @@ def table_path(data_dir: str, table: str) -> str:
     return posixpath.join(data_dir, f"{table}.parquet")
 
 
+def is_parquet(location: str) -> bool:
+    """Whether a location names a Parquet table rather than text files."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet files that have the layout of ``table``."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
