@@ -99,7 +99,8 @@ def _export_csv(spark, args):
 @_command("quarantine", "export", "table")
 def _quarantine(spark, args):
     """Store the records that cleaning drops, with the reasons."""
-    report("Rejected records", publishing.quarantine(read_export(spark, args.export), args.table).groupBy("reason").count())
+    rejected = publishing.quarantine(read_export(spark, args.export), args.table)
+    report("Rejected records", rejected.groupBy("reason").count())
 
 
 @_command("merge", "updates", "catalog", "--start-from")

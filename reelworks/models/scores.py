@@ -59,7 +59,8 @@ def _fit_and_apply(examples: DataFrame, mean: float) -> DataFrame:
         popularity[f"{name}_log"] = F.when(is_known, F.log1p(name)).otherwise(0.0)
         popularity[f"{name}_known"] = is_known.cast("double")
 
-    features = materialize(examples.drop(*FACETS).join(_facet_records(examples, mean), "movie_id").withColumns(popularity))
+    records = _facet_records(examples, mean)
+    features = materialize(examples.drop(*FACETS).withColumns(popularity).join(records, "movie_id"))
     assembled = VectorAssembler(inputCols=[*FACETS, *popularity], outputCol="features").transform(features)
     model = LinearRegression(labelCol="rating_score", solver="normal", regParam=_RIDGE).fit(assembled.where(is_train()))
     low, high = catalog.PLAUSIBLE_RANGES["rating_score"]
@@ -77,8 +78,5 @@ def _facet_records(examples: DataFrame, mean: float) -> DataFrame:
     others_total = F.col("total") - F.coalesce("surplus", F.lit(0.0))
     other_films = F.col("films") - F.col("surplus").isNotNull().cast("int")
     record = others_total / (other_films + PRIOR_FILMS)
-    return (
-        attach(entries, materialize(records), ["column_name", "label"])
-        .groupBy("movie_id")
-        .agg(*[F.coalesce(F.avg(F.when(F.col("column_name") == name, record)), F.lit(0.0)).alias(name) for name in FACETS])
-    )
+    by_facet = [F.avg(F.when(F.col("column_name") == name, record)).alias(name) for name in FACETS]
+    return attach(entries, materialize(records), ["column_name", "label"]).groupBy("movie_id").agg(*by_facet).fillna(0)

@@ -21,13 +21,13 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
     return top_per_group(df, keys, order_by, 1, rank_as="_copy").drop("_copy")
 
 
-def dedupe_and_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str = "copies") -> DataFrame:
-    """Keep each key's first row by the ascending columns ``order_by``, and count the key's rows."""
+def dedupe_and_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's first row by the ascending columns ``order_by``, and count the key's ``copies``."""
     others = [as_column(name) for name in df.columns if name not in keys]
     grouped = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first"), F.count(F.lit(1)).alias(count_as)
+        F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first"), F.count(F.lit(1)).alias("copies")
     )
-    return grouped.select(*keys, "_first.*", count_as)
+    return grouped.select(*keys, "_first.*", "copies")
 
 
 def find_conflicts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -31,8 +31,12 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
 
 def map_profile(df: DataFrame, column: str) -> DataFrame:
     """:func:`column_profile` for the keys of a map of strings; an absent key counts as missing."""
-    present = df.select(F.explode(column).alias("column_name", "value")).groupBy("column_name").agg(F.count("value").alias("present"))
-    counted = present.withColumn("row_count", _row_count(df))
+    counted = (
+        df.select(F.explode(column).alias("column_name", "value"))
+        .groupBy("column_name")
+        .agg(F.count("value").alias("present"))
+        .withColumn("row_count", _row_count(df))
+    )
     missing = (F.col("row_count") - F.col("present")).alias("missing_count")
     return _with_missing_pct(counted.select("column_name", F.lit("string").alias("data_type"), "row_count", missing))
 

@@ -52,6 +52,8 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("place_in_page").between(1, F.col("rows")))
         .select(F.struct("column_name", "page").alias("wanted"), "place_in_page")
     )
+    # One row per column is broadcast. Matching on a struct keeps Spark from adding null filters to
+    # this side only, so both uses of the counts share one scan.
     reached = (
         counts.join(F.broadcast(middle_pages), F.struct("column_name", "page").eqNullSafe(F.col("wanted")))
         .withColumn("place", F.sum("rows").over(per_column.orderBy("value")))

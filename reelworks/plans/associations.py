@@ -42,6 +42,7 @@ def country_genre_affinity(films: DataFrame, min_count: int = MIN_FILMS) -> Data
     all_films = cells.where(all_countries & all_genres).select("movie_count").scalar()
 
     country_share = F.col("movie_count") / F.col("country_films")
+    # The window holds one row per genre, however many films the country has.
     largest_first = Window.partitionBy("country").orderBy(F.desc("movie_count"), "genre")
     return (
         cells.join(countries, "country")

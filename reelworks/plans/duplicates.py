@@ -26,7 +26,9 @@ def duplicate_film_clusters(films: DataFrame) -> DataFrame:
         .where(F.col("films") > 1)
     )
     linked = materialize(
-        attach(names, shared_names, name).groupBy("movie_id").agg(F.min("anchor").alias("a"), F.max("anchor").alias("b"))
+        attach(names, shared_names, name)
+        .groupBy("movie_id")
+        .agg(F.min("anchor").alias("a"), F.max("anchor").alias("b"))
     )
 
     components = connected_components(linked).toDF("a", "component")

@@ -119,6 +119,7 @@ def token_variants(films: DataFrame) -> DataFrame:
         .groupBy("column_name", "token")
         .agg(F.count(F.lit(1)).alias("token_count"))
     )
+    # The window holds one row per spelling, however often each occurs.
     same_label = Window.partitionBy("column_name", lower_case(strip_space("token")))
     usual = F.first("token").over(same_label.orderBy(F.desc("token_count"), "token"))
     return spellings.withColumn("usual_token", usual).where(strip_space("token") != "")

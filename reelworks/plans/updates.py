@@ -45,11 +45,11 @@ def catalog_changes(films: DataFrame, latest: DataFrame) -> DataFrame:
     """The films that ``latest`` adds or really changes, with the ``changed_columns``."""
     old, new = films.withColumn("is_known", F.lit(True)).alias("old"), latest.alias("new")
     is_known = F.col("is_known").isNotNull()
-    differing = names_where({name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in catalog.ATTRIBUTES})
+    differs = {name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in catalog.ATTRIBUTES}
     compared = new.join(old, "movie_id", "left").select(
         "movie_id",
         F.when(is_known, "changed").otherwise("added").alias("change_type"),
-        F.when(is_known, differing).alias("changed_columns"),
+        F.when(is_known, names_where(differs)).alias("changed_columns"),
         F.col("old.rating_score").alias("old_score"),
         F.col("new.rating_score").alias("new_score"),
         F.col("old.rating_count").alias("old_rating_count"),

@@ -3,7 +3,12 @@ WITH means AS (
         avg(rating_score) OVER (PARTITION BY decade) AS decade_rating
     FROM films
 )
-SELECT decade, genre, count(*) AS movie_count, avg(rating_score) AS avg_rating, avg_rating - max(decade_rating) AS margin
+SELECT
+    decade,
+    genre,
+    count(*) AS movie_count,
+    avg(rating_score) AS avg_rating,
+    avg_rating - max(decade_rating) AS margin
 FROM means
 WHERE genre <> ''
 GROUP BY decade, genre

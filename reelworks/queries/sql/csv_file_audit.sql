@@ -15,6 +15,8 @@ WITH known AS (
 )
 SELECT
     counted.* EXCLUDE (header),
-    coalesce(array_to_string(list_sort(list_filter(names, lambda name: name NOT IN header)), ','), '') AS absent_columns,
-    coalesce(array_to_string(list_sort(list_filter(header, lambda name: name NOT IN names)), ','), '') AS unknown_columns
+    coalesce(array_to_string(list_sort(list_filter(names, lambda name: name NOT IN header)), ','), '')
+        AS absent_columns,
+    coalesce(array_to_string(list_sort(list_filter(header, lambda name: name NOT IN names)), ','), '')
+        AS unknown_columns
 FROM counted, known

@@ -1,7 +1,9 @@
 WITH logged AS (
     SELECT
         pod,
-        unnest(regexp_extract_all(message, '\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\] received /api/ping request', 1)) AS text
+        unnest(
+            regexp_extract_all(message, '\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\] received /api/ping request', 1)
+        ) AS text
     FROM backend_log
 )
 SELECT pod, date_trunc('hour', TRY_CAST(text AS TIMESTAMP)) AS hour_start, count(*) AS ping_count

@@ -9,6 +9,6 @@ SELECT
     TRY_CAST(regexp_replace(
         regexp_extract(
             lower(rating_score),
-            '^[\x00-\x20]*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?[df]?|inf|infinity)|nan)[\x00-\x20]*$', 1),
+            '^[\x00-\x20]*([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?[df]?|inf|infinity)|nan)[\x00-\x20]*$', 1),
         '([0-9.])[df]$', '\1') AS DOUBLE) AS rating_score
 FROM movies_raw

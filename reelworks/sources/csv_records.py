@@ -6,7 +6,7 @@ file can be most of the data, so records are found here with ordinary DataFrame
 
 All readers return one row per record: ``file_id``, ``record_no`` (0 for the header), the file's
 ``header`` and the record's ``fields``. A file without any record gives one row with a null
-``record_no``.
+``record_no``, except that Spark does not list files of zero bytes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -73,7 +73,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.select("file_id", F.col("record_no").cast("long"), "header", _fields(F.col("record")).alias("fields"))
+    fields = _fields(F.col("record")).alias("fields")
+    return records.select("file_id", F.col("record_no").cast("long"), "header", fields)
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:

@@ -113,8 +113,8 @@ class StoredTable:
         if not version.keys or not later:
             return reduce(DataFrame.unionByName, later, oldest)
         changes = reduce(DataFrame.unionByName, [df.withColumn("_step", F.lit(n)) for n, df in enumerate(later)])
-        newest = dedupe(changes, version.keys, [F.desc("_step")]).drop("_step")
-        return without_keys(oldest, newest, version.keys).unionByName(newest)
+        newest = dedupe(changes, version.keys, [F.desc("_step")]) if len(later) > 1 else changes
+        return without_keys(oldest, changes, version.keys).unionByName(newest.drop("_step"))
 
     def _folders_to_keep(self, folders: list[str]) -> int:
         """Leave old folders alone while they are much larger than all newer ones together."""

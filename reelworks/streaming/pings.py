@@ -18,7 +18,7 @@ def ping_counter(requests: DataFrame, state_dir: str, every: str | None = None)
     total = counted.agg(F.count(F.lit(1)).alias("ping_count"))
     table = published_table(spark, state_dir)
     if not table.exists():
-        table.replace(spark.range(1, numPartitions=1).toDF("ping_count"))
+        table.replace(spark.sql("SELECT 0L AS ping_count"))
     return RunningStream(start(total, state_dir, lambda batch, _: table.replace(batch), "complete", every), table)
 
 

@@ -31,7 +31,8 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def write_table(path: Path, name: str, table_rows: list[tuple]) -> None:
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in table_rows], schema), path)
+    records = [dict(zip(schema.names, row, strict=True)) for row in table_rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def rows(seed: int = 7) -> dict[str, list[tuple]]:

@@ -1,5 +1,6 @@
 """The approximate queries stay within their stated error of the exact answer."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -13,8 +14,12 @@ from reelworks.queries import files, quality, reports, streams, words
 from tests.support import assert_same_rows, rows_of, run_duckdb
 
 
+def is_present(value) -> bool:
+    return value is not None and not (isinstance(value, float) and math.isnan(value))
+
+
 def column_values(data_dir: str, statement: str) -> list:
-    return sorted(value for (value,) in rows_of(run_duckdb(data_dir, statement)) if value is not None and value == value)
+    return sorted(value for (value,) in rows_of(run_duckdb(data_dir, statement)) if is_present(value))
 
 
 def assert_near_rank(estimate, values: list, quantile: float) -> None:
@@ -122,8 +127,10 @@ def test_cleaning_job_fills_with_near_medians_and_changes_nothing_else(spark, da
     scores = column_values(data_dir, "SELECT rating_score FROM typed_files")
     fills = catalog.PLACEHOLDERS | {"rating_score": sum(scores) / len(scores) if scores else 0.0}
     for name in catalog.COUNTS:
-        for fills[name] in {found[film["movie_id"]][name] for film in kept if film[name] is None}:
-            assert_near_rank(fills[name], column_values(data_dir, f"SELECT {name} FROM typed_files"), 0.5)
+        used = [found[film["movie_id"]][name] for film in kept if film[name] is None]
+        if used:
+            fills[name] = used[0]
+            assert_near_rank(used[0], column_values(data_dir, f"SELECT {name} FROM typed_files"), 0.5)
 
-    expected = [tuple(fills[name] if v is None or v != v else v for name, v in film.items()) for film in kept]
+    expected = [tuple(value if is_present(value) else fills[name] for name, value in film.items()) for film in kept]
     assert_same_rows([tuple(film.values()) for film in found.values()], expected)

@@ -54,8 +54,8 @@ def evaluate(spark, expression, values, data_type="STRING") -> list:
 def test_numbers_are_read_leniently(spark, ansi):
     texts = [reading[0] for reading in READINGS]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        found = zip(texts, evaluate(spark, numbers.to_int, texts), evaluate(spark, numbers.to_double, texts), strict=True)
-    assert_same_rows(list(found), READINGS, ordered=True, tolerance=0)
+        integers, doubles = evaluate(spark, numbers.to_int, texts), evaluate(spark, numbers.to_double, texts)
+    assert_same_rows(list(zip(texts, integers, doubles, strict=True)), READINGS, ordered=True, tolerance=0)
 
 
 @hypothesis_settings(max_examples=10, deadline=None, database=None)
@@ -99,7 +99,8 @@ def test_packed_lists(spark):
     assert evaluate(spark, text.filled_tokens, values) == [["A", "A", " B"], [], None]
     assert evaluate(spark, text.labels, values) == [["A", " B"], [], None]
     assert evaluate(spark, text.leading_token, values) == ["A", "", None]
-    assert evaluate(spark, lambda value: text.with_total(text.labels(value)), values) == [["A", " B", None], [None], [None]]
+    with_totals = evaluate(spark, lambda value: text.with_total(text.labels(value)), values)
+    assert with_totals == [["A", " B", None], [None], [None]]
 
 
 @pytest.mark.parametrize("separator", ["|", ".", ", ", "\\"])
@@ -108,8 +109,9 @@ def test_a_separator_is_not_a_pattern(spark, separator):
 
 
 def test_missing_means_null_or_nan(spark):
-    assert evaluate(spark, lambda value: columns.is_missing(value, "double"), [0.0, NAN, None], "DOUBLE") == [False, True, True]
-    assert evaluate(spark, lambda value: columns.is_missing(value, "string"), ["", "NaN", None]) == [False, False, True]
+    of_numbers = evaluate(spark, lambda value: columns.is_missing(value, "double"), [0.0, NAN, None], "DOUBLE")
+    of_texts = evaluate(spark, lambda value: columns.is_missing(value, "string"), ["", "NaN", None])
+    assert (of_numbers, of_texts) == ([False, True, True], [False, False, True])
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, rows_of, run_duckdb
 
 # Made up for the test: each record has one kind of fault, and only the last file has a runtime column.
 FILES = {
-    "1.csv": '''movie_id,title,original_title,year,rating_score,rating_count,collect_count,genres,countries,directors,summary
+    "1.csv": '''\
+movie_id,title,original_title,year,rating_score,rating_count,collect_count,genres,countries,directors,summary
 1,Alpha,A,1994.0,9.0,100,10,Drama/Crime,US,D1,"two
 lines, with ""quotes"""
 2,乙,,1999,8.0,300,,Drama,中国大陆/US,,
@@ -31,7 +32,8 @@ x5,Eps,E,2001,5.0,50,50,Drama,US,D5,s
 8,Theta,T,2010,8.0,300,80,Comedy,,D8,s
 9,Iota,I,2011,8.0,"1,234",90,,FR,D9,s
 ''',
-    "2.csv": """runtime,title,movie_id,original_title,year,rating_score,rating_count,collect_count,genres,countries,directors,summary
+    "2.csv": """\
+runtime,title,movie_id,original_title,year,rating_score,rating_count,collect_count,genres,countries,directors,summary
 95,Kappa,10,K,1990,8.0,300,100,Crime/ Drama,US,D10,s
 ,Alpha again,1,A,1995,2.0,1,5,Horror,UK,D1,s
 """,
@@ -115,7 +117,8 @@ def test_word_count_job_takes_lines_or_files(spark, tmp_path):
 
 def test_sql_takes_parameters(spark, source):
     statement = "SELECT title FROM (SELECT * FROM (SELECT * FROM movies WHERE year < :before)) WHERE rating_score > 8"
-    assert rows_of(preparation.run_sql(analysis.prepare_films(spark, source), statement, {"before": 2000})) == [("Alpha",)]
+    films = analysis.prepare_films(spark, source)
+    assert rows_of(preparation.run_sql(films, statement, {"before": 2000})) == [("Alpha",)]
 
 
 def test_cleaning_twice_changes_nothing(spark, odd_dir):

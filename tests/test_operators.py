@@ -36,8 +36,9 @@ def test_fill_values_can_come_from_another_table(spark):
 
 def test_exact_medians_across_pages(spark):
     draw = random.Random(3)
-    edges = [-(2**31), -65537, -65536, -1, 0, 65535, 65536, 2**31 - 1]
-    columns = {f"c{n}": [draw.choice([*edges, draw.randrange(-(2**31), 2**31), None]) for _ in range(21)] for n in range(12)}
+    at_page_ends = [-(2**31), -65537, -65536, -1, 0, 65535, 65536, 2**31 - 1]
+    choices = [*at_page_ends, None, *draw.sample(range(-(2**20), 2**20), 4)]
+    columns = {f"c{n}": draw.choices(choices, k=21) for n in range(12)}
     df = spark.createDataFrame(list(zip(*columns.values(), strict=True)), ", ".join(f"{name} INT" for name in columns))
     expected = tuple(statistics.median_low(v for v in values if v is not None) for values in columns.values())
     with many_partitions(spark):
@@ -70,8 +71,9 @@ def test_dedupe_keeps_whole_rows(spark):
 
 def test_conflicts_see_the_end_of_a_long_text(spark):
     long = "x" * 500
-    rows = [(1, long + "a", NAN), (1, long + "b", NAN), (2, long, None), (2, long, 0.0), (3, None, 0.0), (3, None, -0.0)]
-    df = spark.createDataFrame([*rows, (4, "alone", 1.0)], "id INT, text STRING, score DOUBLE")
+    rows = [(1, long + "a", NAN), (1, long + "b", NAN), (2, long, None), (2, long, 0.0)]
+    rows += [(3, None, 0.0), (3, None, -0.0), (4, "alone", 1.0)]
+    df = spark.createDataFrame(rows, "id INT, text STRING, score DOUBLE")
     found = dedupe.find_conflicts(df, ["id"], ["text", "score"])
     assert_same_rows(found, [(1, 2, 2, "text"), (2, 2, 2, "score"), (3, 2, 1, "")])
 
@@ -108,7 +110,8 @@ def test_numbers_and_totals_run_on_across_partitions(spark, keys):
 
     df, order = spark.createDataFrame(rows, "key STRING, amount INT, n INT"), [F.desc("amount"), "n"]
     with many_partitions(spark):
-        assert_same_rows(sequences.running_total(sequences.number_rows(df, order, keys), "amount", order, keys), expected)
+        numbered = sequences.number_rows(df, order, keys)
+        assert_same_rows(sequences.running_total(numbered, "amount", order, keys), expected)
 
 
 def test_runs_end_at_a_gap(spark):
@@ -119,7 +122,7 @@ def test_runs_end_at_a_gap(spark):
 
 
 def test_rank_correlation_is_null_for_a_constant(spark):
-    rows = [("up", n, n * n) for n in range(9)] + [("flat", 1, n) for n in range(9)] + [("down", n, -n) for n in range(9)]
+    rows = [row for n in range(9) for row in (("up", n, n * n), ("flat", 1, n), ("down", n, -n))]
     with many_partitions(spark):
         found = aggregates.rank_correlation(spark.createDataFrame(rows, "key STRING, a INT, b INT"), ["key"], "a", "b")
         assert_same_rows(found, [("up", 9, 1.0), ("flat", 9, None), ("down", 9, -1.0)])
@@ -134,11 +137,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     for node, component in rows_of(graphs.connected_components(edges)):
         members[component].add(node)
     assert all(component in nodes for component, nodes in members.items())
-    assert sorted(members.values(), key=len) == [{node for edge in part for node in edge} for part in (ring, star, chain)]
+    expected = [{node for edge in part for node in edge} for part in (ring, star, chain)]
+    assert sorted(members.values(), key=len) == expected
 
 
 def test_page_rank_of_separate_and_two_sided_parts(spark):
-    edges = spark.createDataFrame([("hub", "x", 1), ("hub", "y", 1), ("p", "q", 1000)], "a STRING, b STRING, weight INT")
+    edges = spark.createDataFrame([("hub", "x", 1), ("hub", "y", 1), ("p", "q", 1000)], ["a", "b", "weight"])
     hub = 0.03 * (1 + 2 * 0.85) / (1 - 0.85**2)
     expected = [("hub", 2, hub), ("x", 1, (0.6 - hub) / 2), ("y", 1, (0.6 - hub) / 2), ("p", 1, 0.2), ("q", 1, 0.2)]
     assert_same_rows(graphs.page_rank(edges), expected, tolerance=1e-4)

@@ -110,4 +110,5 @@ def test_the_records_of_one_large_file_are_spread_and_split_once(spark, odd_dir)
     with many_partitions(spark):
         records = files.csv_scan(spark, odd_dir)
         assert largest_share(records) < 0.25
-        assert plan_of(records.where("title > year")).count("regexp_extract_all") == plan_of(records).count("regexp_extract_all")
+        plain, filtered = plan_of(records), plan_of(records.where("title > year"))
+        assert filtered.count("regexp_extract_all") == plain.count("regexp_extract_all")
