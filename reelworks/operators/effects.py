@@ -24,10 +24,15 @@ def additive_effects(
     against whole factors, which takes longer the more rows there are.
     """
     terms = _count_levels_and_pairs(df, factors, outcome)
-    levels = terms.where(F.col("a") == F.col("b")).select(
-        F.col("a").alias("id"), F.substring_index("a", ":", 1).alias("centre"), "rows", "target", "squares"
+    levels = terms.where(F.col("a") == F.col("b"))
+    moments = levels.agg(F.sum("total") / F.sum("rows"), F.sqrt(F.sum("squares") / F.sum("rows"))).first()
+    mean, typical_size = (moment or 0.0 for moment in moments)
+    levels = levels.select(
+        F.col("a").alias("id"),
+        F.substring_index("a", ":", 1).alias("centre"),
+        "rows",
+        (F.col("total") - mean * F.col("rows")).alias("target"),
     )
-    typical_size = levels.agg(F.sqrt(F.sum("squares") / F.sum("rows"))).first()[0] or 0.0
 
     centres = levels.groupBy(F.col("centre").alias("id")).agg((F.count(F.lit(1)) * penalty).alias("diagonal"))
     unknowns = levels.withColumn("diagonal", F.col("rows") + penalty).unionByName(
@@ -45,7 +50,7 @@ def additive_effects(
         F.substr("id", F.length("centre") + 2).alias("level"),
         F.col("rows").alias("row_count"),
         (F.col("x") - centre).alias("effect"),
-        F.lit(float(sum(centre_of.values()))).alias("constant"),
+        F.lit(mean + sum(centre_of.values())).alias("constant"),
     )
 
 
@@ -61,6 +66,6 @@ def _count_levels_and_pairs(df: DataFrame, factors: Sequence[str], outcome: str)
     totals = (
         df.select(cells, outcome)
         .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("target"), F.sum(value * value).alias("squares"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
     )
     return materialize(totals)

@@ -6,7 +6,7 @@ from reelworks.jobs import word_count
 from reelworks.operators import words
 from reelworks.plans import vocabulary
 from reelworks.queries.inputs import analysis_films
-from reelworks.sources.tables import read_table
+from reelworks.sources.tables import read_table, spread_if_small
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words of each language of the documents."""
-    return vocabulary.top_words_by_language(read_table(spark, data_dir, "documents"))
+    return vocabulary.top_words_by_language(spread_if_small(read_table(spark, data_dir, "documents")))
 
 
 def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

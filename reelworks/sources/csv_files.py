@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from reelworks import catalog
 from reelworks.functions.columns import as_column, computed_once
 from reelworks.sources.csv_records import WHOLE_FILE_BYTES, records_of_folder, records_of_texts
-from reelworks.sources.tables import is_parquet, read_parquet
+from reelworks.sources.tables import is_parquet, read_parquet, splits_per_core
 
 EXTRA_FIELDS = "extra_fields"
 
 # One task reads a lone file of this size in about half a minute, sooner than blocks could be pieced together.
 ONE_TASK_BYTES = 1024**3
 
+# A table cell holds at most 2 GB. Once every core has more than that to read, no file can hold up the job.
+_SPLITS_IN_LARGEST_CELL = 16
+
 # About 200 MB of typical records, a good size for one task to read back.
 DEFAULT_RECORDS_PER_FILE = 500_000
 
@@ -22,7 +25,8 @@ DEFAULT_RECORDS_PER_FILE = 500_000
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records at a location: CSV files, or a ``*.parquet`` table with one file per row."""
     if is_parquet(location):
-        return records_of_texts(read_parquet(spark, location, "movie_files"))
+        files = read_parquet(spark, location, "movie_files")
+        return records_of_texts(files, spread=splits_per_core(files) <= _SPLITS_IN_LARGEST_CELL)
     return records_of_folder(spark, location)
 
 

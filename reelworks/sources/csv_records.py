@@ -31,7 +31,7 @@ def records_of_texts(files: DataFrame, spread: bool = True) -> DataFrame:
     """The records of a table that holds one whole file per row, in ``file_id`` and ``csv_text``.
 
     ``spread`` deals the records out over the cluster before they are split into fields, so that
-    one large file does not hold up the job. Turn it off to save a shuffle when all are small.
+    one large file does not hold up the job. That costs a shuffle of the text.
     """
     split = files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("records"))
     headed = split.withColumn("header", _fields(F.get("records", 0)))

@@ -56,6 +56,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), table)
 
 
+def splits_per_core(scan: DataFrame) -> float:
+    """How many tasks each core gets when a table is read. Only the file listing is consulted."""
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores before costly work on each row; leave a large one as it is read."""
+    if splits_per_core(scan) > 1:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def stream_parquet(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path``, which have the layout of ``table``, as they appear."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reelworks.operators.dedupe import dedupe
 from reelworks.operators.joins import attach
 from reelworks.operators.sequences import number_rows
-from reelworks.queries import files, preparation, quality, reports, words
+from reelworks.plans import vocabulary
+from reelworks.queries import files, preparation, quality, reports
 from reelworks.sources.scratch import materialize
+from reelworks.sources.tables import read_table, spread_if_small
 from tests.support import many_partitions, plan_of, settings
 
 
@@ -44,7 +46,6 @@ def shuffles(df) -> int:
         (reports.country_genre_stats, 2),
         (reports.catalog_cube, 2),
         (reports.director_stats, 2),
-        (words.top_words_by_language, 2),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
@@ -112,3 +113,12 @@ def test_the_records_of_one_large_file_are_spread_and_split_once(spark, odd_dir)
         assert largest_share(records) < 0.25
         plain, filtered = plan_of(records), plan_of(records.where("title > year"))
         assert filtered.count("regexp_extract_all") == plain.count("regexp_extract_all")
+
+
+def test_only_small_input_is_shuffled_to_keep_the_cores_busy(spark, sample_dir):
+    def top_words():
+        return vocabulary.top_words_by_language(spread_if_small(read_table(spark, sample_dir, "documents")))
+
+    assert (shuffles(top_words()), shuffles(files.csv_scan(spark, sample_dir))) == (3, 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert (shuffles(top_words()), shuffles(files.csv_scan(spark, sample_dir))) == (2, 0)
