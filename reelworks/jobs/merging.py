@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks import catalog
-from reelworks.operators.joins import without_keys
+from reelworks.operators.joins import with_keys, without_keys
 from reelworks.plans import updates
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.stored import StoredTable
@@ -49,7 +49,8 @@ class StoredCatalog:
         self.prepare_for(raw_updates)
         with scratch_scope(self.spark):
             invalid = materialize(updates.invalid_updates(raw_updates), self.spark)
-            self.quarantine.add(without_keys(invalid, self.quarantine.read(), ["update_id"]))
+            set_aside_before = with_keys(self.quarantine.read(), invalid, ["update_id"])
+            self.quarantine.add(without_keys(invalid, set_aside_before, ["update_id"]))
 
             latest = materialize(updates.latest_updates(raw_updates), self.spark)
             stored = self.films.read().select("movie_id", "origin", *updates.VERSION)

@@ -19,6 +19,9 @@ FACETS = ("genres", "countries", "directors", "decade")
 # A label's record counts as if it also had this many films of average score.
 PRIOR_FILMS = 10
 
+# Train films are dealt into this many folds; all other films form one more, which teaches nothing.
+FOLDS = 10
+
 # Just enough regularisation to keep the regression solvable when two features coincide.
 _RIDGE = 1e-6
 
@@ -26,14 +29,16 @@ _RIDGE = 1e-6
 def predict_scores(films: DataFrame) -> Prediction:
     """Give every film a ``predicted_score``, and compare the test error with that of the mean fill.
 
-    Each facet becomes one number: how far the other train films with the same labels score above the
+    Each facet becomes one number: how far other train films with the same labels score above the
     mean. A linear regression then weighs those numbers and the counts. The labels stay in a table, so
     there may be any number of directors, and the data is read a fixed number of times.
     """
+    # Folds go by title and year, so that a film listed under several ids cannot vouch for itself.
+    fold = F.when(is_train(), F.pmod(F.xxhash64("title", "year"), FOLDS)).otherwise(FOLDS).cast("int")
     examples = materialize(
-        films.withColumns({"role": role(has_plausible_score()), "decade": bucket("year").cast("string")}).select(
-            "movie_id", "role", "rating_score", *catalog.COUNTS, *FACETS
-        )
+        films.withColumn("role", role(has_plausible_score()))
+        .withColumns({"fold": fold, "decade": bucket("year").cast("string")})
+        .select("movie_id", "role", "fold", "rating_score", *catalog.COUNTS, *FACETS)
     )
     mean = examples.where(is_train()).agg(F.avg("rating_score")).first()[0]
     if mean is None:
@@ -69,14 +74,20 @@ def _fit_and_apply(examples: DataFrame, mean: float) -> DataFrame:
 
 
 def _facet_records(examples: DataFrame, mean: float) -> DataFrame:
-    """Per film and facet, the mean record of its labels. A train film's own score is left out of them."""
+    """Per film and facet, the mean record of its labels.
+
+    A train film sees the records of the other folds only. Leaving out just its own score would not
+    do: among films with one label, that record falls as the score rises, and so gives the score away.
+    """
     learned = examples.withColumn("surplus", F.when(is_train(), F.col("rating_score") - mean))
-    entries = stack_lists(learned, ["movie_id", "surplus"], FACETS).withColumn("label", F.explode(labels("packed")))
-    records = entries.groupBy("column_name", "label").agg(
-        F.coalesce(F.sum("surplus"), F.lit(0.0)).alias("total"), F.count("surplus").alias("films")
-    )
-    others_total = F.col("total") - F.coalesce("surplus", F.lit(0.0))
-    other_films = F.col("films") - F.col("surplus").isNotNull().cast("int")
-    record = others_total / (other_films + PRIOR_FILMS)
-    by_facet = [F.avg(F.when(F.col("column_name") == name, record)).alias(name) for name in FACETS]
-    return attach(entries, materialize(records), ["column_name", "label"]).groupBy("movie_id").agg(*by_facet).fillna(0)
+    entries = stack_lists(learned, ["movie_id", "fold", "surplus"], FACETS)
+    entries = entries.withColumn("label", F.explode(labels("packed")))
+
+    def record_without(left_out: int) -> Column:
+        surplus = F.when(F.col("fold") != left_out, F.col("surplus"))
+        return F.coalesce(F.sum(surplus), F.lit(0.0)) / (F.count(surplus) + PRIOR_FILMS)
+
+    label = ["column_name", "label"]
+    records = entries.groupBy(*label).agg(F.array(*map(record_without, range(FOLDS + 1))).alias("records"))
+    by_facet = [F.avg(F.when(F.col("column_name") == name, F.get("records", "fold"))).alias(name) for name in FACETS]
+    return attach(entries, materialize(records), label).groupBy("movie_id").agg(*by_facet).fillna(0)

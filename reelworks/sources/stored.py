@@ -43,9 +43,10 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
+        self._last_seen: int | None = None
 
     def exists(self) -> bool:
-        return self._last_version_name() is not None
+        return self._last_number() is not None
 
     @property
     def version(self) -> int:
@@ -130,16 +131,29 @@ class StoredTable:
         return name
 
     def _commit(self, version: _Version) -> None:
-        (self._root / f"versions/{version.number:012d}.json").create_text(json.dumps(asdict(version)))
+        self._version_file(version.number).create_text(json.dumps(asdict(version)))
 
     def _current(self) -> _Version:
-        name = self._last_version_name()
-        if name is None:
+        number = self._last_number()
+        if number is None:
             raise FileNotFoundError(f"no stored table at {self._root.uri}")
-        return _Version(**json.loads((self._root / f"versions/{name}").read_text()))
-
-    def _last_version_name(self) -> str | None:
-        return (self._root / "versions").last_name("*.json")
+        return _Version(**json.loads(self._version_file(number).read_text()))
+
+    def _last_number(self) -> int | None:
+        """List the versions once; after that, a stream with a long history only looks for the next one."""
+        number = self._last_seen
+        if number is None or not self._version_file(number).exists():
+            name = (self._root / "versions").last_name("*.json")
+            if name is None:
+                return None
+            number = int(name.removesuffix(".json"))
+        while self._version_file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return number
+
+    def _version_file(self, number: int) -> Location:
+        return self._root / f"versions/{number:012d}.json"
 
     def _data(self, name: str) -> Location:
         return self._root / f"data/{name}"

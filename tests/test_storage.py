@@ -65,6 +65,17 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, table
     assert all(unused in file for file in earlier.inputFiles())
 
 
+def test_a_reader_follows_another_writer_even_if_old_versions_are_expired(spark, table, tmp_path):
+    writer = StoredTable(spark, str(tmp_path / "table"))
+    writer.replace(spark.range(1))
+    assert table.version == 0
+    for end in (2, 3):
+        writer.replace(spark.range(end))
+    for expired in sorted((tmp_path / "table" / "versions").glob("*.json"))[:-1]:
+        expired.unlink()
+    assert (table.version, table.read().count()) == (2, 3)
+
+
 def test_a_file_is_never_created_twice(spark, tmp_path):
     file = Location(spark, str(tmp_path / "note"))
     file.create_text("第一")
