@@ -4,10 +4,10 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.jobs.reporting import log
+from reelworks.operators.ranking import top_k
 from reelworks.plans import preparation, reports
 from reelworks.sources.csv_files import read_catalog
 from reelworks.sources.scratch import materialize
@@ -28,4 +28,4 @@ def run(spark: SparkSession, source: str, k: int = 10, same_header: bool = False
     genres = materialize(reports.genre_means(preparation.genre_base(typed, catalog.FILE_ORDER), k))
     seconds = time.perf_counter() - started
     log.info("Genre means took %.4f seconds", seconds)
-    return TimedResult(genres.orderBy(F.desc("movie_count"), "genre"), seconds)
+    return TimedResult(top_k(genres, reports.largest_genre_first(), k), seconds)

@@ -60,5 +60,7 @@ def _slice(ordered: DataFrame) -> DataFrame:
 
 def _before(amount: str, keys: Sequence[str]) -> Column:
     """The key's total in earlier slices. The window holds at most one row per slice."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Without keys, all slices are one group. Naming it spares users Spark's warning about unbounded windows.
+    group = keys or [F.col("_slice") >= 0]
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

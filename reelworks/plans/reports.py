@@ -24,6 +24,10 @@ def best_first() -> list[Column]:
     return [F.desc("rating_score"), F.desc_nulls_last("rating_count"), F.asc("movie_id")]
 
 
+def largest_genre_first() -> list[Column]:
+    return [F.desc("movie_count"), F.asc("genre")]
+
+
 def overview(films: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` films with the lowest ids, each with the ``film_count`` of the whole catalogue."""
     sample = preview(films.select("movie_id", *_SHOWN, "genres", "countries"), n, ["movie_id"])
@@ -33,7 +37,7 @@ def overview(films: DataFrame, n: int = 5) -> DataFrame:
 def genre_means(films: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest genres with their mean score and mean number of raters, unrounded."""
     stats = group_stats(explode_values(films, "genres", "genre"), ["genre"], _MEANS, "movie_count")
-    return top_k(stats, [F.desc("movie_count"), "genre"], k)
+    return top_k(stats, largest_genre_first(), k)
 
 
 def genre_stats(films: DataFrame, k: int = 10) -> DataFrame:

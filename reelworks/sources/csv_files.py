@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelworks import catalog
 from reelworks.functions.columns import as_column, computed_once
 from reelworks.sources.csv_records import WHOLE_FILE_BYTES, records_of_folder, records_of_texts
-from reelworks.sources.tables import is_parquet, read_parquet, splits_per_core
+from reelworks.sources.tables import even_partitions, is_parquet, read_parquet
 
 EXTRA_FIELDS = "extra_fields"
 
@@ -26,7 +26,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records at a location: CSV files, or a ``*.parquet`` table with one file per row."""
     if is_parquet(location):
         files = read_parquet(spark, location, "movie_files")
-        return records_of_texts(files, spread=splits_per_core(files) <= _SPLITS_IN_LARGEST_CELL)
+        return records_of_texts(files, even_partitions(files, up_to_waves=_SPLITS_IN_LARGEST_CELL))
     return records_of_folder(spark, location)
 
 

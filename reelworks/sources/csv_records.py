@@ -27,16 +27,16 @@ _RECORD = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
 _LINE_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
-def records_of_texts(files: DataFrame, spread: bool = True) -> DataFrame:
+def records_of_texts(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """The records of a table that holds one whole file per row, in ``file_id`` and ``csv_text``.
 
-    ``spread`` deals the records out over the cluster before they are split into fields, so that
-    one large file does not hold up the job. That costs a shuffle of the text.
+    With ``partitions``, the records are dealt out to that many tasks before they are split into
+    fields, so that one large file does not hold up the job. That costs a shuffle of the text.
     """
     split = files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("records"))
     headed = split.withColumn("header", _fields(F.get("records", 0)))
     records = headed.select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
-    return _with_fields(records.repartition("file_id", "record_no") if spread else records)
+    return _with_fields(records.repartition(partitions, "file_id", "record_no") if partitions else records)
 
 
 def records_of_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -47,7 +47,7 @@ def records_of_folder(spark: SparkSession, path: str, whole_file_bytes: int = WH
     file_id = F.col("_metadata.file_path").alias("file_id")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     small = spark.read.text(path, wholetext=True).where(~is_large).select(file_id, F.col("value").alias("csv_text"))
-    records = records_of_texts(small, spread=False)
+    records = records_of_texts(small)
 
     lines = spark.read.text(path, lineSep="\n").where(is_large)
     if lines.isEmpty():

@@ -1,5 +1,6 @@
 """The Parquet input tables, read as a batch or as a stream."""
 
+import math
 import posixpath
 import re
 from collections.abc import Iterable
@@ -56,16 +57,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), table)
 
 
-def splits_per_core(scan: DataFrame) -> float:
-    """How many tasks each core gets when a table is read. Only the file listing is consulted."""
-    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
+def even_partitions(scan: DataFrame, up_to_waves: int = 1) -> int | None:
+    """The number of partitions that keeps all cores equally busy with a table.
+
+    None if reading it already takes more than ``up_to_waves`` tasks per core, so that a shuffle
+    would gain nothing. Only the file listing is consulted.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(scan.rdd.getNumPartitions() / cores), 1)
+    return waves * cores if waves <= up_to_waves else None
 
 
 def spread_if_small(scan: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly work on each row; leave a large one as it is read."""
-    if splits_per_core(scan) > 1:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    partitions = even_partitions(scan)
+    return scan.repartition(partitions) if partitions else scan
 
 
 def stream_parquet(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:

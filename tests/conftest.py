@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "reelworks-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             # The quick compiler alone suits many small queries better.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
