@@ -13,6 +13,7 @@ from reelworks.jobs.reporting import log, report
 from reelworks.plans import preparation
 from reelworks.queries.registry import named_queries
 from reelworks.session import build_session
+from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.stored import StoredTable
 from reelworks.sources.tables import read_export, read_parquet, stream_parquet
 from reelworks.streaming.registry import STREAMING_JOBS
@@ -150,7 +151,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(stream=sys.stdout, format="%(message)s\n")
     log.setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
-    run(build_session(f"reelworks-{args.command}"), args)
+    spark = build_session(f"reelworks-{args.command}")
+    with scratch_scope(spark):
+        run(spark, args)
 
 
 def _cleaned(spark: SparkSession, export: str) -> DataFrame:

@@ -8,7 +8,6 @@ from reelworks import catalog
 from reelworks.jobs.concurrency import for_each
 from reelworks.jobs.reporting import as_text, log
 from reelworks.operators import profiling
-from reelworks.operators.quantiles import DEFAULT_RELATIVE_ERROR
 from reelworks.operators.ranking import preview
 from reelworks.plans import preparation, quality
 from reelworks.sources.csv_files import EXTRA_FIELDS, read_catalog
@@ -26,16 +25,13 @@ class CleaningResult:
 
 
 def run(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    relative_error: float = DEFAULT_RELATIVE_ERROR,
-    same_header: bool = False,
+    spark: SparkSession, source: str, output: str | None = None, relative_error: float = 0.0, same_header: bool = False
 ) -> CleaningResult:
     """Clean the CSV files at ``source`` into a stored table at ``output`` and log the reports.
 
     The files are parsed once; all reports read typed Parquet. Columns beyond the known eleven are
-    profiled and delivered in ``extra_fields``. A ``relative_error`` of 0 gives exact medians.
+    profiled and delivered in ``extra_fields``. Medians are exact, so that a rerun fills alike, unless a
+    ``relative_error`` above 0 asks for an estimate.
     """
     typed = materialize(preparation.convert(read_catalog(spark, source, keep_extra=True, same_header=same_header)))
     fills = preparation.fill_values(typed, relative_error)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.columns import as_column, if_present, is_missing, names_where
 from reelworks.functions.numbers import to_double, to_int
-from reelworks.operators.quantiles import approx_quantile, exact_medians
+from reelworks.operators.quantiles import approx_medians, exact_medians
 
 CONVERTERS = {"int": to_int, "double": to_double}
 
@@ -46,17 +46,15 @@ def fill_statistics(
 ) -> DataFrame:
     """One row with ``<column>_mean`` and ``<column>_median``, or 0 where a column has no values.
 
-    Means leave NaN out. A median is always one of the column's values: the exact lower median,
-    or with a ``relative_error`` above 0 a value whose rank is that close to the middle.
+    Means leave NaN out. A median is always one of the column's values: the exact lower median of an
+    integer column, or with a ``relative_error`` above 0 a value whose rank is that close to the middle.
     """
     types = dict(df.dtypes)
     statistics = {f"{name}_mean": F.avg(if_present(name, types[name])) for name in mean}
-    if median and not relative_error:
-        exact = exact_medians(df, median).select(F.struct("*")).scalar()
-        statistics |= {f"{name}_median": exact[name] for name in median}
-    else:
-        present = {name: if_present(name, types[name]) for name in median}
-        statistics |= {f"{name}_median": approx_quantile(present[name], 0.5, relative_error) for name in median}
+    if median:
+        medians = approx_medians(df, median, relative_error) if relative_error else exact_medians(df, median)
+        found = medians.select(F.struct("*")).scalar()
+        statistics |= {f"{name}_median": found[name] for name in median}
     return df.agg(*[F.coalesce(value, F.lit(0)).alias(alias) for alias, value in statistics.items()])
 
 

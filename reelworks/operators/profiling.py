@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.columns import as_column, if_present, is_missing, is_within, names_where
 from reelworks.functions.numbers import percentage, round_half_up
+from reelworks.operators import sketches
 from reelworks.operators.cleaning import CONVERTERS, missing_flags
-from reelworks.operators.quantiles import DEFAULT_RELATIVE_ERROR, approx_quantile
 
 DEFAULT_PERCENTS = (5, 25, 50, 75, 95)
 
-# 2^14 registers: a standard error of 0.8% in at most 8 KB per sketch.
-_SKETCH_BITS = 14
-
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Each column's ``data_type``, ``row_count``, ``missing_count`` and ``missing_pct``.
@@ -61,32 +58,28 @@ def quantile_profile(
     df: DataFrame,
     columns: Sequence[str],
     percents: Sequence[int] = DEFAULT_PERCENTS,
-    relative_error: float = DEFAULT_RELATIVE_ERROR,
+    relative_error: float = sketches.DEFAULT_RELATIVE_ERROR,
 ) -> DataFrame:
     """An ``estimate`` of each ``percent`` quantile among a column's ``n`` present values."""
 
-    def measures(column: Column, data_type: str) -> dict[str, Column]:
-        value = if_present(column, data_type).cast("double")
-        return {"n": F.count(value), "estimates": approx_quantile(value, [p / 100 for p in percents], relative_error)}
+    def measures(column: Column, data_type: str) -> dict[str, sketches.Staged]:
+        value, ranks = if_present(column, data_type), [percent / 100 for percent in percents]
+        return {"n": sketches.count(value), "estimates": sketches.quantile(value, ranks, relative_error)}
 
-    wanted = F.posexplode(F.lit(list(percents))).alias("index", "percent")
-    sketched = _per_column(df, columns, measures).select("*", wanted)
-    return sketched.select("column_name", "percent", "n", F.get("estimates", "index").alias("estimate"))
+    sketched = _per_column(df, columns, measures, aggregate=sketches.aggregate_in_stages)
+    by_percent = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
+    return by_percent.select("column_name", "percent", "n", F.get("estimates", "index").alias("estimate"))
 
 
 def distinct_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``present_count`` and an estimate of its different values."""
 
-    def measures(column: Column, data_type: str) -> dict[str, Column]:
+    def measures(column: Column, data_type: str) -> dict[str, sketches.Staged]:
         value = if_present(column, data_type)
-        return {"present_count": F.count(value), "approx_distinct": F.least(approx_distinct(value), F.count(value))}
-
-    return _per_column(df, columns, measures)
-
+        return {"present_count": sketches.count(value), "approx_distinct": sketches.distinct(value)}
 
-def approx_distinct(value: Column) -> Column:
-    """Aggregate to an estimate of the different non-null values, with a HyperLogLog sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS))
+    sketched = _per_column(df, columns, measures, aggregate=sketches.aggregate_in_stages)
+    return sketched.withColumn("approx_distinct", F.least("approx_distinct", "present_count"))
 
 
 def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -121,22 +114,26 @@ def out_of_range_values(
     return _findings(df, keep, outside, "bad_value")
 
 
+def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+
 def _per_column(
     df: DataFrame,
     columns: Sequence[str],
-    measures: Callable[[Column, str], dict[str, Column]],
+    measures: Callable[[Column, str], Mapping],
     by: Sequence[str] = (),
+    aggregate: Callable[[DataFrame, Sequence[str], Mapping], DataFrame] = _aggregate,
 ) -> DataFrame:
-    """Compute the aggregates of all columns side by side, then turn them into one row per column."""
+    """Compute the measures of all columns side by side, then turn them into one row per column."""
     types = dict(df.dtypes)
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[value.alias(alias) for alias, value in measures(as_column(name), types[name]).items()],
-        )
-        for name in columns
-    ]
-    return df.groupBy(*by).agg(F.array(*rows).alias("_profiles")).select(*by, F.inline("_profiles"))
+    side_by_side, rows = {}, []
+    for index, name in enumerate(columns):
+        own = measures(as_column(name), types[name])
+        side_by_side |= {f"_{index}_{alias}": value for alias, value in own.items()}
+        values = [F.col(f"_{index}_{alias}").alias(alias) for alias in own]
+        rows.append(F.struct(F.lit(name).alias("column_name"), *values))
+    return aggregate(df, by, side_by_side).select(*by, F.inline(F.array(*rows)))
 
 
 def _findings(df: DataFrame, keep: Sequence[str], found: Mapping[str, Column], value_as: str) -> DataFrame:

@@ -1,27 +1,24 @@
-"""Exact and approximate quantiles that never gather a column in one place."""
+"""Medians of whole columns that never gather a column in one place."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.functions.columns import ColumnOrName, as_column
-
-DEFAULT_RELATIVE_ERROR = 0.01
-
-# Merging many partial sketches can use up the whole nominal error, so they are made finer than asked.
-_SKETCH_MARGIN = 10
+from reelworks.functions.columns import as_column, if_present
+from reelworks.operators import sketches
 
 _PAGE_BITS = 16
 _32_BIT_TYPES = ("tinyint", "smallint", "int")
 
 
-def approx_quantile(
-    column: ColumnOrName, quantile: float | list[float], relative_error: float = DEFAULT_RELATIVE_ERROR
-) -> Column:
-    """Aggregate to one of the column's values, at most ``relative_error`` of the rows off in rank."""
-    return F.percentile_approx(as_column(column), quantile, math.ceil(_SKETCH_MARGIN / relative_error))
+def approx_medians(df: DataFrame, columns: Sequence[str], relative_error: float) -> DataFrame:
+    """One row with a value of each column that is within ``relative_error`` of the middle rank."""
+    types = dict(df.dtypes)
+    medians = {name: sketches.quantile(if_present(name, types[name]), 0.5, relative_error) for name in columns}
+    return sketches.aggregate_in_stages(df, [], medians).withColumns(
+        {name: as_column(name).cast(types[name]) for name in columns}
+    )
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,12 +7,11 @@ from reelworks import catalog
 from reelworks.functions.columns import is_within
 from reelworks.functions.numbers import bucket
 from reelworks.functions.text import leading_token
-from reelworks.operators import cleaning
+from reelworks.operators import cleaning, sketches
 from reelworks.operators.aggregates import rank_correlation
 from reelworks.operators.effects import additive_effects
 from reelworks.operators.joins import attach
 from reelworks.operators.lists import explode_labels
-from reelworks.operators.quantiles import approx_quantile
 from reelworks.operators.ranking import top_k
 from reelworks.operators.sequences import number_rows
 from reelworks.plans.reports import MIN_FILMS, best_first
@@ -84,15 +83,13 @@ def rating_histogram(films: DataFrame) -> DataFrame:
 
 def genre_medians(films: DataFrame) -> DataFrame:
     """Each genre's median score and median number of raters, within one percent of rank."""
-    return (
-        explode_labels(films, "genres", "genre")
-        .groupBy("genre")
-        .agg(
-            F.count(F.lit(1)).alias("movie_count"),
-            approx_quantile("rating_score", 0.5).alias("median_rating"),
-            approx_quantile("rating_count", 0.5).alias("median_rating_count"),
-        )
-    )
+    measures = {
+        "movie_count": sketches.count(F.col("genre")),
+        "median_rating": sketches.quantile(F.col("rating_score"), 0.5),
+        "median_rating_count": sketches.quantile(F.col("rating_count"), 0.5),
+    }
+    medians = sketches.aggregate_in_stages(explode_labels(films, "genres", "genre"), ["genre"], measures)
+    return medians.withColumn("median_rating_count", F.col("median_rating_count").cast("int"))
 
 
 def popularity_correlation(films: DataFrame, min_count: int = MIN_FILMS) -> DataFrame:

@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.profiling import approx_distinct
 from reelworks.operators.sequences import number_rows
+from reelworks.operators.sketches import distinct_in_one_stage
 from reelworks.plans import pings
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.streaming.runner import RunningStream, publish_aggregate, published_table, start
@@ -60,7 +60,7 @@ def daily_clients(requests: DataFrame, state_dir: str, every: str | None = None)
     days = (
         requests.dropna(subset=["received_at", "client_ip"])
         .groupBy(F.col("received_at").cast("date").alias("request_day"))
-        .agg(approx_distinct(F.col("client_ip")).alias("approx_clients"))
+        .agg(distinct_in_one_stage(F.col("client_ip")).alias("approx_clients"))
     )
     return publish_aggregate(days, ["request_day"], state_dir, every)
 

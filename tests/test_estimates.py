@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelworks import catalog
+from reelworks.jobs import cleaning
 from reelworks.operators import profiling
 from reelworks.operators.words import frequent_words
-from reelworks.queries import files, quality, reports, streams, words
+from reelworks.queries import quality, reports, streams, words
+from reelworks.sources.tables import table_path
 from tests.support import assert_same_rows, rows_of, run_duckdb
 
 
@@ -54,6 +56,13 @@ def test_quantiles_hold_when_many_sketches_are_merged(spark):
         assert abs(estimate**0.5 - n * percent / 100) <= 0.01 * n
 
 
+def test_distinct_counts_hold_when_many_sketches_are_merged(spark):
+    numbers = spark.range(400_000, numPartitions=64).select((F.col("id") % 150_000).alias("n"))
+    [(_, present, estimate)] = rows_of(profiling.distinct_profile(numbers, ["n"]))
+    assert present == 400_000
+    assert_near_count(estimate, 150_000)
+
+
 def test_distinct_profile(spark, data_dir):
     found = rows_of(quality.approx_distinct_profile(spark, data_dir))
     assert [name for name, *_ in found] == list(catalog.COLUMNS)
@@ -115,14 +124,15 @@ def test_daily_clients(spark, data_dir):
         assert_near_count(estimate, exact[day])
 
 
-def test_cleaning_job_fills_with_near_medians_and_changes_nothing_else(spark, data_dir):
+def test_cleaning_job_can_fill_with_near_medians_and_changes_nothing_else(spark, data_dir):
     statement = f"""
         SELECT {", ".join(catalog.COLUMNS)} FROM typed_files
         WHERE movie_id IS NOT NULL AND title IS NOT NULL AND year IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_id, record_no) = 1
     """
     kept = run_duckdb(data_dir, statement).to_pylist()
-    found = {film["movie_id"]: film for film in files.movie_cleaning_job(spark, data_dir).toArrow().to_pylist()}
+    cleaned = cleaning.run(spark, table_path(data_dir, "movie_files"), relative_error=0.01).films
+    found = {film["movie_id"]: film for film in cleaned.select(*catalog.COLUMNS).toArrow().to_pylist()}
 
     scores = column_values(data_dir, "SELECT rating_score FROM typed_files")
     fills = catalog.PLACEHOLDERS | {"rating_score": sum(scores) / len(scores) if scores else 0.0}

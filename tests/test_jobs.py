@@ -2,6 +2,7 @@
 
 import logging
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +213,11 @@ def test_a_named_query_can_be_stored_and_shown(spark, odd_dir, tmp_path, logged,
     assert "'analysis' | 1500 | " in logged.text
     cli.main(["queries"])
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} >= set(named_queries())
+
+
+def test_a_command_leaves_no_intermediate_results(spark, source, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir")) / spark.sparkContext.applicationId
+    before = set(shared.glob("*"))
+    cli.main(["analyze", source, "--output", str(tmp_path / "out")])
+    assert set(shared.glob("*")) == before
+    assert StoredTable(spark, str(tmp_path / "out" / "most_rated")).read().count() == 3

@@ -36,11 +36,11 @@ def shuffles(df) -> int:
         (preparation.coerce_types, 0),
         (quality.range_violations, 0),
         (quality.column_profile, 1),
-        (quality.approx_distinct_profile, 1),
         (preparation.analysis_base, 1),
         (preparation.dedupe_keep_first, 1),
         (preparation.explode_lists, 1),
         (reports.most_rated, 1),
+        (quality.approx_distinct_profile, 2),
         (quality.cleaning_audit, 2),
         (reports.genre_stats, 2),
         (reports.country_genre_stats, 2),
