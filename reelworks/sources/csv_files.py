@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.functions.columns import as_column, computed_once
-from reelworks.sources.csv_records import WHOLE_FILE_BYTES, records_of_folder, records_of_texts
+from reelworks.sources.csv_records import records_of_folder, records_of_texts
 from reelworks.sources.tables import even_partitions, is_parquet, read_parquet
 
 EXTRA_FIELDS = "extra_fields"
 
-# One task reads a lone file of this size in about half a minute, sooner than blocks could be pieced together.
-ONE_TASK_BYTES = 1024**3
+# A lone file in this size range is left to Spark's own reader, whose one task takes at most about half
+# a minute, less than piecing blocks together would. Below the range there is nothing to gain.
+LONE_FILE_BYTES = (1024**2, 1024**3)
 
 # A table cell holds at most 2 GB. Once every core has more than that to read, no file can hold up the job.
 _SPLITS_IN_LARGEST_CELL = 16
@@ -44,7 +45,10 @@ def read_catalog(
     it suits many files of moderate size. Its ``record_no`` rises within a file but need not start at 1.
     """
     if not is_parquet(location) and (same_header or _is_one_moderate_file(spark, location)):
-        return _read_with_one_header(spark, location, columns, keep_extra)
+        table = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+        # Spark renames an empty or repeated header name by appending its position, and names must stay exact.
+        if not any(name.endswith(str(position)) for position, name in enumerate(table.columns)):
+            return _select_columns(table, columns, keep_extra)
     return bind_columns(read_records(spark, location), columns, keep_extra)
 
 
@@ -96,11 +100,11 @@ def write_csv(df: DataFrame, path: str, records_per_file: int = DEFAULT_RECORDS_
 
 def _is_one_moderate_file(spark: SparkSession, location: str) -> bool:
     sizes = [row.length for row in spark.read.format("binaryFile").load(location).select("length").take(2)]
-    return len(sizes) == 1 and WHOLE_FILE_BYTES < sizes[0] <= ONE_TASK_BYTES
+    return len(sizes) == 1 and LONE_FILE_BYTES[0] <= sizes[0] <= LONE_FILE_BYTES[1]
 
 
-def _read_with_one_header(spark: SparkSession, location: str, columns: Sequence[str], keep_extra: bool) -> DataFrame:
-    table = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+def _select_columns(table: DataFrame, columns: Sequence[str], keep_extra: bool) -> DataFrame:
+    """What :func:`bind_columns` returns, from a scan by Spark's own reader."""
     bound = [(as_column(name) if name in table.columns else F.lit(None).cast("string")).alias(name) for name in columns]
     if keep_extra:
         pairs = [part for name in table.columns if name not in columns for part in (F.lit(name), as_column(name))]
