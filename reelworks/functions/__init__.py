@@ -1 +1 @@
-"""Column expressions. All are made of Spark built-ins and behave alike with ANSI mode on or off."""
+"""Column expressions. All are made of Spark built-ins."""

@@ -26,6 +26,12 @@ def to_int(text: ColumnOrName) -> Column:
     )
 
 
+def to_int_without_ansi(text: ColumnOrName) -> Column:
+    """:func:`to_int` for a session with ANSI mode off, whose plain cast differs only in trimming DEL."""
+    text = as_column(text)
+    return F.when(~text.contains("\x7f"), text.cast("int"))
+
+
 def to_double(text: ColumnOrName) -> Column:
     """Read text as a double. Exponents, NaN and the infinities are accepted; the rest gives null."""
     return as_column(text).try_cast("double")

@@ -7,18 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.columns import as_column, if_present, is_missing, names_where
-from reelworks.functions.numbers import to_double, to_int
+from reelworks.functions.numbers import to_double, to_int, to_int_without_ansi
 from reelworks.operators.quantiles import approx_medians, exact_medians
 
 CONVERTERS = {"int": to_int, "double": to_double}
 
 
 def coerce(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert columns to ``int`` or ``double``. Unreadable text becomes null and stops nothing."""
+    """Convert columns to ``int`` or ``double``. Unreadable text becomes null and stops nothing.
+
+    The result is the same in any session, but with ANSI mode off it takes a fraction of the time.
+    """
+    is_ansi = df.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true"
+    converters = CONVERTERS if is_ansi else CONVERTERS | {"int": to_int_without_ansi}
     current = dict(df.dtypes)
     return df.withColumns(
         {
-            name: CONVERTERS[target](as_column(name).cast("string"))
+            name: converters[target](as_column(name).cast("string"))
             for name, target in types.items()
             if current[name] != target
         }

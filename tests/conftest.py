@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ansi.enabled": "true",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a daylight-saving gap inside the data, which wall-clock times must not notice.

@@ -10,7 +10,8 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import functions as F
 
 from reelworks.functions import columns, numbers, text, times
-from tests.support import assert_same_rows, settings
+from reelworks.operators.cleaning import coerce
+from tests.support import assert_same_rows, rows_of, settings
 
 NAN, INF = float("nan"), float("inf")
 
@@ -50,20 +51,28 @@ def evaluate(spark, expression, values, data_type="STRING") -> list:
     return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
 
 
+def read_numbers(spark, texts: list, ansi: str) -> list[tuple]:
+    rows = spark.createDataFrame([(value,) * 3 for value in texts], "text STRING, whole STRING, real STRING")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        return rows_of(coerce(rows, {"whole": "int", "real": "double"}))
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_are_read_leniently(spark, ansi):
-    texts = [reading[0] for reading in READINGS]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        integers, doubles = evaluate(spark, numbers.to_int, texts), evaluate(spark, numbers.to_double, texts)
-    assert_same_rows(list(zip(texts, integers, doubles, strict=True)), READINGS, ordered=True, tolerance=0)
+    found = read_numbers(spark, [reading[0] for reading in READINGS], ansi)
+    assert_same_rows(found, READINGS, ordered=True, tolerance=0)
 
 
 @hypothesis_settings(max_examples=10, deadline=None, database=None)
-@given(strategies.lists(strategies.text("0129+-. e,\t", max_size=12), min_size=50, max_size=200))
-def test_integers_are_read_as_by_a_cast_without_ansi_mode(spark, texts):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        expected = evaluate(spark, lambda value: value.cast("int"), texts)
-    assert evaluate(spark, numbers.to_int, texts) == expected
+@given(strategies.lists(strategies.text("0129+-. e,\t\x00\x7f\x85\xa0９", max_size=12), min_size=50, max_size=200))
+def test_numbers_are_read_alike_with_and_without_ansi_mode(spark, texts):
+    assert read_numbers(spark, texts, "true") == read_numbers(spark, texts, "false")
+
+
+def test_integers_are_read_alike_around_every_character(spark):
+    texts = [form.format(chr(code)) for code in range(0x3100) for form in ("{}1", "1{}", "1{}1", "1.{}", "-{}", "{}")]
+    strict, lenient = [[whole for _, whole, _ in read_numbers(spark, texts, ansi)] for ansi in ("true", "false")]
+    assert strict == lenient
 
 
 def test_halves_go_away_from_zero_despite_noise(spark):
