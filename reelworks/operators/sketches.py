@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_RELATIVE_ERROR = 0.01
 
-# The first stage merges every n-th task's sketches, so neither stage gets more than about n of a million.
+# Tasks are dealt into this many lanes, so that even with a million tasks no merge takes over a thousand sketches.
 _LANES = 1000
 
 # A KLL sketch of size k is off by about 1 / k in rank, so this puts the error bound near ten deviations.

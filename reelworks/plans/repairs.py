@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from reelworks import catalog
 from reelworks.functions.columns import is_within
 from reelworks.functions.numbers import to_double
-from reelworks.functions.text import strip_space
+from reelworks.functions.text import LIST_SEPARATOR, strip_space
 from reelworks.operators import cleaning
-from reelworks.plans.quality import cast_failures
+from reelworks.operators.joins import attach
+from reelworks.plans.preparation import list_entries
+from reelworks.plans.quality import cast_failures, token_variants
+from reelworks.sources.scratch import materialize
 
 # Ways of writing a number that conversion rejects: the columns they apply to, and a pattern whose
 # first group is the number. The first rule that fits a text is used.
@@ -60,3 +63,22 @@ def consolidated_films(typed: DataFrame) -> DataFrame:
         .groupBy("movie_id")
         .agg(*[F.min_by(name, source[name]).alias(name) for name in source], recovered.alias("recovered_count"))
     )
+
+
+def normalized_labels(films: DataFrame) -> DataFrame:
+    """Each film's genres and countries in their usual spelling, trimmed, each once and in their order.
+
+    Reports on these lists no longer count ``Drama``, ``drama`` and a padded ``Drama`` apart. A list
+    that names nothing becomes null.
+    """
+    films = materialize(films.select("movie_id", *catalog.LABEL_LISTS))
+    spellings = token_variants(films).select("column_name", "token", strip_space("usual_token").alias("label"))
+    entries = attach(list_entries(films), materialize(spellings), ["column_name", "token"])
+
+    def packed(name: str) -> Column:
+        own = F.collect_list(F.when(F.col("column_name") == name, F.struct("position", "label")))
+        text = F.array_join(F.array_distinct(F.sort_array(own)["label"]), LIST_SEPARATOR)
+        return F.when(text != "", text).alias(name)
+
+    lists = entries.groupBy("movie_id").agg(*map(packed, catalog.LABEL_LISTS))
+    return films.select("movie_id").join(lists, "movie_id", "left")

@@ -79,3 +79,8 @@ def number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per id, with each gap of its first record closed from its repeats."""
     return repairs.consolidated_films(typed_records(spark, data_dir))
+
+
+def normalized_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's genres and countries in their usual spelling, without empty or repeated entries."""
+    return repairs.normalized_labels(usable_films(spark, data_dir))

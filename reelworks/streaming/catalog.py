@@ -11,7 +11,7 @@ from reelworks.operators.lists import explode_values
 from reelworks.plans import updates
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.stored import StoredTable
-from reelworks.streaming.runner import RunningStream, published_table, start
+from reelworks.streaming.runner import RunningStream, is_applied, published_table, start
 
 _CONTRIBUTION = ("genres", "rating_score", "rating_count")
 _TALLY_KEYS = ("genre", "rating_score")
@@ -51,7 +51,7 @@ class GenreLedger:
         with scratch_scope(self.spark):
             latest = materialize(_latest_contributions(raw_updates), self.spark)
             changes = materialize(updates.newer_than_stored(latest, self.films.read()))
-            if batch_id > self.tallies.notes.get("batch_id", -1):
+            if not is_applied(self.tallies, batch_id):
                 booked = _entries(changes, 1).unionByName(_entries(changes.select("previous.*"), -1))
                 self.tallies.replace(_tally(self.tallies.read().unionByName(booked)), notes={"batch_id": batch_id})
             self.figures.replace(_figures(self.tallies.read()))

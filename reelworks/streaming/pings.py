@@ -8,7 +8,7 @@ from reelworks.operators.sequences import number_rows
 from reelworks.operators.sketches import distinct_in_one_stage
 from reelworks.plans import pings
 from reelworks.sources.scratch import materialize, scratch_scope
-from reelworks.streaming.runner import RunningStream, publish_aggregate, published_table, start
+from reelworks.streaming.runner import RunningStream, is_applied, publish_aggregate, published_table, start
 
 
 def ping_counter(requests: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
@@ -37,13 +37,13 @@ def ping_numbers(requests: DataFrame, state_dir: str, every: str | None = None)
         with scratch_scope(spark):
             # Read the batch even if it is skipped: that is what makes Spark save its request ids.
             arrived = materialize(batch, spark)
-            done = {"batch_id": -1, "total": 0} | table.notes
-            if batch_id <= done["batch_id"]:
+            if is_applied(table, batch_id):
                 return
+            given = table.notes.get("total", 0)
             numbered = number_rows(arrived, pings.serving_order(), name="place")
             table.add(
-                numbered.withColumn("ping_count", F.col("place") + done["total"]),
-                notes={"batch_id": batch_id, "total": done["total"] + arrived.count()},
+                numbered.withColumn("ping_count", F.col("place") + given),
+                notes={"batch_id": batch_id, "total": given + arrived.count()},
             )
 
     return RunningStream(start(counted, state_dir, number_batch, every=every), table)

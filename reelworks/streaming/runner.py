@@ -66,6 +66,14 @@ def publish_aggregate(
     return RunningStream(start(aggregate, state_dir, lambda batch, _: table.add(batch), "update", every), table)
 
 
+def is_applied(table: StoredTable, batch_id: int) -> bool:
+    """Whether ``table`` has noted this batch. Spark repeats only the last one, so an earlier one is an error."""
+    last_applied = table.notes.get("batch_id", -1)
+    if batch_id < last_applied:
+        raise RuntimeError(f"batch {batch_id} follows batch {last_applied}: the checkpoint is not this table's")
+    return batch_id == last_applied
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, only while a query copies them at its start."""
