@@ -10,12 +10,13 @@ from reelworks.operators.linear import solve
 from reelworks.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, steps_by_id: int = 0) -> DataFrame:
     """Each ``node`` on an edge between different nodes, with one of its ``component``'s nodes as label.
 
     In each step every node merges into whichever of itself and its neighbours has the lowest hash.
     The graph shrinks by a constant factor per step, so even a long chain takes few steps and all
     steps together cost a small multiple of the first (Bögeholz, Brand and Todor, ICDE 2020).
+    The first ``steps_by_id`` steps go by the lowest id instead, which contracts a star in one or two.
     """
     merges = []
     for step in count():
@@ -26,8 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-        choices = edges.select(F.explode(F.array("a", "b")).alias("node"), _preferred_end(step).alias("choice"))
-        merged_into = choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(step))).alias("into"))
+        a, b, choice = (_priority(name, step, steps_by_id) for name in ("a", "b", "choice"))
+        preferred = F.when(a <= b, F.col("a")).otherwise(F.col("b"))
+        choices = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("choice"))
+        merged_into = choices.groupBy("node").agg(F.min_by("choice", choice).alias("into"))
         merges.append(merged_into)
         for end in ("a", "b"):
             edges = attach(edges, merged_into.toDF(end, "into"), [end]).withColumn(end, F.col("into")).drop("into")
@@ -63,5 +66,5 @@ def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-4) -
     return solution.select(F.col("id").alias("node"), "degree", (share + F.col("x") * F.col("diagonal")).alias("rank"))
 
 
-def _preferred_end(step: int) -> Column:
-    return F.when(F.xxhash64("a", F.lit(step)) <= F.xxhash64("b", F.lit(step)), F.col("a")).otherwise(F.col("b"))
+def _priority(node: str, step: int, steps_by_id: int) -> Column:
+    return F.col(node) if step < steps_by_id else F.xxhash64(node, F.lit(step))
