@@ -70,6 +70,8 @@ _IDENTIFIER = Rule(
 )
 _UNKNOWN = "identifier"
 _CONTEXT_CHARACTERS = 48
+# The scoring ends early once a step changes the sum of all confidences by less than this.
+_SETTLED = 0.001
 _KEY = ["doc_id", "text_key"]
 _SPANS = "array<struct<kind:string,start:long,end:long,confidence:double>>"
 
@@ -172,7 +174,7 @@ def _bootstrap(occurrences: DataFrame, known: DataFrame, bootstrap: Bootstrap) -
     """Each believed ``value`` with its likeliest ``kind`` and the ``confidence`` in that."""
     edges = store(occurrences.distinct())
     seeds = store(known.groupBy("value").agg(F.min("kind").alias("kind")).withColumn("confidence", F.lit(1.0)))
-    beliefs, believed = seeds, seeds.count()
+    beliefs, believed = seeds, 0.0
     for _ in range(bootstrap.steps):
         patterns = store(_trusted_patterns(edges, beliefs, bootstrap))
         # A value is wrong only if all of its patterns mislead; a value's doubt is their product.
@@ -183,9 +185,10 @@ def _bootstrap(occurrences: DataFrame, known: DataFrame, bootstrap: Bootstrap) -
             .groupBy("value")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
         )
-        beliefs = store(seeds.unionByName(vouched.select("value", "best.*")))
-        before, believed = believed, beliefs.count()
-        if believed == before:
+        found = store(vouched.select("value", "best.*"))
+        beliefs = seeds.unionByName(found)
+        before, believed = believed, found.agg(F.sum("confidence")).first()[0] or 0.0
+        if abs(believed - before) < _SETTLED:
             break
     return beliefs
 
