@@ -12,6 +12,8 @@ from reelworks.plans import preparation, reports
 from reelworks.sources.csv_files import read_catalog
 from reelworks.sources.scratch import materialize
 
+_COLUMNS = (*catalog.REQUIRED_FOR_GENRES, "rating_count")
+
 
 @dataclass(frozen=True)
 class TimedResult:
@@ -21,10 +23,10 @@ class TimedResult:
     seconds: float
 
 
-def run(spark: SparkSession, source: str, k: int = 10, same_header: bool = False) -> TimedResult:
+def run(spark: SparkSession, source: str, k: int = 10) -> TimedResult:
     """Find the ``k`` largest genres in the CSV files at ``source`` and log how long that took."""
     started = time.perf_counter()
-    typed = preparation.convert(read_catalog(spark, source, same_header=same_header))
+    typed = preparation.convert(read_catalog(spark, source, _COLUMNS))
     genres = materialize(reports.genre_means(preparation.genre_base(typed, catalog.FILE_ORDER), k))
     seconds = time.perf_counter() - started
     log.info("Genre means took %.4f seconds", seconds)

@@ -1,6 +1,6 @@
 """Deliver the cleaned catalogue as a table or as CSV files, and set the rejects aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelworks import catalog
@@ -20,14 +20,16 @@ def publish(cleaned: DataFrame, path: str) -> DataFrame:
     Readers see the earlier table until the new one is whole and its row count has been checked.
     Rebalancing gives each decade few, large files and lets a crowded decade take many tasks.
     """
-    expected = cleaned.count()
+    handed_over = Observation()
 
     def check_count(written: DataFrame) -> None:
-        if (found := written.count()) != expected:
+        if (found := written.count()) != (expected := handed_over.get["films"]):
             raise IncompleteOutputError(f"wrote {found} of {expected} films to {path}")
 
     table = StoredTable(cleaned.sparkSession, path)
     by_decade = cleaned.withColumn("decade", bucket("year")).hint("rebalance", "decade")
+    # Counted in the writing tasks, whose metrics Spark takes exactly once even if they are repeated.
+    by_decade = by_decade.observe(handed_over, F.count(F.lit(1)).alias("films"))
     table.replace(by_decade, partition_by=["decade"], check=check_count)
     return table.read()
 
@@ -46,7 +48,7 @@ def describe_decades(published: DataFrame) -> DataFrame:
 def export_csv(cleaned: DataFrame, path: str) -> DataFrame:
     """Write ``cleaned`` to a new folder of CSV files and return the films as the jobs read them back."""
     write_csv(cleaned.select(*catalog.COLUMNS), path)
-    read_back = preparation.convert(read_catalog(cleaned.sparkSession, path, same_header=True))
+    read_back = preparation.convert(read_catalog(cleaned.sparkSession, path))
     return read_back.select(*catalog.COLUMNS)
 
 

@@ -22,8 +22,8 @@ from reelworks.sources.scratch import materialize
 
 
 def convert(raw: DataFrame) -> DataFrame:
-    """Read the five number columns leniently; all other columns pass through."""
-    return cleaning.coerce(raw, catalog.NUMBER_TYPES)
+    """Read the number columns that ``raw`` has leniently; all other columns pass through."""
+    return cleaning.coerce(raw, {name: kind for name, kind in catalog.NUMBER_TYPES.items() if name in raw.columns})
 
 
 def complete_records(typed: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks import catalog
-from reelworks.functions.columns import as_column, computed_once
-from reelworks.sources.csv_records import records_of_folder, records_of_texts
+from reelworks.functions.columns import computed_once
+from reelworks.sources.csv_records import fields_as_written, listed_files, records_of_folder, records_of_texts, unquote
 from reelworks.sources.tables import even_partitions, is_parquet, read_parquet
 
 EXTRA_FIELDS = "extra_fields"
 
-# A lone file in this size range is left to Spark's own reader, whose one task takes at most about half
-# a minute, less than piecing blocks together would. Below the range there is nothing to gain.
-LONE_FILE_BYTES = (1024**2, 1024**3)
-
 # A table cell holds at most 2 GB. Once every core has more than that to read, no file can hold up the job.
 _SPLITS_IN_LARGEST_CELL = 16
 
@@ -23,63 +19,67 @@ _SPLITS_IN_LARGEST_CELL = 16
 DEFAULT_RECORDS_PER_FILE = 500_000
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
+def read_records(spark: SparkSession, location: str, columns: Sequence[str] = ()) -> DataFrame:
     """The records at a location: CSV files, or a ``*.parquet`` table with one file per row."""
     if is_parquet(location):
         files = read_parquet(spark, location, "movie_files")
-        return records_of_texts(files, even_partitions(files, up_to_waves=_SPLITS_IN_LARGEST_CELL))
-    return records_of_folder(spark, location)
+        return records_of_texts(files, columns, even_partitions(files, up_to_waves=_SPLITS_IN_LARGEST_CELL))
+    return records_of_folder(spark, location, columns)
 
 
 def read_catalog(
-    spark: SparkSession,
-    location: str,
-    columns: Sequence[str] = catalog.COLUMNS,
-    keep_extra: bool = False,
-    same_header: bool = False,
+    spark: SparkSession, location: str, columns: Sequence[str] = catalog.COLUMNS, keep_extra: bool = False
 ) -> DataFrame:
-    """Read the CSV files at a location into text columns; see :func:`bind_columns`.
+    """Read the data records of the CSV files at a location into text columns; see :func:`bind_columns`.
 
-    ``same_header`` promises that all files have one header, and fails if they do not. Spark's own
-    reader can then be used. It takes a fraction of the work but gives each file to a single task, so
-    it suits many files of moderate size. Its ``record_no`` rises within a file but need not start at 1.
+    Name only the columns you need: a record is split no further than the last of them.
     """
-    if not is_parquet(location) and (same_header or _is_one_moderate_file(spark, location)):
-        table = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
-        # Spark renames an empty or repeated header name by appending its position, and names must stay exact.
-        if not any(name.endswith(str(position)) for position, name in enumerate(table.columns)):
-            return _select_columns(table, columns, keep_extra)
-    return bind_columns(read_records(spark, location), columns, keep_extra)
+    return bind_columns(data_records(read_records(spark, location, columns)), columns, keep_extra)
+
+
+def data_records(records: DataFrame) -> DataFrame:
+    """The rows, bound or not, that are no header."""
+    return records.where(F.col("record_no") > 0)
 
 
 def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, keep_extra: bool = False) -> DataFrame:
-    """One row per data record, with ``file_id``, ``record_no`` and the named text columns.
+    """Each record's ``file_id``, ``record_no`` and the text ``columns`` for which the records were read.
 
     Each file's own header decides which field is which. Absent and empty fields are null.
     Further columns can be named in ``columns``; ``keep_extra`` returns all the others in the map
     ``extra_fields``, which needs no pass to find their names and cannot clash with a column.
     """
-    bound = [computed_once(*[_field_named(F.lit(name)).alias(name) for name in columns])]
+    fields = fields_as_written(F.col("record"), None if keep_extra else F.array_max("positions"))
+    bound = [_field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)]
     if keep_extra:
         others = _names_beyond(columns)
-        bound.append(F.map_from_arrays(others, F.transform(others, _field_named)).alias(EXTRA_FIELDS))
-    return records.where(F.col("record_no") > 0).select(*catalog.FILE_ORDER, *bound)
+        values = F.transform(others, lambda name: _field_at(F.array_position("header", name).cast("int")))
+        bound.append(F.map_from_arrays(others, values).alias(EXTRA_FIELDS))
+    return records.select("*", computed_once(fields.alias("fields"))).select(*catalog.FILE_ORDER, *bound)
 
 
-def audit_files(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS) -> DataFrame:
-    """Check each file: its header against ``columns``, and its records against its header."""
-    surplus = F.size("fields") - F.size("header")
-    counted = records.groupBy("file_id", F.coalesce("header", F.array()).alias("header")).agg(
-        F.count_if(F.col("record_no") > 0).alias("record_count"),
-        F.count_if(surplus < 0).alias("short_records"),
-        F.count_if(surplus > 0).alias("long_records"),
+def extra_names(bound: DataFrame) -> DataFrame:
+    """Each ``column_name`` in the ``extra_fields`` of the headers among bound records."""
+    return bound.where(F.col("record_no") == 0).select(F.explode(F.map_keys(EXTRA_FIELDS)).alias("column_name")).distinct()
+
+
+def audit_files(spark: SparkSession, location: str, columns: Sequence[str] = catalog.COLUMNS) -> DataFrame:
+    """Check each file, also one of zero bytes: its header against ``columns``, and its records against its header."""
+    surplus = F.size(fields_as_written(F.col("record"))) - F.size("header")
+    counts = {"record_count": F.col("record_no") > 0, "short_records": surplus < 0, "long_records": surplus > 0}
+    counted = (
+        read_records(spark, location)
+        .groupBy("file_id", "header")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    )
+    if not is_parquet(location):
+        counted = listed_files(spark, location).join(counted, "file_id", "left").fillna(0, list(counts))
+    return (
+        counted.withColumn("header", F.coalesce("header", F.array()))
+        .withColumn("absent_columns", F.array_join(F.sort_array(F.array_except(F.lit(list(columns)), "header")), ","))
+        .withColumn("unknown_columns", F.array_join(F.sort_array(_names_beyond(columns)), ","))
+        .drop("header")
     )
-    return counted.withColumns(
-        {
-            "absent_columns": F.array_join(F.sort_array(F.array_except(F.lit(list(columns)), "header")), ","),
-            "unknown_columns": F.array_join(F.sort_array(_names_beyond(columns)), ","),
-        }
-    ).drop("header")
 
 
 def write_csv(df: DataFrame, path: str, records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
@@ -98,24 +98,9 @@ def write_csv(df: DataFrame, path: str, records_per_file: int = DEFAULT_RECORDS_
     )
 
 
-def _is_one_moderate_file(spark: SparkSession, location: str) -> bool:
-    sizes = [row.length for row in spark.read.format("binaryFile").load(location).select("length").take(2)]
-    return len(sizes) == 1 and LONE_FILE_BYTES[0] <= sizes[0] <= LONE_FILE_BYTES[1]
-
-
-def _select_columns(table: DataFrame, columns: Sequence[str], keep_extra: bool) -> DataFrame:
-    """What :func:`bind_columns` returns, from a scan by Spark's own reader."""
-    bound = [(as_column(name) if name in table.columns else F.lit(None).cast("string")).alias(name) for name in columns]
-    if keep_extra:
-        pairs = [part for name in table.columns if name not in columns for part in (F.lit(name), as_column(name))]
-        bound.append(F.create_map(*pairs).cast("map<string, string>").alias(EXTRA_FIELDS))
-    record_no = F.monotonically_increasing_id() + 1
-    return table.select(F.col("_metadata.file_path").alias("file_id"), record_no.alias("record_no"), *bound)
-
-
-def _field_named(name: Column) -> Column:
-    field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-    return F.when(field != "", field)
+def _field_at(position: Column) -> Column:
+    field = F.get("fields", position - 1)
+    return F.when(~field.isin("", '""'), unquote(field))
 
 
 def _names_beyond(columns: Sequence[str]) -> Column:

@@ -2,167 +2,195 @@
 
 Spark's own CSV reader binds every file to the first file's header by position, and gives a file
 with line breaks inside its fields to a single task. Deliveries differ in their headers and one
-file can be most of the data, so records are found here with ordinary DataFrame operations.
+file can be most of the data, so records are found here with ordinary DataFrame operations. The
+same expression finds them in every file, so a file's size never changes how it is read.
 
-All readers return one row per record: ``file_id``, ``record_no`` (0 for the header), the file's
-``header`` and the record's ``fields``. A file without any record gives one row with a null
-``record_no``, except that Spark does not list files of zero bytes.
+All readers return one row per record: ``file_id``, ``record_no`` (0 for the header), the ``record``
+as written, the file's ``header``, and the ``positions`` in it of the columns asked for (from 1, or 0
+if absent). A file without any record gives one row with a null ``record_no``, except that Spark does
+not read files of zero bytes; see :func:`listed_files`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelworks.functions.columns import computed_once
 from reelworks.operators.joins import attach
 from reelworks.sources.scratch import materialize
 
-# Files up to this size are split inside one task, which needs about five times as much memory.
+# Uncompressed files up to this size are split inside one task, which needs about five times as much memory.
 WHOLE_FILE_BYTES = 32 * 1024**2
 
+# The endings by which Spark recognises a compressed file, whose text may be of any size.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 # A quote is special only at the start of a field, and a CR only before an LF. The quantifiers are
 # possessive, so matching takes linear time and no stack however long a field is.
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
 _RECORD = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
-_LINE_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
-def records_of_texts(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def records_of_texts(files: DataFrame, columns: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """The records of a table that holds one whole file per row, in ``file_id`` and ``csv_text``.
 
     With ``partitions``, the records are dealt out to that many tasks before they are split into
     fields, so that one large file does not hold up the job. That costs a shuffle of the text.
     """
-    split = files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("records"))
-    headed = split.withColumn("header", _fields(F.get("records", 0)))
-    records = headed.select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
-    return _with_fields(records.repartition(partitions, "file_id", "record_no") if partitions else records)
-
-
-def records_of_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    split = files.select("file_id", _records(F.col("csv_text")).alias("records"))
+    headed = _with_header(split, _without_final_break(F.get("records", 0)), columns)
+    records = headed.select("file_id", "header", "positions", F.posexplode_outer("records").alias("record_no", "record"))
+    records = records.withColumn("record", _without_final_break(F.col("record")))
+    return _in_layout(records.repartition(partitions, "file_id", "record_no") if partitions else records)
+
+
+def records_of_folder(
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str] = (),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """The records of the UTF-8 files at ``path``; ``file_id`` is each file's URI.
 
-    Files above ``whole_file_bytes`` are read block by block, by as many tasks as they have blocks.
+    Compressed files, and files above ``whole_file_bytes``, are worked on in blocks by many tasks.
     """
     file_id = F.col("_metadata.file_path").alias("file_id")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(path, wholetext=True).where(~is_large).select(file_id, F.col("value").alias("csv_text"))
-    records = records_of_texts(small)
+    in_blocks = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    small = spark.read.text(path, wholetext=True).where(~in_blocks).select(file_id, F.col("value").alias("csv_text"))
+    records = records_of_texts(small, columns)
 
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    lines = spark.read.text(path, lineSep="\n").where(in_blocks)
     if lines.isEmpty():
         return records
-    lines = lines.select(
-        file_id,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return records.unionByName(_records_of_lines(lines))
+    blocks = _blocks(lines.select(file_id, F.col("_metadata.file_block_start").alias("split"), "value"))
+    return records.unionByName(_records_of_blocks(materialize(blocks), columns))
+
+
+def listed_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The ``file_id`` of every file at ``path``, those of zero bytes included."""
+    uris = spark.read.text(path, recursiveFileLookup=recursive).inputFiles()
+    return spark.createDataFrame(pa.table({"file_id": pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())}))
 
 
-def _fields(record: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    is_plain = ~record.contains('"') & ~record.endswith("\r")
-    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(as_written, _unquote))
+def fields_as_written(record: Column, count: Column | None = None) -> Column:
+    """The fields of a record, still in their quotes. With a ``count``, those after it may be left out."""
+    start = record if count is None else F.call_function("substring_index", record, F.lit(","), count)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(start.contains('"'), quoted).otherwise(F.split(start, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of a field. One with a stray or unclosed quote stays as written."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    fields = _fields(F.col("record")).alias("fields")
-    return records.select("file_id", F.col("record_no").cast("long"), "header", fields)
+def _records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of large files together into records.
+def _without_final_break(record: Column) -> Column:
+    """A quote that is never closed does not take in the line feed that ends its file."""
+    return F.when(record.endswith("\n"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def _with_header(files: DataFrame, record: Column, columns: Sequence[str]) -> DataFrame:
+    positions = F.array(*[F.array_position("header", name) for name in columns]).cast("array<int>")
+    return files.withColumn("header", F.transform(fields_as_written(record), unquote)).withColumn("positions", positions)
+
+
+def _in_layout(records: DataFrame) -> DataFrame:
+    return records.select("file_id", F.col("record_no").cast("long"), "record", "header", "positions")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Join the lines that a task reads together into one ``text``, without a shuffle.
+
+    A block ends with its file, its split or its Arrow batch, which Spark bounds in rows and bytes.
+    Within a file, ``split`` and ``block`` give the order.
+    """
+
+    def join_lines(batches):
+        for block, batch in enumerate(batches):
+            files = batch["file_id"].dictionary_encode().indices.to_numpy()
+            changes = np.diff(files, prepend=-1) | np.diff(batch["split"].to_numpy(), prepend=-1)
+            starts = np.flatnonzero(changes)
+            texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["value"]), "\n")
+            firsts = batch.select(["file_id", "split"]).take(starts)
+            yield firsts.append_column("block", pa.repeat(block, len(starts))).append_column("text", texts)
+
+    return lines.mapInArrow(join_lines, "file_id STRING, split BIGINT, block BIGINT, text STRING")
+
+
+def _records_of_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split blocks into records. Only the records that cross a block's edge are shuffled.
 
     A task cannot see whether its block begins inside a quoted field. So each block is worked out
     for both cases, and a pass over one summary row per block then tells which case is true. This
     is the two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing" (SIGMOD 2019).
     """
-    line = F.col("line")
-    marks = {
-        "has_text": ~line.isin("", "\r"),
-        "open_from_outside": line.contains('"') & line.rlike(_LINE_ENDS_IN_QUOTES),
-        "open_from_inside": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_LINE_ENDS_IN_QUOTES),
-    }
-    lines = materialize(lines.withColumns(marks))
-    blocks = materialize(_block_starts(lines))
-
-    place = ["file_id", "block", "line_no"]
-    first_lines = _number_records(lines, blocks.where(F.col("records_before") <= 1)).where(F.col("record_no") == 0)
-    header_lines = lines.join(materialize(first_lines.select(*place, "record_no")), place)
-    headers = materialize(_join_lines(header_lines).select("file_id", _fields(F.col("record")).alias("header")))
-    return _with_fields(attach(_join_lines(_number_records(lines, blocks)), headers, ["file_id"]))
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it begins inside quotes and how many records began before it."""
-    blocks = (
-        _track_quotes(lines, _in_block())
-        .groupBy("file_id", "block")
-        .agg(
-            F.max_by(_ends_in_quotes("quoted_from_outside"), "line_no").alias("open_from_outside"),
-            F.max_by(_ends_in_quotes("quoted_from_inside"), "line_no").alias("open_from_inside"),
-            F.count_if(F.col("has_text") & ~F.col("quoted_from_outside")).alias("starts_from_outside"),
-            F.count_if(F.col("has_text") & ~F.col("quoted_from_inside")).alias("starts_from_inside"),
-        )
-    )
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    begins_quoted = F.col("quoted_from_outside")
-    starts = F.when(begins_quoted, F.col("starts_from_inside")).otherwise(F.col("starts_from_outside"))
-    return _track_quotes(blocks, in_file).select(
-        "file_id",
-        "block",
-        begins_quoted.alias("block_is_quoted"),
-        (F.sum(starts).over(in_file) - starts).alias("records_before"),
-    )
+    starts = materialize(_block_starts(blocks))
+    begins_quoted, crosses = F.col("begins_quoted"), F.col("crosses")
 
+    def pieces(wanted: Column) -> DataFrame:
+        split = blocks.join(starts.where(wanted), ["file_id", "split", "block"])
+        split = split.select("*", F.posexplode(_pieces(begins_quoted)).alias("place", "piece"))
+        continues = begins_quoted & (F.col("place") == 0)
+        record_no = F.col("records_before") + F.col("place") - begins_quoted.cast("int")
+        breaks_off = F.col("ends_quoted") & (record_no == F.col("records_before") + F.col("records") - 1)
+        record = F.when(continues, F.substr("piece", F.lit(2))).otherwise(F.col("piece"))
+        return split.withColumns({"record_no": record_no, "record": record, "crosses": continues | breaks_off})
 
-def _number_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Give each line in ``blocks`` the number of its record, and drop the empty lines between records."""
-    quoted = F.when(F.col("block_is_quoted"), F.col("quoted_from_inside")).otherwise(F.col("quoted_from_outside"))
-    return (
-        _track_quotes(lines.join(blocks, ["file_id", "block"]), _in_block())
-        .where(quoted | F.col("has_text"))
-        .withColumn("record_no", F.col("records_before") + F.count_if(~quoted).over(_in_block()) - 1)
-    )
-
+    first = _joined(pieces(F.col("records_before") <= begins_quoted.cast("int")).where(F.col("record_no") == 0))
+    headers = materialize(_with_header(first, F.col("record"), columns).select("file_id", "header", "positions"))
+    crossing = _joined(pieces(begins_quoted | F.col("ends_quoted")).where(crosses))
+    records = pieces(F.lit(True)).where(~crosses).select(*crossing.columns).union(crossing)
+    return _in_layout(attach(records, headers, ["file_id"]))
 
-def _join_lines(numbered: DataFrame) -> DataFrame:
-    ordered_lines = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    return numbered.groupBy("file_id", "record_no").agg(F.array_join(ordered_lines["line"], "\n").alias("record"))
 
+def _pieces(begins_quoted: Column) -> Column:
+    """A block's records. If it begins inside quotes, the first is a quote and the rest of an earlier record."""
+    return _records(F.concat(F.when(begins_quoted, '"').otherwise("\n"), "text"))
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy("file_id", "block").orderBy("line_no")
 
+def _joined(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("split", "block", "record")))
+    return pieces.groupBy("file_id", "record_no").agg(F.array_join(in_order["record"], "\n").alias("record"))
 
-def _ends_in_quotes(begins_quoted: str) -> Column:
-    return F.when(F.col(begins_quoted), F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
 
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """For each block, whether it begins and ends inside quotes, and how many records begin in and before it.
 
-def _track_quotes(pieces: DataFrame, window: WindowSpec) -> DataFrame:
-    """Say whether each piece of text begins inside quotes, for both ways its window may begin.
-
-    ``open_from_outside`` and ``open_from_inside`` tell whether a piece leaves a quote open, given
-    how it began. If they agree, the piece settles the state; otherwise it keeps or flips it. So the
-    state is that of the last settling piece, flipped once for every flip since.
+    A block that ends alike however it began settles the state; any other keeps or flips it. So the
+    state is that of the last settling block, flipped once for every flip since.
     """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flips = from_outside & ~from_inside
-
-    pieces = pieces.withColumn("flipped", (F.count_if(flips).over(so_far) % 2 == 1) != flips)
-    settled = F.last(F.when(from_outside == from_inside, from_outside != F.col("flipped")), True).over(earlier)
-    return pieces.withColumn("settled", settled).withColumns(
-        {
-            "quoted_from_outside": F.coalesce("settled", F.lit(False)) != F.col("flipped"),
-            "quoted_from_inside": F.coalesce("settled", F.lit(True)) != F.col("flipped"),
-        }
+    cases = {"outside": _pieces(F.lit(False)), "inside": _pieces(F.lit(True))}
+    outside, inside = (
+        F.struct(
+            F.coalesce(F.try_element_at(case, F.lit(-1)).rlike(_ENDS_IN_QUOTES), F.lit(False)).alias("ends_quoted"),
+            (F.size(case) - int(case == "inside")).alias("records"),
+        ).alias(case)
+        for case in cases
+    )
+    place = ["file_id", "split", "block"]
+    summaries = blocks.select(*place, computed_once(*[pieces.alias(case) for case, pieces in cases.items()]))
+
+    in_file = Window.partitionBy("file_id").orderBy("split", "block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside, flipped = F.col("outside.ends_quoted"), F.col("inside.ends_quoted"), F.col("flipped")
+    settled = F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(earlier)
+    true_case = F.when(F.col("begins_quoted"), F.col("inside")).otherwise(F.col("outside"))
+    return (
+        summaries.select(*place, outside, inside)
+        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        .withColumn("begins_quoted", F.coalesce(settled, F.lit(False)) != flipped)
+        .select(*place, "begins_quoted", true_case["ends_quoted"].alias("ends_quoted"), true_case["records"].alias("records"))
+        .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
     )
