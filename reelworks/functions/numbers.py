@@ -1,6 +1,6 @@
 """Reading numbers from dirty text, rounding and bucketing."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.columns import ColumnOrName, as_column
@@ -26,6 +26,16 @@ def to_int(text: ColumnOrName) -> Column:
     )
 
 
+def register_to_int(spark: SparkSession) -> None:
+    """Let this session's SQL call :func:`to_int`."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION to_int(text STRING) RETURNS INT RETURN CASE
+            WHEN text RLIKE r'{_WITH_WHOLE_PART}' THEN try_cast(substring_index(text, '.', 1) AS INT)
+            WHEN text RLIKE r'{_WITHOUT_WHOLE_PART}' THEN 0
+        END
+    """)
+
+
 def to_int_without_ansi(text: ColumnOrName) -> Column:
     """:func:`to_int` for a session with ANSI mode off, whose plain cast differs only in trimming DEL."""
     text = as_column(text)

@@ -1,6 +1,7 @@
 """Prepare the films in the catalogue's CSV files once and make the five standard reports."""
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks import catalog
+from reelworks.functions.numbers import register_to_int
 from reelworks.jobs.concurrency import for_each
 from reelworks.jobs.reporting import report
 from reelworks.operators.sequences import number_sorted
 from reelworks.plans import preparation, reports
-from reelworks.sources.csv_files import read_catalog
+from reelworks.sources.csv_files import EXTRA_FIELDS, bind_columns, data_records, extra_names, read_catalog, read_records
 from reelworks.sources.scratch import materialize
 from reelworks.sources.stored import StoredTable
 
@@ -24,6 +26,9 @@ REPORTS = {
     "country_genre_stats": reports.country_genre_stats,
 }
 
+# More names than this are taken for files without a header, and refused.
+MAX_FURTHER_COLUMNS = 10_000
+
 _COMBINED_COLUMNS = (
     "report",
     "position",
@@ -62,18 +67,48 @@ class AnalysisResult:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*_COMBINED_COLUMNS)
 
 
-def prepare_films(spark: SparkSession, source: str, same_header: bool = False) -> DataFrame:
+def prepare_films(spark: SparkSession, source: str) -> DataFrame:
     """The complete films in the CSV files at ``source``, parsed and de-duplicated once."""
-    typed = preparation.convert(read_catalog(spark, source, same_header=same_header))
+    typed = preparation.convert(read_catalog(spark, source))
     return materialize(preparation.analysis_base(typed, catalog.FILE_ORDER))
 
 
-def run(spark: SparkSession, source: str, output: str | None = None, same_header: bool = False) -> AnalysisResult:
+def prepare_wide_films(spark: SparkSession, source: str, expected: Sequence[str] = ()) -> DataFrame:
+    """:func:`prepare_films` with a text column for every further name in any header or in ``expected``.
+
+    SQL ignores case, so a name that differs from an earlier one only in case gets underscores
+    appended until it stands alone, and so does the empty name.
+    """
+    records = read_records(spark, source, catalog.COLUMNS)
+    with_headers = materialize(preparation.convert(bind_columns(records, keep_extra=True)))
+    found = [row.column_name for row in extra_names(with_headers).take(MAX_FURTHER_COLUMNS + 1)]
+    if len(found) > MAX_FURTHER_COLUMNS:
+        raise ValueError(f"the headers at {source} have more than {MAX_FURTHER_COLUMNS} further names")
+    taken, further = {"", *catalog.COLUMNS}, []
+    for name in dict.fromkeys([*expected, *sorted(found)]):
+        alias = name
+        while alias.lower() in taken:
+            alias += "_"
+        taken.add(alias.lower())
+        further.append(F.try_element_at(EXTRA_FIELDS, F.lit(name)).alias(alias))
+    return preparation.analysis_base(data_records(with_headers), catalog.FILE_ORDER).select(*catalog.COLUMNS, *further)
+
+
+def run_sql(spark: SparkSession, source: str, statement: str, expected: Sequence[str] = ()) -> DataFrame:
+    """Run Spark SQL that reads the films of :func:`prepare_wide_films` as ``movies``.
+
+    The statement can call ``to_int(text)`` to read a further column as the catalogue's integers are read.
+    """
+    register_to_int(spark)
+    return preparation.run_sql(prepare_wide_films(spark, source, expected), statement)
+
+
+def run(spark: SparkSession, source: str, output: str | None = None) -> AnalysisResult:
     """Analyse the CSV files at ``source``; with ``output``, store each report as a table below it.
 
     The films are left registered as ``movies``, so further SQL sees what the reports saw.
     """
-    films = preparation.register_films(prepare_films(spark, source, same_header))
+    films = preparation.register_films(prepare_films(spark, source))
     report("Overview", reports.overview(films))
     result = AnalysisResult(films, for_each(spark, lambda build: _with_positions(build(films)), REPORTS))
     if output is not None:

@@ -1,54 +1,75 @@
 """Profile the catalogue's CSV files, clean them, and report what cleaning changed."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.jobs.concurrency import for_each
 from reelworks.jobs.reporting import as_text, log
 from reelworks.operators import profiling
 from reelworks.operators.ranking import preview
-from reelworks.plans import preparation, quality
-from reelworks.sources.csv_files import EXTRA_FIELDS, read_catalog
+from reelworks.plans import preparation
+from reelworks.sources.csv_files import EXTRA_FIELDS, bind_columns, data_records, extra_names, read_records
 from reelworks.sources.scratch import materialize, new_path
 from reelworks.sources.stored import StoredTable
 
+TITLES = {
+    "sample_before": "Records before cleaning",
+    "columns": "Missing values and measures before and after cleaning",
+    "row_counts": "Rows before and after cleaning",
+    "sample_after": "Films after cleaning",
+}
+
 
 @dataclass(frozen=True)
 class CleaningResult:
-    """The cleaned ``films``, the values that filled their gaps, and the reports by title."""
+    """The cleaned ``films``, the values that filled their gaps, and the reports by the names in ``TITLES``."""
 
     films: DataFrame
     fills: dict[str, object]
     reports: dict[str, DataFrame]
 
 
-def run(
-    spark: SparkSession, source: str, output: str | None = None, relative_error: float = 0.0, same_header: bool = False
-) -> CleaningResult:
-    """Clean the CSV files at ``source`` into a stored table at ``output`` and log the reports.
+def run(spark: SparkSession, source: str, output: str | None = None, relative_error: float = 0.0) -> CleaningResult:
+    """Clean the CSV files at ``source`` and log every report whole.
 
+    With ``output``, the ``films`` and each report are stored as tables of their names below it.
     The files are parsed once; all reports read typed Parquet. Columns beyond the known eleven are
     profiled and delivered in ``extra_fields``. Medians are exact, so that a rerun fills alike, unless a
     ``relative_error`` above 0 asks for an estimate.
     """
-    typed = materialize(preparation.convert(read_catalog(spark, source, keep_extra=True, same_header=same_header)))
+    records = read_records(spark, source, catalog.COLUMNS)
+    with_headers = materialize(preparation.convert(bind_columns(records, keep_extra=True)))
+    typed = data_records(with_headers)
     fills = preparation.fill_values(typed, relative_error)
-    table = StoredTable(spark, output or new_path(spark, "cleaned"))
-    table.replace(preparation.clean(typed, catalog.FILE_ORDER, fills))
-    films = table.read()
+    folder = output or new_path(spark, "cleaned")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        table = StoredTable(spark, posixpath.join(folder, name))
+        table.replace(df)
+        return table.read()
 
-    missing = profiling.column_profile(typed, catalog.COLUMNS).unionByName(profiling.map_profile(typed, EXTRA_FIELDS))
+    films = stored("films", preparation.clean(typed, catalog.FILE_ORDER, fills))
+    names = extra_names(with_headers)
     reports = {
-        "Records before cleaning": preview(typed),
-        "Missing values before cleaning": missing,
-        "Measures before and after cleaning": quality.summary_before_and_after(typed, films),
-        "Rows before and after cleaning": profiling.row_audit(typed, films),
-        "Films after cleaning": preview(films),
+        "sample_before": preview(typed),
+        "columns": _column_report("before", typed, names).union(_column_report("after", films, names)),
+        "row_counts": profiling.row_audit(typed, films),
+        "sample_after": preview(films),
     }
+    if output is not None:
+        reports = for_each(spark, lambda item: stored(*item), {name: (name, df) for name, df in reports.items()})
     log.info("Schema\n%s", typed.schema.treeString())
     log.info("Gaps are filled with %s", fills)
-    for title, text in for_each(spark, as_text, reports).items():
-        log.info("%s\n%s", title, text)
+    for name, text in for_each(spark, as_text, reports).items():
+        log.info("%s\n%s", TITLES[name], text)
     return CleaningResult(films, fills, reports)
+
+
+def _column_report(stage: str, rows: DataFrame, further_names: DataFrame) -> DataFrame:
+    known = profiling.full_profile(rows, catalog.COLUMNS, catalog.MEASURES)
+    further = profiling.map_profile(rows, EXTRA_FIELDS, further_names)
+    return known.unionByName(further, allowMissingColumns=True).select(F.lit(stage).alias("stage"), "*")

@@ -12,24 +12,25 @@ from reelworks.operators.cleaning import CONVERTERS, missing_flags
 
 DEFAULT_PERCENTS = (5, 25, 50, 75, 95)
 
+_SUMMARY = {"n": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Each column's ``data_type``, ``row_count``, ``missing_count`` and ``missing_pct``.
 
     With ``by`` there is a profile per group. Works on a stream too.
     """
+    return _with_missing_pct(_per_column(df, columns or df.columns, _gaps, by))
 
-    def measures(column: Column, data_type: str) -> dict[str, Column]:
-        rows, missing = F.count(F.lit(1)), F.count_if(is_missing(column, data_type))
-        return {"data_type": F.lit(data_type), "row_count": rows, "missing_count": missing}
-
-    return _with_missing_pct(_per_column(df, columns or df.columns, measures, by))
 
+def map_profile(df: DataFrame, column: str, names: DataFrame | None = None) -> DataFrame:
+    """:func:`column_profile` for the keys of a map of strings; an absent key counts as missing.
 
-def map_profile(df: DataFrame, column: str) -> DataFrame:
-    """:func:`column_profile` for the keys of a map of strings; an absent key counts as missing."""
+    Each ``column_name`` in ``names`` is listed even if no row has it.
+    """
+    entries = df.select(F.explode(column).alias("column_name", "value"))
     counted = (
-        df.select(F.explode(column).alias("column_name", "value"))
+        (entries if names is None else entries.unionByName(names, allowMissingColumns=True))
         .groupBy("column_name")
         .agg(F.count("value").alias("present"))
         .withColumn("row_count", _row_count(df))
@@ -40,18 +41,20 @@ def map_profile(df: DataFrame, column: str) -> DataFrame:
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count ``n``, ``mean``, sample ``stddev``, ``min`` and ``max``. A NaN shows instead of being skipped."""
+    return _per_column(df, columns, _summary)
+
 
-    def measures(column: Column, _: str) -> dict[str, Column]:
-        value = column.cast("double")
-        return {
-            "n": F.count(value),
-            "mean": F.avg(value),
-            "stddev": F.stddev_samp(value),
-            "min": F.min(value),
-            "max": F.max(value),
-        }
+def full_profile(df: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """:func:`column_profile` and, for the ``numeric`` columns among them, :func:`numeric_summary`, in one pass."""
 
-    return _per_column(df, columns, measures)
+    def measures(column: Column, data_type: str, name: str) -> dict[str, Column]:
+        summary = _summary(column, data_type)
+        nulls = {alias: F.lit(None).cast("long" if alias == "n" else "double") for alias in summary}
+        return _gaps(column, data_type) | (summary if name in numeric else nulls)
+
+    types = dict(df.dtypes)
+    profile = _with_missing_pct(_side_by_side(df, {name: measures(as_column(name), types[name], name) for name in columns}))
+    return profile.select("column_name", "data_type", "row_count", "missing_count", "missing_pct", *_SUMMARY)
 
 
 def quantile_profile(
@@ -114,6 +117,15 @@ def out_of_range_values(
     return _findings(df, keep, outside, "bad_value")
 
 
+def _gaps(column: Column, data_type: str) -> dict[str, Column]:
+    rows, missing = F.count(F.lit(1)), F.count_if(is_missing(column, data_type))
+    return {"data_type": F.lit(data_type), "row_count": rows, "missing_count": missing}
+
+
+def _summary(column: Column, _: str) -> dict[str, Column]:
+    return {alias: measure(column.cast("double")) for alias, measure in _SUMMARY.items()}
+
+
 def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     return df.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
 
@@ -125,11 +137,19 @@ def _per_column(
     by: Sequence[str] = (),
     aggregate: Callable[[DataFrame, Sequence[str], Mapping], DataFrame] = _aggregate,
 ) -> DataFrame:
-    """Compute the measures of all columns side by side, then turn them into one row per column."""
     types = dict(df.dtypes)
+    return _side_by_side(df, {name: measures(as_column(name), types[name]) for name in columns}, by, aggregate)
+
+
+def _side_by_side(
+    df: DataFrame,
+    measures: Mapping[str, Mapping],
+    by: Sequence[str] = (),
+    aggregate: Callable[[DataFrame, Sequence[str], Mapping], DataFrame] = _aggregate,
+) -> DataFrame:
+    """Compute the measures of all columns at once, then turn them into one row per column."""
     side_by_side, rows = {}, []
-    for index, name in enumerate(columns):
-        own = measures(as_column(name), types[name])
+    for index, (name, own) in enumerate(measures.items()):
         side_by_side |= {f"_{index}_{alias}": value for alias, value in own.items()}
         values = [F.col(f"_{index}_{alias}").alias(alias) for alias in own]
         rows.append(F.struct(F.lit(name).alias("column_name"), *values))

@@ -5,8 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from reelworks import catalog
 from reelworks.jobs import analysis, cleaning, genre_means
 from reelworks.sources import csv_files
+from reelworks.sources.scratch import new_path
 from reelworks.sources.tables import table_path
 
+RUNTIME_BY_DECADE = """
+    SELECT floor(year / 10) * 10 AS decade, count(*) AS movie_count,
+           count(minutes) AS runtime_count, avg(minutes) AS avg_runtime
+    FROM (SELECT year, to_int(runtime) AS minutes FROM movies)
+    GROUP BY 1
+"""
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every file as text, with its file and its place in it."""
@@ -15,7 +23,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, the columns its header lacks or adds and its too short or too long records."""
-    return csv_files.audit_files(csv_files.read_records(spark, table_path(data_dir, "movie_files")))
+    return csv_files.audit_files(spark, table_path(data_dir, "movie_files"))
 
 
 def movie_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +31,16 @@ def movie_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.run(spark, table_path(data_dir, "movie_files")).films.select(*catalog.COLUMNS)
 
 
+def cleaning_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned films and all cleaning reports, and return the one on every column before and after."""
+    return cleaning.run(spark, table_path(data_dir, "movie_files"), new_path(spark, "cleaned")).reports["columns"]
+
+
+def csv_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decade's films and mean runtime, by SQL on a column that only some files have."""
+    return analysis.run_sql(spark, table_path(data_dir, "movie_files"), RUNTIME_BY_DECADE, expected=["runtime"])
+
+
 def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis job and return its overview and five reports in one table."""
     return analysis.run(spark, table_path(data_dir, "movie_files")).combined()

@@ -15,10 +15,16 @@ _SETTINGS = {
 }
 
 
-def build_session(app_name: str = "reelworks", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
+def build_session(
+    app_name: str = "reelworks", settings: Mapping[str, str] | None = None, runs_user_sql: bool = False
+) -> SparkSession:
+    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``.
+
+    No result of the library's own depends on ANSI mode, and without it dirty numbers are read by a
+    plain, much faster cast. So it is turned off, unless it was set or the session ``runs_user_sql``,
+    where an overflow must not wrap silently.
+    """
     spark = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    # No result depends on ANSI mode, but without it dirty numbers are read by a plain, much faster cast.
-    if spark.conf.get("spark.sql.ansi.enabled", None) is None:
+    if not runs_user_sql and spark.conf.get("spark.sql.ansi.enabled", None) is None:
         spark.conf.set("spark.sql.ansi.enabled", "false")
     return spark
