@@ -9,20 +9,21 @@ from reelworks import catalog
 from reelworks.operators.joins import with_keys, without_keys
 from reelworks.plans import updates
 from reelworks.sources.scratch import materialize, scratch_scope
-from reelworks.sources.stored import StoredTable
+from reelworks.sources.stored import Retention, StoredTable
 
 
 class StoredCatalog:
     """One row per film in ``<path>/films``, and the fetches set aside in ``<path>/quarantine``.
 
     A film's ``origin`` is ``kept`` while it has its starting row, ``updated`` once a fetch has
-    replaced that, and ``inserted`` if it came from a fetch in the first place.
+    replaced that, and ``inserted`` if it came from a fetch in the first place. A stream,
+    which does not look at the stored rows, marks its own as ``streamed``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention: Retention | None = None):
         self.spark = spark
-        self.films = StoredTable(spark, posixpath.join(path, "films"))
-        self.quarantine = StoredTable(spark, posixpath.join(path, "quarantine"))
+        self.films = StoredTable(spark, posixpath.join(path, "films"), retention)
+        self.quarantine = StoredTable(spark, posixpath.join(path, "quarantine"), retention)
 
     def start_with(self, films: DataFrame) -> None:
         """Make ``films`` the whole catalogue."""
@@ -38,7 +39,7 @@ class StoredCatalog:
         """Create, without rows, whichever of the two tables is not there yet."""
         inserted = updates.latest_updates(raw_updates).withColumn("origin", F.lit("inserted"))
         self.films.create_if_absent(inserted.schema, ["movie_id"])
-        self.quarantine.create_if_absent(updates.invalid_updates(raw_updates).schema)
+        self.quarantine.create_if_absent(updates.invalid_updates(raw_updates).schema, ["update_id"])
 
     def merge(self, raw_updates: DataFrame) -> None:
         """Apply a delivery. Only rows that change something are written.

@@ -52,7 +52,7 @@ class Location:
             raise FileExistsError(self.uri)
 
     def remove(self) -> None:
-        """Remove this folder. Only for folders that the caller named and filled itself."""
+        """Remove this file or folder. Only for one that the caller named and filled itself, in this run."""
         self._files.delete(self._path, True)
 
     def _matches(self, pattern: str):

@@ -2,12 +2,15 @@
 
 Every write goes to a new folder under ``data/``. A numbered JSON file under ``versions/`` then
 names the folders that make up the table, and readers follow the highest number. A writer that
-stops half-way has therefore changed nothing, and nothing is ever overwritten or removed.
+stops half-way has therefore changed nothing, and nothing is ever overwritten. A writer removes only
+what it wrote itself; what earlier runs left is listed by :meth:`StoredTable.unused_folders`.
 There may be one writer at a time.
 """
 
 import json
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -24,6 +27,17 @@ from reelworks.sources.filesystem import Location
 MAX_FOLDERS = 12
 
 
+@dataclass(frozen=True)
+class Retention:
+    """A writer keeps its last ``versions``, and every other for ``seconds`` after it was superseded.
+
+    That is how long a reader has to finish with the version it began on.
+    """
+
+    versions: int = 3
+    seconds: float = 3600
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -37,13 +51,16 @@ class StoredTable:
     """The table at ``path``.
 
     Writers can pass ``notes``, such as the last batch applied. They are stored in the same step
-    as the rows, which is what lets a job resume without doing anything twice.
+    as the rows, which is what lets a job resume without doing anything twice. With a
+    ``retention``, a writer that runs for long removes its own superseded versions as it goes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention: Retention | None = None):
         self.spark = spark
         self._root = Location(spark, path)
-        self._last_seen: int | None = None
+        self._retention = retention
+        self._own_folders: set[str] = set()
+        self._own_versions: deque[tuple[_Version, float]] = deque()
 
     def exists(self) -> bool:
         return self._last_number() is not None
@@ -86,16 +103,19 @@ class StoredTable:
     def add(self, df: DataFrame, notes: dict | None = None) -> None:
         """Add rows. If the table has keys, ``df`` holds each once and replaces the stored row.
 
-        Without rows or notes the table keeps its version.
+        Without rows no folder is left, and without notes either, the table keeps its version.
         """
         current = self._current()
         added = self._write(df.select(*StructType.fromJson(current.schema).names))
-        if notes is None and self._combine(current, [added]).isEmpty():
-            return
         folders = [*current.folders, added]
+        if self._combine(current, [added]).isEmpty():
+            self._remove_own(folders.pop())
+            if notes is None:
+                return
         if len(folders) > MAX_FOLDERS:
             kept = self._folders_to_keep(folders)
             folders = [*folders[:kept], self._write(self._combine(current, folders[kept:]))]
+            self._remove_own(added)
         self._commit(replace(current, number=current.number + 1, folders=folders, notes=notes or current.notes))
 
     def unused_folders(self) -> list[str]:
@@ -128,10 +148,30 @@ class StoredTable:
     def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = uuid.uuid4().hex
         df.write.parquet(self._data(name).uri, partitionBy=list(partition_by) or None)
+        self._own_folders.add(name)
         return name
 
+    def _remove_own(self, folder: str) -> None:
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self._data(folder).remove()
+
     def _commit(self, version: _Version) -> None:
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        if self._retention is not None:
+            self._own_versions.append((version, time.monotonic()))
+            self._expire(self._retention)
+
+    def _expire(self, retention: Retention) -> None:
+        """A folder serves a run of consecutive versions, so it is free once the next version lacks it."""
+        while len(self._own_versions) > max(retention.versions, 1):
+            (oldest, _), (successor, superseded_at) = self._own_versions[0], self._own_versions[1]
+            if time.monotonic() - superseded_at < retention.seconds:
+                return
+            self._own_versions.popleft()
+            self._version_file(oldest.number).remove()
+            for folder in set(oldest.folders) - set(successor.folders):
+                self._remove_own(folder)
 
     def _current(self) -> _Version:
         number = self._last_number()
@@ -140,17 +180,8 @@ class StoredTable:
         return _Version(**json.loads(self._version_file(number).read_text()))
 
     def _last_number(self) -> int | None:
-        """List the versions once; after that, a stream with a long history only looks for the next one."""
-        number = self._last_seen
-        if number is None or not self._version_file(number).exists():
-            name = (self._root / "versions").last_name("*.json")
-            if name is None:
-                return None
-            number = int(name.removesuffix(".json"))
-        while self._version_file(number + 1).exists():
-            number += 1
-        self._last_seen = number
-        return number
+        name = (self._root / "versions").last_name("*.json")
+        return None if name is None else int(name.removesuffix(".json"))
 
     def _version_file(self, number: int) -> Location:
         return self._root / f"versions/{number:012d}.json"

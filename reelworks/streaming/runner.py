@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelworks.sources.stored import StoredTable
+from reelworks.sources.stored import Retention, StoredTable
+
+# What a running stream keeps of the versions that it has published.
+RETENTION = Retention()
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +37,7 @@ class RunningStream:
 
 def published_table(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that a counting job publishes in its state folder."""
-    return StoredTable(spark, posixpath.join(state_dir, "published"))
+    return StoredTable(spark, posixpath.join(state_dir, "published"), RETENTION)
 
 
 def start(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelworks.sources import scratch, stored
 from reelworks.sources.filesystem import Location
-from reelworks.sources.stored import StoredTable
+from reelworks.sources.stored import Retention, StoredTable
 from tests.support import assert_same_rows, rows_of
 
 LAYOUT = "key STRING, n INT"
@@ -76,6 +76,39 @@ def test_a_reader_follows_another_writer_even_if_old_versions_are_expired(spark,
     assert (table.version, table.read().count()) == (2, 3)
 
 
+def test_adding_nothing_leaves_nothing(spark, table, tmp_path):
+    table.replace(spark.range(2))
+    table.add(spark.range(0))
+    table.add(spark.range(0), notes={"batch_id": 1})
+    assert (table.version, table.notes, len(list((tmp_path / "table" / "data").iterdir()))) == (1, {"batch_id": 1}, 1)
+
+
+def test_a_long_running_writer_bounds_its_own_storage_and_touches_nothing_older(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
+    table.replace(spark.range(1, numPartitions=1))
+    before = set((tmp_path / "table").glob("*/*"))
+    writer = StoredTable(spark, str(tmp_path / "table"), Retention(versions=2, seconds=0))
+    for batch in range(1, 51):
+        previous = table.read()
+        if 0 < batch % 10 < 7:
+            writer.replace(spark.range(batch + 1, numPartitions=1))
+        else:
+            writer.add(spark.range(batch, batch + 1, numPartitions=1))
+    assert previous.count() == 50
+    assert table.read().agg(F.count("id"), F.sum("id")).first() == (51, 1275)
+    assert before <= set((tmp_path / "table").glob("*/*"))
+    assert len(list((tmp_path / "table" / "data").iterdir())) <= 6
+    assert len(list((tmp_path / "table" / "versions").glob("*.json"))) == 3
+
+
+def test_recent_versions_are_kept_for_their_readers(spark, tmp_path):
+    writer = StoredTable(spark, str(tmp_path), Retention(versions=1))
+    writer.replace(spark.range(1))
+    earlier = writer.read()
+    writer.replace(spark.range(2))
+    assert earlier.count() == 1
+
+
 def test_a_file_is_never_created_twice(spark, tmp_path):
     file = Location(spark, str(tmp_path / "note"))
     file.create_text("第一")
