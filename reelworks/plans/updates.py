@@ -19,10 +19,14 @@ from reelworks.sources.scratch import materialize
 VERSION = ("fetched_at", "update_id")
 
 
+def latest_first() -> list[Column]:
+    return [F.desc_nulls_last(name) for name in VERSION]
+
+
 def latest_updates(raw_updates: DataFrame, required: tuple[str, ...] = catalog.REQUIRED_FOR_CLEANING) -> DataFrame:
     """Each film's latest fetch among those that have the ``required`` columns."""
     valid = complete_records(convert(raw_updates), required).select(*catalog.COLUMNS, "update_id", "fetched_at")
-    return dedupe(valid, ["movie_id"], [F.desc_nulls_last(name) for name in VERSION])
+    return dedupe(valid, ["movie_id"], latest_first())
 
 
 def invalid_updates(raw_updates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.jobs import publishing
 from reelworks.jobs.merging import StoredCatalog
-from reelworks.plans import updates
+from reelworks.plans import monitoring, updates
 from reelworks.queries.inputs import cleaned_films, raw_records, usable_films
 from reelworks.sources.scratch import new_path
 from reelworks.sources.tables import read_table
@@ -42,3 +42,13 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each film's score stood still, according to the later fetches."""
     return updates.score_history(read_table(spark, data_dir, "movie_updates"))
+
+
+def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten films that gain raters fastest, according to the later fetches."""
+    return monitoring.trending_movies(read_table(spark, data_dir, "movie_updates"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily delivery's years, scores and counts are distributed unlike the catalogue's."""
+    return monitoring.delivery_drift(usable_films(spark, data_dir), read_table(spark, data_dir, "movie_updates"))
