@@ -26,12 +26,14 @@ NOTATIONS = {
 }
 
 _FULL_WIDTH_DIGITS, _DIGITS = "０１２３４５６７８９", "0123456789"
+_LARGEST_INT = 2**31 - 1
 
 
 def number_repairs(raw: DataFrame) -> DataFrame:
     """The unreadable texts that do name a plausible number, with the ``notation`` and the ``repaired`` value.
 
-    These are proposals for someone to accept; nothing applies them. Ids are never guessed.
+    These are proposals for someone to accept; nothing applies them. Each fits its column's type, and
+    ids are never guessed.
     """
     column, text = F.col("column_name"), F.translate(strip_space("raw_text"), _FULL_WIDTH_DIGITS, _DIGITS)
 
@@ -45,8 +47,10 @@ def number_repairs(raw: DataFrame) -> DataFrame:
     plausible = F.coalesce(
         *[F.when(column == name, is_within("repaired", *bounds)) for name, bounds in catalog.PLAUSIBLE_RANGES.items()]
     )
+    is_integer = column.isin(*[name for name, kind in catalog.NUMBER_TYPES.items() if kind == "int"])
+    fits = ~is_integer | ((F.col("repaired") % 1 == 0) & (F.col("repaired") <= _LARGEST_INT))
     proposals = cast_failures(raw).select("*", F.inline(F.array(F.coalesce(*map(reading, NOTATIONS)))))
-    return proposals.where(plausible).select("column_name", "raw_text", "row_count", "notation", "repaired")
+    return proposals.where(plausible & fits).select("column_name", "raw_text", "row_count", "notation", "repaired")
 
 
 def consolidated_films(typed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The jobs from end to end, on eleven records that can be checked by hand."""
 
+import datetime
 import logging
 import math
 from pathlib import Path
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from reelworks import catalog, cli
 from reelworks.jobs import analysis, cleaning, genre_means, publishing, word_count
 from reelworks.jobs.merging import StoredCatalog
-from reelworks.plans import preparation, repairs, reports
+from reelworks.plans import preparation, repairs, reports, updates
 from reelworks.queries import inputs
 from reelworks.queries.expected import expected_sql
 from reelworks.queries.registry import named_queries
+from reelworks.session import build_session
 from reelworks.sources.stored import StoredTable
-from reelworks.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, rows_of, run_duckdb
+from reelworks.sources.tables import SCHEMAS, read_table, table_path
+from tests.support import assert_same_rows, rows_of, run_duckdb, settings
 
 # Made up for the test: each record has one kind of fault, and only the last file has a runtime column.
 FILES = {
@@ -60,21 +62,35 @@ def test_cleaning_job(spark, source, tmp_path, logged):
     result = cleaning.run(spark, source, str(tmp_path / "out"))
     assert result.fills == {"rating_score": 6.5, "rating_count": 200, "collect_count": 50} | catalog.PLACEHOLDERS
 
-    films = {film.movie_id: film for film in StoredTable(spark, str(tmp_path / "out")).read().collect()}
+    films = {film.movie_id: film for film in StoredTable(spark, str(tmp_path / "out" / "films")).read().collect()}
     assert sorted(films) == [1, 2, 3, 7, 8, 9, 10]
     assert films[1].summary == 'two\nlines, with "quotes"'
     assert films[2][:11] == (2, "乙", "未知", 1999, 8.0, 300, 50, "Drama", "中国大陆/US", "未知", "暂无简介")
     assert films[10].extra_fields == {"runtime": "95"}
 
-    missing = {row.column_name: row.missing_pct for row in result.reports["Missing values before cleaning"].collect()}
+    columns = result.reports["columns"]
+    missing = {row.column_name: row.missing_pct for row in columns.where("stage = 'before'").collect()}
     assert missing == dict.fromkeys(catalog.COLUMNS, 9.09) | {"rating_count": 18.18, "runtime": 90.91}
-    assert rows_of(result.reports["Rows before and after cleaning"]) == [(11, 7, 4)]
+    assert rows_of(result.reports["row_counts"]) == [(11, 7, 4)]
     assert_same_rows(
-        result.reports["Measures before and after cleaning"].where("column_name = 'rating_score'"),
-        [("before", "rating_score", 10, 6.5, 2.2236, 2.0, 9.0), ("after", "rating_score", 7, 7.7857, 0.8092, 6.5, 9.0)],
+        columns.where("column_name = 'rating_score'").select("stage", "n", "mean", "stddev", "min", "max"),
+        [("before", 10, 6.5, 2.2236, 2.0, 9.0), ("after", 7, 7.7857, 0.8092, 6.5, 9.0)],
         tolerance=1e-4,
     )
-    assert all(title in logged.text for title in [*result.reports, "year: integer", "11 | 7 | 4"])
+    assert all(title in logged.text for title in [*cleaning.TITLES.values(), "year: integer", "11 | 7 | 4"])
+
+
+def test_every_column_is_reported_and_every_report_is_stored(spark, source, tmp_path, logged):
+    names = [f"extra {number}" for number in range(150)]
+    (Path(source) / "3.csv").write_text(",".join(names[:100]) + "\n" + ",".join(["x"] * 100))
+    (Path(source) / "4.csv").write_text(",".join(names[100:]))
+    cli.main(["clean", source, "--output", str(tmp_path / "out")])
+    stored = {name: StoredTable(spark, str(tmp_path / "out" / name)).read() for name in cleaning.TITLES}
+    expected = [(stage, name) for stage in ("before", "after") for name in [*catalog.COLUMNS, "runtime", *names]]
+    assert_same_rows(stored["columns"].select("stage", "column_name"), expected)
+    assert all(f"'{stage}' | '{name}'" in logged.text for stage, name in expected)
+    assert rows_of(stored["row_counts"]) == [(12, 7, 5)]
+    assert stored["sample_before"].count() == stored["sample_after"].count() == 5
 
 
 def test_analysis_job(spark, source, tmp_path, logged):
@@ -122,6 +138,21 @@ def test_sql_takes_parameters(spark, source):
     assert rows_of(preparation.run_sql(films, statement, {"before": 2000})) == [("Alpha",)]
 
 
+def test_sql_sees_further_columns_whatever_their_names(spark, source):
+    header = "movie_id,title,year,rating_score,genres,countries,file_id,a.b`c,Title,\n"
+    (Path(source) / "3.csv").write_text(header + "20,T,2000,5,g,c,f,dotted,upper,nameless")
+    statement = "SELECT file_id, `a.b``c`, Title_, _, runtime, absent FROM movies WHERE movie_id = 20"
+    found = analysis.run_sql(spark, source, statement, expected=["absent"])
+    assert rows_of(found) == [("f", "dotted", "upper", "nameless", None, None)]
+
+
+def test_user_sql_runs_in_ansi_mode(spark):
+    with settings(spark, {"spark.sql.ansi.enabled": "true"}):
+        spark.conf.unset("spark.sql.ansi.enabled")
+        assert build_session(runs_user_sql=True).conf.get("spark.sql.ansi.enabled") == "true"
+        assert build_session().conf.get("spark.sql.ansi.enabled") == "false"
+
+
 def test_cleaning_twice_changes_nothing(spark, odd_dir):
     typed = inputs.typed_records(spark, odd_dir)
     cleaned = preparation.clean(typed.where(~F.col("rating_score").eqNullSafe(float("-inf"))))
@@ -165,7 +196,7 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path):
 def test_number_repairs(spark):
     years = ["1994年", "１９９４", "1994-05-01", "9999年", "soon", "1994"]
     scores = ["7,5", "8.1/10", "\xa07.5", "12/10", "n/a", None]
-    counts = ["1,234", "1,234", "1e3", "12,34", "3000000000", ""]
+    counts = ["1,234", "1,234", "1e3", "12,34", "3000000000", "1.25e1"]
     rows = [(n, f"m{n}", *values, None) for n, values in enumerate(zip(years, scores, counts, strict=True))]
     layout = "src_order INT, " + ", ".join(f"{name} STRING" for name in catalog.NUMBER_TYPES)
     assert_same_rows(
@@ -179,11 +210,52 @@ def test_number_repairs(spark):
             ("rating_score", "\xa07.5", 1, "plain", 7.5),
             ("rating_count", "1,234", 2, "thousands", 1234.0),
             ("rating_count", "1e3", 1, "exponent", 1000.0),
-            ("rating_count", "3000000000", 1, "plain", 3e9),
         ],
     )
 
 
+def records(spark, table: str, rows: list[dict]):
+    layout = spark.createDataFrame([], SCHEMAS[table]).schema
+    return spark.createDataFrame([tuple(map(row.get, layout.names)) for row in rows], layout)
+
+
+def test_score_history_by_hand(spark):
+    def day(number: int | None):
+        return number and datetime.datetime(2025, 3, number)
+
+    # A score that returns, a fetch sent twice, one without a score, one without a time, and a tie.
+    fetches = [(1, 1, "7"), (2, 2, "7.0"), (2, 2, "7.0"), (3, 3, "n/a"), (4, 4, "8"), (5, None, "1"), (6, 4, "7")]
+    film = {"movie_id": "1", "title": "A", "year": "2000"}
+    rows = [film | {"update_id": n, "fetched_at": day(at), "rating_score": score} for n, at, score in fetches]
+    assert_same_rows(
+        updates.score_history(records(spark, "movie_updates", rows)),
+        [(1, 1, 7.0, day(1), day(4), 2), (1, 4, 8.0, day(4), day(4), 1), (1, 6, 7.0, day(4), None, 1)],
+    )
+
+
+def test_consolidated_films_by_hand(spark):
+    rows = [
+        {"src_order": 9, "movie_id": "1", "title": "Late", "year": "2001", "rating_score": "6", "genres": "Drama"},
+        {"src_order": 2, "movie_id": "1.0", "title": "First", "year": "soon", "rating_score": "NaN"},
+        {"src_order": 5, "movie_id": "01", "year": "1999"},
+        {"src_order": 6, "movie_id": "2", "title": "Alone"},
+        {"src_order": 7, "movie_id": "m3", "title": "No id"},
+    ]
+    found = repairs.consolidated_films(preparation.convert(records(spark, "movies_raw", rows)))
+    assert_same_rows(
+        found.select("movie_id", "title", "year", "rating_score", "genres", "recovered_count"),
+        [(1, "First", 1999, 6.0, "Drama", 3), (2, "Alone", None, None, None, 0)],
+    )
+
+
+def test_normalized_labels_by_hand(spark):
+    films = [(1, "Drama/Crime", "US"), (2, "Drama", None), (3, "Crime/ drama//DRAMA", "us /US"), (4, "/ ", "US")]
+    assert_same_rows(
+        repairs.normalized_labels(spark.createDataFrame(films, "movie_id INT, genres STRING, countries STRING")),
+        [(1, "Drama/Crime", "US"), (2, "Drama", None), (3, "Crime/Drama", "US"), (4, None, "US")],
+    )
+
+
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [
@@ -191,6 +263,9 @@ def test_number_repairs(spark):
         ("analyze {csv}", "1 | 1990 | 3 | 8.33 | 233.0"),
         ("genre-means {csv}", "'Comedy' | 1 | 8.0 | 300.0"),
         ("sql {csv} TABLE`movies` --rows 1", "only the first 1 rows"),
+        ("sql {csv} SELECT(avg(to_int(runtime)))FROM`movies`", "95.0"),
+        ("audit {csv}", "2 | 0 | 0 | '' | 'runtime'"),
+        ("land {csv} {out}", "9 | 3 | 0 | 6 | 900"),
         ("word-count {lines}", "'fox' | "),
         ("publish {export} {out}", "total_rating_count"),
         ("export-csv {export} {out}", "films read back"),
