@@ -13,9 +13,11 @@ from reelworks.jobs.reporting import log, report
 from reelworks.plans import preparation
 from reelworks.queries.registry import named_queries
 from reelworks.session import build_session
+from reelworks.sources.csv_files import audit_files
 from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.stored import StoredTable
 from reelworks.sources.tables import read_export, read_parquet, stream_parquet
+from reelworks.streaming import landing
 from reelworks.streaming.registry import STREAMING_JOBS
 
 _ARGUMENTS = {
@@ -26,14 +28,14 @@ _ARGUMENTS = {
     "table": {"help": "the folder of a stored table"},
     "folder": {"help": "a folder that does not exist yet"},
     "catalog": {"help": "the folder of the stored catalogue"},
-    "statement": {"help": "Spark SQL that reads the prepared films as 'movies'"},
+    "statement": {"help": "Spark SQL that reads the prepared films, with all columns, as 'movies'"},
     "job": {"choices": list(STREAMING_JOBS)},
     "source": {"help": "the folder in which Parquet files arrive"},
+    "inbox": {"help": "the folder in which CSV files arrive"},
     "state": {"help": "the folder for the job's checkpoint and tables"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the 'queries' command"},
     "data_dir": {"help": "a folder with one <table>.parquet per input table"},
     "--output": {"help": "store the whole result in this folder"},
-    "--same-header": {"action": "store_true", "help": "all files have one header: read them faster, one task each"},
     "--start-from": {"metavar": "EXPORT", "help": "fill the catalogue from this export if it does not exist yet"},
     "--every": {"help": "keep running and look for new files this often, such as '10 seconds'"},
     "--files-per-batch": {"type": int},
@@ -52,30 +54,35 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("clean", "csv", "--same-header", "--output")
+@_command("clean", "csv", "--output")
 def _clean(spark, args):
-    """Profile and clean the catalogue's CSV files."""
-    cleaning.run(spark, args.csv, args.output, same_header=args.same_header)
+    """Profile and clean the catalogue's CSV files; --output stores the films and every report."""
+    cleaning.run(spark, args.csv, args.output)
 
 
-@_command("analyze", "csv", "--same-header", "--output", "--rows")
+@_command("analyze", "csv", "--output", "--rows")
 def _analyze(spark, args):
     """Make the overview and the five standard reports from the catalogue's CSV files."""
-    for name, result in analysis.run(spark, args.csv, args.output, args.same_header).reports.items():
+    for name, result in analysis.run(spark, args.csv, args.output).reports.items():
         report(name, result, args.rows)
 
 
-@_command("genre-means", "csv", "--same-header")
+@_command("genre-means", "csv")
 def _genre_means(spark, args):
     """Find the ten largest genres in the catalogue's CSV files, and time it."""
-    report("Largest genres", genre_means.run(spark, args.csv, same_header=args.same_header).genres)
+    report("Largest genres", genre_means.run(spark, args.csv).genres)
 
 
-@_command("sql", "csv", "statement", "--same-header", "--output", "--rows")
+@_command("sql", "csv", "statement", "--output", "--rows")
 def _sql(spark, args):
     """Run your own SQL on the films in the catalogue's CSV files."""
-    films = analysis.prepare_films(spark, args.csv, args.same_header)
-    _deliver("Result", preparation.run_sql(films, args.statement), args)
+    _deliver("Result", analysis.run_sql(spark, args.csv, args.statement), args)
+
+
+@_command("audit", "csv", "--output", "--rows")
+def _audit(spark, args):
+    """Check each CSV file's header against the catalogue's columns, and its records against its header."""
+    _deliver("Files", audit_files(spark, args.csv), args)
 
 
 @_command("word-count", "text", "--output", "--rows")
@@ -122,6 +129,19 @@ def _stream(spark, args):
     report(args.job, start(stream, args.state, args.every).finish(), args.rows)
 
 
+@_command("land", "inbox", "state", "--every", "--files-per-batch", "--rows")
+def _land(spark, args):
+    """Take CSV files into a stored catalogue as they land, and account for every file."""
+    report("Files", landing.watch(spark, args.inbox, args.state, args.every, args.files_per_batch).finish(), args.rows)
+
+
+@_command("unused", "table")
+def _unused(spark, args):
+    """List the folders that a stored table no longer uses, for your retention job."""
+    for folder in StoredTable(spark, args.table).unused_folders():
+        log.info("%s", folder)
+
+
 @_command("show", "table", "--rows")
 def _show(spark, args):
     """Show a stored table, also while a job is writing to it."""
@@ -151,7 +171,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(stream=sys.stdout, format="%(message)s\n")
     log.setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
-    spark = build_session(f"reelworks-{args.command}")
+    spark = build_session(f"reelworks-{args.command}", runs_user_sql=run is _sql)
     with scratch_scope(spark):
         run(spark, args)
 

@@ -89,6 +89,11 @@ def from_lines(spark: SparkSession, lines: Iterable[str | None], column: str = "
     return spark.createDataFrame([(line,) for line in lines], f"`{column}` STRING")
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def _as_pattern(path: str) -> str:
     """A file stream rejects the path of a single file but accepts a pattern that matches only it."""
     if _GLOB_CHARACTER.search(path) or not path.endswith(".parquet"):

@@ -1,81 +1,126 @@
-"""The catalogue and its genre figures, kept current from a stream of fetches."""
+"""The catalogue and its genre figures, kept current from a stream of fetches.
+
+Each film's latest fetch lies in Spark's keyed state, so a batch looks up only the films that it
+mentions and never reads the stored catalogue, however large that has grown.
+"""
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks import catalog
+from reelworks.functions.numbers import to_int
 from reelworks.jobs.merging import StoredCatalog
 from reelworks.operators.lists import explode_values
-from reelworks.plans import updates
+from reelworks.plans import preparation, updates
+from reelworks.plans.quality import rejection_reason
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.stored import StoredTable
-from reelworks.streaming.runner import RunningStream, is_applied, published_table, start
+from reelworks.streaming.runner import RETENTION, RunningStream, is_applied, published_table, start
 
-_CONTRIBUTION = ("genres", "rating_score", "rating_count")
+_CONTRIBUTION = "genres STRING, rating_score DOUBLE, rating_count DOUBLE"
 _TALLY_KEYS = ("genre", "rating_score")
 _TALLIES = ("entries", "counted_entries", "raters")
 
 
 def ingest(raw_updates: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
-    """Merge each batch into the :class:`StoredCatalog` at ``state_dir``, setting bad records aside."""
-    stored = StoredCatalog(raw_updates.sparkSession, state_dir)
+    """Keep the :class:`StoredCatalog` at ``state_dir`` at each film's latest fetch, setting bad records aside.
+
+    The catalogue may have started from an export, but must get its fetches from this stream alone.
+    """
+    spark = raw_updates.sparkSession
+    stored = StoredCatalog(spark, state_dir, RETENTION)
     stored.prepare_for(raw_updates)
-    return RunningStream(start(raw_updates, state_dir, lambda batch, _: stored.merge(batch), every=every), stored.films)
+    is_valid = rejection_reason().isNull()
+    keys = F.when(is_valid, to_int("movie_id")).alias("film"), F.when(~is_valid, F.col("update_id")).alias("rejected")
+    fetch = F.struct(*updates.VERSION, *raw_updates.drop(*updates.VERSION).columns)
+    latest = raw_updates.groupBy(*keys).agg(F.max(fetch).alias("fetch"))
 
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope(spark):
+            touched = materialize(batch, spark)
+            rejected = touched.where(F.col("film").isNull()).select("fetch.*")
+            stored.quarantine.add(rejected.withColumn("reason", rejection_reason()))
+            films = preparation.convert(touched.where(F.col("film").isNotNull()).select("fetch.*"))
+            stored.films.add(films.withColumn("origin", F.lit("streamed")))
 
-def genre_stats(raw_updates: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
-    """Keep every genre's count and means over the latest record of each film."""
-    ledger = GenreLedger(raw_updates.sparkSession, state_dir, raw_updates)
-    return RunningStream(start(raw_updates, state_dir, ledger.apply, every=every), ledger.figures)
+    return RunningStream(start(latest, state_dir, store_batch, "update", every), stored.films)
 
 
-class GenreLedger:
-    """Genre figures from which a film's older record is taken back when a newer one arrives.
+def genre_stats(raw_updates: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
+    """Keep every genre's count and means over the latest record of each film.
 
-    A running sum of scores could not be undone exactly, least of all after an infinite score. So the
-    ledger tallies whole numbers per genre and score, and derives the means from those.
+    A running sum of scores could not be undone exactly, least of all after an infinite score. So
+    whole numbers are tallied per genre and score, and the means are derived from those.
     """
+    spark = raw_updates.sparkSession
+    bookings = _bookings(raw_updates)
+    layout = _tally(_entries(spark.createDataFrame([], bookings.schema)))
+    tallies = StoredTable(spark, posixpath.join(state_dir, "tallies"), RETENTION).create_if_absent(layout.schema)
+    figures = published_table(spark, state_dir).create_if_absent(_figures(layout).schema)
+
+    def book_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            # Read the batch even if it is skipped: that is what makes Spark save the films' state.
+            booked = materialize(_tally(_entries(batch)), spark)
+            if not is_applied(tallies, batch_id):
+                totals = _tally(tallies.read().unionByName(booked)).where(F.col("entries") != 0)
+                tallies.replace(totals, notes={"batch_id": batch_id})
+            figures.replace(_figures(tallies.read()))
+
+    return RunningStream(start(bookings, state_dir, book_batch, every=every), figures)
+
+
+def _bookings(raw_updates: DataFrame) -> DataFrame:
+    """For each film that a batch revises, its new contribution with ``sign`` 1 and its old one with -1."""
+    version, contribution = ["time", "update_id"], ["genres", "rating_score", "rating_count"]
+    complete = preparation.complete_records(preparation.convert(raw_updates), catalog.REQUIRED_FOR_GENRES)
+    time = F.coalesce(_microseconds(F.col("fetched_at")), F.lit(-(2**63))).alias("time")
+    fetches = complete.select("movie_id", time, "update_id", "genres", "rating_score", F.col("rating_count").cast("double"))
+
+    def thin_out(frames):
+        """A much-fetched film reaches its task once per Arrow batch, not once per fetch."""
+        for frame in frames:
+            yield frame.sort_values(version).drop_duplicates("movie_id", keep="last")
+
+    def revise(_, frames, state):
+        rows = (row for frame in frames for row in zip(*[frame[name].tolist() for name in version + contribution]))
+        latest, previous = max(rows, key=lambda row: row[:2]), state.getOption
+        if previous is None or latest[:2] > previous[:2]:
+            state.update(latest)
+            bookings = [(1, *latest[2:])] + ([(-1, *previous[2:])] if previous else [])
+            yield pd.DataFrame(bookings, columns=["sign", *contribution])
+
+    return (
+        fetches.mapInPandas(thin_out, fetches.schema)
+        .groupBy("movie_id")
+        .applyInPandasWithState(
+            revise, f"sign INT, {_CONTRIBUTION}", f"time BIGINT, update_id BIGINT, {_CONTRIBUTION}", "append", "NoTimeout"
+        )
+    )
+
+
+def _microseconds(time: Column) -> Column:
+    """A wall-clock time as a number, whatever the session's zone."""
+    minutes = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
 
-    def __init__(self, spark: SparkSession, state_dir: str, raw_updates: DataFrame):
-        films = _latest_contributions(raw_updates)
-        tallies = _tally(_entries(films, 1))
-        self.spark = spark
-        self.films = StoredTable(spark, posixpath.join(state_dir, "films")).create_if_absent(films.schema, ["movie_id"])
-        self.tallies = StoredTable(spark, posixpath.join(state_dir, "tallies")).create_if_absent(tallies.schema)
-        self.figures = published_table(spark, state_dir).create_if_absent(_figures(tallies).schema)
-
-    def apply(self, raw_updates: DataFrame, batch_id: int) -> None:
-        """Book one batch. The films are stored last, so a repeated batch finds the same changes."""
-        with scratch_scope(self.spark):
-            latest = materialize(_latest_contributions(raw_updates), self.spark)
-            changes = materialize(updates.newer_than_stored(latest, self.films.read()))
-            if not is_applied(self.tallies, batch_id):
-                booked = _entries(changes, 1).unionByName(_entries(changes.select("previous.*"), -1))
-                self.tallies.replace(_tally(self.tallies.read().unionByName(booked)), notes={"batch_id": batch_id})
-            self.figures.replace(_figures(self.tallies.read()))
-            self.films.add(changes)
-
-
-def _latest_contributions(raw_updates: DataFrame) -> DataFrame:
-    latest = updates.latest_updates(raw_updates, catalog.REQUIRED_FOR_GENRES)
-    return latest.select("movie_id", *updates.VERSION, *_CONTRIBUTION)
-
-
-def _entries(films: DataFrame, sign: int) -> DataFrame:
-    """What each film adds to, or with a negative sign takes from, the tallies of its genres."""
-    return explode_values(films, "genres", "genre").select(
+def _entries(bookings: DataFrame) -> DataFrame:
+    """What each booking adds to or takes from the tallies of its genres."""
+    sign = F.col("sign")
+    return explode_values(bookings, "genres", "genre").select(
         *_TALLY_KEYS,
-        F.lit(sign).alias("entries"),
+        sign.alias("entries"),
         F.when(F.col("rating_count").isNotNull(), sign).otherwise(0).alias("counted_entries"),
         (F.coalesce("rating_count", F.lit(0)).cast("long") * sign).alias("raters"),
     )
 
 
 def _tally(entries: DataFrame) -> DataFrame:
-    totals = entries.groupBy(*_TALLY_KEYS).agg(*[F.sum(name).alias(name) for name in _TALLIES])
-    return totals.where(F.col("entries") != 0)
+    return entries.groupBy(*_TALLY_KEYS).agg(*[F.sum(name).alias(name) for name in _TALLIES])
 
 
 def _figures(tallies: DataFrame) -> DataFrame:
