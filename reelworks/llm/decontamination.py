@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.llm.frames import document_key, store, text_or_empty, whole_row
+from reelworks.llm.frames import broadcast_if_few, document_key, store, text_or_empty, whole_row
 from reelworks.llm.words import (
     Sets,
     differences,
@@ -76,7 +76,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
 def drop_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds no item."""
     leaking = store(_matches(docs, items, search).select("doc_id", "text_key").distinct())
-    return without_keys(docs.select(whole_row(docs), *document_key()), leaking, leaking.columns).select("row.*")
+    rows = docs.select(whole_row(docs), *document_key())
+    return without_keys(rows, broadcast_if_few(leaking), leaking.columns).select("row.*")
 
 
 def signature_bits(search: Search) -> np.ndarray:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from reelworks.functions.columns import as_column
 from reelworks.sources.scratch import new_path
 
+# As a hash table, this many keys take about 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may hold megabytes, so the writer has to look at its buffer from the first row on.
@@ -28,6 +31,14 @@ def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] =
     return spark.read.schema(df.schema).parquet(path).select(*map(as_column, df.columns))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast, if a count shows that it is small enough.
+
+    A join with it then leaves the texts where they are read. A larger table is joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def whole_row(df: DataFrame, without: Sequence[str] = ()) -> Column:
     """The columns of ``df`` in one struct named ``row``, where no working column can clash with them."""
     return F.struct(*map(as_column, df.drop(*without).columns)).alias("row")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm import set_blocks, set_join
-from reelworks.llm.frames import document_key, store, whole_row
+from reelworks.llm.frames import broadcast_if_few, document_key, store, whole_row
 from reelworks.llm.words import lowered_words, shingle_sets, text_slices
 from reelworks.operators.dedupe import dedupe
 from reelworks.operators.graphs import connected_components
@@ -32,7 +32,7 @@ from reelworks.operators.joins import attach, with_keys, without_keys
 from reelworks.sources.scratch import new_path, scratch_scope
 
 _KEY = ["doc_id", "text_key"]
-_SETS = "doc_id long, text_key long, size long, digest binary, shingles array<long>"
+_SETS = "size long, digest binary, shingles array<long>"
 # The screened part of the hash range, as a multiple of the share of shingles that a partner may lack.
 _SCREEN_MARGIN = 1.75
 # The links arrive as stars around their lowest sets, which a few merges by id contract at once.
@@ -100,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = _grouped_rows(docs, similarity).groupBy(*_KEY).agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
     affected = store(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
     rows = docs.select(whole_row(docs), *document_key())
-    kept, repeated = without_keys(rows, affected, _KEY), affected.where("stays")
+    kept, repeated = without_keys(rows, broadcast_if_few(affected), _KEY), affected.where("stays")
     if not repeated.isEmpty():
         kept = kept.unionByName(dedupe(with_keys(rows, repeated, _KEY), _KEY, ["doc_id"]))
     return kept.select("row.*")
@@ -135,14 +135,16 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     is_open = F.coalesce("count", F.lit(0)) <= set_join.allowed_misses(F.col("size"), threshold)
     undecided = store(attach(classes, own, ["set_id"], "left").where(is_open).select("set_id", *_KEY))
 
-    full = _shingle(dedupe(with_keys(texts, undecided, _KEY), _KEY, ["doc_id"]), similarity.width, 1)
-    sets = set_join.rank_shingles(store(attach(full, undecided, _KEY).select("set_id", "size", "shingles")), threshold)
+    once_each = dedupe(attach(texts, broadcast_if_few(undecided), _KEY), ["set_id"], ["doc_id"])
+    full = _shingle(once_each.select("set_id", "text"), similarity.width, 1)
+    sets = set_join.rank_shingles(store(full.drop("digest")), threshold)
     boundary = set_join.cheapest_boundary(sets) if similarity.boundary is None else similarity.boundary
     return rows, classes.select("set_id", "digest", "first"), set_join.crowds(sets, threshold, boundary), sets
 
 
 def _shingle(texts: DataFrame, width: int, share: float) -> DataFrame:
-    """The ``size`` and ``digest`` of each text's set, and its ``shingles`` in the lowest ``share`` of the hash range."""
+    """Replace each ``text`` by its set's ``size``, ``digest``, and ``shingles`` in a ``share`` of the hash range."""
+    keys = texts.drop("text").columns
     limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +152,9 @@ def _shingle(texts: DataFrame, width: int, share: float) -> DataFrame:
             sets = shingle_sets(lowered_words(batch["text"]), width)
             digests = [xxhash.xxh3_128_digest(values) for values in sets.each()]
             columns = {"size": sets.sizes(), "digest": digests, "shingles": sets.where(sets.values <= limit).to_arrow()}
-            yield pa.record_batch({**{name: batch[name] for name in _KEY}, **columns})
+            yield pa.record_batch({**{name: batch[name] for name in keys}, **columns})
 
-    return texts.mapInArrow(shingle, _SETS)
+    return texts.mapInArrow(shingle, ", ".join([*(f"{name} long" for name in keys), _SETS]))
 
 
 def _label_rows(rows: DataFrame, labels: DataFrame) -> DataFrame:

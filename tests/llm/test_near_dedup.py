@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reelworks.llm import queries, set_blocks, set_join
+from reelworks.llm import frames, queries, set_blocks, set_join
 from reelworks.llm.near_dedup import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.llm.corpus import (
     CLASHING_COLUMNS,
@@ -69,7 +69,8 @@ def test_no_boundary_loses_or_invents_a_link(spark, boundary):
     assert_same_rows(members, [(row[0], len(own), name) for row, own, name in zip(rows, sets, first, strict=True)])
 
 
-def test_groups_of_odd_rows_and_a_long_chain(spark):
+def test_groups_of_odd_rows_and_a_long_chain_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
     chain = [(1000 - i, " ".join(f"c{n}" for n in range(2 * i, 2 * i + 30))) for i in range(40)]
     # Seventeen shingles of twenty are exactly on the threshold, and seventeen of twenty-one are under it.
     edge = [(2000 + n, " ".join(f"{mark}{i}" for i in range(n))) for mark, n in [("e", 20), ("e", 23), ("f", 24)]]
