@@ -46,7 +46,7 @@ def unescape(text: Column) -> Column:
 def format_conversations(
     turns: DataFrame, learn_from: Sequence[str] = ("assistant",), segment_turns: int = DEFAULT_SEGMENT_TURNS
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``segment``, ``text``, ``loss_spans``.
+    """Turn ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``segment``, ``text`` and ``loss_spans``.
 
     The spans, in code points with the end excluded, cover the texts of the roles in ``learn_from``
     and no marker. A conversation is one row, segment 0. One of more than ``segment_turns`` turns goes
@@ -141,4 +141,5 @@ def _loss_spans(pieces: Column) -> Column:
         return F.struct((end + F.length(piece.after)).alias("position"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("position"), no_spans.alias("spans")), advance, lambda s: s.spans)
+    beginning = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
+    return F.aggregate(pieces, beginning, advance, lambda state: state.spans)

@@ -103,7 +103,8 @@ class ItemIndex:
         self._shifts = (_HASH_BITS - signature_bits(search)).astype(np.uint64)
         self._finest = self._shifts[:, np.unique(self._partitions)].min(axis=1)
         order = np.argsort(sets.values)
-        self._values, self._gaps, self._owners = sets.values[order], differences(sets)[order], owners_of(sets.offsets)[order]
+        self._values, self._gaps = sets.values[order], differences(sets)[order]
+        self._owners = owners_of(sets.offsets)[order]
 
     def search(self, docs: pa.RecordBatch, sets: Sets) -> pa.RecordBatch:
         """The verified matches of documents whose shingles are ``sets``."""
@@ -117,11 +118,17 @@ class ItemIndex:
         for doc, own in zip(documents, np.split(hits, firsts)[1:], strict=True):
             candidates = self._colliding(sets.values[own], gaps[own], partitions[doc])
             shared = self._shared(candidates, sets.values[sets.offsets[doc] : sets.offsets[doc + 1]])
-            found.append(np.stack([np.full_like(shared, doc), candidates, shared])[:, shared >= self._needed[candidates]])
+            verified = shared >= self._needed[candidates]
+            found.append(np.stack([np.full_like(shared, doc), candidates, shared])[:, verified])
         doc, item, shared = np.concatenate(found, axis=1)
-        matches = docs.select(["doc_id", "text_key"]).take(doc).append_column("item_id", self._item_ids.take(item))
-        return matches.append_column("shared_shingles", pa.array(shared)).append_column(
-            "item_shingles", pa.array(self._sizes[item])
+        return pa.record_batch(
+            {
+                "doc_id": docs["doc_id"].take(doc),
+                "text_key": docs["text_key"].take(doc),
+                "item_id": self._item_ids.take(item),
+                "shared_shingles": shared,
+                "item_shingles": self._sizes[item],
+            }
         )
 
     def _colliding(self, values: np.ndarray, gaps: np.ndarray, partition: int) -> np.ndarray:
@@ -169,7 +176,8 @@ def _index_blocks(items: DataFrame, search: Search) -> Iterator[ItemIndex]:
         table = placed.where(F.col("end").between(first, first + search.block_shingles - 1)).toArrow()
         if table.num_rows:
             values = table["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
-            yield ItemIndex(table["item_id"].combine_chunks(), Sets(values, offsets_of(table["size"].to_numpy())), search)
+            block_sets = Sets(values, offsets_of(table["size"].to_numpy()))
+            yield ItemIndex(table["item_id"].combine_chunks(), block_sets, search)
 
 
 def _partition_of(sizes: np.ndarray) -> np.ndarray:

@@ -99,7 +99,9 @@ def fit_identifier(labelled: DataFrame, sample_per_language: int = DEFAULT_SAMPL
     return LanguageIdentifier(languages, profiles, code, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
 
 
-def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = DEFAULT_MIN_SCORE) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = DEFAULT_MIN_SCORE
+) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, which replace columns of those names.
 
     Only the text decides, and all of it; nothing is shuffled. A prediction is ambiguous if its score is
@@ -123,7 +125,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, min_scor
     return guessed.select("row.*", "guess.*", (F.col("guess.score") < min_score).alias("ambiguous"))
 
 
-def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = DEFAULT_MIN_SCORE) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = DEFAULT_MIN_SCORE
+) -> DataFrame:
     """The rows, with just their own columns, whose language is neither undetermined nor ambiguous."""
     identified = identify_languages(docs.select(whole_row(docs), "text"), identifier, min_score)
     return identified.where((F.col("score") > 0) & ~F.col("ambiguous")).select("row.*")

@@ -97,7 +97,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest ``doc_id``, and one of them if it repeats."""
     is_first = F.col("first") == _seniority()
-    verdicts = _grouped_rows(docs, similarity).groupBy(*_KEY).agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
+    by_key = _grouped_rows(docs, similarity).groupBy(*_KEY)
+    verdicts = by_key.agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
     affected = store(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
     rows = docs.select(whole_row(docs), *document_key())
     kept, repeated = without_keys(rows, broadcast_if_few(affected), _KEY), affected.where("stays")
@@ -126,22 +127,28 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     texts = docs.select(*document_key(), F.col("text").alias("text"))
     screened = _shingle(texts, similarity.width, min(_SCREEN_MARGIN * (1 - similarity.threshold), 1))
     rows = store(screened.withColumn("set_id", F.monotonically_increasing_id()))
-    leaders = dedupe(rows.where("size > 0").withColumn("first", _seniority()), ["digest"], ["first", "set_id"])
-    classes = store(leaders)
+    classes = store(dedupe(rows.where("size > 0").withColumn("first", _seniority()), ["digest"], ["first", "set_id"]))
 
-    owners = classes.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = owners.agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets")).where("sets = 1").groupBy("set_id").count()
-    classes = classes.select("set_id", "digest", "first", "size", *_KEY)
-    is_open = F.coalesce("count", F.lit(0)) <= set_join.allowed_misses(F.col("size"), threshold)
-    undecided = store(attach(classes, own, ["set_id"], "left").where(is_open).select("set_id", *_KEY))
-
-    once_each = dedupe(attach(texts, broadcast_if_few(undecided), _KEY), ["set_id"], ["doc_id"])
+    undecided = broadcast_if_few(store(_undecided(classes, threshold)))
+    once_each = dedupe(attach(texts, undecided, _KEY), ["set_id"], ["doc_id"])
     full = _shingle(once_each.select("set_id", "text"), similarity.width, 1)
     sets = set_join.rank_shingles(store(full.drop("digest")), threshold)
     boundary = set_join.cheapest_boundary(sets) if similarity.boundary is None else similarity.boundary
     return rows, classes.select("set_id", "digest", "first"), set_join.crowds(sets, threshold, boundary), sets
 
 
+def _undecided(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The classes that are not known to have more shingles of their own than a partner may lack."""
+    holders = (
+        classes.select("set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
+    )
+    own = holders.where(F.col("sets") == 1).groupBy("set_id").count()
+    is_open = F.coalesce("count", F.lit(0)) <= set_join.allowed_misses(F.col("size"), threshold)
+    return attach(classes.drop("shingles"), own, ["set_id"], "left").where(is_open).select("set_id", *_KEY)
+
+
 def _shingle(texts: DataFrame, width: int, share: float) -> DataFrame:
     """Replace each ``text`` by its set's ``size``, ``digest``, and ``shingles`` in a ``share`` of the hash range."""
     keys = texts.drop("text").columns

@@ -76,7 +76,9 @@ _KEY = ["doc_id", "text_key"]
 _SPANS = "array<struct<kind:string,start:long,end:long,confidence:double>>"
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """``docs`` with a ``spans`` column, which replaces any of that name: ``kind``, ``start``, ``end``, ``confidence``.
 
     Places are in code points, with the end excluded. The matches of ``RULES`` come first, by kind and

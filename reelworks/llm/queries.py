@@ -3,8 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.llm import chat, decontamination, exact_dedup, language, language_model, near_dedup
-from reelworks.llm import packing, personal_data, sharding, token_counts
+from reelworks.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language,
+    language_model,
+    near_dedup,
+    packing,
+    personal_data,
+    sharding,
+    token_counts,
+)
 from reelworks.llm.frames import text_or_empty, tokenizer_file
 from reelworks.sources.tables import table_path
 

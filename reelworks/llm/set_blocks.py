@@ -67,7 +67,7 @@ def spanning_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         return first.drop("crowd")
     followers = first.groupBy("crowd", "a").count()
     popular = store(followers.groupBy("crowd").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
-    settled = with_keys(first, popular, ["crowd", "a"]).select("crowd", F.col("b").alias("set_id"), F.lit(False).alias("probes"))
+    settled = with_keys(first, popular, ["crowd", "a"]).selectExpr("crowd", "b AS set_id", "false AS probes")
     rest = attach(large, settled, ["crowd", "set_id"], "left").fillna(True, ["probes"])
     return first.union(_map_tiles(_place(store(rest)), sets, roots, schema)).drop("crowd")
 

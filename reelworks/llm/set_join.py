@@ -47,7 +47,8 @@ def rank_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(F.col("spare") >= 0)
     )
     scan = F.aggregate(_prefix(F.col("ranked.count"), 1), F.lit(0).cast("long"), lambda total, length: total + length)
-    return store(ranked.select("set_id", "size", "spare", F.col("ranked.shingle").alias("shingles"), scan.alias("scan")))
+    shingles = F.col("ranked.shingle").alias("shingles")
+    return store(ranked.select("set_id", "size", "spare", shingles, scan.alias("scan")))
 
 
 def cheapest_boundary(ranked: DataFrame) -> int:

@@ -23,7 +23,8 @@ def awkward_turns() -> list[tuple]:
         return None if rng.random() < 0.1 else "".join(rng.choices(FRAGMENTS, k=rng.randrange(6)))
 
     roles = ["user", "assistant", "assistant", "system", None, "<|text|>\n"]
-    rows = [(rng.choice([None, 1, 1, 1, 2, 3, 4]), rng.choice([None, *range(9)]), rng.choice(roles), text()) for _ in range(300)]
+    conv_ids, turns = [None, 1, 1, 1, 2, 3, 4], [None, *range(9)]
+    rows = [(rng.choice(conv_ids), rng.choice(turns), rng.choice(roles), text()) for _ in range(300)]
     return [*rows, *rows[:20], (5, 0, "assistant", "long " * 100_000)]
 
 
@@ -52,14 +53,16 @@ def test_neighbouring_turns_of_one_role_share_a_block(spark):
 
 @pytest.mark.parametrize("segment_turns", [7, 50, 1024])
 def test_every_turn_reads_back_and_no_row_exceeds_a_segment(spark, segment_turns):
-    turns = frame(spark, awkward_turns(), SCHEMA).selectExpr("*", "1 AS entry", "2 AS segment", "3 AS turns", "4 AS count")
+    clashing = [f"1 AS {name}" for name in ("entry", "segment", "turns", "count")]
+    turns = frame(spark, awkward_turns(), SCHEMA).selectExpr("*", *clashing)
     with many_partitions(spark):
         formatted = chat.format_conversations(turns, segment_turns=segment_turns)
         rows = formatted.withColumn("turns", chat.read_turns(F.col("text"))).orderBy("segment").collect()
     found = defaultdict(list)
     for row in rows:
         assert len(row.turns) <= segment_turns
-        assert not any(control in row.text[start:end] for start, end in row.loss_spans for control in chat.CONTROL_STRINGS)
+        masked = [row.text[start:end] for start, end in row.loss_spans]
+        assert not any(control in text for text in masked for control in chat.CONTROL_STRINGS)
         found[row.conv_id] += map(tuple, row.turns)
     assert found == in_order(awkward_turns())
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted))
@@ -67,7 +70,8 @@ def test_every_turn_reads_back_and_no_row_exceeds_a_segment(spark, segment_turns
 
 def test_digests_cover_all_turns_and_exactly_the_assistants_text(spark, sample_dir):
     many = [(-1, turn, ["user", "assistant"][turn % 3 > 0], f"turn {turn}") for turn in range(2500)]
-    rows = awkward_turns() + many + [(row[0] + 10, *row[1:]) for row in sample_rows(sample_dir, "conversations", *"conv_id turn role text".split())]
+    sample = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    rows = awkward_turns() + many + [(conv_id + 10, *rest) for conv_id, *rest in sample]
     assert_same_rows(queries.chat_digests(frame(spark, rows, SCHEMA)).drop("formatted_chars"), expected_digests(rows))
 
 

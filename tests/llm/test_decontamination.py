@@ -16,7 +16,8 @@ ITEMS = "item_id long, text string"
 
 def brute_force(docs, items, search: Search = Search()) -> list[tuple]:
     def shingles(text: str | None) -> frozenset:
-        words = re.findall(rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+", (text or "").lower().replace("ß", "ss"))
+        folded = (text or "").lower().replace("ß", "ss")
+        words = re.findall(rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+", folded)
         return shingles_of(words, search.width)
 
     item_sets = [(item_id, shingles(text)) for item_id, text in set(items)]

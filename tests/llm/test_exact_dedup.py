@@ -13,7 +13,8 @@ from tests.llm.corpus import CLASHING_COLUMNS, frame, nulls_last, odd_documents,
 from tests.support import assert_same_rows, many_partitions, plan_of, run_duckdb
 
 # A third of the rows are one text, whose first row comes twice; small groups and lone texts make up the rest.
-SKEWED = [(100, "hot text"), *[(100 + i, "hot\n text") for i in range(300)], *[(1000 + i, f"t{i % 450}") for i in range(600)]]
+SKEWED = [(100, "hot text"), *[(100 + i, "hot\n text") for i in range(300)]]
+SKEWED += [(1000 + i, f"t{i % 450}") for i in range(600)]
 
 
 def groups_of(rows) -> dict[str, list[tuple]]:

@@ -17,17 +17,20 @@ LABELLED = "doc_id long, text string, lang string"
 
 def made_up_text(rng: random.Random, lang: int, words: int) -> str:
     """Each language draws its letters from its own stretch of the alphabet, which overlaps its neighbours'."""
-    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz"[2 * lang : 2 * lang + 6], k=4)) for _ in range(words))
+    letters = "abcdefghijklmnopqrstuvwxyz"[2 * lang : 2 * lang + 6]
+    return " ".join("".join(rng.choices(letters, k=4)) for _ in range(words))
 
 
 def made_up_corpus(languages: int, seed: int = 0) -> list[tuple]:
     rng = random.Random(seed)
-    return [(i, made_up_text(rng, i % languages, rng.randint(5, 60)), f"l{i % languages}") for i in range(40 * languages)]
+    langs = list(range(languages)) * 40
+    return [(i, made_up_text(rng, lang, rng.randint(5, 60)), f"l{lang}") for i, lang in enumerate(langs)]
 
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    return fit_identifier(frame(spark, made_up_corpus(4) + [(None, None, "l0"), (1, "?", "none"), (2, "x", None)], LABELLED))
+    unusable = [(None, None, "l0"), (1, "?", "none"), (2, "x", None)]
+    return fit_identifier(frame(spark, made_up_corpus(4) + unusable, LABELLED))
 
 
 @pytest.mark.parametrize("languages", [2, 3, 4, 6, 7, 16, 100])
@@ -72,7 +75,9 @@ def test_odd_rows_get_a_defined_result_and_rejected_ones_go(spark, identifier):
     assert set(clear) <= {row[:2] for row in rows if not row.ambiguous}
 
 
-@pytest.mark.parametrize(("labelled", "expected"), [([], ("und", 0.0, True)), ([(1, "word", "xx")], ("xx", 1.0, False))])
+@pytest.mark.parametrize(
+    ("labelled", "expected"), [([], ("und", 0.0, True)), ([(1, "word", "xx")], ("xx", 1.0, False))]
+)
 def test_fewer_than_two_languages(spark, labelled, expected):
     learned = fit_identifier(frame(spark, labelled, LABELLED))
     assert identify_languages(frame(spark, [(1, "text")]), learned).first()[2:] == expected

@@ -64,7 +64,8 @@ def test_a_full_cache_still_gives_every_result():
 @pytest.mark.parametrize("max_length", [1, 2048])
 def test_every_id_lies_in_exactly_one_power_of_two_sequence(spark, tmp_path, max_length):
     rows = [row for row in odd_documents() if max_length > 1 or len(row[1] or "") < 100]
-    packed = pack_documents(with_clashing_columns(frame(spark, rows)), PATH, 1, max_length, str(tmp_path / "out")).collect()
+    docs = with_clashing_columns(frame(spark, rows))
+    packed = pack_documents(docs, PATH, 1, max_length, str(tmp_path / "out")).collect()
     found = Counter((row.doc_id, row.start, row.length, row.doc_tokens, bytes(row.ids)) for row in packed)
     assert found == Counter(expected_pieces(rows, max_length))
     assert len({row.sequence_id for row in packed}) == len(packed)
