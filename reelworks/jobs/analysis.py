@@ -14,7 +14,14 @@ from reelworks.jobs.concurrency import for_each
 from reelworks.jobs.reporting import report
 from reelworks.operators.sequences import number_sorted
 from reelworks.plans import preparation, reports
-from reelworks.sources.csv_files import EXTRA_FIELDS, bind_columns, data_records, extra_names, read_catalog, read_records
+from reelworks.sources.csv_files import (
+    EXTRA_FIELDS,
+    bind_columns,
+    data_records,
+    extra_names,
+    read_catalog,
+    read_records,
+)
 from reelworks.sources.scratch import materialize
 from reelworks.sources.stored import StoredTable
 
@@ -26,6 +33,9 @@ REPORTS = {
     "country_genre_stats": reports.country_genre_stats,
 }
 
+# These reports end in a limit, so their rows already lie in order in one partition.
+_TOP_LISTS = ("genre_stats", "most_rated", "country_genre_stats")
+
 # More names than this are taken for files without a header, and refused.
 MAX_FURTHER_COLUMNS = 10_000
 
@@ -110,12 +120,18 @@ def run(spark: SparkSession, source: str, output: str | None = None) -> Analysis
     """
     films = preparation.register_films(prepare_films(spark, source))
     report("Overview", reports.overview(films))
-    result = AnalysisResult(films, for_each(spark, lambda build: _with_positions(build(films)), REPORTS))
+    result = AnalysisResult(films, for_each(spark, partial(_numbered, films), {name: name for name in REPORTS}))
     if output is not None:
         for name, df in result.reports.items():
             StoredTable(spark, posixpath.join(output, name)).replace(df)
     return result
 
 
-def _with_positions(ordered: DataFrame) -> DataFrame:
-    return number_sorted(ordered, name="position").select(F.col("position").cast("int"), *ordered.columns)
+def _numbered(films: DataFrame, name: str) -> DataFrame:
+    """Compute a report once, with each row's ``position``."""
+    ordered = REPORTS[name](films)
+    if name in _TOP_LISTS:
+        numbered = materialize(ordered.withColumn("position", F.monotonically_increasing_id() + 1))
+    else:
+        numbered = number_sorted(ordered, name="position")
+    return numbered.select(F.col("position").cast("int"), *ordered.columns)

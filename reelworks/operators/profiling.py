@@ -46,14 +46,14 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def full_profile(df: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """:func:`column_profile` and, for the ``numeric`` columns among them, :func:`numeric_summary`, in one pass."""
+    types = dict(df.dtypes)
+    no_summary = {alias: F.lit(None).cast("long" if alias == "n" else "double") for alias in _SUMMARY}
 
-    def measures(column: Column, data_type: str, name: str) -> dict[str, Column]:
-        summary = _summary(column, data_type)
-        nulls = {alias: F.lit(None).cast("long" if alias == "n" else "double") for alias in summary}
-        return _gaps(column, data_type) | (summary if name in numeric else nulls)
+    def measures(name: str) -> dict[str, Column]:
+        column = as_column(name)
+        return _gaps(column, types[name]) | (_summary(column, types[name]) if name in numeric else no_summary)
 
-    types = dict(df.dtypes)
-    profile = _with_missing_pct(_side_by_side(df, {name: measures(as_column(name), types[name], name) for name in columns}))
+    profile = _with_missing_pct(_side_by_side(df, {name: measures(name) for name in columns}))
     return profile.select("column_name", "data_type", "row_count", "missing_count", "missing_pct", *_SUMMARY)
 
 

@@ -60,7 +60,8 @@ def delivery_drift(films: DataFrame, raw_updates: DataFrame, measures: Sequence[
 
     up_to, catalog_up_to = F.col("up_to"), F.col("catalog_up_to")
     widest = F.greatest(gap(up_to, catalog_up_to), gap(up_to - F.col("rows"), catalog_up_to - F.col("catalog_rows")))
-    distances = attach(attach(delivery_cdf, catalog_cdf, point), sizes, group).groupBy(*group).agg(F.max(widest).alias("distance"))
+    compared = attach(attach(delivery_cdf, catalog_cdf, point), sizes, group)
+    distances = compared.groupBy(*group).agg(F.max(widest).alias("distance"))
     return attach(sizes, distances, group, "left")
 
 

@@ -60,7 +60,8 @@ def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, k
 
 def extra_names(bound: DataFrame) -> DataFrame:
     """Each ``column_name`` in the ``extra_fields`` of the headers among bound records."""
-    return bound.where(F.col("record_no") == 0).select(F.explode(F.map_keys(EXTRA_FIELDS)).alias("column_name")).distinct()
+    headers = bound.where(F.col("record_no") == 0)
+    return headers.select(F.explode(F.map_keys(EXTRA_FIELDS)).alias("column_name")).distinct()
 
 
 def audit_files(spark: SparkSession, location: str, columns: Sequence[str] = catalog.COLUMNS) -> DataFrame:

@@ -46,7 +46,7 @@ def records_of_texts(files: DataFrame, columns: Sequence[str] = (), partitions:
     """
     split = files.select("file_id", _records(F.col("csv_text")).alias("records"))
     headed = _with_header(split, _without_final_break(F.get("records", 0)), columns)
-    records = headed.select("file_id", "header", "positions", F.posexplode_outer("records").alias("record_no", "record"))
+    records = headed.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
     records = records.withColumn("record", _without_final_break(F.col("record")))
     return _in_layout(records.repartition(partitions, "file_id", "record_no") if partitions else records)
 
@@ -76,7 +76,8 @@ def records_of_folder(
 def listed_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """The ``file_id`` of every file at ``path``, those of zero bytes included."""
     uris = spark.read.text(path, recursiveFileLookup=recursive).inputFiles()
-    return spark.createDataFrame(pa.table({"file_id": pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())}))
+    file_ids = pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())
+    return spark.createDataFrame(pa.table({"file_id": file_ids}))
 
 
 def fields_as_written(record: Column, count: Column | None = None) -> Column:
@@ -103,7 +104,8 @@ def _without_final_break(record: Column) -> Column:
 
 def _with_header(files: DataFrame, record: Column, columns: Sequence[str]) -> DataFrame:
     positions = F.array(*[F.array_position("header", name) for name in columns]).cast("array<int>")
-    return files.withColumn("header", F.transform(fields_as_written(record), unquote)).withColumn("positions", positions)
+    header = F.transform(fields_as_written(record), unquote)
+    return files.withColumn("header", header).withColumn("positions", positions)
 
 
 def _in_layout(records: DataFrame) -> DataFrame:
@@ -191,6 +193,7 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
         summaries.select(*place, outside, inside)
         .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
         .withColumn("begins_quoted", F.coalesce(settled, F.lit(False)) != flipped)
-        .select(*place, "begins_quoted", true_case["ends_quoted"].alias("ends_quoted"), true_case["records"].alias("records"))
+        .withColumn("true_case", true_case)
+        .select(*place, "begins_quoted", "true_case.*")
         .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
     )

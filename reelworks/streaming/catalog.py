@@ -78,7 +78,8 @@ def _bookings(raw_updates: DataFrame) -> DataFrame:
     version, contribution = ["time", "update_id"], ["genres", "rating_score", "rating_count"]
     complete = preparation.complete_records(preparation.convert(raw_updates), catalog.REQUIRED_FOR_GENRES)
     time = F.coalesce(_microseconds(F.col("fetched_at")), F.lit(-(2**63))).alias("time")
-    fetches = complete.select("movie_id", time, "update_id", "genres", "rating_score", F.col("rating_count").cast("double"))
+    raters = F.col("rating_count").cast("double")
+    fetches = complete.select("movie_id", time, "update_id", "genres", "rating_score", raters)
 
     def thin_out(frames):
         """A much-fetched film reaches its task once per Arrow batch, not once per fetch."""
@@ -93,13 +94,9 @@ def _bookings(raw_updates: DataFrame) -> DataFrame:
             bookings = [(1, *latest[2:])] + ([(-1, *previous[2:])] if previous else [])
             yield pd.DataFrame(bookings, columns=["sign", *contribution])
 
-    return (
-        fetches.mapInPandas(thin_out, fetches.schema)
-        .groupBy("movie_id")
-        .applyInPandasWithState(
-            revise, f"sign INT, {_CONTRIBUTION}", f"time BIGINT, update_id BIGINT, {_CONTRIBUTION}", "append", "NoTimeout"
-        )
-    )
+    booking, state = f"sign INT, {_CONTRIBUTION}", f"time BIGINT, update_id BIGINT, {_CONTRIBUTION}"
+    by_film = fetches.mapInPandas(thin_out, fetches.schema).groupBy("movie_id")
+    return by_film.applyInPandasWithState(revise, booking, state, "append", "NoTimeout")
 
 
 def _microseconds(time: Column) -> Column:

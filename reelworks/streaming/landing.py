@@ -40,7 +40,8 @@ class Landing:
         def table(name: str, layout: DataFrame, *keys: str) -> StoredTable:
             return StoredTable(spark, posixpath.join(state_dir, name), RETENTION).create_if_absent(layout.schema, keys)
 
-        none = self._judged(records_of_texts(spark.createDataFrame([], "file_id STRING, csv_text STRING"), catalog.COLUMNS))
+        no_files = spark.createDataFrame([], "file_id STRING, csv_text STRING")
+        none = self._judged(records_of_texts(no_files, catalog.COLUMNS))
         self.films = table("films", _first_valid(none), "movie_id")
         self.quarantine = table("quarantine", none, *catalog.FILE_ORDER)
         self.files = table("files", _file_counts(none), "file_id")
@@ -54,12 +55,14 @@ class Landing:
             firsts = materialize(_first_valid(judged))
             place = F.struct(*catalog.FILE_ORDER)
             stored = with_keys(self.films.read(), firsts, ["movie_id"]).select("movie_id", place.alias("stored"))
-            self.films.add(firsts.join(stored, "movie_id", "left").where(F.col("stored").isNull() | (place < F.col("stored"))))
+            is_earlier = F.col("stored").isNull() | (place < F.col("stored"))
+            self.films.add(firsts.join(stored, "movie_id", "left").where(is_earlier))
             self.files.add(_file_counts(judged))
 
     def note_files(self, folder: str) -> None:
         """Open an empty account for each file in ``folder`` that has none, so that files without records show too."""
-        listed = listed_files(self._spark, folder, recursive=True).select(self._file_id(F.col("file_id")).alias("file_id"))
+        uris = listed_files(self._spark, folder, recursive=True)
+        listed = uris.withColumn("file_id", self._file_id(F.col("file_id")))
         zero = F.lit(0).cast("long")
         new = without_keys(listed, self.files.read(), ["file_id"])
         self.files.add(new.withColumns({"record_count": zero, "invalid_count": zero}))
@@ -117,8 +120,9 @@ def watch(
 
 
 def _first_valid(judged: DataFrame) -> DataFrame:
-    return dedupe(preparation.convert(judged.where(F.col("reason").isNull()).drop("reason")), ["movie_id"], catalog.FILE_ORDER)
+    valid = judged.where(F.col("reason").isNull()).drop("reason")
+    return dedupe(preparation.convert(valid), ["movie_id"], catalog.FILE_ORDER)
 
 
 def _file_counts(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("file_id").agg(F.count(F.lit(1)).alias("record_count"), F.count("reason").alias("invalid_count"))
+    return judged.groupBy("file_id").agg(F.count("*").alias("record_count"), F.count("reason").alias("invalid_count"))
