@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.llm import decontamination, exact_dedup, language, near_dedup, queries
 from reelworks.llm.frames import store
+from reelworks.sources.scratch import new_path, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = queries.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read again, and only the last stays there.
+    """
+    *filters, (_, last_stage) = STAGES
+    path = new_path(spark, "corpus")
+    with scratch_scope(spark):
+        docs = queries.read(spark, sf_dir)
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir), path)
