@@ -6,15 +6,23 @@ import pytest
 
 import corpus_pipeline
 from reelworks.llm.frames import store
-from tests.llm.corpus import frame, odd_documents, sample_rows, with_clashing_columns
+from tests.llm.corpus import frame, odd_documents, sample_rows, shingles_of, with_clashing_columns, words_of
 
 SCHEMA = "doc_id long, text string, lang string"
 
 
+def unrelated_documents(data_dir: str) -> list[tuple]:
+    """The long sample documents of which no two have even half of their shingles in common."""
+    chosen = {}
+    for row in sample_rows(data_dir, "documents", "doc_id", "text", "lang"):
+        own = shingles_of(words_of(row[1]), 5)
+        if len(row[1]) > 2000 and all(2 * len(own & other) < len(own | other) for other in chosen.values()):
+            chosen[row] = own
+    return list(chosen)
+
+
 def test_each_stage_removes_its_own_case_and_no_clean_document(spark, small_sample_dir, tmp_path):
-    sample = sample_rows(small_sample_dir, "documents", "doc_id", "text", "lang")
-    by_opening = {text[:300]: (doc_id, text, lang) for doc_id, text, lang in sample if len(text) > 2000}
-    clean = list({text[-300:]: (doc_id, text, lang) for doc_id, text, lang in by_opening.values()}.values())
+    clean = unrelated_documents(small_sample_dir)
     item, (_, text, lang) = "which of these made up words is the answer to the question", clean[0]
     planted = {
         "language_id": (9001, "12 34 !!", lang),
