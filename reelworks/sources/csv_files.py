@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.functions.columns import computed_once
-from reelworks.sources.csv_records import fields_as_written, listed_files, records_of_folder, records_of_texts, unquote
+from reelworks.sources.csv_records import listed_files, records_of_folder, records_of_texts, split_fields
 from reelworks.sources.tables import even_partitions, is_parquet, read_parquet
 
 EXTRA_FIELDS = "extra_fields"
@@ -49,13 +49,13 @@ def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, k
     Further columns can be named in ``columns``; ``keep_extra`` returns all the others in the map
     ``extra_fields``, which needs no pass to find their names and cannot clash with a column.
     """
-    fields = fields_as_written(F.col("record"), None if keep_extra else F.array_max("positions"))
-    bound = [_field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)]
+    fields = split_fields(F.col("record"), None if keep_extra else F.array_max("positions"))
+    bound = [computed_once(*[_field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)])]
     if keep_extra:
         others = _names_beyond(columns)
         values = F.transform(others, lambda name: _field_at(F.array_position("header", name).cast("int")))
         bound.append(F.map_from_arrays(others, values).alias(EXTRA_FIELDS))
-    return records.select("*", computed_once(fields.alias("fields"))).select(*catalog.FILE_ORDER, *bound)
+    return records.withColumn("fields", fields).select(*catalog.FILE_ORDER, *bound)
 
 
 def extra_names(bound: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def extra_names(bound: DataFrame) -> DataFrame:
 
 def audit_files(spark: SparkSession, location: str, columns: Sequence[str] = catalog.COLUMNS) -> DataFrame:
     """Check each file, also one of zero bytes: its header against ``columns``, and its records against its header."""
-    surplus = F.size(fields_as_written(F.col("record"))) - F.size("header")
+    surplus = F.size(split_fields(F.col("record"))) - F.size("header")
     counts = {"record_count": F.col("record_no") > 0, "short_records": surplus < 0, "long_records": surplus > 0}
     counted = (
         read_records(spark, location)
@@ -101,7 +101,7 @@ def write_csv(df: DataFrame, path: str, records_per_file: int = DEFAULT_RECORDS_
 
 def _field_at(position: Column) -> Column:
     field = F.get("fields", position - 1)
-    return F.when(~field.isin("", '""'), unquote(field))
+    return F.when(field != "", field)
 
 
 def _names_beyond(columns: Sequence[str]) -> Column:

@@ -33,8 +33,9 @@ _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 # possessive, so matching takes linear time and no stack however long a field is.
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
-_RECORD = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = rf'"{_INSIDE_QUOTES}"?'
+_FIELD = rf'(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
+_RECORD = rf'(?!\A{_BYTE_ORDER_MARK}|\r?\n|\r?\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n|\z))*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
@@ -80,14 +81,19 @@ def listed_files(spark: SparkSession, path: str, recursive: bool = False) -> Dat
     return spark.createDataFrame(pa.table({"file_id": file_ids}))
 
 
-def fields_as_written(record: Column, count: Column | None = None) -> Column:
-    """The fields of a record, still in their quotes. With a ``count``, those after it may be left out."""
-    start = record if count is None else F.call_function("substring_index", record, F.lit(","), count)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(start.contains('"'), quoted).otherwise(F.split(start, ","))
+def split_fields(record: Column, count: Column | None = None) -> Column:
+    """The values of a record's fields, or of just the first ``count``.
+
+    Most records have no quote among those, and are split at their commas. The others' fields are
+    unquoted by one lambda, which also keeps the generated code small enough for the JVM to compile.
+    """
+    start, quoted = record, F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    if count is not None:
+        start, quoted = F.call_function("substring_index", record, F.lit(","), count), F.slice(quoted, 1, count)
+    return F.when(start.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(start, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """The value of a field. One with a stray or unclosed quote stays as written."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
@@ -104,8 +110,7 @@ def _without_final_break(record: Column) -> Column:
 
 def _with_header(files: DataFrame, record: Column, columns: Sequence[str]) -> DataFrame:
     positions = F.array(*[F.array_position("header", name) for name in columns]).cast("array<int>")
-    header = F.transform(fields_as_written(record), unquote)
-    return files.withColumn("header", header).withColumn("positions", positions)
+    return files.withColumn("header", split_fields(record)).withColumn("positions", positions)
 
 
 def _in_layout(records: DataFrame) -> DataFrame:
