@@ -98,8 +98,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each group, with all its columns: that with the smallest ``doc_id``, and one of them if it repeats."""
     is_first = F.col("first") == _seniority()
     by_key = _grouped_rows(docs, similarity).groupBy(*_KEY)
-    verdicts = by_key.agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
-    affected = store(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
+    decisions = by_key.agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
+    affected = store(decisions.where(~F.col("stays") | (F.col("rows") > 1)))
     rows = docs.select(whole_row(docs), *document_key())
     kept, repeated = without_keys(rows, broadcast_if_few(affected), _KEY), affected.where("stays")
     if not repeated.isEmpty():

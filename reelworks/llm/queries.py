@@ -1,5 +1,7 @@
 """The operators with production settings, each as a function of a session and a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFram
     return spark.read.parquet(table_path(sf_dir, table))
 
 
+def expected_sql(query: str) -> str:
+    """Plain DuckDB SQL that states what one of these queries returns, for testing it independently."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document is in fold 1 of ``folds``, by the CRC-32 of its id. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

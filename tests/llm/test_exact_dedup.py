@@ -3,7 +3,6 @@
 import hashlib
 import re
 from collections import defaultdict
-from importlib.resources import files
 
 import pytest
 
@@ -58,5 +57,5 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    statement = (files("reelworks.llm") / "sql" / "exact_copies.sql").read_text()
+    statement = queries.expected_sql("exact_copies")
     assert_same_rows(queries.exact_copies(spark, sample_dir), run_duckdb(sample_dir, statement))

@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, many_partitions, rows_of
+from tests.support import assert_same_rows, many_partitions, rows_of, run_duckdb
 
 
 def families(seed: int, sizes=(5, 9, 14, 20, 40, 120), members: int = 12) -> list[tuple]:
@@ -117,6 +117,8 @@ def test_no_documents_give_no_groups_and_low_thresholds_are_refused(spark):
         Similarity(threshold=0.5)
 
 
-def test_the_query_matches_all_pairs(spark, sample_dir):
+def test_the_query_matches_all_pairs_and_its_sql(spark, sample_dir):
     expected = expected_groups(sample_rows(sample_dir, "documents", "doc_id", "text"), Similarity(4, 0.85))
-    assert_same_rows(queries.jaccard_components(spark, sample_dir), expected)
+    found = queries.jaccard_components(spark, sample_dir)
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_duckdb(sample_dir, queries.expected_sql("jaccard_components")))
