@@ -5,10 +5,13 @@ but the last return some of those rows with their columns unchanged. How a stage
 texts and repeated rows is stated with the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.llm import decontamination, exact_dedup, language, near_dedup, queries
 from reelworks.llm.frames import store
+from reelworks.session import build_session
 from reelworks.sources.scratch import new_path, scratch_scope
 
 
@@ -46,15 +49,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each result is written to the shared folder and read again, and only the last stays there.
+    Each result is written to the shared folder and read again. Only the last stays, there or in a new
+    folder ``output``.
     """
     *filters, (_, last_stage) = STAGES
-    path = new_path(spark, "corpus")
+    path = output or new_path(spark, "corpus")
     with scratch_scope(spark):
         docs = queries.read(spark, sf_dir)
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return store(last_stage(spark, docs, sf_dir), path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the sequences that does not exist yet")
+    arguments = parser.parse_args()
+    sequences = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
+    sequences.groupBy("length").count().orderBy("length").show()
