@@ -20,7 +20,7 @@ from reelworks.sources.stored import StoredTable
 from reelworks.sources.tables import literal_path
 from reelworks.streaming.runner import RETENTION, start
 
-# The names of one batch's files pass through the driver.
+# The names of one batch's files are collected, so their number is bounded.
 DEFAULT_FILES_PER_BATCH = 10_000
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
