@@ -3,22 +3,23 @@
 import json
 import os
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelworks.llm.words import WordCache, bytes_of, cut_up
+from reelworks.llm.words import WordCache, as_list, bytes_of, cut_up, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNKS_PER_CALL = 10_000
+_CHUNKS_PER_CALL = 50
 
 
 class BatchTokenizer:
     """Encodes texts with a tokenizer file's content, adding no special tokens.
 
-    A byte-level tokenizer never merges the end of a word with the white space after it. Its texts
+    A byte-level tokenizer never merges the end of a word with the space or stop after it. Its texts
     are therefore cut there, and each distinct chunk is encoded only once. Other tokenizers get whole texts.
     """
 
@@ -30,11 +31,20 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._cuts_words = _keeps_words_apart(json.loads(definition))
         self._cache = WordCache(self._encode_chunks)
+        # A byte-level vocabulary writes each byte as one character; added tokens are plain text.
+        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, token_id in self._tokenizer.get_vocab().items():
+            self._token_bytes[token_id] = len(token)
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8 and not null, and each text's offset among them."""
+        if not self._cuts_words:
+            ids = [row.ids for row in self._tokenizer.encode_batch_fast(as_list(texts), add_special_tokens=False)]
+            return np.fromiter(chain(*ids), ID_TYPE), offsets_of([len(own) for own in ids])
         data, text_offsets = bytes_of(texts)
-        is_cut = _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_up(data, cuts).dictionary_encode()
@@ -42,11 +52,16 @@ class BatchTokenizer:
         ids, chunk_offsets = bytes_of(encoded.take(chunks.indices))
         return ids.view(ID_TYPE), chunk_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _encode_chunks(self, chunks: list[bytes]):
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """Encode many chunks in each call, and tell their ids apart by the bytes that these stand for."""
+        ids = array("I")
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            texts = [chunk.decode() for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+            words = list(map(bytes.decode, chunks[start : start + _CHUNKS_PER_CALL]))
+            [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+        ids = np.array(ids, ID_TYPE)
+        chunk_starts = offsets_of(np.fromiter(map(len, chunks), np.int64, len(chunks)))
+        return as_list(cut_up(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)))
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -56,17 +71,20 @@ def _keeps_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and definition["normalizer"] is None
-        and not any(token["rstrip"] or len(token["content"].split()) != 1 for token in definition["added_tokens"])
+        and not any(token["rstrip"] or set(token["content"]) & set(" \n.,") for token in definition["added_tokens"])
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks spaces and line feeds that follow a character which is certainly not white space.
+    """Marks places that no token spans. A missed one only costs time.
 
-    Those are the visible ASCII characters and U+00C0 to U+07FF. A missed cut only costs time.
+    These are a space or line feed after a character that is certainly not white space (visible ASCII,
+    or U+00C0 to U+07FF), and a full stop or comma after a letter from a to z.
     """
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_space, is_stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_end[1:-1] = (is_visible[:-1] & is_space[1:]) | (is_letter[:-1] & is_stop[1:])
     return is_end
