@@ -24,11 +24,14 @@ from reelworks.llm.words import bytes_of, cut_up, lowered_words, offsets_of, own
 # The most entries that a shard can expect; it needs about 50 bytes of memory for each.
 SHARD_ENTRIES = 1_500_000
 
+# Nearly all counts are below this, and travel as one byte.
+_LARGE = 255
+
 # No word holds white space, so neither mark can be a word.
 _START, _END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"\t", b"\n"))
 _BLOCKS = "doc_ids array<long>, trains array<boolean>, lengths array<long>, vocabulary binary, codes binary"
-_REQUESTS = "block long, shard long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, totals binary, shard_grams long"
+_REQUESTS = "block long, shard long, keys binary, small binary, large binary"
+_ANSWERS = "block long, shard long, small binary, large binary, shard_grams long"
 
 
 class Block:
@@ -89,10 +92,10 @@ class NgramCounts:
         def look_up(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block(row)
             answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
-            totals, offsets = bytes_of(answers["totals"].combine_chunks())
+            totals, offsets = _unpack_counts(answers)
             starts = offsets[np.searchsorted(answers["order"].to_numpy(), orders)]
             grams = [block.grams(order)[1] for order in orders]
-            return compute(block, grams, [totals[start:].view(np.int64)[g] for start, g in zip(starts, grams, strict=True)])
+            return compute(block, grams, [totals[start + g] for start, g in zip(starts, grams, strict=True)])
 
         return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(look_up, schema)
 
@@ -117,7 +120,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _requests(row: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
     block = Block(row)
     keys, grams = block.grams(order)
-    counts = np.bincount(grams[block.trains[block.owners]], minlength=len(keys)).astype(np.int32)
+    counts = np.bincount(grams[block.trains[block.owners]], minlength=len(keys))
     owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
     return pa.record_batch(
@@ -125,17 +128,33 @@ def _requests(row: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
             "block": pa.repeat(row["block"][0], len(offsets) - 1),
             "shard": owners[offsets[:-1]],
             "keys": cut_up(keys, offsets),
-            "counts": cut_up(counts, offsets),
+            **_pack_counts(counts, offsets),
         }
     )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """The totals for each request to one shard. The first answer also says how many n-grams the shard counted."""
-    keys, offsets = bytes_of(requests["keys"].combine_chunks())
-    counts = bytes_of(requests["counts"].combine_chunks())[0].view(np.int32)
-    grams = np.unique(keys.view(np.uint64), return_inverse=True)[1]
+    keys = bytes_of(requests["keys"].combine_chunks())[0].view(np.uint64)
+    counts, offsets = _unpack_counts(requests)
+    grams = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(grams, counts).astype(np.int64)
     shard_grams = np.pad([np.count_nonzero(totals)], (0, requests.num_rows - 1))
-    answers = requests.select(["block", "shard"]).append_column("totals", cut_up(totals[grams], offsets // 8))
-    return answers.append_column("shard_grams", pa.array(shard_grams))
+    address = {name: requests[name] for name in ("block", "shard")}
+    return pa.table({**address, **_pack_counts(totals[grams], offsets), "shard_grams": shard_grams})
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """For each segment, a byte per count, and in full the counts that do not fit theirs."""
+    is_large = counts >= _LARGE
+    return {
+        "small": cut_up(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large": cut_up(counts[is_large], offsets_of(is_large)[offsets]),
+    }
+
+
+def _unpack_counts(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    small, offsets = bytes_of(messages["small"].combine_chunks())
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = bytes_of(messages["large"].combine_chunks())[0].view(np.int64)
+    return counts, offsets
