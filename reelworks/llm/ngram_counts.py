@@ -85,7 +85,9 @@ class NgramCounts:
         self._answers = reduce(DataFrame.union, answers).drop("shard_grams")
         self.size = CorpusSize(documents, tokens, answers[0].agg(F.sum("shard_grams")).first()[0] or 0)
 
-    def map_blocks(self, compute: Callable[[Block, list[np.ndarray], list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
+    def map_blocks(
+        self, compute: Callable[[Block, list[np.ndarray], list[np.ndarray]], pa.Table], schema: str
+    ) -> DataFrame:
         """Call ``compute`` with each block and, per order, the n-gram that ends at each token and its count."""
         orders = range(1, self._order + 1)
 
