@@ -30,6 +30,7 @@ CONTROL_STRINGS = (
 
 DEFAULT_SEGMENT_TURNS = 1024
 
+_PLACE = ("conv_id", "segment", "is_split")
 _FIRST_OF_CONTROL = "|".join(rf"{re.escape(s[0])}(?=\\*+{re.escape(s[1:])})" for s in CONTROL_STRINGS)
 
 
@@ -50,7 +51,7 @@ def format_conversations(
 
     The spans, in code points with the end excluded, cover the texts of the roles in ``learn_from``
     and no marker. A conversation is one row, segment 0. One of more than ``segment_turns`` turns goes
-    on in segments 1, 2 and so on, so that no task or row has to hold all of it.
+    on in segments 1, 2 and so on, so that no task or row has to hold all of it; its rows say ``is_split``.
 
     A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role and
     text. A repeated row is a repeated turn, rows without an id are one conversation, and other
@@ -61,12 +62,11 @@ def format_conversations(
     entries = turns.select(F.col("conv_id").alias("conv_id"), F.struct(*fields).alias("entry"))
     return (
         _with_segments(entries, segment_turns)
-        .groupBy("conv_id", "segment")
+        .groupBy(*_PLACE)
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-        .select("conv_id", "segment", _pieces(F.col("turns"), learn_from).alias("pieces"))
+        .select(*_PLACE, _pieces(F.col("turns"), learn_from).alias("pieces"))
         .select(
-            "conv_id",
-            "segment",
+            *_PLACE,
             F.array_join(F.transform("pieces", lambda p: F.concat(p.before, p.text, p.after)), "").alias("text"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
         )
@@ -93,12 +93,12 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 def _with_segments(entries: DataFrame, segment_turns: int) -> DataFrame:
     """Only the long conversations are numbered, in range slices that spread each over many tasks."""
     long_ones = store(entries.groupBy("conv_id").count().where(F.col("count") > segment_turns))
-    first = F.lit(0).cast("long").alias("segment")
+    whole = {"segment": F.lit(0).cast("long"), "is_split": F.lit(False)}
     if long_ones.isEmpty():
-        return entries.select("*", first)
+        return entries.withColumns(whole)
     numbered = number_rows(with_keys(entries, long_ones, ["conv_id"]), ["entry"], ["conv_id"], "place")
-    segmented = numbered.select("conv_id", "entry", (ceil_div(F.col("place"), segment_turns) - 1).alias("segment"))
-    return without_keys(entries, long_ones, ["conv_id"]).select("*", first).unionByName(segmented)
+    split = numbered.withColumns({"segment": ceil_div(F.col("place"), segment_turns) - 1, "is_split": F.lit(True)})
+    return without_keys(entries, long_ones, ["conv_id"]).withColumns(whole).unionByName(split.drop("place"))
 
 
 def _blocks(turns: Column) -> Column:

@@ -63,22 +63,26 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and sum up each by what can be read back from its text and loss mask."""
     recovered = chat.read_turns(F.col("text"))
     lines = F.transform(recovered, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    segments = chat.format_conversations(turns).select(
-        "conv_id",
-        "segment",
-        F.size(recovered).alias("turns"),
-        F.array_join(lines, "").alias("lines"),
-        chat.read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-        F.length("text").alias("characters"),
+    segments = chat.format_conversations(turns).withColumns(
+        {
+            "turns": F.size(recovered).cast("long"),
+            "lines": F.array_join(lines, ""),
+            "loss": chat.read_loss_text(F.col("text"), F.col("loss_spans")),
+            "characters": F.length("text").cast("long"),
+        }
     )
-    # A digest cannot be put together from those of segments, so here a conversation has to fit one row.
+    # A digest cannot be put together from those of segments, so here a split conversation has to fit one row.
     in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "loss")))
-    return segments.groupBy("conv_id").agg(
-        F.sum("turns").alias("n_turns"),
-        F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
-        F.sum("characters").alias("formatted_chars"),
+    texts = [F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")]
+    sums = [F.sum(name).alias(name) for name in ("turns", "characters")]
+    rejoined = segments.where("is_split").groupBy("conv_id").agg(*texts, *sums)
+    return rejoined.union(segments.where(~F.col("is_split")).select(*rejoined.columns)).select(
+        "conv_id",
+        F.col("turns").alias("n_turns"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("characters").alias("formatted_chars"),
     )
 
 
