@@ -128,7 +128,13 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, identifier: LanguageIdentifier, min_score: float = DEFAULT_MIN_SCORE
 ) -> DataFrame:
-    """The rows, with just their own columns, whose language is neither undetermined nor ambiguous."""
+    """The rows, with just their own columns, whose language is neither undetermined nor ambiguous.
+
+    An identifier that has learned no language has no ground to doubt a text, so it rejects only those
+    that are null or have no letter.
+    """
+    if not identifier.languages:
+        return docs.where(_has_letter())
     identified = identify_languages(docs.select(whole_row(docs), "text"), identifier, min_score)
     return identified.where((F.col("score") > 0) & ~F.col("ambiguous")).select("row.*")
 

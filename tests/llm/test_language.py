@@ -84,6 +84,12 @@ def test_fewer_than_two_languages(spark, labelled, expected):
     assert identify_languages(frame(spark, []), learned).collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = frame(spark, [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (None, "x", None)], LABELLED)
+    kept = drop_unidentified(docs, fit_identifier(docs))
+    assert_same_rows(kept, [(1, "some words", None), (None, "x", None)])
+
+
 def test_too_many_languages_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 3)
     with pytest.raises(ValueError, match="languages"):
