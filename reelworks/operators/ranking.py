@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.functions.columns import ColumnOrName
+from reelworks.functions.columns import ColumnOrName, as_column
+
+# Spark's increasing ids hold the task above these bits, and the row's place within the task in them.
+_PLACE_BITS = 33
 
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int = 10, rank_as: str | None = None) -> DataFrame:
@@ -32,3 +35,16 @@ def top_per_group(
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Up to ``n`` whole rows to look at: the first by ``order_by``, or any without an order."""
     return top_k(df, order_by, n) if order_by else df.limit(n)
+
+
+def preview_and_count(df: DataFrame, n: int, order_by: Sequence[str], count_as: str) -> DataFrame:
+    """The first ``n`` rows by the ascending columns ``order_by``, each with the number of all rows.
+
+    ``df`` is computed once: each task sorts its rows and hands on only their count and its first ``n``.
+    """
+    entry = F.struct(F.struct(*order_by).alias("order"), F.struct(*map(as_column, df.columns)).alias("row"))
+    is_early = F.monotonically_increasing_id() % 2**_PLACE_BITS < n
+    early = df.sortWithinPartitions(*order_by).select(F.when(is_early, entry).alias("entry"))
+    first = F.slice(F.sort_array(F.collect_list("entry")), 1, n)
+    summary = early.agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
+    return summary.select(F.inline("first"), "rows").select("row.*", F.col("rows").alias(count_as))

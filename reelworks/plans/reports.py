@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelworks.functions.numbers import round_half_up
 from reelworks.operators.aggregates import bucket_stats, group_stats
 from reelworks.operators.lists import explode_pairs, explode_values
-from reelworks.operators.ranking import preview, top_k, top_per_group
+from reelworks.operators.ranking import preview_and_count, top_k, top_per_group
 
 MIN_FILMS = 20
 
@@ -30,8 +30,7 @@ def largest_genre_first() -> list[Column]:
 
 def overview(films: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` films with the lowest ids, each with the ``film_count`` of the whole catalogue."""
-    sample = preview(films.select("movie_id", *_SHOWN, "genres", "countries"), n, ["movie_id"])
-    return sample.withColumn("film_count", films.agg(F.count(F.lit(1))).scalar())
+    return preview_and_count(films.select("movie_id", *_SHOWN, "genres", "countries"), n, ["movie_id"], "film_count")
 
 
 def genre_means(films: DataFrame, k: int = 10) -> DataFrame:

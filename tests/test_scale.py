@@ -42,6 +42,7 @@ def shuffles(df) -> int:
         (reports.most_rated, 1),
         (quality.approx_distinct_profile, 2),
         (quality.cleaning_audit, 2),
+        (reports.analysis_overview, 2),
         (reports.genre_stats, 2),
         (reports.country_genre_stats, 2),
         (reports.catalog_cube, 2),
@@ -107,6 +108,12 @@ def test_exact_medians_scan_their_columns_once(spark, odd_dir):
     assert "ReusedExchange" in plan_of(df)
 
 
+def test_the_mean_and_the_medians_read_no_column_twice(spark, odd_dir):
+    scans = set(re.findall(r"ReadSchema: struct<(.*)>", plan_of(preparation.fill_statistics(spark, odd_dir))))
+    columns = [column.partition(":")[0] for scan in scans for column in scan.split(",")]
+    assert sorted(columns) == ["collect_count", "rating_count", "rating_score"]
+
+
 def test_the_records_of_one_large_file_are_spread_and_split_once(spark, odd_dir):
     with many_partitions(spark):
         records = files.csv_scan(spark, odd_dir)
