@@ -1,5 +1,8 @@
 """Solving a sparse linear system whose matrix and solution are both DataFrames."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -8,8 +11,11 @@ from reelworks.sources.scratch import cut_lineage, materialize
 
 MAX_STEPS = 500
 
-# The search direction, two numbers per unknown, is broadcast up to this many unknowns and shuffled beyond.
-MAX_BROADCAST_UNKNOWNS = 2_000_000
+# The state, five numbers per unknown, is broadcast up to this many unknowns and shuffled beyond.
+MAX_BROADCAST_UNKNOWNS = 1_000_000
+
+# Fewer entries than this are not worth a task of their own.
+_ENTRIES_PER_TASK = 20_000
 
 # What each step adds up over all unknowns: r is the residual, d the search direction and p = A d.
 _SUMS = {
@@ -36,49 +42,75 @@ def solve(unknowns: DataFrame, couplings: DataFrame, tolerance: float, max_steps
 
     This is the conjugate gradient method, scaled by the diagonal. It needs several times fewer steps
     than plain iteration, each one join and one aggregation, and only a few sums leave the cluster.
+    While the state is small enough to broadcast, a step shuffles nothing.
     """
     unknowns = materialize(unknowns.withColumn("row", F.monotonically_increasing_id()))
     size, squared_norm = unknowns.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.pow("target", 2)), F.lit(0.0))).first()
-    matrix = _numbered_matrix(unknowns, couplings)
+    is_small = size <= MAX_BROADCAST_UNKNOWNS
     state = unknowns.selectExpr("row", "double(diagonal) AS diagonal", "0d AS x", "double(target) AS r")
     state = state.withColumn("d", F.col("r") / F.col("diagonal"))
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()]
 
-    steps = 0
-    while not squared_norm <= tolerance**2:
-        if steps == max_steps:
-            raise NotConvergedError(f"residual {squared_norm**0.5:.3g} is above {tolerance:.3g} after {steps} steps")
-        state, dot = _checkpoint_and_sum(_with_product(state, matrix, size <= MAX_BROADCAST_UNKNOWNS), sums)
-        # The next residual is r - length * p, so its norms follow from these sums without another pass.
-        length = dot["scaled_rr"] / dot["dp"]
-        squared_norm = dot["rr"] - 2 * length * dot["rp"] + length**2 * dot["pp"]
-        momentum = 1 + (length**2 * dot["scaled_pp"] - 2 * length * dot["scaled_rp"]) / dot["scaled_rr"]
-        state = state.selectExpr(
-            "row",
-            "diagonal",
-            f"x + {length!r}d * d AS x",
-            f"r - {length!r}d * p AS r",
-            f"(r - {length!r}d * p) / diagonal + {momentum!r}d * d AS d",
-        )
-        steps += 1
+    with _laid_out(_numbered_matrix(unknowns, couplings), is_small) as matrix:
+        steps = 0
+        while not squared_norm <= tolerance**2:
+            if steps == max_steps:
+                raise NotConvergedError(f"residual {squared_norm**0.5:.3g} is above {tolerance:.3g} at step {steps}")
+            state, dot = _checkpoint_and_sum(_with_product(state, matrix, is_small), sums)
+            state, squared_norm = _advance(state, dot)
+            steps += 1
     return unknowns.join(state.select("row", "x"), "row").drop("row")
 
 
+def _advance(state: DataFrame, dot: dict[str, float]) -> tuple[DataFrame, float]:
+    """The state after a step along its direction, and the squared norm of its residual."""
+    # The next residual is r - length * p, so its norms follow from these sums without another pass.
+    length = dot["scaled_rr"] / dot["dp"]
+    squared_norm = dot["rr"] - 2 * length * dot["rp"] + length**2 * dot["pp"]
+    momentum = 1 + (length**2 * dot["scaled_pp"] - 2 * length * dot["scaled_rp"]) / dot["scaled_rr"]
+    advanced = state.selectExpr(
+        "row",
+        "diagonal",
+        f"x + {length!r}d * d AS x",
+        f"r - {length!r}d * p AS r",
+        f"(r - {length!r}d * p) / diagonal + {momentum!r}d * d AS d",
+    )
+    return advanced, squared_norm
+
+
 def _numbered_matrix(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Both halves of the matrix by row number, sorted so that a task's products fall into few rows."""
+    """The diagonal and both halves of the matrix, by row and column number."""
     for end, number in (("a", "row"), ("b", "column")):
         couplings = attach(couplings, unknowns.select(F.col("id").alias(end), F.col("row").alias(number)), [end])
     mirrored = couplings.selectExpr("stack(2, row, column, column, row) AS (row, column)", "double(value) AS value")
-    return materialize(mirrored.orderBy("row", "column"))
+    return mirrored.union(unknowns.selectExpr("row", "row AS column", "double(diagonal) AS value"))
+
+
+@contextmanager
+def _laid_out(matrix: DataFrame, is_small: bool) -> Iterator[DataFrame]:
+    """Store the matrix so that a task's products fall into few rows.
+
+    In a small system no row has more than ``MAX_BROADCAST_UNKNOWNS`` entries, so each can stay whole in
+    one task. A lost part of that cache is rebuilt from the stored matrix.
+    """
+    if not is_small:
+        yield materialize(matrix.orderBy("row", "column"))
+        return
+    stored = materialize(matrix)
+    most_tasks = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_row = stored.repartition(min(stored.count() // _ENTRIES_PER_TASK + 1, most_tasks), "row").persist()
+    try:
+        yield by_row
+    finally:
+        by_row.unpersist()
 
 
 def _with_product(state: DataFrame, matrix: DataFrame, is_small: bool) -> DataFrame:
-    direction = state.selectExpr("row AS column", "d")
-    entries = matrix.join(F.broadcast(direction), "column") if is_small else attach(matrix, direction, ["column"])
-    terms = state.selectExpr("*", "diagonal * d AS p").unionByName(
-        entries.selectExpr("row", "value * d AS p"), allowMissingColumns=True
-    )
-    return terms.groupBy("row").agg(*[F.expr(f"sum({name}) AS {name}") for name in ("diagonal", "x", "r", "d", "p")])
+    """The state with ``p``. Each unknown's own numbers come along with its entry on the diagonal."""
+    by_column = state.withColumnRenamed("row", "column")
+    entries = matrix.join(F.broadcast(by_column), "column") if is_small else attach(matrix, by_column, ["column"])
+    own = [F.expr(f"max(if(row = column, {name}, NULL)) AS {name}") for name in ("diagonal", "x", "r", "d")]
+    return entries.groupBy("row").agg(*own, F.expr("sum(value * d) AS p"))
 
 
 def _checkpoint_and_sum(state: DataFrame, sums: list[Column]) -> tuple[DataFrame, dict[str, float]]:

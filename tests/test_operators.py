@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelworks.operators import aggregates, cleaning, dedupe, graphs, linear, profiling, quantiles, ranking, sequences
 from reelworks.operators.joins import attach, with_keys, without_keys
-from tests.support import assert_same_rows, many_partitions, rows_of
+from tests.support import assert_same_rows, many_partitions, plan_of, rows_of
 
 NAN = float("nan")
 
@@ -162,6 +162,24 @@ def test_a_system_too_large_to_broadcast_is_solved_alike(spark, small_system, mo
         assert_same_rows(found, list(enumerate(expected.tolist())), tolerance=1e-5)
 
 
+def test_a_step_on_a_small_system_shuffles_nothing(spark, small_system, monkeypatch):
+    plans = []
+    monkeypatch.setattr(linear, "cut_lineage", lambda state: plans.append(plan_of(state)) or state.checkpoint())
+    monkeypatch.setattr(linear, "_ENTRIES_PER_TASK", 3)
+    expected = np.linalg.solve([[4, 1, 0], [1, 3, -2], [0, -2, 5]], [1, -2, 0.5])
+    found = linear.solve(*small_system, tolerance=1e-6).select("id", "x")
+    assert_same_rows(found, list(enumerate(expected.tolist())), tolerance=1e-5)
+    # The first step is planned before the matrix is laid out.
+    assert plans[1:] and not any("ENSURE_REQUIREMENTS" in plan for plan in plans[1:])
+
+
+@pytest.mark.parametrize("rows", [0, 2, 1000])
+def test_a_preview_counts_all_rows_and_shows_the_first_of_all_tasks(spark, rows):
+    df = spark.range(rows, numPartitions=7).select((F.col("id") * 37 % 1000).alias("key"), F.col("id").alias("row"))
+    expected = [(*row, rows) for row in sorted((number * 37 % 1000, number) for number in range(rows))[:5]]
+    assert [tuple(row) for row in ranking.preview_and_count(df, 5, ["key"], "total").collect()] == expected
+
+
 def test_an_unfinished_solution_is_not_returned(small_system):
     with pytest.raises(linear.NotConvergedError):
         linear.solve(*small_system, tolerance=1e-6, max_steps=1)
