@@ -6,7 +6,6 @@ sequence crosses documents, and since each document is cut on its own, nothing i
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.frames import store, text_or_empty
-from reelworks.llm.tokenizing import BatchTokenizer
+from reelworks.llm.tokenizing import broadcast_tokenizer
 from reelworks.llm.words import cut_up, offsets_of, text_slices
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -34,10 +33,10 @@ def pack_documents(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    worker_tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(definition)
+        tokenizer = worker_tokenizer()
         for batch in text_slices(batches):
             ids, offsets = tokenizer.encode(batch["text"])
             yield _decompose(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)

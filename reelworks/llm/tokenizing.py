@@ -3,10 +3,13 @@
 import json
 import os
 from array import array
+from collections.abc import Callable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelworks.llm.words import WordCache, as_list, bytes_of, cut_up, offsets_of
@@ -64,6 +67,23 @@ class BatchTokenizer:
         return as_list(cut_up(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)))
 
 
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Callable[[], BatchTokenizer]:
+    """Broadcast a tokenizer file, and return the function by which a task gets its tokenizer.
+
+    A Python worker keeps a broadcast value from task to task, so it builds the tokenizer once and its
+    cache of chunks stays warm. A new worker builds its own, and gives the same ids.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def worker_tokenizer() -> BatchTokenizer:
+        kept = shared.value
+        if "tokenizer" not in kept:
+            kept["tokenizer"] = BatchTokenizer(kept["definition"])
+        return kept["tokenizer"]
+
+    return worker_tokenizer
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (

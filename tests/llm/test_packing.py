@@ -72,6 +72,17 @@ def test_every_id_lies_in_exactly_one_power_of_two_sequence(spark, tmp_path, max
     assert {folder.name for folder in (tmp_path / "out").glob("length=*")} == {f"length={row.length}" for row in packed}
 
 
+def test_workers_that_serve_many_tasks_and_two_tokenizers_give_the_right_ids(spark):
+    rng = random.Random(2)
+    rows = [(doc_id, " ".join(made_up_words(rng, 12))) for doc_id in range(96)]
+    docs = frame(spark, rows).repartition(24)
+    for path in (PATH, tokenizer_file("word_bpe_49k.json")):
+        tokenizer, found = Tokenizer.from_file(path), {doc_id: [] for doc_id, _ in rows}
+        for row in pack_documents(docs, path, 1).orderBy("start").collect():
+            found[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+        assert found == {doc_id: [*ids_of(text, tokenizer), 1] for doc_id, text in rows}
+
+
 def test_no_documents_give_no_sequences_and_other_lengths_are_refused(spark):
     assert pack_documents(frame(spark, []), PATH, 1).count() == 0
     with pytest.raises(ValueError, match="power of two"):
