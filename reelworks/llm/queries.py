@@ -9,15 +9,18 @@ from reelworks.llm import (
     chat,
     decontamination,
     exact_dedup,
+    fill_in_middle,
     language,
     language_model,
     near_dedup,
     packing,
     personal_data,
+    quality,
     sharding,
     token_counts,
+    whitening,
 )
-from reelworks.llm.frames import text_or_empty, tokenizer_file
+from reelworks.llm.frames import store, text_or_empty, tokenizer_file
 from reelworks.sources.tables import table_path
 
 BPE_TOKENIZER = "byte_bpe_50k.json"
@@ -25,6 +28,7 @@ WORD_PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
 SHARDS = 40
+COMPONENTS = 4
 
 
 def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
@@ -37,9 +41,9 @@ def expected_sql(query: str) -> str:
     return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
 
 
-def is_held_out(folds: int) -> Column:
-    """Whether a document is in fold 1 of ``folds``, by the CRC-32 of its id. One without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+def is_held_out(folds: int, fold: int = 1) -> Column:
+    """Whether a document is in this ``fold`` of ``folds``, by the CRC-32 of its id. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def pack(docs: DataFrame) -> DataFrame:
@@ -143,3 +147,44 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the first four principal components."""
+    vectors = read(spark, sf_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors, COMPONENTS)
+    shares = F.lit(fitted.explained.tolist()).cast("array<double>")
+    coordinate = F.posexplode("whitened").alias("place", "whitened")
+    coordinates = whitening.whiten(vectors, fitted).select("vec_id", "deviation", coordinate)
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, with digests of that text and of the one restored from it."""
+    restored = fill_in_middle.restored_text(F.col("text"), F.col("form"))
+    return fill_in_middle.rearrange_documents(read(spark, sf_dir)).select(
+        "doc_id",
+        F.col("characters").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality by a discriminant that has not seen the labels of a fifth of them."""
+    held_out = is_held_out(5, fold=0)
+    measured = store(quality.measure_documents(read(spark, sf_dir)).select("doc_id", "statistics"))
+    discriminant = quality.fit_discriminant(measured, read(spark, sf_dir, "labels").where(~held_out))
+    scored = quality.score_quality(measured, discriminant)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
