@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -25,6 +25,15 @@ def computed_once(*columns: ColumnOrName) -> Column:
     return F.inline(F.array(F.struct(*map(as_column, columns))))
 
 
+def row_hash(df: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of all columns. Unlike Spark's own, it tells where the nulls are and accepts maps."""
+    parts = []
+    for name, data_type in df.dtypes:
+        column, is_nested = as_column(name), data_type.startswith(("array", "map", "struct", "variant"))
+        parts += [column.isNull(), column.cast("string") if is_nested else column]
+    return F.xxhash64(F.lit(seed).cast("long"), *parts)
+
+
 def is_missing(column: ColumnOrName, data_type: str) -> Column:
     """True for null, and for NaN in a floating column. Zero and blank text are values."""
     column = as_column(column)

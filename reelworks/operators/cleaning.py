@@ -51,8 +51,8 @@ def fill_statistics(
 ) -> DataFrame:
     """One row with ``<column>_mean`` and ``<column>_median``, or 0 where a column has no values.
 
-    Means leave NaN out. A median is always one of the column's values: the exact lower median of an
-    integer column, or with a ``relative_error`` above 0 a value whose rank is that close to the middle.
+    NaN is left out. A median is always one of the column's values: the exact lower median, or with
+    a ``relative_error`` above 0 a value whose rank is that close to the middle.
     """
     types = dict(df.dtypes)
     statistics = {f"{name}_mean": F.avg(if_present(name, types[name])) for name in mean}

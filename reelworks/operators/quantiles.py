@@ -1,12 +1,20 @@
-"""Medians of whole columns that never gather a column in one place."""
+"""Medians and other quantiles that never gather a column or a group in one place."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.functions.columns import as_column, if_present
 from reelworks.operators import sketches
+from reelworks.operators.joins import attach, with_keys
+from reelworks.operators.sequences import running_total
+from reelworks.sources.scratch import materialize
+
+# A bracket reaches this share of a group's rows to either side of the wanted rank.
+DEFAULT_MARGIN = 0.005
 
 _PAGE_BITS = 16
 _32_BIT_TYPES = ("tinyint", "smallint", "int")
@@ -21,17 +29,86 @@ def approx_medians(df: DataFrame, columns: Sequence[str], relative_error: float)
     )
 
 
+def exact_quantiles(
+    df: DataFrame,
+    column: str,
+    fractions: Mapping[str, float],
+    keys: Sequence[str] = (),
+    margin: float = DEFAULT_MARGIN,
+) -> DataFrame:
+    """For each group with a value, and each ``{alias: q}``, the value at position ``ceil(q * n)`` of its n.
+
+    Values may be of any numeric type, and keep it. Null and NaN take no part, equal values each count,
+    q = 0 gives the least, and null is a key like any other.
+
+    This is selection in the manner of Floyd and Rivest (1975). A first pass sketches each group and puts a
+    bracket around every wanted rank. A second merely counts the rows between the brackets, and tallies
+    those inside by value. Only these few are put in order, across tasks. The sketch cannot make a result
+    wrong: a group whose rank falls outside its brackets is done again without them.
+    """
+    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError(f"quantiles need fractions from 0 to 1: {fractions}")
+    group = F.struct(*map(as_column, keys)) if keys else F.lit(0)
+    value = if_present(column, dict(df.dtypes)[column])
+    values = df.select(group.alias("group"), value.alias("value")).where(F.col("value").isNotNull())
+    found = _select(_bracketed(values, sorted(fractions.values()), margin), fractions)
+    missed = found.where(~F.col("is_exact"))
+    if not missed.isEmpty():
+        again = _select(with_keys(values, missed, ["group"]).withColumn("gap", F.lit(None).cast("int")), fractions)
+        found = found.where("is_exact").union(again)
+    return found.select(*(["group.*"] if keys else []), "quantiles.*")
+
+
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the lower median of each integer column, null where it has no values.
+    """One row with the lower median of each numeric column, NaN left out; null where it has no values."""
+    types = dict(df.dtypes)
+    small = [name for name in columns if types[name] in _32_BIT_TYPES]
+    selected = {name: exact_quantiles(df, name, {"median": 0.5}).scalar() for name in columns if name not in small}
+    paged = _paged_medians(df, small) if small else df.sparkSession.range(1, numPartitions=1)
+    return paged.select(*[selected.get(name, as_column(name)).alias(name) for name in columns])
+
+
+def _bracketed(values: DataFrame, fractions: list[float], margin: float) -> DataFrame:
+    """Each value with the number of the ``gap`` between brackets in which it lies, or null inside a bracket."""
+    ranks = [min(max(fraction + side * margin, 0.0), 1.0) for fraction in fractions for side in (-1, 1)]
+    sketched = {"edges": sketches.quantile(F.col("value"), ranks, 2 * margin)}
+    brackets = materialize(sketches.aggregate_in_stages(values, ["group"], sketched))
+    # Rounding to a double keeps the order of wider types, so it can only widen a bracket.
+    rough, edges = F.col("value").cast("double"), [F.col("edges")[place] for place in range(len(ranks))]
+    is_inside = reduce(Column.__or__, map(rough.between, edges[::2], edges[1::2]))
+    gap = F.when(~is_inside, sum((rough > high).cast("int") for high in edges[1::2]))
+    return attach(values, brackets, ["group"]).select("group", "value", gap.alias("gap"))
+
+
+def _select(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    """Each group's ``quantiles``, and whether all of them fell on a single value and so ``is_exact``."""
+    inside = F.when(F.col("gap").isNull(), F.col("value")).alias("inside")
+    tallies = F.count(F.lit(1)).alias("rows"), F.min("value").alias("least"), F.max("value").alias("greatest")
+    cells = materialize(values.groupBy("group", "gap", inside).agg(*tallies).drop("gap", "inside"))
+    sizes = cells.groupBy("group").agg(F.sum("rows").alias("size"))
+    placed = attach(running_total(cells, "rows", ["least"], ["group"], "last_place"), sizes, ["group"])
+    places = F.col("last_place") - F.col("rows") + 1, F.col("last_place")
+    holds = {name: _position(fraction).between(*places) for name, fraction in fractions.items()}
+    quantiles = F.struct(*[F.min(F.when(is_here, F.col("least"))).alias(name) for name, is_here in holds.items()])
+    is_exact = F.bool_and(F.col("least") == F.col("greatest"))
+    chosen = placed.where(reduce(Column.__or__, holds.values())).groupBy("group")
+    return materialize(chosen.agg(quantiles.alias("quantiles"), is_exact.alias("is_exact")))
+
+
+def _position(fraction: float) -> Column:
+    """``fraction`` of a group's ``size``, rounded up. In doubles, 0.07 of 100 would be a little over 7."""
+    share, size = Fraction(fraction).limit_denominator(10**9), F.col("size").cast("decimal(20,0)")
+    rounded_up = F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+    return F.greatest(rounded_up, F.lit(1))
+
+
+def _paged_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the lower medians of integer columns of up to 32 bits, which need just one scan.
 
     Values are counted and the counts summed per page of 65,536 neighbouring values. The page
     totals tell which page holds the middle, and only that page is searched. A 32-bit column has
     at most 65,536 pages, so neither window grows with the data.
     """
-    types = dict(df.dtypes)
-    if unsupported := [name for name in columns if types[name] not in _32_BIT_TYPES]:
-        raise TypeError(f"exact medians need integer columns of at most 32 bits: {unsupported}")
-
     counts = (
         df.unpivot([], [as_column(name) for name in columns], "column_name", "value")
         .where(F.col("value").isNotNull())

@@ -1,15 +1,20 @@
 """The first rows overall and per group."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.functions.columns import ColumnOrName, as_column
+from reelworks.functions.columns import ColumnOrName, as_column, row_hash
+from reelworks.sources.scratch import materialize
 
 # Spark's increasing ids hold the task above these bits, and the row's place within the task in them.
 _PLACE_BITS = 33
 
+# The largest limit per group that Spark applies before a shuffle.
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int = 10, rank_as: str | None = None) -> DataFrame:
     """The first ``k`` rows, in order. Each task keeps its own best ``k``; nothing is fully sorted."""
@@ -24,12 +29,14 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1; tied rows get different numbers.
 
-    Spark applies the limit in every task before the shuffle (for ``n`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group never meets in one task.
+    Every task cuts its groups down before the shuffle, so a huge group never meets in one task. Spark
+    does that by itself for ``n`` up to 1,000. A larger ``n`` is dealt out to lanes and computed when called.
     To number all rows of a group, use :func:`reelworks.operators.sequences.number_rows`.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn(rank_as, rank).where(F.col(rank_as) <= n)
+    lane_limit = int(df.sparkSession.conf.get(_GROUP_LIMIT))
+    if 1 < lane_limit < n:
+        return _top_by_lanes(df, keys, order_by, n, rank_as, lane_limit)
+    return df.withColumn(rank_as, _place(keys, order_by)).where(F.col(rank_as) <= n)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
@@ -48,3 +55,28 @@ def preview_and_count(df: DataFrame, n: int, order_by: Sequence[str], count_as:
     first = F.slice(F.sort_array(F.collect_list("entry")), 1, n)
     summary = early.agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
     return summary.select(F.inline("first"), "rows").select("row.*", F.col("rows").alias(count_as))
+
+
+def _place(keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+
+
+def _top_by_lanes(
+    df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName], n: int, rank_as: str, lane_limit: int
+) -> DataFrame:
+    """Deal each group's rows at random to lanes, cut every lane off at ``lane_limit``, and rank what is left.
+
+    There are enough lanes for each to expect half its limit of the group's first ``n``, so about ``2 * n``
+    rows of a group meet. A cut can have cost a row only if the lane's last ranks before the ``n``-th. That is
+    checked, and though it is all but impossible at Spark's default limit, mended by doubling the lanes.
+    """
+    # Sorting by content first gives a repeated task the same lanes, and going by place spreads equal rows too.
+    dealt = df.sortWithinPartitions(row_hash(df)).withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
+    lanes = math.ceil(2 * n / lane_limit)
+    while True:
+        in_lane = _place([*keys, F.pmod("_draw", F.lit(lanes))], order_by)
+        heads = dealt.withColumn("_in_lane", in_lane).where(F.col("_in_lane") <= lane_limit).drop("_draw")
+        best = materialize(heads.withColumn(rank_as, _place(keys, [*order_by, "_in_lane"])).where(F.col(rank_as) <= n))
+        if best.where((F.col("_in_lane") == lane_limit) & (F.col(rank_as) < n)).isEmpty():
+            return best.drop("_in_lane")
+        lanes *= 2

@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -67,6 +68,35 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def metrics_of(df, step: str) -> list[dict[str, int]]:
+    """Run ``df``, and give Spark's own measurements of each step whose name begins with ``step``, last step first."""
+
+    def walk(node):
+        if node.nodeName().startswith(step):
+            names = node.metrics().keys().mkString(",").split(",")
+            yield {name: node.metrics().apply(name).value() for name in names}
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+class Scanned(NamedTuple):
+    files: int
+    rows: int
+
+
+def scanned(df) -> Scanned:
+    """How much Parquet it takes to compute ``df``."""
+    scans = metrics_of(df, "Scan parquet")
+    return Scanned(*(sum(scan[name] for scan in scans) for name in ("numFiles", "numOutputRows")))
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12)

@@ -45,11 +45,6 @@ def test_exact_medians_across_pages(spark):
         assert rows_of(quantiles.exact_medians(df, df.columns)) == [expected]
 
 
-def test_exact_medians_refuse_columns_they_cannot_bound(spark):
-    with pytest.raises(TypeError, match="32 bits"):
-        quantiles.exact_medians(spark.range(3), ["id"])
-
-
 def test_profiles_take_any_column_names_and_tiny_tables(spark):
     df = spark.createDataFrame([(2147483647, None)], "`a.b` INT, `c``d` DOUBLE")
     assert rows_of(profiling.column_profile(df)) == [("a.b", "int", 1, 0, 0.0), ("c`d", "double", 1, 1, 100.0)]
