@@ -13,6 +13,9 @@ _WITHOUT_WHOLE_PART = rf"\A{_PADDING}[+-]?\.\d*{_PADDING}\z"
 # decimals first keeps that noise from deciding which way a half goes.
 _SETTLED_DECIMALS = 8
 
+# Every double is a whole multiple of this power of two.
+_LEAST_EXPONENT = -1074
+
 
 def to_int(text: ColumnOrName) -> Column:
     """Read plain decimal text as a 32-bit integer, cutting off any fraction.
@@ -42,6 +45,12 @@ def to_int_without_ansi(text: ColumnOrName) -> Column:
     return F.when(~text.contains("\x7f"), text.cast("int"))
 
 
+def to_long(text: ColumnOrName) -> Column:
+    """Read a sign and digits as a 64-bit integer. A fraction, overflow and all other text give null."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_PADDING}[+-]?\d+{_PADDING}\z"), text.try_cast("long"))
+
+
 def to_double(text: ColumnOrName) -> Column:
     """Read text as a double. Exponents, NaN and the infinities are accepted; the rest gives null."""
     return as_column(text).try_cast("double")
@@ -52,6 +61,19 @@ def round_half_up(value: ColumnOrName, decimals: int) -> Column:
     return F.round(F.round(as_column(value), _SETTLED_DECIMALS), decimals)
 
 
+def exact_parts(value: ColumnOrName) -> tuple[Column, Column]:
+    """A power of two and a whole number under 2 ** 57 whose product is exactly this double.
+
+    Sums of the whole numbers, per power, lose nothing and can be undone. An infinity is one times itself.
+    """
+    value = as_column(value)
+    # Two more bits than a double has, because the logarithm may be rounded up to the next whole number.
+    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - 54, F.lit(_LEAST_EXPONENT))
+    is_finite = F.abs(value) < float("inf")
+    unit = F.when(is_finite, F.pow(2.0, exponent)).otherwise(value)
+    return unit, F.when(is_finite, (value / unit).cast("long")).otherwise(1)
+
+
 def bucket(value: ColumnOrName, width: int = 10) -> Column:
     """Round down to a multiple of ``width``: 1999 gives 1990 and -5 gives -10."""
     return F.floor(as_column(value) / width) * width

@@ -12,16 +12,10 @@ from reelworks import catalog
 from reelworks.functions.numbers import register_to_int
 from reelworks.jobs.concurrency import for_each
 from reelworks.jobs.reporting import report
+from reelworks.operators.column_types import apply_types, infer_types
 from reelworks.operators.sequences import number_sorted
 from reelworks.plans import preparation, reports
-from reelworks.sources.csv_files import (
-    EXTRA_FIELDS,
-    bind_columns,
-    data_records,
-    extra_names,
-    read_catalog,
-    read_records,
-)
+from reelworks.sources import csv_files
 from reelworks.sources.scratch import materialize
 from reelworks.sources.stored import StoredTable
 
@@ -36,9 +30,6 @@ REPORTS = {
 # These reports end in a limit, so their rows already lie in order in one partition.
 _TOP_LISTS = ("genre_stats", "most_rated", "country_genre_stats")
 
-# More names than this are taken for files without a header, and refused.
-MAX_FURTHER_COLUMNS = 10_000
-
 _COMBINED_COLUMNS = (
     "report",
     "position",
@@ -79,38 +70,35 @@ class AnalysisResult:
 
 def prepare_films(spark: SparkSession, source: str) -> DataFrame:
     """The complete films in the CSV files at ``source``, parsed and de-duplicated once."""
-    typed = preparation.convert(read_catalog(spark, source))
+    typed = preparation.convert(csv_files.read_catalog(spark, source))
     return materialize(preparation.analysis_base(typed, catalog.FILE_ORDER))
 
 
-def prepare_wide_films(spark: SparkSession, source: str, expected: Sequence[str] = ()) -> DataFrame:
-    """:func:`prepare_films` with a text column for every further name in any header or in ``expected``.
+def prepare_wide_films(
+    spark: SparkSession, source: str, expected: Sequence[str] = (), typed: bool = False
+) -> DataFrame:
+    """:func:`prepare_films` with a column for every further name in any header or in ``expected``.
 
-    SQL ignores case, so a name that differs from an earlier one only in case gets underscores
-    appended until it stands alone, and so does the empty name.
+    Further columns are text. If ``typed``, each gets the narrowest type that fits all its values in all
+    records, which costs one more pass over them. Repeated header lines are no values.
     """
-    records = read_records(spark, source, catalog.COLUMNS)
-    with_headers = materialize(preparation.convert(bind_columns(records, keep_extra=True)))
-    found = [row.column_name for row in extra_names(with_headers).take(MAX_FURTHER_COLUMNS + 1)]
-    if len(found) > MAX_FURTHER_COLUMNS:
-        raise ValueError(f"the headers at {source} have more than {MAX_FURTHER_COLUMNS} further names")
-    taken, further = {"", *catalog.COLUMNS}, []
-    for name in dict.fromkeys([*expected, *sorted(found)]):
-        alias = name
-        while alias.lower() in taken:
-            alias += "_"
-        taken.add(alias.lower())
-        further.append(F.try_element_at(EXTRA_FIELDS, F.lit(name)).alias(alias))
-    return preparation.analysis_base(data_records(with_headers), catalog.FILE_ORDER).select(*catalog.COLUMNS, *further)
-
-
-def run_sql(spark: SparkSession, source: str, statement: str, expected: Sequence[str] = ()) -> DataFrame:
+    records = csv_files.without_repeated_headers(csv_files.read_records(spark, source, catalog.COLUMNS))
+    with_headers = materialize(preparation.convert(csv_files.bind_columns(records, keep_extra=True)))
+    aliases, data = csv_files.further_names(with_headers, expected), csv_files.data_records(with_headers)
+    further = csv_files.further_columns(aliases)
+    films = preparation.analysis_base(data, catalog.FILE_ORDER).select(*catalog.COLUMNS, *further)
+    return apply_types(films, infer_types(data.select(further), list(aliases.values()))) if typed else films
+
+
+def run_sql(
+    spark: SparkSession, source: str, statement: str, expected: Sequence[str] = (), typed: bool = False
+) -> DataFrame:
     """Run Spark SQL that reads the films of :func:`prepare_wide_films` as ``movies``.
 
     The statement can call ``to_int(text)`` to read a further column as the catalogue's integers are read.
     """
     register_to_int(spark)
-    return preparation.run_sql(prepare_wide_films(spark, source, expected), statement)
+    return preparation.run_sql(prepare_wide_films(spark, source, expected, typed), statement)
 
 
 def run(spark: SparkSession, source: str, output: str | None = None) -> AnalysisResult:

@@ -3,14 +3,14 @@
 import time
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelworks import catalog
 from reelworks.jobs.reporting import log
-from reelworks.operators.ranking import top_k
 from reelworks.plans import preparation, reports
 from reelworks.sources.csv_files import read_catalog
-from reelworks.sources.scratch import materialize
 
 _COLUMNS = (*catalog.REQUIRED_FOR_GENRES, "rating_count")
 
@@ -23,11 +23,17 @@ class TimedResult:
     seconds: float
 
 
+def largest_genres(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest genres in the CSV files at ``source``, whose records are split only as far as needed."""
+    typed = preparation.convert(read_catalog(spark, source, _COLUMNS))
+    return reports.genre_means(preparation.genre_base(typed, catalog.FILE_ORDER), k)
+
+
 def run(spark: SparkSession, source: str, k: int = 10) -> TimedResult:
-    """Find the ``k`` largest genres in the CSV files at ``source`` and log how long that took."""
+    """Fetch the ``k`` rows of :func:`largest_genres` and log how long that took."""
     started = time.perf_counter()
-    typed = preparation.convert(read_catalog(spark, source, _COLUMNS))
-    genres = materialize(reports.genre_means(preparation.genre_base(typed, catalog.FILE_ORDER), k))
+    genres = largest_genres(spark, source, k)
+    rows = pa.Table.from_pylist([row.asDict() for row in genres.collect()], to_arrow_schema(genres.schema))
     seconds = time.perf_counter() - started
     log.info("Genre means took %.4f seconds", seconds)
-    return TimedResult(top_k(genres, reports.largest_genre_first(), k), seconds)
+    return TimedResult(spark.createDataFrame(rows), seconds)

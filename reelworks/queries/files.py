@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks import catalog
-from reelworks.jobs import analysis, cleaning, genre_means
+from reelworks.jobs import analysis, cleaning, genre_means, typed_records
 from reelworks.sources import csv_files
 from reelworks.sources.scratch import new_path
 from reelworks.sources.tables import table_path
@@ -41,6 +41,11 @@ def csv_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.run_sql(spark, table_path(data_dir, "movie_files"), RUNTIME_BY_DECADE, expected=["runtime"])
 
 
+def csv_typing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all records as one typed table, and return each column's evidence, inferred type and stored type."""
+    return typed_records.run(spark, table_path(data_dir, "movie_files"), new_path(spark, "typed")).columns
+
+
 def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis job and return its overview and five reports in one table."""
     return analysis.run(spark, table_path(data_dir, "movie_files")).combined()

@@ -1,6 +1,6 @@
 """Catalogue CSV files: reading them by their own headers, checking them and writing them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,15 @@ from reelworks.sources.tables import even_partitions, is_parquet, read_parquet
 
 EXTRA_FIELDS = "extra_fields"
 
+# SQL for the value of the field at a position, which is null if the field is absent or empty.
+_FIELD_AT = "if(get(fields, {0} - 1) <> '', get(fields, {0} - 1), NULL)"
+
 # A table cell holds at most 2 GB. Once every core has more than that to read, no file can hold up the job.
 _SPLITS_IN_LARGEST_CELL = 16
 
+# More names than this are taken for files without a header, and refused.
+MAX_FURTHER_COLUMNS = 10_000
+
 # About 200 MB of typical records, a good size for one task to read back.
 DEFAULT_RECORDS_PER_FILE = 500_000
 
@@ -42,6 +48,14 @@ def data_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") > 0)
 
 
+def without_repeated_headers(records: DataFrame) -> DataFrame:
+    """The records but those after the first that equal their file's header, field for field."""
+    record, first_name = F.col("record"), F.substring_index(F.get("header", 0), '"', 1)
+    # Few records hold the header's first name, so few are split for this.
+    repeats = (F.col("record_no") > 0) & record.contains(first_name) & (split_fields() == F.col("header"))
+    return records.where(~F.coalesce(repeats, F.lit(False)))
+
+
 def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, keep_extra: bool = False) -> DataFrame:
     """Each record's ``file_id``, ``record_no`` and the text ``columns`` for which the records were read.
 
@@ -49,12 +63,13 @@ def bind_columns(records: DataFrame, columns: Sequence[str] = catalog.COLUMNS, k
     Further columns can be named in ``columns``; ``keep_extra`` returns all the others in the map
     ``extra_fields``, which needs no pass to find their names and cannot clash with a column.
     """
-    fields = split_fields(F.col("record"), None if keep_extra else F.array_max("positions"))
-    bound = [computed_once(*[_field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)])]
+    fields = split_fields(count=None if keep_extra else "array_max(positions)")
+    named = [F.expr(_FIELD_AT.format(f"positions[{index}]")).alias(name) for index, name in enumerate(columns)]
+    bound = [computed_once(*named)]
     if keep_extra:
-        others = _names_beyond(columns)
-        values = F.transform(others, lambda name: _field_at(F.array_position("header", name).cast("int")))
-        bound.append(F.map_from_arrays(others, values).alias(EXTRA_FIELDS))
+        records = records.withColumn("others", _names_beyond(columns))
+        values = F.expr(f"transform(others, name -> {_FIELD_AT.format('int(array_position(header, name))')})")
+        bound.append(F.map_from_arrays("others", values).alias(EXTRA_FIELDS))
     return records.withColumn("fields", fields).select(*catalog.FILE_ORDER, *bound)
 
 
@@ -64,9 +79,32 @@ def extra_names(bound: DataFrame) -> DataFrame:
     return headers.select(F.explode(F.map_keys(EXTRA_FIELDS)).alias("column_name")).distinct()
 
 
+def further_names(bound: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
+    """For each of ``expected`` and :func:`extra_names`, a column name that clashes with no other.
+
+    Spark ignores case, so a name that differs from an earlier one only in case gets underscores
+    appended until it stands alone, and so does the empty name.
+    """
+    found = [row.column_name for row in extra_names(bound).take(MAX_FURTHER_COLUMNS + 1)]
+    if len(found) > MAX_FURTHER_COLUMNS:
+        raise ValueError(f"the headers have more than {MAX_FURTHER_COLUMNS} further names")
+    taken, aliases = {"", *catalog.COLUMNS}, {}
+    for name in dict.fromkeys([*expected, *sorted(found)]):
+        aliases[name] = name
+        while aliases[name].lower() in taken:
+            aliases[name] += "_"
+        taken.add(aliases[name].lower())
+    return aliases
+
+
+def further_columns(aliases: Mapping[str, str]) -> list[Column]:
+    """The entries of ``extra_fields`` as text columns, named as :func:`further_names` says."""
+    return [F.try_element_at(EXTRA_FIELDS, F.lit(name)).alias(alias) for name, alias in aliases.items()]
+
+
 def audit_files(spark: SparkSession, location: str, columns: Sequence[str] = catalog.COLUMNS) -> DataFrame:
     """Check each file, also one of zero bytes: its header against ``columns``, and its records against its header."""
-    surplus = F.size(split_fields(F.col("record"))) - F.size("header")
+    surplus = F.size(split_fields()) - F.size("header")
     counts = {"record_count": F.col("record_no") > 0, "short_records": surplus < 0, "long_records": surplus > 0}
     counted = (
         read_records(spark, location)
@@ -99,10 +137,5 @@ def write_csv(df: DataFrame, path: str, records_per_file: int = DEFAULT_RECORDS_
     )
 
 
-def _field_at(position: Column) -> Column:
-    field = F.get("fields", position - 1)
-    return F.when(field != "", field)
-
-
 def _names_beyond(columns: Sequence[str]) -> Column:
     return F.array_except("header", F.lit(list(columns)))

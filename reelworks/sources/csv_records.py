@@ -38,6 +38,12 @@ _FIELD = rf'(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
 _RECORD = rf'(?!\A{_BYTE_ORDER_MARK}|\r?\n|\r?\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n|\z))*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
+# These are SQL text because building them call by call takes longer than reading a small folder.
+# A field with a stray or unclosed quote stays as written.
+_UNQUOTE = """f -> if(startswith(f, '"') AND endswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+# A quote that is never closed does not take in the line feed that ends its file.
+_WITHOUT_FINAL_BREAK = "if(endswith({0}, chr(10)), left({0}, length({0}) - 1), {0})"
+
 
 def records_of_texts(files: DataFrame, columns: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """The records of a table that holds one whole file per row, in ``file_id`` and ``csv_text``.
@@ -46,10 +52,10 @@ def records_of_texts(files: DataFrame, columns: Sequence[str] = (), partitions:
     fields, so that one large file does not hold up the job. That costs a shuffle of the text.
     """
     split = files.select("file_id", _records(F.col("csv_text")).alias("records"))
-    headed = _with_header(split, _without_final_break(F.get("records", 0)), columns)
-    records = headed.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
-    records = records.withColumn("record", _without_final_break(F.col("record")))
-    return _in_layout(records.repartition(partitions, "file_id", "record_no") if partitions else records)
+    headed = split.select("*", *_header_columns(_WITHOUT_FINAL_BREAK.format("get(records, 0)"), columns))
+    records = headed.selectExpr("file_id", "header", "positions", "posexplode_outer(records) AS (record_no, record)")
+    records = records.repartition(partitions, "file_id", "record_no") if partitions else records
+    return _in_layout(records, _WITHOUT_FINAL_BREAK.format("record"))
 
 
 def records_of_folder(
@@ -64,57 +70,49 @@ def records_of_folder(
     """
     file_id = F.col("_metadata.file_path").alias("file_id")
     in_blocks = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    small = spark.read.text(path, wholetext=True).where(~in_blocks).select(file_id, F.col("value").alias("csv_text"))
-    records = records_of_texts(small, columns)
+    files = spark.read.text(path, wholetext=True)
+    records = records_of_texts(files.where(~in_blocks).select(file_id, F.col("value").alias("csv_text")), columns)
+    # Spark applies a filter on metadata to its file listing, so counting the planned tasks opens no file.
+    if not files.where(in_blocks).rdd.getNumPartitions():
+        return records
 
     lines = spark.read.text(path, lineSep="\n").where(in_blocks)
-    if lines.isEmpty():
-        return records
     blocks = _blocks(lines.select(file_id, F.col("_metadata.file_block_start").alias("split"), "value"))
     return records.unionByName(_records_of_blocks(materialize(blocks), columns))
 
 
-def listed_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def listed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ``file_id`` of every file at ``path``, those of zero bytes included."""
-    uris = spark.read.text(path, recursiveFileLookup=recursive).inputFiles()
+    uris = spark.read.text(path).inputFiles()
     file_ids = pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())
     return spark.createDataFrame(pa.table({"file_id": file_ids}))
 
 
-def split_fields(record: Column, count: Column | None = None) -> Column:
-    """The values of a record's fields, or of just the first ``count``.
+def split_fields(record: str = "record", count: str | None = None) -> Column:
+    """The values of a record's fields, or of just the first ``count``; both are given as SQL.
 
     Most records have no quote among those, and are split at their commas. The others' fields are
     unquoted by one lambda, which also keeps the generated code small enough for the JVM to compile.
     """
-    start, quoted = record, F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    start, quoted = record, f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
     if count is not None:
-        start, quoted = F.call_function("substring_index", record, F.lit(","), count), F.slice(quoted, 1, count)
-    return F.when(start.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(start, ","))
-
-
-def _unquote(field: Column) -> Column:
-    """The value of a field. One with a stray or unclosed quote stays as written."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        start, quoted = f"substring_index({record}, ',', {count})", f"slice({quoted}, 1, {count})"
+    return F.expr(f"""if(contains({start}, '"'), transform({quoted}, {_UNQUOTE}), split({start}, ','))""")
 
 
 def _records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def _without_final_break(record: Column) -> Column:
-    """A quote that is never closed does not take in the line feed that ends its file."""
-    return F.when(record.endswith("\n"), F.left(record, F.length(record) - 1)).otherwise(record)
-
-
-def _with_header(files: DataFrame, record: Column, columns: Sequence[str]) -> DataFrame:
-    positions = F.array(*[F.array_position("header", name) for name in columns]).cast("array<int>")
-    return files.withColumn("header", split_fields(record)).withColumn("positions", positions)
+def _header_columns(record: str, columns: Sequence[str]) -> list[Column]:
+    """The ``header`` in a record, and the ``positions`` of ``columns`` in it."""
+    header = F.col("header")
+    positions = F.array(*[F.array_position(header, name) for name in columns]).cast("array<int>")
+    return [split_fields(record).alias("header"), positions.alias("positions")]
 
 
-def _in_layout(records: DataFrame) -> DataFrame:
-    return records.select("file_id", F.col("record_no").cast("long"), "record", "header", "positions")
+def _in_layout(records: DataFrame, record: str = "record") -> DataFrame:
+    return records.selectExpr("file_id", "bigint(record_no) record_no", f"{record} record", "header", "positions")
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
@@ -156,7 +154,7 @@ def _records_of_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
         return split.withColumns({"record_no": record_no, "record": record, "crosses": continues | breaks_off})
 
     first = _joined(pieces(F.col("records_before") <= begins_quoted.cast("int")).where(F.col("record_no") == 0))
-    headers = materialize(_with_header(first, F.col("record"), columns).select("file_id", "header", "positions"))
+    headers = materialize(first.select("file_id", *_header_columns("record", columns)))
     crossing = _joined(pieces(begins_quoted | F.col("ends_quoted")).where(crosses))
     records = pieces(F.lit(True)).where(~crosses).select(*crossing.columns).union(crossing)
     return _in_layout(attach(records, headers, ["file_id"]))

@@ -15,10 +15,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelworks.functions.columns import as_column
 from reelworks.operators.dedupe import dedupe
 from reelworks.operators.joins import without_keys
 from reelworks.sources.filesystem import Location
@@ -95,7 +96,8 @@ class StoredTable:
     ) -> None:
         """Make ``df`` the whole table. ``check`` sees the written rows first and may raise."""
         number = self.version + 1 if self.exists() else 0
-        version = _Version(number, df.schema.jsonValue(), list(keys), [self._write(df, partition_by)], notes or {})
+        folder = self._write(df, keys, partition_by)
+        version = _Version(number, df.schema.jsonValue(), list(keys), [folder], notes or {})
         if check is not None:
             check(self._combine(version, version.folders))
         self._commit(version)
@@ -106,7 +108,7 @@ class StoredTable:
         Without rows no folder is left, and without notes either, the table keeps its version.
         """
         current = self._current()
-        added = self._write(df.select(*StructType.fromJson(current.schema).names))
+        added = self._write(df.select(*map(as_column, StructType.fromJson(current.schema).names)), current.keys)
         folders = [*current.folders, added]
         if self._combine(current, [added]).isEmpty():
             self._remove_own(folders.pop())
@@ -114,7 +116,7 @@ class StoredTable:
                 return
         if len(folders) > MAX_FOLDERS:
             kept = self._folders_to_keep(folders)
-            folders = [*folders[:kept], self._write(self._combine(current, folders[kept:]))]
+            folders = [*folders[:kept], self._write(self._combine(current, folders[kept:]), current.keys)]
             self._remove_own(added)
         self._commit(replace(current, number=current.number + 1, folders=folders, notes=notes or current.notes))
 
@@ -123,14 +125,15 @@ class StoredTable:
         used = set(self._current().folders)
         return [self._data(name).uri for name in (self._root / "data").names() if name not in used]
 
-    def _combine(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _combine(
+        self, version: _Version, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan
+    ) -> DataFrame:
         """The rows of some folders. With keys, only the later folders are shuffled to find the newest."""
         schema = StructType.fromJson(version.schema)
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
-        oldest, *later = [
-            self.spark.read.schema(schema).parquet(self._data(name).uri).select(*schema.names) for name in folders
-        ]
+        scans = [narrow(self.spark.read.schema(schema).parquet(self._data(name).uri)) for name in folders]
+        oldest, *later = [scan.select(*map(as_column, schema.names)) for scan in scans]
         if not version.keys or not later:
             return reduce(DataFrame.unionByName, later, oldest)
         changes = reduce(DataFrame.unionByName, [df.withColumn("_step", F.lit(n)) for n, df in enumerate(later)])
@@ -145,9 +148,13 @@ class StoredTable:
             kept -= 1
         return kept
 
-    def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _writer(self, df: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
+        """How rows are laid out within a folder."""
+        return df.write
+
+    def _write(self, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> str:
         name = uuid.uuid4().hex
-        df.write.parquet(self._data(name).uri, partitionBy=list(partition_by) or None)
+        self._writer(df, keys).parquet(self._data(name).uri, partitionBy=list(partition_by) or None)
         self._own_folders.add(name)
         return name
 
