@@ -19,3 +19,9 @@ def start_of_minute(moment: ColumnOrName) -> Column:
     """The timestamp without its seconds."""
     moment = as_column(moment)
     return moment - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), moment))
+
+
+def minute_number(moment: ColumnOrName) -> Column:
+    """The number of the timestamp's minute, from 0 for the first of 1970."""
+    moment = as_column(moment)
+    return (F.unix_date(moment.cast("date")).cast("long") * 24 + F.hour(moment)) * 60 + F.minute(moment)

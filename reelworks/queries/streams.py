@@ -22,7 +22,7 @@ def stream_ping_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, pings and store failures per pod and minute."""
-    return _drain(spark, data_dir, "ping_requests", pings.minute_traffic)
+    return _drain(spark, data_dir, "ping_requests", pings.minute_traffic).drop("minute_no")
 
 
 def stream_daily_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,26 @@
 """The catalogue and its genre figures, kept current from a stream of fetches.
 
-Each film's latest fetch lies in Spark's keyed state, so a batch looks up only the films that it
-mentions and never reads the stored catalogue, however large that has grown.
+A batch looks up only the films that it mentions, however large the catalogue has grown: in Spark's
+keyed state where just the latest fetch matters, and in a table sorted by id where the earlier one
+has to be taken back.
 """
 
 import posixpath
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.functions.numbers import to_int
 from reelworks.jobs.merging import StoredCatalog
-from reelworks.operators.lists import explode_values
-from reelworks.plans import preparation, updates
+from reelworks.operators.dedupe import dedupe
+from reelworks.plans import genre_ledger, preparation, updates
 from reelworks.plans.quality import rejection_reason
 from reelworks.sources.scratch import materialize, scratch_scope
+from reelworks.sources.sorted_tables import SortedTable
 from reelworks.sources.stored import StoredTable
 from reelworks.streaming.runner import RETENTION, RunningStream, is_applied, published_table, start
 
-_CONTRIBUTION = "genres STRING, rating_score DOUBLE, rating_count DOUBLE"
-_TALLY_KEYS = ("genre", "rating_score")
-_TALLIES = ("entries", "counted_entries", "raters")
-
 
 def ingest(raw_updates: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
     """Keep the :class:`StoredCatalog` at ``state_dir`` at each film's latest fetch, setting bad records aside.
@@ -52,77 +49,44 @@ def ingest(raw_updates: DataFrame, state_dir: str, every: str | None = None) ->
 def genre_stats(raw_updates: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
     """Keep every genre's count and means over the latest record of each film.
 
-    A running sum of scores could not be undone exactly, least of all after an infinite score. So
-    whole numbers are tallied per genre and score, and the means are derived from those.
+    The table ``counted`` says what each film contributes now, and ``tallies`` is the genre ledger. A batch
+    is booked before its films are stored, so one that is fed again is either booked already or still
+    finds the records that it has to take back.
     """
     spark = raw_updates.sparkSession
-    bookings = _bookings(raw_updates)
-    layout = _tally(_entries(spark.createDataFrame([], bookings.schema)))
-    tallies = StoredTable(spark, posixpath.join(state_dir, "tallies"), RETENTION).create_if_absent(layout.schema)
-    figures = published_table(spark, state_dir).create_if_absent(_figures(layout).schema)
+    no_films = _contributions(spark.createDataFrame([], raw_updates.schema))
+    no_tallies = genre_ledger.book(no_films.withColumn("sign", F.lit(1)))
+    counted = SortedTable(spark, posixpath.join(state_dir, "counted"), RETENTION)
+    counted.create_if_absent(no_films.schema, ["movie_id"])
+    tallies = StoredTable(spark, posixpath.join(state_dir, "tallies"), RETENTION).create_if_absent(no_tallies.schema)
+    figures = published_table(spark, state_dir).create_if_absent(genre_ledger.figures(no_tallies).schema)
 
     def book_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # Read the batch even if it is skipped: that is what makes Spark save the films' state.
-            booked = materialize(_tally(_entries(batch)), spark)
+            latest = materialize(_contributions(batch), spark)
+            revised = materialize(updates.newer_than_stored(latest, counted.look_up(latest)))
             if not is_applied(tallies, batch_id):
-                totals = _tally(tallies.read().unionByName(booked)).where(F.col("entries") != 0)
-                tallies.replace(totals, notes={"batch_id": batch_id})
-            figures.replace(_figures(tallies.read()))
+                totals = genre_ledger.add_up(tallies.read().unionByName(genre_ledger.book(_bookings(revised))))
+                tallies.replace(totals.where(F.col("entries") != 0), notes={"batch_id": batch_id})
+            counted.add(revised)
+            figures.replace(genre_ledger.figures(tallies.read()))
 
-    return RunningStream(start(bookings, state_dir, book_batch, every=every), figures)
+    # Spark cannot see which columns a batch function reads, so the stream itself is narrowed.
+    fetches = raw_updates.select(*catalog.REQUIRED_FOR_GENRES, "rating_count", *updates.VERSION)
+    return RunningStream(start(fetches, state_dir, book_batch, every=every), figures)
 
 
-def _bookings(raw_updates: DataFrame) -> DataFrame:
-    """For each film that a batch revises, its new contribution with ``sign`` 1 and its old one with -1."""
-    version, contribution = ["time", "update_id"], ["genres", "rating_score", "rating_count"]
+def _contributions(raw_updates: DataFrame) -> DataFrame:
+    """Of each film's latest complete fetch, what the genre figures depend on."""
     complete = preparation.complete_records(preparation.convert(raw_updates), catalog.REQUIRED_FOR_GENRES)
-    time = F.coalesce(_microseconds(F.col("fetched_at")), F.lit(-(2**63))).alias("time")
-    raters = F.col("rating_count").cast("double")
-    fetches = complete.select("movie_id", time, "update_id", "genres", "rating_score", raters)
-
-    def thin_out(frames):
-        """A much-fetched film reaches its task once per Arrow batch, not once per fetch."""
-        for frame in frames:
-            yield frame.sort_values(version).drop_duplicates("movie_id", keep="last")
-
-    def revise(_, frames, state):
-        rows = (row for frame in frames for row in zip(*[frame[name].tolist() for name in version + contribution]))
-        latest, previous = max(rows, key=lambda row: row[:2]), state.getOption
-        if previous is None or latest[:2] > previous[:2]:
-            state.update(latest)
-            bookings = [(1, *latest[2:])] + ([(-1, *previous[2:])] if previous else [])
-            yield pd.DataFrame(bookings, columns=["sign", *contribution])
-
-    booking, state = f"sign INT, {_CONTRIBUTION}", f"time BIGINT, update_id BIGINT, {_CONTRIBUTION}"
-    by_film = fetches.mapInPandas(thin_out, fetches.schema).groupBy("movie_id")
-    return by_film.applyInPandasWithState(revise, booking, state, "append", "NoTimeout")
-
-
-def _microseconds(time: Column) -> Column:
-    """A wall-clock time as a number, whatever the session's zone."""
-    minutes = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
-    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
-
-
-def _entries(bookings: DataFrame) -> DataFrame:
-    """What each booking adds to or takes from the tallies of its genres."""
-    sign = F.col("sign")
-    return explode_values(bookings, "genres", "genre").select(
-        *_TALLY_KEYS,
-        sign.alias("entries"),
-        F.when(F.col("rating_count").isNotNull(), sign).otherwise(0).alias("counted_entries"),
-        (F.coalesce("rating_count", F.lit(0)).cast("long") * sign).alias("raters"),
-    )
-
-
-def _tally(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_TALLY_KEYS).agg(*[F.sum(name).alias(name) for name in _TALLIES])
+    fetches = complete.select("movie_id", *updates.VERSION, *genre_ledger.CONTRIBUTION)
+    return dedupe(fetches, ["movie_id"], updates.latest_first())
 
 
-def _figures(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("genre").agg(
-        F.sum("entries").alias("movie_count"),
-        (F.sum(F.col("rating_score") * F.col("entries")) / F.sum("entries")).alias("avg_rating"),
-        F.try_divide(F.sum("raters"), F.sum("counted_entries")).alias("avg_rating_count"),
+def _bookings(revised: DataFrame) -> DataFrame:
+    """Each revised film's new contribution with ``sign`` 1, and its previous one with -1."""
+    new, old = (
+        F.struct(F.lit(sign).alias("sign"), *[F.col(prefix + name).alias(name) for name in genre_ledger.CONTRIBUTION])
+        for sign, prefix in ((1, ""), (-1, "previous."))
     )
+    return revised.select(F.inline(F.array(new, old)))

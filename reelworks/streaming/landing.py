@@ -10,20 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelworks import catalog
 from reelworks.operators.dedupe import dedupe
-from reelworks.operators.joins import with_keys, without_keys
 from reelworks.plans import preparation
 from reelworks.plans.quality import rejection_reason
 from reelworks.sources.csv_files import bind_columns, data_records
 from reelworks.sources.csv_records import listed_files, records_of_folder, records_of_texts
 from reelworks.sources.scratch import materialize, scratch_scope
+from reelworks.sources.sorted_tables import SortedTable
 from reelworks.sources.stored import StoredTable
 from reelworks.sources.tables import literal_path
-from reelworks.streaming.runner import RETENTION, start
+from reelworks.streaming.runner import RETENTION, Table, files_of_batch, start
 
 # The names of one batch's files are collected, so their number is bounded.
 DEFAULT_FILES_PER_BATCH = 10_000
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_COUNTS = ["record_count", "invalid_count"]
 
 
 class Landing:
@@ -31,41 +32,35 @@ class Landing:
 
     A film is its first valid record by file and record number, whenever that lands. ``file_id`` turns
     a file's URI into the unique value by which files are named and ordered. Every table is keyed, and
-    a film is replaced only by an earlier record, so taking files in twice changes nothing.
+    a film is replaced only by an earlier record, so taking files in twice changes nothing. The films
+    are divided by id range, and a batch reads only the ranges and pages around its own ids.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, file_id: Callable[[Column], Column] = lambda uri: uri):
         self._spark, self._file_id = spark, file_id
 
-        def table(name: str, layout: DataFrame, *keys: str) -> StoredTable:
-            return StoredTable(spark, posixpath.join(state_dir, name), RETENTION).create_if_absent(layout.schema, keys)
+        def table(kind: type[Table], name: str, layout: DataFrame, *keys: str) -> Table:
+            return kind(spark, posixpath.join(state_dir, name), RETENTION).create_if_absent(layout.schema, keys)
 
         no_files = spark.createDataFrame([], "file_id STRING, csv_text STRING")
         none = self._judged(records_of_texts(no_files, catalog.COLUMNS))
-        self.films = table("films", _first_valid(none), "movie_id")
-        self.quarantine = table("quarantine", none, *catalog.FILE_ORDER)
-        self.files = table("files", _file_counts(none), "file_id")
+        self.films = table(SortedTable, "films", _first_valid(none), "movie_id")
+        self.quarantine = table(StoredTable, "quarantine", none, *catalog.FILE_ORDER)
+        self.files = table(StoredTable, "files", _file_counts(none), "file_id")
 
     def take_in(self, paths: list[str]) -> None:
-        """Merge these files' valid records, set the others aside, and note the files' counts."""
+        """Merge these files' valid records and set the others aside. Only then does each file get its account."""
+        patterns = [literal_path(path) for path in paths]
         with scratch_scope(self._spark):
-            records = records_of_folder(self._spark, [literal_path(path) for path in paths], catalog.COLUMNS)
-            judged = materialize(self._judged(records))
+            judged = materialize(self._judged(records_of_folder(self._spark, patterns, catalog.COLUMNS)))
             self.quarantine.add(judged.where(F.col("reason").isNotNull()))
             firsts = materialize(_first_valid(judged))
             place = F.struct(*catalog.FILE_ORDER)
-            stored = with_keys(self.films.read(), firsts, ["movie_id"]).select("movie_id", place.alias("stored"))
+            stored = self.films.look_up(firsts).select("movie_id", place.alias("stored"))
             is_earlier = F.col("stored").isNull() | (place < F.col("stored"))
             self.films.add(firsts.join(stored, "movie_id", "left").where(is_earlier))
-            self.files.add(_file_counts(judged))
-
-    def note_files(self, folder: str) -> None:
-        """Open an empty account for each file in ``folder`` that has none, so that files without records show too."""
-        uris = listed_files(self._spark, folder, recursive=True)
-        listed = uris.withColumn("file_id", self._file_id(F.col("file_id")))
-        zero = F.lit(0).cast("long")
-        new = without_keys(listed, self.files.read(), ["file_id"])
-        self.files.add(new.withColumns({"record_count": zero, "invalid_count": zero}))
+            taken = listed_files(self._spark, patterns).withColumn("file_id", self._file_id(F.col("file_id")))
+            self.files.add(taken.join(_file_counts(judged), "file_id", "left").fillna(0, _COUNTS))
 
     def accounts(self) -> DataFrame:
         """Each file's records: how many are invalid, repeat a film or are kept now, and the kept films' raters."""
@@ -105,16 +100,14 @@ def watch(
     """Take in the UTF-8 CSV files that appear, each in one step, in ``folder`` or below it.
 
     The stream carries only the files' names. Their text is read like any other CSV, however large.
+    A file has no account until its batch has been taken in.
     """
     landing = Landing(spark, state_dir, file_id)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch or DEFAULT_FILES_PER_BATCH}
     arrivals = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, maxFileAge="36500d", **options).select("path")
 
-    def take_batch(batch: DataFrame, _: int) -> None:
-        # A file of zero bytes starts a batch but yields no row, so the folder is listed as well.
-        if paths := [row.path for row in batch.collect()]:
-            landing.take_in(paths)
-        landing.note_files(folder)
+    def take_batch(_: DataFrame, batch_id: int) -> None:
+        landing.take_in(files_of_batch(spark, state_dir, batch_id))
 
     return RunningLanding(start(arrivals, state_dir, take_batch, every=every), landing)
 

@@ -1,58 +1,75 @@
 """The ping service's counter and traffic figures, kept live from its request stream."""
 
-import numpy as np
+import posixpath
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.functions.times import minute_number
 from reelworks.operators.sequences import number_rows
 from reelworks.operators.sketches import distinct_in_one_stage
 from reelworks.plans import pings
 from reelworks.sources.scratch import materialize, scratch_scope
-from reelworks.streaming.runner import RunningStream, is_applied, publish_aggregate, published_table, start
+from reelworks.sources.sorted_tables import SortedTable
+from reelworks.sources.stored import StoredTable
+from reelworks.streaming.runner import RETENTION, RunningStream, is_applied, publish_aggregate, published_table, start
+from reelworks.streaming.seen_ids import NewIds, SeenIds
+
+_MINUTE = ("minute_no", "pod", "minute_start")
 
 
 def ping_counter(requests: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
     """Keep the one ``ping_count`` of all pods; it is 0 until the first ping arrives."""
     spark = requests.sparkSession
-    counted = unique_requests(requests.where(pings.is_counted()).select("request_id"))
-    total = counted.agg(F.count(F.lit(1)).alias("ping_count"))
     table = published_table(spark, state_dir)
+
+    def publish(total: int, notes: dict) -> None:
+        row = spark.sql("SELECT CAST(:total AS BIGINT) AS ping_count", {"total": total})
+        table.replace(row, notes=notes | {"total": total})
+
+    def count(new: NewIds, notes: dict) -> None:
+        publish(table.notes["total"] + new.count(), notes)
+
     if not table.exists():
-        table.replace(spark.sql("SELECT 0L AS ping_count"))
-    return RunningStream(start(total, state_dir, lambda batch, _: table.replace(batch), "complete", every), table)
+        publish(0, {})
+    return _once_per_request(requests.where(pings.is_counted()).select("request_id"), state_dir, table, count, every)
 
 
 def ping_numbers(requests: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
-    """Give each counted ping the next value of the counter, once and for good.
-
-    The last value given is stored in the same step as the batch that took it, so a batch that is
-    fed again after a failure is either wholly there and skipped, or not there at all.
-    """
+    """Give each counted ping the next value of the counter, once and for good."""
     spark = requests.sparkSession
-    counted = unique_requests(requests.where(pings.is_counted()).select("request_id", "received_at"))
+    counted = requests.where(pings.is_counted()).select("request_id", "received_at")
     layout = counted.select("request_id", F.lit(0).cast("long").alias("ping_count"))
     table = published_table(spark, state_dir).create_if_absent(layout.schema)
 
-    def number_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            # Read the batch even if it is skipped: that is what makes Spark save its request ids.
-            arrived = materialize(batch, spark)
-            if is_applied(table, batch_id):
-                return
-            given = table.notes.get("total", 0)
-            numbered = number_rows(arrived, pings.serving_order(), name="place")
-            table.add(
-                numbered.withColumn("ping_count", F.col("place") + given),
-                notes={"batch_id": batch_id, "total": given + arrived.count()},
-            )
+    def number(new: NewIds, notes: dict) -> None:
+        given = table.notes.get("total", 0)
+        numbered = number_rows(materialize(new.rows(), spark), pings.serving_order(), name="place")
+        table.add(numbered.withColumn("ping_count", F.col("place") + given), notes | {"total": given + new.count()})
 
-    return RunningStream(start(counted, state_dir, number_batch, every=every), table)
+    return _once_per_request(counted, state_dir, table, number, every)
 
 
 def minute_traffic(requests: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
-    """Keep each pod's figures per minute; a late request corrects the minute it belongs to."""
+    """Keep each pod's figures per minute; a late request corrects the minute it belongs to.
+
+    The published table is sorted by a further column, ``minute_no``, which counts the minutes since 1970.
+    """
+    spark = requests.sparkSession
     timed = requests.where(F.col("received_at").isNotNull()).drop("client_ip")
-    return publish_aggregate(pings.minute_traffic(unique_requests(timed)), ["pod", "minute_start"], state_dir, every)
+
+    def by_minute(unique: DataFrame) -> DataFrame:
+        return pings.minute_traffic(unique).withColumn("minute_no", minute_number("minute_start"))
+
+    table = published_table(spark, state_dir, SortedTable).create_if_absent(by_minute(timed).schema, _MINUTE)
+
+    def add_to_minutes(new: NewIds, notes: dict) -> None:
+        added = materialize(by_minute(new.rows()), spark)
+        sums = [F.sum(name).alias(name) for name in added.drop(*_MINUTE).columns]
+        table.add(added.unionByName(table.look_up(added)).groupBy(*_MINUTE).agg(*sums), notes)
+
+    return _once_per_request(timed, state_dir, table, add_to_minutes, every)
 
 
 def daily_clients(requests: DataFrame, state_dir: str, every: str | None = None) -> RunningStream:
@@ -65,20 +82,21 @@ def daily_clients(requests: DataFrame, state_dir: str, every: str | None = None)
     return publish_aggregate(days, ["request_day"], state_dir, every)
 
 
-def unique_requests(requests: DataFrame) -> DataFrame:
-    """Pass on each request of a stream the first time it comes."""
-    return thin_out_copies(requests).dropDuplicates(["request_id"])
-
-
-def thin_out_copies(requests: DataFrame) -> DataFrame:
-    """Drop the copies of a request that are read together, without a shuffle.
+def _once_per_request(
+    requests: DataFrame, state_dir: str, table: StoredTable, apply: Callable[[NewIds, dict], None], every: str | None
+) -> RunningStream:
+    """Hand each batch's new requests to ``apply``, which changes ``table`` in one step with the notes it is given.
 
-    Spark's streaming de-duplication has no such step: it sends every copy to the one task that owns
-    the id, which a request that is resent endlessly would swamp.
+    The ids are remembered only afterwards. So a batch that is fed again after a failure is either
+    noted in the table and skipped, or finds all its requests still new.
     """
+    seen = SeenIds(table.spark, posixpath.join(state_dir, "seen"), RETENTION)
 
-    def first_rows(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            new = seen.new_in(batch, "request_id")
+            if not is_applied(table, batch_id):
+                apply(new, {"batch_id": batch_id})
+            seen.remember(new)
 
-    return requests.mapInArrow(first_rows, requests.schema)
+    return RunningStream(start(requests, state_dir, take_batch, every=every), table)

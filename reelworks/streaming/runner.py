@@ -1,14 +1,22 @@
 """Starting a stream and publishing what it computes."""
 
+import json
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelworks.sources.filesystem import Location
 from reelworks.sources.stored import Retention, StoredTable
+from reelworks.sources.tables import literal_path
+
+Table = TypeVar("Table", bound=StoredTable)
 
 # What a running stream keeps of the versions that it has published.
 RETENTION = Retention()
@@ -35,9 +43,9 @@ class RunningStream:
         return self.table.read()
 
 
-def published_table(spark: SparkSession, state_dir: str) -> StoredTable:
+def published_table(spark: SparkSession, state_dir: str, kind: type[Table] = StoredTable) -> Table:
     """The table that a counting job publishes in its state folder."""
-    return StoredTable(spark, posixpath.join(state_dir, "published"), RETENTION)
+    return kind(spark, posixpath.join(state_dir, "published"), RETENTION)
 
 
 def start(
@@ -77,6 +85,22 @@ def is_applied(table: StoredTable, batch_id: int) -> bool:
     return batch_id == last_applied
 
 
+def files_of_batch(spark: SparkSession, state_dir: str, batch_id: int) -> list[str]:
+    """The paths that a stream of files gave to a batch, as its checkpoint has noted them.
+
+    A file of zero bytes yields no row, so this is the only place that names it without listing the folder again.
+    """
+    checkpoint = Location(spark, state_dir) / "checkpoint"
+
+    def last_listing(batch: int) -> int:
+        return json.loads((checkpoint / f"offsets/{batch}").read_text().splitlines()[-1])["logOffset"]
+
+    listings = range(last_listing(batch_id - 1) + 1 if batch_id else 0, last_listing(batch_id) + 1)
+    logs = [checkpoint / f"sources/0/{number}{ending}" for number in listings for ending in ("", ".compact")]
+    noted = spark.read.json([literal_path(log.uri) for log in logs if log.exists()], "path STRING, batchId BIGINT")
+    return sorted({unquote(row.path) for row in noted.where(F.col("batchId") >= listings.start).collect()})
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, only while a query copies them at its start."""
