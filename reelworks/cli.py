@@ -1,13 +1,14 @@
 """The command line: ``python -m reelworks <command> --help`` describes each job's arguments."""
 
 import argparse
+import datetime
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.jobs import analysis, cleaning, genre_means, publishing, word_count
+from reelworks.jobs import access_log, analysis, cleaning, genre_means, history, publishing, typed_records, word_count
 from reelworks.jobs.merging import StoredCatalog
 from reelworks.jobs.reporting import log, report
 from reelworks.plans import preparation
@@ -25,6 +26,9 @@ _ARGUMENTS = {
     "export": {"help": "the catalogue export: Parquet with src_order and the catalogue columns as text"},
     "updates": {"help": "Parquet with later fetches of films"},
     "text": {"help": "text files, or a *.parquet table with a line_text column"},
+    "console_log": {"help": "Parquet with the service's console lines: line_id, pod and message"},
+    "tables": {"help": "the folder below which the job keeps its tables"},
+    "day": {"type": datetime.date.fromisoformat, "help": "a day such as 2025-03-14"},
     "table": {"help": "the folder of a stored table"},
     "folder": {"help": "a folder that does not exist yet"},
     "catalog": {"help": "the folder of the stored catalogue"},
@@ -37,6 +41,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder with one <table>.parquet per input table"},
     "--output": {"help": "store the whole result in this folder"},
     "--start-from": {"metavar": "EXPORT", "help": "fill the catalogue from this export if it does not exist yet"},
+    "--typed": {"action": "store_true", "help": "give further columns the type that fits all their values"},
     "--every": {"help": "keep running and look for new files this often, such as '10 seconds'"},
     "--files-per-batch": {"type": int},
     "--rows": {"type": int, "default": 60, "help": "how many rows of a result to show"},
@@ -73,10 +78,16 @@ def _genre_means(spark, args):
     report("Largest genres", genre_means.run(spark, args.csv).genres)
 
 
-@_command("sql", "csv", "statement", "--output", "--rows")
+@_command("sql", "csv", "statement", "--typed", "--output", "--rows")
 def _sql(spark, args):
     """Run your own SQL on the films in the catalogue's CSV files."""
-    _deliver("Result", analysis.run_sql(spark, args.csv, args.statement), args)
+    _deliver("Result", analysis.run_sql(spark, args.csv, args.statement, typed=args.typed), args)
+
+
+@_command("type", "csv", "tables")
+def _type(spark, args):
+    """Infer every column's type from all records of the CSV files, and store them as one typed table."""
+    typed_records.run(spark, args.csv, args.tables)
 
 
 @_command("audit", "csv", "--output", "--rows")
@@ -121,6 +132,25 @@ def _merge(spark, args):
     report("Films by origin", stored.films.read().groupBy("origin").count())
 
 
+@_command("history", "export", "updates", "tables", "--rows")
+def _history(spark, args):
+    """Store every version of every film, and the genre figures after each daily delivery."""
+    figures = history.run(spark, args.export, args.updates, args.tables).genre_figures.read()
+    report("Genres by day", figures.orderBy("as_of", "genre"), args.rows)
+
+
+@_command("as-of", "tables", "day", "--output", "--rows")
+def _as_of(spark, args):
+    """Read the catalogue as it stood on a day from a stored history."""
+    _deliver(f"Films on {args.day}", history.CatalogHistory(spark, args.tables).as_of(args.day), args)
+
+
+@_command("access-log", "console_log", "tables")
+def _access_log(spark, args):
+    """Store the requests in the service's console log, set unreadable lines aside, and count every line."""
+    access_log.run(spark, args.console_log, args.tables)
+
+
 @_command("stream", "job", "source", "state", "--every", "--files-per-batch", "--rows")
 def _stream(spark, args):
     """Run a streaming job, resuming where it last stopped."""

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.jobs import publishing
+from reelworks.jobs import history, publishing
 from reelworks.jobs.merging import StoredCatalog
 from reelworks.plans import monitoring, updates
 from reelworks.queries.inputs import cleaned_films, raw_records, usable_films
 from reelworks.sources.scratch import new_path
-from reelworks.sources.tables import read_table
+from reelworks.sources.tables import read_table, table_path
 
 
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,12 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.catalog_changes(usable_films(spark, data_dir), latest)
 
 
+def catalog_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every film, and return the genre figures as they stood after each delivery."""
+    sources = table_path(data_dir, "movies_raw"), table_path(data_dir, "movie_updates")
+    return history.run(spark, *sources, new_path(spark, "history")).genre_figures.read()
+
+
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each film's score stood still, according to the later fetches."""
     return updates.score_history(read_table(spark, data_dir, "movie_updates"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelworks import catalog
 from reelworks.operators import cleaning, profiling
-from reelworks.plans import duplicates, preparation, quality, repairs
+from reelworks.plans import duplicates, outliers, preparation, quality, repairs
 from reelworks.queries.inputs import raw_records, typed_records, usable_films
 
 
@@ -49,6 +49,11 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.range_violations(typed_records(spark, data_dir))
 
 
+def outlier_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films whose score, or collectors per rater, lie far outside the exact quartiles of their decade."""
+    return outliers.outlier_films(usable_films(spark, data_dir))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, and the columns in which their records disagree."""
     return quality.duplicate_conflicts(typed_records(spark, data_dir))

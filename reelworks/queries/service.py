@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelworks.jobs import access_log
 from reelworks.plans import pings
-from reelworks.sources.tables import read_table
+from reelworks.sources.scratch import new_path
+from reelworks.sources.tables import read_table, table_path
 
 
 def ping_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,8 @@ def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ping_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings per pod and hour, read from the console log."""
     return pings.ping_log_counts(read_table(spark, data_dir, "backend_log"))
+
+
+def access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the console log's requests, quarantine its unreadable lines, and return every line with its kind."""
+    return access_log.run(spark, table_path(data_dir, "backend_log"), new_path(spark, "access-log")).lines

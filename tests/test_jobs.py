@@ -174,7 +174,7 @@ def test_publishing_again_leaves_nothing_of_the_earlier_input(spark, odd_dir, tm
 def test_a_short_table_is_not_published(spark, odd_dir, tmp_path, monkeypatch):
     cleaned = inputs.cleaned_films(spark, odd_dir)
     write = StoredTable._write
-    monkeypatch.setattr(StoredTable, "_write", lambda table, df, by: write(table, df.where("year <> 1994"), by))
+    monkeypatch.setattr(StoredTable, "_write", lambda table, df, *by: write(table, df.where("year <> 1994"), *by))
     with pytest.raises(publishing.IncompleteOutputError):
         publishing.publish(cleaned, str(tmp_path))
     assert not StoredTable(spark, str(tmp_path)).exists()
@@ -264,6 +264,9 @@ def test_normalized_labels_by_hand(spark):
         ("genre-means {csv}", "'Comedy' | 1 | 8.0 | 300.0"),
         ("sql {csv} TABLE`movies` --rows 1", "only the first 1 rows"),
         ("sql {csv} SELECT(avg(to_int(runtime)))FROM`movies`", "95.0"),
+        ("sql {csv} SELECT(typeof(runtime))FROM`movies` --typed", "'bigint'"),
+        ("type {csv} {out}", "'runtime' | 1 | 0 | 0 | 'bigint' | 'bigint' | 1"),
+        ("access-log {log} {out}", "'other' | "),
         ("audit {csv}", "2 | 0 | 0 | '' | 'runtime'"),
         ("land {csv} {out}", "9 | 3 | 0 | 6 | 900"),
         ("word-count {lines}", "'fox' | "),
@@ -276,12 +279,19 @@ def test_normalized_labels_by_hand(spark):
     ids=lambda value: value.split()[0],
 )
 def test_command_line(spark, source, odd_dir, tmp_path, logged, arguments, shown):
-    tables = {"lines": "text_lines", "export": "movies_raw", "updates": "movie_updates"}
+    tables = {"lines": "text_lines", "export": "movies_raw", "updates": "movie_updates", "log": "backend_log"}
     paths = {name: table_path(odd_dir, table) for name, table in tables.items()}
     cli.main([argument.format(csv=source, out=tmp_path / "out", **paths) for argument in arguments.split()])
     assert shown in logged.text
 
 
+def test_a_stored_history_can_be_read_as_of_a_day(spark, odd_dir, tmp_path, logged):
+    cli.main(["history", table_path(odd_dir, "movies_raw"), table_path(odd_dir, "movie_updates"), str(tmp_path / "h")])
+    cli.main(["as-of", str(tmp_path / "h"), "2025-03-31", "--output", str(tmp_path / "last")])
+    merged = run_duckdb(odd_dir, expected_sql()["catalog_upsert"]).select(list(catalog.COLUMNS))
+    assert_same_rows(StoredTable(spark, str(tmp_path / "last")).read().select(*catalog.COLUMNS), merged)
+
+
 def test_a_named_query_can_be_stored_and_shown(spark, odd_dir, tmp_path, logged, capsys):
     cli.main(["query", "cleaning_audit", odd_dir, "--output", str(tmp_path)])
     cli.main(["show", str(tmp_path)])
