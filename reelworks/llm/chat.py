@@ -12,10 +12,12 @@ has some there already. All other text is left alone, so :func:`read_turns` rest
 
 import re
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.functions.columns import computed_once
 from reelworks.llm.frames import ceil_div, store, text_or_empty
 from reelworks.operators.joins import with_keys, without_keys
 from reelworks.operators.sequences import number_rows
@@ -31,6 +33,7 @@ CONTROL_STRINGS = (
 DEFAULT_SEGMENT_TURNS = 1024
 
 _PLACE = ("conv_id", "segment", "is_split")
+_NEIGHBOURS = ("role_before", "role_after")
 _FIRST_OF_CONTROL = "|".join(rf"{re.escape(s[0])}(?=\\*+{re.escape(s[1:])})" for s in CONTROL_STRINGS)
 
 
@@ -52,29 +55,32 @@ def format_conversations(
     The spans, in code points with the end excluded, cover the texts of the roles in ``learn_from``
     and no marker. A conversation is one row, segment 0. One of more than ``segment_turns`` turns goes
     on in segments 1, 2 and so on, so that no task or row has to hold all of it; its rows say ``is_split``.
+    The segments joined are exactly the unsplit text, so a block may run on from one into the next.
 
     A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role and
     text. A repeated row is a repeated turn, rows without an id are one conversation, and other
-    columns are ignored.
+    columns are ignored. A very long turn is never cut, and an empty table gives no rows.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     fields = F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), text_or_empty().alias("text")
     entries = turns.select(F.col("conv_id").alias("conv_id"), F.struct(*fields).alias("entry"))
+    in_order = F.sort_array(F.collect_list("entry")).alias("turns")
+    neighbours = [F.max(name).alias(name) for name in _NEIGHBOURS]
+    segments = _with_segments(entries, segment_turns).groupBy(*_PLACE).agg(in_order, *neighbours)
+    texts = F.transform("turns", lambda turn: escape(turn.text)).alias("texts")
+    merged = F.transform("blocks", lambda run: F.concat(run.opening, F.array_join(run.texts, MORE), run.closing))
+    # Each array is computed once; copied into a lambda, it would be computed again for every turn.
     return (
-        _with_segments(entries, segment_turns)
-        .groupBy(*_PLACE)
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-        .select(*_PLACE, _pieces(F.col("turns"), learn_from).alias("pieces"))
-        .select(
-            *_PLACE,
-            F.array_join(F.transform("pieces", lambda p: F.concat(p.before, p.text, p.after)), "").alias("text"),
-            _loss_spans(F.col("pieces")).alias("loss_spans"),
-        )
+        segments.where(F.size("turns") > 0)
+        .select(*_PLACE, *_NEIGHBOURS, computed_once(F.col("turns.role").alias("roles"), texts))
+        .select(*_PLACE, computed_once(_blocks(F.col("roles"), F.col("texts")).alias("blocks")))
+        .select(*_PLACE, "blocks", computed_once(_measures(F.col("blocks"), learn_from).alias("measures")))
+        .select(*_PLACE, F.array_join(merged, "").alias("text"), _loss_spans(F.col("measures")).alias("loss_spans"))
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+    """The original turns of a whole formatted conversation, as an array of ``role`` and ``text``."""
 
     def turns_of(block: Column) -> Column:
         role = unescape(F.substring_index(block, TEXT, 1))
@@ -85,61 +91,106 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All that lies under the loss mask, unescaped and with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda span: unescape(formatted.substr(span.start + 1, span.end - span.start)))
-    return F.array_join(texts, "")
+    """All that lies under the loss mask, unescaped and with nothing between the spans.
+
+    Finding a code point means scanning up to it, so a text with many spans is first halved until each part has few.
+    """
+
+    def part(text: Column, offset: Column, spans: Column) -> Column:
+        return F.struct(text.alias("text"), offset.alias("offset"), spans.alias("spans"))
+
+    def halves(whole: Column) -> Column:
+        half = F.shiftright(F.size(whole.spans), 1)
+        cut = whole.spans[half].start
+        later_spans = F.slice(whole.spans, half + 1, half + 1)
+        earlier = part(F.left(whole.text, cut - whole.offset), whole.offset, F.slice(whole.spans, 1, half))
+        return F.array(earlier, part(F.substr(whole.text, cut - whole.offset + 1), cut, later_spans))
+
+    def masked(own: Column) -> Column:
+        return F.transform(own.spans, lambda span: own.text.substr(span.start - own.offset + 1, span.end - span.start))
+
+    halvings = F.array_repeat(F.lit(0), F.length(F.bin(F.size(loss_spans))) - 3)
+    whole = F.array(part(formatted, F.lit(0), loss_spans))
+    parts = F.aggregate(halvings, whole, lambda so_far, _: F.flatten(F.transform(so_far, halves)))
+    return F.array_join(F.transform(F.flatten(F.transform(parts, masked)), unescape), "")
 
 
 def _with_segments(entries: DataFrame, segment_turns: int) -> DataFrame:
-    """Only the long conversations are numbered, in range slices that spread each over many tasks."""
+    """Only the long conversations are numbered, in range slices that spread each over many tasks.
+
+    A turn at a segment's edge also sends its role, in a row without an entry, to the segment next to it.
+    """
     long_ones = store(entries.groupBy("conv_id").count().where(F.col("count") > segment_turns))
     whole = {"segment": F.lit(0).cast("long"), "is_split": F.lit(False)}
+    whole |= dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     if long_ones.isEmpty():
         return entries.withColumns(whole)
     numbered = number_rows(with_keys(entries, long_ones, ["conv_id"]), ["entry"], ["conv_id"], "place")
-    split = numbered.withColumns({"segment": ceil_div(F.col("place"), segment_turns) - 1, "is_split": F.lit(True)})
-    return without_keys(entries, long_ones, ["conv_id"]).withColumns(whole).unionByName(split.drop("place"))
-
-
-def _blocks(turns: Column) -> Column:
-    """Fold the roles into the runs of equal ones, each with its ``first`` place and ``size``."""
-
-    def extend(blocks: Column, role: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        merged = F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), last.withField("size", last["size"] + 1))
-        place = F.coalesce(last["first"] + last["size"], F.lit(1))
-        opened = F.array_append(blocks, F.struct(role.alias("role"), place.alias("first"), F.lit(1).alias("size")))
-        return F.when(last["role"] == role, merged).otherwise(opened)
+    place, role = F.col("place"), F.col("entry.role")
+
+    def sent(rows: DataFrame, to_place: Column, content: Column) -> DataFrame:
+        segment = ceil_div(to_place, segment_turns) - 1
+        return rows.select("conv_id", segment.alias("segment"), F.lit(True).alias("is_split"), content)
+
+    parts = [
+        without_keys(entries, long_ones, ["conv_id"]).withColumns(whole),
+        sent(numbered, place, F.col("entry")),
+        sent(numbered.where(place % segment_turns == 0), place + 1, role.alias("role_before")),
+        sent(numbered.where((place - 1) % segment_turns == 0), place - 1, role.alias("role_after")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _blocks(roles: Column, texts: Column) -> Column:
+    """Each run of turns with one ``role``: its ``texts`` and the markers for its ``opening`` and ``closing``."""
+    count = F.size(roles)
+    edges = F.filter(F.sequence(F.lit(0), count), lambda at: ~F.get(roles, at).eqNullSafe(F.get(roles, at - 1)))
+
+    def block(first: Column, end: Column) -> Column:
+        role = roles[first]
+        continues = (first == 0) & (role == F.col("role_before"))
+        runs_on = (end == count) & (role == F.col("role_after"))
+        return F.struct(
+            role.alias("role"),
+            F.slice(texts, first + 1, end - first).alias("texts"),
+            F.when(continues, MORE).otherwise(F.concat(F.lit(TURN), escape(role), F.lit(TEXT))).alias("opening"),
+            F.when(runs_on, "").otherwise(END + "\n").alias("closing"),
+        )
 
-    return F.aggregate(turns["role"], F.array().cast("array<struct<role:string,first:int,size:int>>"), extend)
+    return F.zip_with(F.array_remove(edges, count), F.array_remove(edges, 0), block)
 
 
-def _pieces(turns: Column, learn_from: Sequence[str]) -> Column:
-    """Each turn's escaped ``text``, the markers ``before`` and ``after`` it, and whether it is ``learned``."""
+def _measures(blocks: Column, learn_from: Sequence[str]) -> Column:
+    """For each turn, whether it is ``learned``, and the lengths of its ``text`` and the markers around it."""
 
-    def pieces_of(block: Column) -> Column:
-        header = F.concat(F.lit(TURN), escape(block["role"]), F.lit(TEXT))
+    def of_block(block: Column) -> Column:
         return F.transform(
-            F.slice(turns, block["first"], block["size"]),
-            lambda turn, place: F.struct(
-                F.when(place == 0, header).otherwise(MORE).alias("before"),
-                escape(turn.text).alias("text"),
-                F.when(place == block["size"] - 1, END + "\n").otherwise("").alias("after"),
-                block["role"].isin(*learn_from).alias("learned"),
+            block.texts,
+            lambda text, place: F.struct(
+                F.when(place == 0, F.length(block.opening)).otherwise(len(MORE)).alias("before"),
+                F.length(text).alias("text"),
+                F.when(place == F.size(block.texts) - 1, F.length(block.closing)).otherwise(0).alias("after"),
+                block.role.isin(*learn_from).alias("learned"),
             ),
         )
 
-    return F.flatten(F.transform(_blocks(turns), pieces_of))
+    return F.flatten(F.transform(blocks, of_block))
+
+
+def _loss_spans(measures: Column) -> Column:
+    def span(turn: Column, through: Column) -> Column:
+        end = through - turn.after
+        return F.when(turn.learned & (turn.text > 0), F.struct((end - turn.text).alias("start"), end.alias("end")))
+
+    lengths = F.transform(measures, lambda turn: turn.before + turn.text + turn.after)
+    return F.array_compact(F.zip_with(measures, _running_sums(lengths), span))
+
 
+def _running_sums(values: Column) -> Column:
+    """Each pass adds the sum twice as far back (Hillis and Steele, 1986), so no array is copied per value."""
 
-def _loss_spans(pieces: Column) -> Column:
-    def advance(state: Column, piece: Column) -> Column:
-        start = state.position + F.length(piece.before)
-        end = start + F.length(piece.text)
-        with_span = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(piece.learned & (end > start), with_span).otherwise(state.spans)
-        return F.struct((end + F.length(piece.after)).alias("position"), spans.alias("spans"))
+    def doubled(sums: Column, power: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - distance), F.lit(0)))
 
-    no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    beginning = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
-    return F.aggregate(pieces, beginning, advance, lambda state: state.spans)
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), values, doubled)

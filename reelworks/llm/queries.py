@@ -63,30 +63,23 @@ def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(read(spark, sf_dir), near_dedup.Similarity(width=4, threshold=0.85))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, segment_turns: int = chat.DEFAULT_SEGMENT_TURNS) -> DataFrame:
     """Format conversations, and sum up each by what can be read back from its text and loss mask."""
-    recovered = chat.read_turns(F.col("text"))
-    lines = F.transform(recovered, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    segments = chat.format_conversations(turns).withColumns(
-        {
-            "turns": F.size(recovered).cast("long"),
-            "lines": F.array_join(lines, ""),
-            "loss": chat.read_loss_text(F.col("text"), F.col("loss_spans")),
-            "characters": F.length("text").cast("long"),
-        }
-    )
+    loss = chat.read_loss_text(F.col("text"), F.col("loss_spans"))
+    segments = chat.format_conversations(turns, segment_turns=segment_turns).withColumn("loss", loss)
     # A digest cannot be put together from those of segments, so here a split conversation has to fit one row.
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "loss")))
-    texts = [F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")]
-    sums = [F.sum(name).alias(name) for name in ("turns", "characters")]
-    rejoined = segments.where("is_split").groupBy("conv_id").agg(*texts, *sums)
-    return rejoined.union(segments.where(~F.col("is_split")).select(*rejoined.columns)).select(
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "text", "loss")))
+    texts = [F.array_join(in_order[name], "").alias(name) for name in ("text", "loss")]
+    rejoined = segments.where("is_split").groupBy("conv_id").agg(*texts)
+    conversations = rejoined.union(segments.where(~F.col("is_split")).select(*rejoined.columns))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return conversations.withColumn("turns", chat.read_turns(F.col("text"))).select(
         "conv_id",
-        F.col("turns").alias("n_turns"),
-        F.sha2("lines", 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.col("characters").alias("formatted_chars"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
 
 

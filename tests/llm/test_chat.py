@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,12 +36,31 @@ def in_order(rows) -> dict:
     return conversations
 
 
+def formatted_in_python(turns: list[tuple]) -> tuple[str, list[tuple]]:
+    """A conversation's text and loss spans."""
+
+    def escaped(text: str) -> str:
+        for control in chat.CONTROL_STRINGS:
+            text = re.sub(rf"({re.escape(control[0])})(\\*{re.escape(control[1:])})", r"\1\\\2", text)
+        return text
+
+    output, spans = "", []
+    for role, run in groupby(turns, lambda turn: turn[0]):
+        for place, (_, text) in enumerate(run):
+            output += "<|more|>" if place else f"<|turn|>{escaped(role)}<|text|>"
+            if role == "assistant" and text:
+                spans.append((len(output), len(output) + len(escaped(text))))
+            output += escaped(text)
+        output += "<|end|>\n"
+    return output, spans
+
+
 def expected_digests(rows) -> list[tuple]:
     digests = []
     for conv_id, turns in in_order(rows).items():
         lines, loss = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
         lines_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
-        digests.append((conv_id, len(turns), lines_digest, len(loss), loss_digest))
+        digests.append((conv_id, len(turns), lines_digest, len(loss), loss_digest, len(formatted_in_python(turns)[0])))
     return digests
 
 
@@ -51,28 +71,33 @@ def test_neighbouring_turns_of_one_role_share_a_block(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["Yes", "😀<\\/s>"]
 
 
-@pytest.mark.parametrize("segment_turns", [7, 50, 1024])
-def test_every_turn_reads_back_and_no_row_exceeds_a_segment(spark, segment_turns):
-    clashing = [f"1 AS {name}" for name in ("entry", "segment", "turns", "count")]
-    turns = frame(spark, awkward_turns(), SCHEMA).selectExpr("*", *clashing)
+@pytest.mark.parametrize("segment_turns", [1, 7, 1024, 10**9])
+def test_segments_join_to_the_unsplit_text_and_every_turn_reads_back(spark, segment_turns):
+    clashing = [f"1 AS {name}" for name in ("entry", "segment", "turns", "count", "role_before")]
+    given = awkward_turns() + [(6, turn, "assistant", "x") for turn in range(1025)]
+    turns = frame(spark, given, SCHEMA).selectExpr("*", *clashing)
     with many_partitions(spark):
         formatted = chat.format_conversations(turns, segment_turns=segment_turns)
-        rows = formatted.withColumn("turns", chat.read_turns(F.col("text"))).orderBy("segment").collect()
-    found = defaultdict(list)
+        rows = formatted.orderBy("segment").collect()
+    found = defaultdict(lambda: ("", []))
     for row in rows:
-        assert len(row.turns) <= segment_turns
+        assert 0 < row.text.count(chat.TURN) + row.text.count(chat.MORE) <= segment_turns
         masked = [row.text[start:end] for start, end in row.loss_spans]
         assert not any(control in text for text in masked for control in chat.CONTROL_STRINGS)
-        found[row.conv_id] += map(tuple, row.turns)
-    assert found == in_order(awkward_turns())
+        text, spans = found[row.conv_id]
+        found[row.conv_id] = text + row.text, spans + [(a + len(text), b + len(text)) for a, b in row.loss_spans]
+    assert found == {conv_id: formatted_in_python(own) for conv_id, own in in_order(given).items()}
+    joined = frame(spark, [(conv_id, text) for conv_id, (text, _) in found.items()], "conv_id long, text string")
+    assert dict(joined.select("conv_id", chat.read_turns(F.col("text"))).collect()) == in_order(given)
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted))
 
 
-def test_digests_cover_all_turns_and_exactly_the_assistants_text(spark, sample_dir):
+@pytest.mark.parametrize("segment_turns", [7, 1024, 10**9])
+def test_digests_cover_all_turns_and_exactly_the_assistants_text(spark, sample_dir, segment_turns):
     many = [(-1, turn, ["user", "assistant"][turn % 3 > 0], f"turn {turn}") for turn in range(2500)]
     sample = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     rows = awkward_turns() + many + [(conv_id + 10, *rest) for conv_id, *rest in sample]
-    assert_same_rows(queries.chat_digests(frame(spark, rows, SCHEMA)).drop("formatted_chars"), expected_digests(rows))
+    assert_same_rows(queries.chat_digests(frame(spark, rows, SCHEMA), segment_turns), expected_digests(rows))
 
 
 def test_no_turns_give_no_conversations(spark):
