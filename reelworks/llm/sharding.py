@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from reelworks.llm.frames import store, text_or_empty, whole_row
+from reelworks.functions.columns import row_hash
+from reelworks.llm.frames import broadcast_if_few, store, text_or_empty, whole_row
 from reelworks.operators.sequences import running_total
 from reelworks.sources.scratch import new_path, scratch_scope
 
 DEFAULT_BUCKET_BYTES = 16 * 1024**2
 
 _ROW_OVERHEAD_BYTES = 16
-_OVERFULL = 3
 
 
 def record_size() -> Column:
@@ -38,22 +38,21 @@ def shuffle_into_shards(
     two columns replace any of the same name; all others are kept. The order depends on the rows, the
     seed and ``bucket_bytes``, not on how the input is partitioned.
 
-    Null ids and texts are shuffled like any others. Rows equal in id and text share a bucket, unless
-    they would overfill it: then all rows are told apart by their place in the input.
+    A row is drawn by a hash of the seed, all its columns, and its number among the rows equal to it, so
+    repeated rows scatter like any others, and so do null ids and texts. A very long text adds its size to
+    its bucket. An empty table gives no shards.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
     path = path or new_path(docs.sparkSession, "shards")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select(whole_row(docs, without=["shard", "slot"]), draw.alias("draw"), record_size().alias("size"))
+    own = docs.drop("shard", "slot")
+    rows = own.select(whole_row(own), row_hash(own, seed).alias("hash"), record_size().alias("size"))
     with scratch_scope(docs.sparkSession):
-        draws = store(rows.drop("row"))
-        total_rows, total_bytes, largest = draws.agg(F.count("size"), F.sum("size"), F.max("size")).first()
-        bucket = F.pmod("draw", F.lit(math.ceil((total_bytes or 1) / bucket_bytes))).cast("long").alias("bucket")
-        loads = _loads(draws, bucket)
-        if not loads.where(F.col("bytes") > _OVERFULL * max(bucket_bytes, largest or 0)).isEmpty():
-            rows = store(rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
-            loads = _loads(rows, bucket)
+        rows, sizes = _number_copies(rows, bucket_bytes)
+        total_rows, total_bytes = sizes.agg(F.count("size"), F.sum("size")).first()
+        draw = F.xxhash64("hash", "copy").alias("draw")
+        bucket = F.pmod(draw, F.lit(math.ceil((total_bytes or 1) / bucket_bytes))).cast("long").alias("bucket")
+        loads = store(sizes.groupBy(bucket).agg(F.count("size").alias("rows")))
         ends = store(running_total(loads, "rows", ["bucket"], name="end").select("bucket", "end"))
 
         def shuffle_bucket(key: tuple, members: pa.Table, bounds: pa.Table) -> pa.Table:
@@ -65,14 +64,31 @@ def shuffle_into_shards(
             return pa.table({"row": members["row"].take(order), "shard": shard, "slot": slot})
 
         layout = StructType([rows.schema["row"], StructField("shard", IntegerType()), StructField("slot", LongType())])
-        scattered = rows.select("row", "draw", bucket).groupBy("bucket")
+        scattered = rows.select("row", draw, bucket).groupBy("bucket")
         shuffled = scattered.cogroup(ends.groupBy("bucket")).applyInArrow(shuffle_bucket, layout)
         ordered = shuffled.sortWithinPartitions("shard", "slot").select("row.*", "shard", "slot")
         return store(ordered, path, partition_by=["shard"])
 
 
-def _loads(draws: DataFrame, bucket: Column) -> DataFrame:
-    return store(draws.groupBy(bucket).agg(F.count("size").alias("rows"), F.sum("size").alias("bytes")))
+def _number_copies(rows: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the number of their ``copy``, from 0, and the same without reading the rows themselves.
+
+    Numbering equal rows in a window would bring them all to one task. Instead they are counted, and
+    written out again from that count by as many tasks as they fill buckets.
+    """
+    sizes, first_copy = store(rows.drop("row")), F.lit(0).cast("long")
+    repeated = store(sizes.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if repeated.isEmpty():
+        return rows.withColumn("copy", first_copy), sizes.withColumn("copy", first_copy)
+    repeated = broadcast_if_few(repeated)
+    equal = rows.join(repeated, "hash", "semi").groupBy("hash", "size", F.col("row").alias("key"))
+    counted = store(equal.agg(F.first("row").alias("row"), F.count("*").alias("count")).drop("key"))
+    per_task, last = F.ceil(bucket_bytes / F.col("size")), F.col("count") - 1
+    runs = counted.withColumn("start", F.explode(F.sequence(first_copy, last, per_task)))
+    runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash", "start")
+    copies = runs.withColumn("copy", F.explode(F.sequence("start", F.least(F.col("start") + per_task - 1, last))))
+    singles = (side.join(repeated, "hash", "anti").withColumn("copy", first_copy) for side in (rows, sizes))
+    return tuple(side.unionByName(copies.select(*side.columns)) for side in singles)
 
 
 def _cut(positions: np.ndarray, total_rows: int, shards: int) -> tuple[np.ndarray, np.ndarray]:

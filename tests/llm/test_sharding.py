@@ -1,11 +1,14 @@
 """The external shuffle: a whole, even, repeatable and well-mixed permutation."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from reelworks.llm import queries
 from reelworks.llm.sharding import shuffle_into_shards
@@ -28,9 +31,45 @@ def order_of(shuffled) -> list[int]:
     return [row.doc_id for row in shuffled.orderBy("shard", "slot").collect()]
 
 
+def spark_hash(*values) -> int:
+    """Spark's ``xxhash64`` of booleans, longs, strings and nulls."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        data = value.encode() if isinstance(value, str) else struct.pack("<i" if type(value) is bool else "<q", value)
+        state = xxhash.xxh64_intdigest(data, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def shuffled_in_python(rows: list[tuple], seed: int, bucket_bytes: int) -> list[tuple]:
+    buckets = [[] for _ in range(math.ceil(sum(len((text or "").encode()) + 16 for _, text in rows) / bucket_bytes))]
+    for (doc_id, text), copies in Counter(rows).items():
+        for copy in range(copies):
+            draw = spark_hash(spark_hash(seed, doc_id is None, doc_id, text is None, text), copy)
+            buckets[draw % len(buckets)].append((draw, (doc_id, text)))
+    for number, bucket in enumerate(buckets):
+        bucket.sort()
+        rng = np.random.default_rng([seed, number])
+        for last in range(len(bucket) - 1, 0, -1):
+            pick = last + 1
+            while pick > last:
+                pick = int(rng.integers(2**32, dtype=np.uint32)) % 2 ** last.bit_length()
+            bucket[pick], bucket[last] = bucket[last], bucket[pick]
+    return [row for bucket in buckets for _, row in bucket]
+
+
+@pytest.mark.parametrize("partitions", [2, 3])
+def test_a_third_of_equal_rows_get_the_plain_order_under_any_partitioning(spark, partitions):
+    rows = [*PLAIN, *[(None, "same")] * 1000, *PLAIN[:5], (7, None), (None, None)]
+    with many_partitions(spark):
+        shuffled = shuffle_into_shards(frame(spark, rows).repartition(partitions), 10, 3, bucket_bytes=2000)
+    found = shuffled.orderBy("shard", "slot").select("doc_id", "text")
+    assert_same_rows(found, shuffled_in_python(rows, 3, 2000), ordered=True)
+
+
 @pytest.mark.parametrize("shards", [1, 7, 40])
 def test_every_row_is_written_once_with_all_its_columns(spark, shards):
-    docs = with_clashing_columns(frame(spark, odd_documents())).selectExpr("*", "array(1) AS bucket", "'old' AS shard")
+    extra = "array(1) AS bucket", "map(1, 2) AS copy", "'old' AS shard"
+    docs = with_clashing_columns(frame(spark, odd_documents())).selectExpr("*", *extra)
     shuffled = shuffle_into_shards(docs, shards, bucket_bytes=50_000)
     assert_even_and_gapless(shuffled.collect(), shards)
     assert_same_rows(shuffled.drop("shard", "slot"), docs.drop("shard"))
