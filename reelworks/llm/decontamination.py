@@ -1,11 +1,11 @@
-"""Finding short test items inside long documents (after Zhu et al., "LSH Ensemble", 2016).
+"""Finding short test items inside long documents by size-partitioned MinHash containment search.
 
-An item's containment in a document is the share of its word shingles that the document has too. The
-longer the document, the lower the Jaccard similarity this amounts to, and the more MinHash values it
-takes to notice. So documents and items are partitioned by size, and each pair of partitions gets the
-signature length that keeps the chance of a miss below a stated rate. Signatures use one permutation:
-the hash range is cut into bins, and the least shingle of each bin is one value and one band. Whatever
-collides in a band is verified on the full sets.
+An item's containment in a document is the share of its word shingles that the document has too. A
+MinHash signature of fixed length would miss it, since the Jaccard similarity with a long document is
+tiny. So a signature here is all of a set's least hash values up to a ceiling, and grows with the set
+(Yang et al., "GB-KMV", 2019). Items are partitioned by size (Zhu et al., "LSH Ensemble", 2016), and each
+partition gets the lowest ceiling that keeps the chance of a miss below a stated rate: the larger its
+items, the less of a document is looked up. Whatever collides is verified on the full sets.
 
 Items are indexed in blocks of bounded size, each broadcast and probed in one scan; no document is shuffled.
 """
@@ -14,16 +14,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.frames import broadcast_if_few, document_key, store, text_or_empty, whole_row
 from reelworks.llm.words import (
     Sets,
-    differences,
+    Words,
     offsets_of,
     owners_of,
     plain_words,
@@ -35,9 +37,9 @@ from reelworks.llm.words import (
 from reelworks.operators.joins import without_keys
 from reelworks.operators.sequences import running_total
 
-# Partition p holds the sets with 2 ** (p - 1) to 2 ** p - 1 shingles.
-_PARTITIONS = 32
-_HASH_BITS = 64
+# A character of a script that is written without spaces, or punctuation or white space beyond ASCII.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai")
+_STANDS_APART = "([" + "".join(rf"\p{{{name}}}" for name in _UNSPACED_SCRIPTS) + r"])|[^\PP\x00-\x7f]|[^\PZ ]"
 _MATCHES = "doc_id long, text_key long, item_id long, shared_shingles long, item_shingles long"
 
 
@@ -45,29 +47,32 @@ _MATCHES = "doc_id long, text_key long, item_id long, shared_shingles long, item
 class Search:
     """What counts as a leak, and what the search may cost.
 
-    Words are compared regardless of letter case and ASCII punctuation. A document leaks an item if it
-    has ``containment`` of the item's distinct ``width``-word shingles, anywhere in its text. A leak
-    right at that share is missed with a chance of about ``miss_rate`` at most, a fuller one far less
-    often. A broadcast block holds ``block_shingles`` shingles, of 32 bytes each, plus at most one item.
+    Words are compared regardless of letter case and punctuation, and in scripts without spaces each
+    character is a word. A document leaks an item if it has ``containment`` of the item's distinct
+    ``width``-word shingles, anywhere in its text. An item with fewer words has to occur whole.
+
+    An item that occurs whole is never missed. A leak right at the threshold is missed with a chance of
+    ``miss_rate`` at most, a fuller one far less often, and with a rate of 0 the search is exact. A broadcast
+    block holds ``block_shingles`` shingles, of at most 24 bytes each, plus at most one item.
     """
 
     width: int = 5
     containment: float = 0.5
-    miss_rate: float = 1e-6
+    miss_rate: float = 0.01
     block_shingles: int = 4_000_000
 
     def __post_init__(self):
-        if self.width < 1 or not 0 < self.containment <= 1 or not 0 < self.miss_rate < 1:
+        if self.width < 1 or not 0 < self.containment <= 1 or not 0 <= self.miss_rate < 1:
             raise ValueError(f"invalid search: {self}")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """Each pair of ``doc_id`` and leaked ``item_id``, with ``shared_shingles``, ``item_shingles`` and ``containment``.
 
-    ``items`` has an ``item_id`` and a ``text``. A text without words, or null, matches nothing. An item
-    with fewer words than a shingle is no evidence inside other text, and matches only documents of
-    just those words. Ids may be null or repeat: each document row is reported, and equal item rows
-    count once. Other columns are ignored.
+    ``items`` has an ``item_id`` and a ``text``. A text without words, or null, matches nothing. Every
+    other item is searched for, so leave out any as trivial as "yes". Ids may be null or repeat: each
+    document row is reported, and equal item rows count once. Other columns are ignored. If either table
+    is empty, so is the result. A very long text needs about 60 bytes of memory per word.
     """
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return _matches(docs, items, search).drop("text_key").withColumn("containment", containment)
@@ -80,43 +85,34 @@ def drop_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
     return without_keys(rows, broadcast_if_few(leaking), leaking.columns).select("row.*")
 
 
-def signature_bits(search: Search) -> np.ndarray:
-    """For each partition of documents and of items, the binary logarithm of the number of bins.
+def searched_words(texts: pa.Array) -> Words:
+    """The words of texts as :class:`Search` compares them."""
+    return plain_words(pc.replace_substring_regex(texts, _STANDS_APART, r" \1 "))
 
-    A shared shingle makes its band collide unless a lesser shingle of either set falls into the same
-    bin. The item is missed if that befalls all shared shingles.
-    """
-    most = 2.0 ** np.arange(_PARTITIONS)
-    load = (most[:, None, None] + most[None, :, None]) / 2.0 ** np.arange(1, _HASH_BITS + 1)
-    hidden = np.minimum(load / 2, 1 + np.expm1(-load) / load + 1e-15)
-    shared = np.ceil(search.containment * most / 2)[None, :, None]
-    return np.minimum((hidden**shared > search.miss_rate).sum(axis=2) + 1, _HASH_BITS)
-
-
-class ItemIndex:
-    """A block of items: their shingle sets, and their signature values in one sorted array."""
-
-    def __init__(self, item_ids: pa.Array, sets: Sets, search: Search):
-        self._item_ids, self._sets, self._sizes = item_ids, sets, sets.sizes()
-        self._needed = np.ceil(search.containment * self._sizes - 1e-9)
-        self._partitions = _partition_of(self._sizes)
-        self._shifts = (_HASH_BITS - signature_bits(search)).astype(np.uint64)
-        self._finest = self._shifts[:, np.unique(self._partitions)].min(axis=1)
-        order = np.argsort(sets.values)
-        self._values, self._gaps = sets.values[order], differences(sets)[order]
-        self._owners = owners_of(sets.offsets)[order]
+
+class SizePartition:
+    """Items of one shingle width and similar size: their full sets, and their signatures in one sorted array."""
+
+    def __init__(self, items: pa.Table, search: Search):
+        self.width, self._item_ids = items["width"][0].as_py(), items["item_id"].combine_chunks()
+        self._sizes = items["size"].to_numpy()
+        values = items["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        self._sets = Sets(values, offsets_of(self._sizes))
+        self._needed = np.ceil(search.containment * self._sizes - 1e-9).astype(np.int64).clip(min=1)
+        self.ceiling = self._lowest_ceiling(search.miss_rate)
+        signatures = self._sets.where(values <= self.ceiling)
+        order = np.argsort(signatures.values)
+        self._values, self._owners = signatures.values[order], owners_of(signatures.offsets)[order]
 
     def search(self, docs: pa.RecordBatch, sets: Sets) -> pa.RecordBatch:
-        """The verified matches of documents whose shingles are ``sets``."""
-        # A value is the least of its bin if it differs from the one before it in the bits that name the bin.
-        gaps, owners, partitions = differences(sets), owners_of(sets.offsets), _partition_of(sets.sizes())
-        signature = np.flatnonzero(gaps >> self._finest[partitions][owners])
-        places = np.searchsorted(self._values, sets.values[signature]).clip(max=len(self._values) - 1)
-        hits = signature[self._values[places] == sets.values[signature]]
+        """The verified matches of documents whose shingles of this width are ``sets``."""
+        signatures = np.flatnonzero(sets.values <= self.ceiling)
+        values = sets.values[signatures]
+        hits = signatures[self._values.take(np.searchsorted(self._values, values), mode="clip") == values]
         found = [np.empty((3, 0), np.int64)]
-        documents, firsts = np.unique(owners[hits], return_index=True)
+        documents, firsts = np.unique(np.searchsorted(sets.offsets, hits, side="right") - 1, return_index=True)
         for doc, own in zip(documents, np.split(hits, firsts)[1:], strict=True):
-            candidates = self._colliding(sets.values[own], gaps[own], partitions[doc])
+            candidates = self._colliding(sets.values[own])
             shared = self._shared(candidates, sets.values[sets.offsets[doc] : sets.offsets[doc + 1]])
             verified = shared >= self._needed[candidates]
             found.append(np.stack([np.full_like(shared, doc), candidates, shared])[:, verified])
@@ -131,54 +127,61 @@ class ItemIndex:
             }
         )
 
-    def _colliding(self, values: np.ndarray, gaps: np.ndarray, partition: int) -> np.ndarray:
-        """The items that agree with a document in a band, at the signature length of their two partitions."""
+    def _lowest_ceiling(self, miss_rate: float) -> np.uint64:
+        """A leak is missed if all the shingles that it shares hash above the ceiling."""
+        by_chance = int((1 - miss_rate ** (1 / self._needed.min())) * 2**64)
+        for_whole_items = int(self._sets.values[self._sets.offsets[:-1]].max())
+        for_all_leaks = int(self._sets.values[self._sets.offsets[1:] - self._needed].max())
+        return np.uint64(min(max(by_chance, for_whole_items), for_all_leaks))
+
+    def _colliding(self, values: np.ndarray) -> np.ndarray:
         starts = np.searchsorted(self._values, values)
-        counts = np.searchsorted(self._values, values, side="right") - starts
-        entries = ranges(starts, counts)
-        items = self._owners[entries]
-        shifts = self._shifts[partition, self._partitions[items]]
-        return np.unique(items[np.minimum(self._gaps[entries], np.repeat(gaps, counts)) >> shifts != 0])
+        return np.unique(self._owners[ranges(starts, np.searchsorted(self._values, values, side="right") - starts)])
 
     def _shared(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         shingles = self._sets.values[ranges(self._sets.offsets[items], self._sizes[items])]
-        present = document[np.searchsorted(document, shingles).clip(max=len(document) - 1)] == shingles
+        present = document.take(np.searchsorted(document, shingles), mode="clip") == shingles
         return segment_sums(present, offsets_of(self._sizes[items]))
 
 
-def _matches(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    texts = docs.select(*document_key(), F.make_valid_utf8(text_or_empty()).alias("text"))
-    scans = (_scan(texts, index, search.width) for index in _index_blocks(items, search))
-    return reduce(DataFrame.union, scans, docs.sparkSession.createDataFrame([], _MATCHES))
-
-
-def _scan(texts: DataFrame, index: ItemIndex, width: int) -> DataFrame:
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield index.search(batch, shingle_sets(plain_words(batch["text"]), width))
-
-    # Stored block by block, so that executors need only one index at a time.
-    return store(texts.mapInArrow(probe, _MATCHES))
-
+def index_items(items: DataFrame, search: Search) -> Iterator[list[SizePartition]]:
+    """Block by block, the partitions of the items. Sizes within one differ by less than a factor of two."""
 
-def _index_blocks(items: DataFrame, search: Search) -> Iterator[ItemIndex]:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = shingle_sets(plain_words(batch["text"]), search.width)
-            yield pa.record_batch({"item_id": batch["item_id"], "size": sets.sizes(), "shingles": sets.to_arrow()})
+            words = searched_words(batch["text"])
+            widths = np.minimum(np.diff(words.offsets), search.width)
+            for width in np.unique(widths[widths > 0]):
+                sets = shingle_sets(words, width)
+                columns = {"width": widths, "size": sets.sizes(), "shingles": sets.to_arrow()}
+                yield pa.record_batch({"item_id": batch["item_id"], **columns}).filter(widths == width)
 
     texts = items.select(F.col("item_id").cast("long"), F.make_valid_utf8(text_or_empty())).toDF("item_id", "text")
-    sets = texts.distinct().mapInArrow(shingle, "item_id long, size long, shingles array<long>").where("size > 0")
-    placed = store(running_total(store(sets), "size", ["size", "item_id"], name="end"))
+    sets = texts.distinct().mapInArrow(shingle, "item_id long, width long, size long, shingles array<long>")
+    placed = store(running_total(store(sets), "size", ["width", "size", "item_id"], name="end"))
     total = placed.agg(F.max("end")).first()[0] or 0
     for block in range(math.ceil(total / search.block_shingles)):
         first = block * search.block_shingles + 1
         table = placed.where(F.col("end").between(first, first + search.block_shingles - 1)).toArrow()
         if table.num_rows:
-            values = table["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
-            block_sets = Sets(values, offsets_of(table["size"].to_numpy()))
-            yield ItemIndex(table["item_id"].combine_chunks(), block_sets, search)
+            # Only items of the full width have more than one shingle, so these sums tell the partitions apart.
+            partitions = table["width"].to_numpy() + np.frexp(table["size"].to_numpy())[1]
+            yield [SizePartition(table.filter(partitions == number), search) for number in np.unique(partitions)]
+
+
+def _matches(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    texts = docs.select(*document_key(), F.make_valid_utf8(text_or_empty()).alias("text"))
+    scans = (_scan(texts, partitions) for partitions in index_items(items, search))
+    return reduce(DataFrame.union, scans, docs.sparkSession.createDataFrame([], _MATCHES))
+
 
+def _scan(texts: DataFrame, partitions: list[SizePartition]) -> DataFrame:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = searched_words(batch["text"])
+            for width, alike in groupby(partitions, lambda partition: partition.width):
+                sets = shingle_sets(words, width)
+                yield from (partition.search(batch, sets) for partition in alike)
 
-def _partition_of(sizes: np.ndarray) -> np.ndarray:
-    return np.frexp(sizes)[1]
+    # Stored block by block, so that executors need only one block's index at a time.
+    return store(texts.mapInArrow(probe, _MATCHES))

@@ -1,31 +1,36 @@
 """Containment search, against computing the containment of every item in every document."""
 
 import random
-import re
 import string
+from functools import cache
 
 import pytest
+import regex
 
 from reelworks.llm import queries
-from reelworks.llm.decontamination import Search, drop_leaks, find_leaks, signature_bits
+from reelworks.llm.decontamination import Search, drop_leaks, find_leaks, index_items
 from tests.llm.corpus import frame, made_up_words, odd_documents, sample_rows, shingles_of, with_clashing_columns
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
 
 
+def searched_words(text: str | None) -> list[str]:
+    unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+    word = rf"[{unspaced}]|[^{unspaced}\p{{P}}\p{{Z}}\x09-\x0D{regex.escape(string.punctuation)}]+"
+    return regex.findall(word, (text or "").lower().replace("ß", "ss"))
+
+
 def brute_force(docs, items, search: Search = Search()) -> list[tuple]:
-    def shingles(text: str | None) -> frozenset:
-        folded = (text or "").lower().replace("ß", "ss")
-        words = re.findall(rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+", folded)
-        return shingles_of(words, search.width)
-
-    item_sets = [(item_id, shingles(text)) for item_id, text in set(items)]
-    overlaps = [
-        (doc_id, item_id, len(own & item), len(item))
-        for doc_id, own in [(doc_id, shingles(text)) for doc_id, text in docs]
-        for item_id, item in item_sets
-    ]
+    @cache
+    def shingles(text: str | None, width: int) -> frozenset:
+        return shingles_of(searched_words(text), width)
+
+    overlaps = []
+    for item_id, item_text in set(items):
+        width = min(len(searched_words(item_text)), search.width)
+        item = shingles(item_text, width)
+        overlaps += [(doc_id, item_id, len(shingles(text, width) & item), len(item)) for doc_id, text in docs]
     return [(*row, row[2] / row[3]) for row in overlaps if row[3] and row[2] >= search.containment * row[3]]
 
 
@@ -42,24 +47,40 @@ def planted():
     return docs, [(item_id, " ".join(words)) for item_id, words in enumerate(items)]
 
 
-@pytest.mark.parametrize("search", [Search(), Search(3, 0.8, block_shingles=1000)], ids=["default", "in_blocks"])
-def test_every_leak_at_or_above_the_threshold_is_found(spark, search):
+@pytest.mark.parametrize("search", [Search(miss_rate=0), Search(3, 0.8, 0, 1000)], ids=["whole", "in_blocks"])
+def test_the_exact_search_finds_every_leak_at_or_above_the_threshold(spark, search):
     docs, items = planted()
     expected = brute_force(docs, items, search)
     assert 100 < len(expected) < len(docs)
     assert_same_rows(find_leaks(frame(spark, docs), frame(spark, items, ITEMS), search), expected)
 
 
-def test_short_signatures_miss_no_more_than_promised_and_invent_nothing(spark):
+@pytest.mark.parametrize("search", [Search(), Search(miss_rate=0.1), Search(miss_rate=0.99)])
+def test_short_signatures_miss_no_whole_item_and_no_more_than_promised(spark, search):
     docs, items = planted()
-    found = set(find_leaks(frame(spark, docs), frame(spark, items, ITEMS), Search(miss_rate=0.1)).collect())
+    found = set(find_leaks(frame(spark, docs), frame(spark, items, ITEMS), search).collect())
     expected = set(brute_force(docs, items))
-    assert found <= expected and len(found) >= 0.9 * len(expected)
-
-
-def test_signatures_grow_with_the_document_and_shrink_with_the_item():
-    bits = signature_bits(Search())
-    assert bits[8, 5] < bits[12, 5] < bits[16, 5] and bits[16, 2] > bits[16, 5] > bits[16, 8]
+    assert {leak for leak in expected if leak[-1] == 1} <= found <= expected
+    assert len(found) >= (1 - search.miss_rate) * len(expected)
+
+
+def test_larger_items_need_less_of_a_document(spark):
+    rng = random.Random(1)
+    items = [(n, " ".join(made_up_words(rng, size))) for size in (14, 40, 300) for n in range(200)]
+    [partitions] = index_items(frame(spark, items, ITEMS), Search())
+    assert [partition.ceiling / 2**64 for partition in partitions] == pytest.approx([0.6, 0.23, 0.03], abs=0.01)
+
+
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
+    # Made-up questions.
+    texts = ["capital of Burkina Faso", "布基纳法索的首都是哪座城市？", "Ouagadougou", "首都はどこ", "เมืองหลวงคืออะไร"]
+    rng, items = random.Random(2), list(enumerate(texts))
+    prose, unspaced = " ".join(made_up_words(rng, 5000)), "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(5000))
+    docs = [(n, f"{prose} {unspaced}{text}{unspaced} {prose}") for n, text in items]
+    docs += [(8, f"{prose} capital of Mali, Burkina Faso {unspaced}首都"), (9, f"{unspaced}布基纳法索的首都，是哪座 城市")]
+    expected = brute_force(docs, items)
+    assert {row[:2] for row in expected} == {(n, n) for n, _ in items} | {(9, 1)}
+    assert_same_rows(find_leaks(frame(spark, docs), frame(spark, items, ITEMS)), expected)
 
 
 def test_odd_rows_and_disguised_leaks(spark):
