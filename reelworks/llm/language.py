@@ -7,8 +7,13 @@ how reliable that classifier proved for the language in question.
 
 The classifiers are linear in the counts of the byte 1- to 4-grams of a whole text's words. Their
 weights are combinations, found by logistic regression, of the languages' n-gram log frequencies.
+
+Classifiers can only say which learned language is nearest, and are just as sure about Russian if they
+know only English and Spanish. So a score is also lowered as far as the text's 4-grams are less familiar
+to the chosen language than those of its own texts were.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.frames import store, text_or_empty, whole_row
-from reelworks.llm.words import Words, bytes_of, owners_of, plain_words, segment_sums, text_slices
+from reelworks.llm.matrices import as_lists, as_matrix, sum_over_batches
+from reelworks.llm.words import bytes_of, owners_of, plain_words, segment_sums, text_slices
 from reelworks.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 DEFAULT_SAMPLE_PER_LANGUAGE = 5000
 DEFAULT_MIN_SCORE = 0.6
-# A model takes half a megabyte per language, which bounds what is collected and broadcast.
+# A model takes under a megabyte per language, which bounds what is collected and broadcast.
 MAX_LANGUAGES = 256
 
 _LONGEST_GRAM = 4
@@ -36,20 +42,43 @@ _HASH_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], n
 _POOLED_SHARE = 0.02
 _MOST_LANGUAGES_FOR_ALL_SPLITS = 6
 _RIDGE = 1.0
-_NEWTON_STEPS = 25
+_NEWTON_STEPS, _NEWTON_TOLERANCE = 25, 1e-3
+# Bits are fitted together as long as their second derivatives have no more cells than this.
+_CURVATURE_CELLS = 2**20
+# An n-gram is familiar if it was seen twice, unless it is among the rarest that make up this share of all uses.
+_RARE_SHARE = 0.01
+# Every text is credited with this many usual n-grams, so that one odd word does not make a short text foreign.
+_CREDITED_GRAMS = 8
+# A text with this much of the usual share of familiar n-grams keeps its whole score. One that mixes two
+# learned languages has about half, and is not meant to pass for foreign.
+_FULLY_FAMILIAR = 0.6
 _PREDICTION = ("lang_pred", "score", "ambiguous")
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``code`` and ``reliability`` are languages by bits; ``weights`` turn :func:`_evidence` into the bits' margins."""
+    """``code`` and ``reliability`` are languages by bits; ``weights`` turn a text's evidence into the bits' margins.
+
+    ``profiles`` and ``familiar`` are languages by n-grams. ``usual`` is the share of familiar 4-grams in
+    each language's own texts.
+    """
 
     languages: tuple[str, ...]
     profiles: np.ndarray
+    familiar: np.ndarray
+    usual: np.ndarray
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
 
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each text's language, and its score."""
+        grams = _Grams(texts)
+        nearest, belief = self.decode(grams.evidence(self.profiles) @ self.weights)
+        familiar, counted = grams.familiarity(self.familiar, nearest)
+        of_usual = (familiar + _CREDITED_GRAMS) / (counted * self.usual[nearest] + _CREDITED_GRAMS)
+        return nearest, belief * np.minimum(of_usual / _FULLY_FAMILIAR, 1)
+
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of bit margins, the nearest codeword and its share of the belief in all codewords."""
         has_bit = self.code > 0
@@ -74,16 +103,18 @@ def fit_identifier(labelled: DataFrame, sample_per_language: int = DEFAULT_SAMPL
     """Learn from the ``text`` and ``lang`` of rows that have both a language and a letter.
 
     About ``sample_per_language`` whole texts of each language are drawn, by a hash of ``doc_id`` and
-    text. Repeated rows count once. More than ``MAX_LANGUAGES`` languages are an error.
+    text. Repeated rows count once. An empty table, or one without a ``lang`` column, teaches no language.
+    More than ``MAX_LANGUAGES`` languages are an error. Only sums over the sample reach Spark's driver.
     """
+    if "lang" not in map(str.lower, labelled.columns):
+        labelled = labelled.withColumn("lang", F.lit(None).cast("string"))
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     sizes = dict(sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     languages, code = tuple(sizes), codewords(len(sizes))
-    if len(languages) < 2:
-        profiles = np.zeros((len(languages), _FEATURES + 1), np.float32)
-        return LanguageIdentifier(languages, profiles, code, np.zeros((len(languages) + 1, 0)), code)
+    if not languages:
+        return LanguageIdentifier(languages, *np.empty((6, 0)))
 
     label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
     share = F.get(F.lit([sample_per_language / size for size in sizes.values()]), label.cast("int"))
@@ -91,12 +122,14 @@ def fit_identifier(labelled: DataFrame, sample_per_language: int = DEFAULT_SAMPL
     drawn = draws.toDF("label", "text", "draw", "share").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
     with scratch_scope(labelled.sparkSession):
         sample = store(drawn.dropDuplicates(["draw", "label"]))
-        profiles = _profiles(sample, len(languages))
-        labels, evidence = _sample_evidence(sample, profiles)
-    weights = np.stack([_logistic_regression(evidence, bits[labels]) for bits in code.T], axis=1)
-    right = (evidence @ weights) * code[labels] > 0
-    accuracy = np.stack([(right[labels == i].sum(axis=0) + 1) / ((labels == i).sum() + 2) for i in range(len(code))])
-    return LanguageIdentifier(languages, profiles, code, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
+        counts = _gram_counts(sample, len(languages))
+        profiles, familiar = _profiles(counts), _familiar(counts)
+        measured = store(_measure(sample, profiles, familiar))
+        weights = _logistic_regressions(measured, code)
+        shares = dict(measured.groupBy("label").agg(F.try_divide(F.sum("familiar"), F.sum("counted"))).collect())
+        usual = np.array([shares.get(number) or 0.0 for number in range(len(languages))])
+        reliability = _reliability(measured, code, weights)
+    return LanguageIdentifier(languages, profiles, familiar, usual, code, weights, reliability)
 
 
 def identify_languages(
@@ -107,13 +140,14 @@ def identify_languages(
     Only the text decides, and all of it; nothing is shuffled. A prediction is ambiguous if its score is
     under ``min_score``, and of equally near codewords the first language by name is given. A text that
     is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
+    A text unlike all learned languages still gets the nearest of them, with a low score. Every row is
+    returned, and a very long text needs about fifty times the bytes of its distinct words in memory.
     """
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        names, profiles, weights = pa.array(identifier.languages), identifier.profiles, identifier.weights
-        slices = text_slices([pa.record_batch({"text": texts})])
-        decoded = [identifier.decode(_evidence(plain_words(part["text"]), profiles) @ weights) for part in slices]
+        names = pa.array(identifier.languages)
+        decoded = [identifier.predict(part["text"]) for part in text_slices([pa.record_batch({"text": texts})])]
         nearest, scores = map(np.concatenate, zip(*decoded, strict=True))
         return pa.StructArray.from_arrays([names.take(nearest), pa.array(scores)], ["lang_pred", "score"])
 
@@ -143,67 +177,117 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams, one row per length, at each byte of the distinct words with a space at both ends."""
-    data, offsets = bytes_of(pc.binary_join_element_wise(b" ", words.distinct, b" ", b""))
-    remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    packed = np.zeros(len(data), np.uint32)
-    grams = np.empty((_LONGEST_GRAM, len(data)), np.intp)
-    for step, multiplier in enumerate(_HASH_MULTIPLIERS):
-        packed = packed << 8 | np.roll(data, -step)
-        grams[step] = np.where(remaining > step, packed * multiplier >> 32 - _FEATURE_BITS, _NO_GRAM)
-    return grams, offsets
+class _Grams:
+    """The hashed n-grams, one row per length, at each byte of some texts' distinct words with a space at both ends."""
 
+    def __init__(self, texts: pa.Array):
+        self.words = plain_words(texts)
+        data, self.offsets = bytes_of(pc.binary_join_element_wise(b" ", self.words.distinct, b" ", b""))
+        remaining = np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(data))
+        packed = np.zeros(len(data), np.uint32)
+        self.cells = np.empty((_LONGEST_GRAM, len(data)), np.intp)
+        for step, multiplier in enumerate(_HASH_MULTIPLIERS):
+            packed = packed << 8 | np.roll(data, -step)
+            self.cells[step] = np.where(remaining > step, packed * multiplier >> 32 - _FEATURE_BITS, _NO_GRAM)
 
-def _evidence(words: Words, profiles: np.ndarray) -> np.ndarray:
-    """Each text's log likelihood under each profile, and its length, all over the root of that length.
+    def evidence(self, profiles: np.ndarray) -> np.ndarray:
+        """Each text's log likelihood under each profile, and its length, all over the root of that length.
 
-    The scaling leaves a classifier's sign alone and lets its confidence grow as the noise shrinks.
-    """
-    grams, offsets = _grams(words)
-    lengths = words.totals(np.diff(offsets))
-    likelihoods = [words.totals(segment_sums(profile.take(grams).sum(axis=0), offsets)) for profile in profiles]
-    return np.stack([*likelihoods, lengths], axis=1) / np.sqrt(np.maximum(lengths, 1))[:, None]
+        The scaling leaves a classifier's sign alone and lets its confidence grow as the noise shrinks.
+        """
+        by_word = (segment_sums(profile.take(self.cells).sum(axis=0), self.offsets) for profile in profiles)
+        lengths = self.words.totals(np.diff(self.offsets))
+        return np.stack([*map(self.words.totals, by_word), lengths], axis=1) / np.sqrt(np.maximum(lengths, 1))[:, None]
 
+    def familiarity(self, familiar: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, how many 4-grams of its words with a letter are familiar to its language, and of how many."""
+        has_letter = pc.match_substring_regex(self.words.distinct.view(pa.string()), r"\pL")
+        has_letter, found = has_letter.to_numpy(zero_copy_only=False), np.zeros(len(languages), np.int64)
 
-def _profiles(sample: DataFrame, languages: int) -> np.ndarray:
-    """Each language's log frequency of each n-gram, smoothed towards the other languages and centred on them."""
+        def count(flags: np.ndarray) -> np.ndarray:
+            return self.words.totals(segment_sums(flags, self.offsets) * has_letter)
+
+        for language in np.unique(languages):
+            found += count(familiar[language].take(self.cells[-1])) * (languages == language)
+        return found, count(self.cells[-1] != _NO_GRAM)
+
+
+def _gram_counts(sample: DataFrame, languages: int) -> np.ndarray:
+    """How often each language's texts have each n-gram."""
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = plain_words(batch["text"])
-            grams, offsets = _grams(words)
+            grams = _Grams(batch["text"])
+            words, owners = grams.words, owners_of(grams.offsets)
             labels = batch["label"].to_numpy()[owners_of(words.offsets)]
             for label in np.unique(labels):
-                uses = np.bincount(words.codes[labels == label], minlength=len(words.distinct))[owners_of(offsets)]
-                counts = np.bincount(grams.ravel(), np.tile(uses, _LONGEST_GRAM), _FEATURES + 1)[:_FEATURES]
+                uses = np.bincount(words.codes[labels == label], minlength=len(words.distinct))[owners]
+                counts = np.bincount(grams.cells.ravel(), np.tile(uses, _LONGEST_GRAM), _FEATURES + 1)[:_FEATURES]
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"cell": label * _FEATURES + seen, "uses": counts[seen]})
 
     cells = sample.mapInArrow(count_grams, "cell long, uses double").groupBy("cell").agg(F.sum("uses")).toArrow()
-    counts = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), languages * _FEATURES).reshape(languages, -1)
+    return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), languages * _FEATURES).reshape(languages, -1)
+
+
+def _profiles(counts: np.ndarray) -> np.ndarray:
+    """Each language's log frequency of each n-gram, smoothed towards the other languages and centred on them."""
     frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    logs = np.log(frequencies + _POOLED_SHARE * frequencies.mean(axis=0) + 0.5 / max(counts.sum() / languages, 1))
+    logs = np.log(frequencies + _POOLED_SHARE * frequencies.mean(axis=0) + 0.5 / max(counts.sum() / len(counts), 1))
     return np.pad(logs - logs.mean(axis=0), ((0, 0), (0, 1))).astype(np.float32)
 
 
-def _sample_evidence(sample: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _familiar(counts: np.ndarray) -> np.ndarray:
+    """Leaving out the long tail keeps most cells of the hash table free for what is foreign."""
+    ascending = np.sort(counts, axis=1)
+    rare = (ascending.cumsum(axis=1) < _RARE_SHARE * counts.sum(axis=1, keepdims=True)).sum(axis=1, keepdims=True)
+    return np.pad(counts >= np.maximum(np.take_along_axis(ascending, rare, axis=1), 2), ((0, 0), (0, 1)))
+
+
+def _measure(sample: DataFrame, profiles: np.ndarray, familiar: np.ndarray) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            evidence = _evidence(plain_words(batch["text"]), profiles)
-            rows = pa.ListArray.from_arrays(np.arange(len(evidence) + 1) * evidence.shape[1], evidence.ravel())
-            yield batch.select(["label", "draw"]).append_column("evidence", rows)
-
-    table = sample.mapInArrow(measure, "label long, draw long, evidence array<double>").toArrow()
-    table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
-    return table["label"].to_numpy(), pc.list_flatten(table["evidence"]).to_numpy().reshape(-1, len(profiles) + 1)
-
-
-def _logistic_regression(evidence: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Ridge-penalised weights by Newton's method."""
-    weights = np.zeros(evidence.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        wrong = np.exp(-np.logaddexp(0, bits * (evidence @ weights)))
-        curvature = (evidence.T * (wrong * (1 - wrong))) @ evidence + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, evidence.T @ (bits * wrong) - _RIDGE * weights)
+            grams, labels = _Grams(batch["text"]), batch["label"].to_numpy()
+            columns = [labels, as_lists(grams.evidence(profiles)), *grams.familiarity(familiar, labels)]
+            yield pa.record_batch(columns, ["label", "evidence", "familiar", "counted"])
+
+    measured = sample.mapInArrow(measure, "label long, evidence array<double>, familiar long, counted long")
+    return measured.hint("rebalance")
+
+
+def _logistic_regressions(measured: DataFrame, code: np.ndarray) -> np.ndarray:
+    """One column of ridge-penalised weights per bit, by Newton's method on derivatives that Spark adds up."""
+    width, bits = len(code) + 1, code.shape[1]
+    if (groups := math.ceil(bits * width**2 / _CURVATURE_CELLS)) > 1:
+        return np.hstack([_logistic_regressions(measured, some) for some in np.array_split(code, groups, axis=1)])
+    weights = np.zeros((width, bits))
+
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
+        """For each bit, the curvature with the gradient as a last column."""
+        evidence, signs = as_matrix(batch["evidence"], width), code[batch["label"].to_numpy()]
+        wrong = np.exp(-np.logaddexp(0, signs * (evidence @ weights)))
+        curvatures = np.stack([(evidence.T * spread) @ evidence for spread in (wrong * (1 - wrong)).T])
+        return np.dstack([curvatures, (signs * wrong).T @ evidence])
+
+    for _ in range(_NEWTON_STEPS if bits else 0):
+        sums = sum_over_batches(measured, derivatives, (bits, width, width + 1))
+        gradients = sums[..., -1:] - _RIDGE * weights.T[..., None]
+        steps = np.linalg.solve(sums[..., :-1] + _RIDGE * np.eye(width), gradients)
+        weights += steps[..., 0].T
+        if (steps * gradients).sum(axis=1).max() < _NEWTON_TOLERANCE:
+            break
     return weights
+
+
+def _reliability(measured: DataFrame, code: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each bit's smoothed accuracy on each language's texts, as a share of all bits' accuracies."""
+
+    def wrong_and_right(batch: pa.RecordBatch) -> np.ndarray:
+        labels, tally = batch["label"].to_numpy(), np.zeros((2, *code.shape))
+        is_right = (as_matrix(batch["evidence"], len(weights)) @ weights) * code[labels] > 0
+        np.add.at(tally, (is_right.astype(int), labels[:, None], np.arange(code.shape[1])), 1)
+        return tally
+
+    wrong, right = sum_over_batches(measured, wrong_and_right, (2, *code.shape))
+    accuracy = (right + 1) / (wrong + right + 2)
+    return accuracy / accuracy.sum(axis=1, keepdims=True)

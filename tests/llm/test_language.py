@@ -1,5 +1,6 @@
 """Language identification, by held-out accuracy and on made-up languages."""
 
+import math
 import random
 import zlib
 from itertools import combinations
@@ -27,6 +28,28 @@ def made_up_corpus(languages: int, seed: int = 0) -> list[tuple]:
     return [(i, made_up_text(rng, lang, rng.randint(5, 60)), f"l{lang}") for i, lang in enumerate(langs)]
 
 
+def predicted_in_python(identifier, text: str) -> tuple[str, float]:
+    """The language and score of a lower-case text without punctuation, n-gram by n-gram and bit by bit."""
+
+    def cells(word: str, size: int) -> list[int]:
+        padded, multiplier = f" {word} ".encode(), int(language._HASH_MULTIPLIERS[size - 1])
+        grams = (int.from_bytes(padded[start : start + size], "big") for start in range(len(padded) - size + 1))
+        return [gram * multiplier % 2**32 >> 15 for gram in grams]
+
+    grams = [cell for word in text.split() for size in (1, 2, 3, 4) for cell in cells(word, size)]
+    length = sum(len(word.encode()) + 2 for word in text.split())
+    evidence = [*(sum(float(profile[cell]) for cell in grams) for profile in identifier.profiles), length]
+    margins = [np.dot(evidence, weights) / math.sqrt(length) for weights in identifier.weights.T]
+    losses = [
+        sum(trust * math.log1p(math.exp(-bit * margin)) for trust, bit, margin in zip(*own, margins, strict=True))
+        for own in zip(identifier.reliability, identifier.code, strict=True)
+    ]
+    best, longest = np.argmin(losses), [cell for word in text.split() if not word.isdigit() for cell in cells(word, 4)]
+    of_usual = (sum(identifier.familiar[best][longest]) + 8) / (identifier.usual[best] * len(longest) + 8)
+    belief = 1 / sum(math.exp(2 * (losses[best] - loss)) for loss in losses)
+    return identifier.languages[best], belief * min(of_usual / 0.6, 1)
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     unusable = [(None, None, "l0"), (1, "?", "none"), (2, "x", None)]
@@ -53,6 +76,35 @@ def test_many_languages_are_learned_from_a_bounded_sample(spark):
     assert np.mean([row.lang == row.lang_pred for row in rows]) >= 0.98
 
 
+def test_features_and_decoding_equal_plain_python(spark, identifier):
+    rng = random.Random(4)
+    texts = [f"{made_up_text(rng, n % 5, n % 7 + 1)} {made_up_text(rng, n % 3, n % 4)} 2025" for n in range(60)]
+    texts += ["e", "é語 abcd", "слово " * 9]
+    found = identify_languages(frame(spark, list(enumerate(texts))), identifier).select("doc_id", "lang_pred", "score")
+    expected = [(n, *predicted_in_python(identifier, text)) for n, text in enumerate(texts)]
+    assert_same_rows(found, expected, tolerance=1e-4)
+
+
+def test_the_regressions_reach_the_optimum_also_when_fitted_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(language, "_CURVATURE_CELLS", 32)
+    labels = np.arange(300) % 3
+    evidence = np.random.default_rng(0).normal(size=(300, 4)) + np.identity(4)[labels]
+    measured = frame(spark, list(zip(labels.tolist(), evidence.tolist())), "label long, evidence array<double>")
+    weights, signs = language._logistic_regressions(measured, codewords(3)), codewords(3)[labels]
+    assert evidence.T @ (signs / (1 + np.exp(signs * (evidence @ weights)))) == pytest.approx(weights, abs=1e-3)
+
+
+def test_text_unlike_every_learned_language_is_ambiguous_and_dropped(spark, sample_dir):
+    rng = random.Random(5)
+    # Made-up sentences in Russian and Arabic, and random letters.
+    foreign = ["Сегодня в городе идёт дождь, и никто не выходит из дома. " * 40, "السماء صافية اليوم في المدينة. " * 60]
+    foreign += [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(400))]
+    learned, docs = fit_identifier(queries.read(spark, sample_dir)), frame(spark, list(enumerate(foreign)))
+    for row in identify_languages(docs, learned).collect():
+        assert row.ambiguous and row.lang_pred in learned.languages and 0 < row.score < 0.3
+    assert drop_unidentified(docs, learned).isEmpty()
+
+
 def test_the_whole_text_decides(spark, identifier):
     rng = random.Random(2)
     text = made_up_text(rng, 0, 2000) + " " + made_up_text(rng, 3, 20_000)
@@ -88,6 +140,7 @@ def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
     docs = frame(spark, [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (None, "x", None)], LABELLED)
     kept = drop_unidentified(docs, fit_identifier(docs))
     assert_same_rows(kept, [(1, "some words", None), (None, "x", None)])
+    assert_same_rows(drop_unidentified(docs.drop("lang"), fit_identifier(docs.drop("lang"))), kept.drop("lang"))
 
 
 def test_too_many_languages_are_an_error(spark, monkeypatch):
