@@ -32,9 +32,12 @@ _LEAST_VARIANCE = 1e-9
 
 @dataclass(frozen=True)
 class Shrinkage:
-    """The weights, from 0 to 1, that a class's covariance gives up to the ``pooled`` one and to a ``sphere``."""
+    """The weights, from 0 to 1, that a class's covariance gives up to the ``pooled`` one and to a ``sphere``.
 
-    pooled: float = 0.05
+    With little pooling the good class is so tight that short good texts, whose shares are noisy, fall out of it.
+    """
+
+    pooled: float = 0.8
     sphere: float = 0.05
 
     def __post_init__(self):

@@ -47,7 +47,7 @@ def scores_by_inverting(docs: list[tuple], labels: list[tuple]) -> list[float]:
     covariances = [np.cov(points[own].T, bias=True) for own in members]
     pooled, logs = np.average(covariances, axis=0, weights=np.sum(members, axis=1)), []
     for own, covariance in zip(members, covariances, strict=True):
-        blended, offsets = 0.95 * covariance + 0.05 * pooled, points - points[own].mean(axis=0)
+        blended, offsets = 0.2 * covariance + 0.8 * pooled, points - points[own].mean(axis=0)
         shrunk = 0.95 * blended + 0.05 * max(blended.diagonal().mean(), 1 / len(labelled)) * np.identity(len(pooled))
         distances = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(shrunk), offsets)
         logs.append(math.log(sum(own) + 1) - (np.linalg.slogdet(shrunk)[1] + distances) / 2)
