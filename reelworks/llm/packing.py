@@ -29,7 +29,8 @@ def pack_documents(
     ``doc_id``, the ``start`` within that document, and the document's ``doc_tokens``.
 
     A null or empty text gives one sequence holding ``end_id``, and bytes that are not UTF-8 count as
-    U+FFFD. Every row is packed, whether its id is null or repeats. Other columns are ignored.
+    U+FFFD. Every row is packed, whether its id is null or repeats. Other columns are ignored. A very long
+    text is tokenized whole, within one task, and an empty table gives no sequences.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")

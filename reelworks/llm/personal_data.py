@@ -87,7 +87,8 @@ def find_personal_data(
     identifiers by ``kind`` and ``value``, also of kinds that have no rule.
 
     A null or empty text has no spans. Every row is returned, whether its id is null or repeats, and
-    copies of a text add no evidence for a pattern.
+    copies of a text add no evidence for a pattern. A very long text is searched whole and its spans
+    have to fit one row. An empty table gives an empty one.
     """
     path = new_path(docs.sparkSession, "spans")
     with scratch_scope(docs.sparkSession):

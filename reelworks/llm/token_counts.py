@@ -101,7 +101,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     Words end at white space, and each punctuation mark is a word. A word of any length that the
     vocabulary cannot cover is one unknown token. A null or empty text has zero of each, and every
-    row is counted, whether its id is null or repeats. Other columns are ignored.
+    row is counted, whether its id is null or repeats. Other columns are ignored. A very long text is
+    counted whole, within one task, and an empty table gives no rows.
     """
     automaton = PieceCounter(vocabulary)
 
