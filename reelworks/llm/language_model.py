@@ -9,6 +9,7 @@ and predicted from the rest. These predictions, for every training token, are ta
 and expectation-maximisation runs on the tally, whose size does not depend on the corpus.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.llm.count_routing import pack_counts, unpack_counts
 from reelworks.llm.frames import store
-from reelworks.llm.ngram_counts import Block, CorpusSize, NgramCounts
+from reelworks.llm.ngram_counts import DOCUMENTS, Block, CorpusSize, Documents, NgramCounts
 from reelworks.llm.words import segment_sums
 from reelworks.sources.scratch import new_path, scratch_scope
 
@@ -29,6 +31,7 @@ _BUCKETS = 16
 _LEVELS, _LEVEL_OF_ONE = 64, 20
 _GRID = (_BUCKETS,) * (ORDER - 1) + (_LEVELS,) * (ORDER - 1)
 _EM_STEPS, _EM_TOLERANCE = 500, 1e-7
+_COUNTED = f"{DOCUMENTS}, small binary, large binary, cell array<long>, tokens array<long>"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -50,16 +53,21 @@ def score_documents(docs: DataFrame, trains: Column) -> Scored:
     Each row gets its ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` (log10 probability by overall frequencies alone), ``score`` (by the model) and
     ``perplexity``. A null or empty text is just the end mark. Every row is counted and scored, whether
-    its id is null or repeats; without training rows all scores are 0. Other columns are ignored.
+    its id is null or repeats; without training rows all scores are 0. Other columns are ignored, and an
+    empty table gives no rows. A very long text is one block, which needs about 150 bytes of memory per word.
     """
     path = new_path(docs.sparkSession, "scores")
     with scratch_scope(docs.sparkSession):
-        counts = NgramCounts(docs, trains, ORDER)
-        size = counts.size
-        tallies = counts.map_blocks(lambda *block: _tally_deleted(*block, size), "cell long, tokens long")
-        tally = store(tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens"))).toArrow().sort_by("cell")
+        counted, size = _count(docs, trains)
+        tallies = counted.select(F.inline(F.arrays_zip("cell", "tokens")))
+        tally = tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
         weights = fit_weights(tally["cell"].to_numpy(), tally["tokens"].to_numpy())
-        scores = store(counts.map_blocks(lambda block, _, seen: _score(block, seen, size, weights), _SCORES), path)
+
+        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
+                yield _score(Documents(row), np.split(unpack_counts(row)[0], ORDER), size, weights)
+
+        scores = store(counted.drop("cell", "tokens").mapInArrow(score_blocks, _SCORES), path)
     return Scored(scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))), weights, size)
 
 
@@ -86,7 +94,22 @@ def fit_weights(cells: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return weights.reshape(*shape, ORDER)
 
 
-def _estimates(block: Block, seen: list[np.ndarray], size: CorpusSize) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _count(docs: DataFrame, trains: Column) -> tuple[DataFrame, CorpusSize]:
+    """For each block, the counts at its tokens and its held-out tally: all that learning and scoring need."""
+    path = new_path(docs.sparkSession, "counted")
+    with scratch_scope(docs.sparkSession):
+        counts = NgramCounts(docs, trains, ORDER)
+        size = counts.size
+
+        def summarise(block: Block, grams: list[np.ndarray], seen: list[np.ndarray]) -> pa.Table:
+            packed = pack_counts(np.concatenate(seen), np.array([0, ORDER * block.offsets[-1]]))
+            tally = _tally_deleted(block, grams, seen, size)
+            return pa.table({**block.columns, **packed, "cell": [np.flatnonzero(tally)], "tokens": [tally[tally > 0]]})
+
+        return store(counts.map_blocks(summarise, _COUNTED), path), size
+
+
+def _estimates(block: Documents, seen: list[np.ndarray], size: CorpusSize) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """At each token, the relative frequency of each order and the bucket of each context.
 
     A context occurs as often as the shorter n-gram that ends one token earlier, and the start of a
@@ -98,7 +121,7 @@ def _estimates(block: Block, seen: list[np.ndarray], size: CorpusSize) -> tuple[
     return [overall, *conditional], [np.minimum((np.frexp(context)[1] + 1) // 2, _BUCKETS - 1) for context in contexts]
 
 
-def _tally_deleted(block: Block, grams: list[np.ndarray], seen: list[np.ndarray], size: CorpusSize) -> pa.Table:
+def _tally_deleted(block: Block, grams: list[np.ndarray], seen: list[np.ndarray], size: CorpusSize) -> np.ndarray:
     """Where on the grid the block's training tokens fall when each document is predicted from all others."""
     trains = block.trains[block.owners]
     elsewhere = [counts - _own_counts(block, gram) * trains for gram, counts in zip(grams, seen, strict=True)]
@@ -106,8 +129,7 @@ def _tally_deleted(block: Block, grams: list[np.ndarray], seen: list[np.ndarray]
     rest = CorpusSize(size.documents - 1, size.tokens - own_tokens, size.vocabulary)
     (overall, *conditional), buckets = _estimates(block, elsewhere, rest)
     cells = np.ravel_multi_index([*buckets, *(_level(estimate / overall) for estimate in conditional)], _GRID)
-    tokens = np.bincount(cells[trains])
-    return pa.table({"cell": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
+    return np.bincount(cells[trains])
 
 
 def _own_counts(block: Block, grams: np.ndarray) -> np.ndarray:
@@ -121,10 +143,10 @@ def _level(ratios: np.ndarray) -> np.ndarray:
     return np.where(ratios > 0, (nearest_power + _LEVEL_OF_ONE).clip(1, _LEVELS - 1), 0)
 
 
-def _score(block: Block, seen: list[np.ndarray], size: CorpusSize, weights: np.ndarray) -> pa.Table:
+def _score(block: Documents, seen: list[np.ndarray], size: CorpusSize, weights: np.ndarray) -> pa.RecordBatch:
     estimates, buckets = _estimates(block, seen, size)
     mixture = sum(weights[..., order][tuple(buckets)] * estimate for order, estimate in enumerate(estimates))
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": block.doc_ids,
             "held_out": ~block.trains,

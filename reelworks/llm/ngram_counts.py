@@ -1,49 +1,46 @@
 """Exact corpus-wide n-gram counts at every token, without a row or a join per token.
 
-The corpus is stored as blocks of a few megabytes of text. Each block sends its distinct n-grams, with
-its own counts, to the shards that own their hash ranges. A shard adds up what it gets and answers each
-block with the totals in the order asked, so answers need no keys. However frequent an n-gram is, it
-costs one entry per block, and no table of n-grams ever has to fit one machine. N-grams are told apart
-by 64-bit hashes.
+The corpus is stored as blocks of a few megabytes of text. Each block asks for the totals of its distinct
+n-grams and contributes its own counts; see :mod:`reelworks.llm.count_routing`. However frequent an n-gram
+is, it costs one entry per block, and no table of n-grams ever has to fit one machine. N-grams are told
+apart by 64-bit hashes.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.llm.count_routing import Route, read_totals, total_counts
 from reelworks.llm.frames import store
-from reelworks.llm.words import bytes_of, cut_up, lowered_words, offsets_of, owners_of, scramble, text_slices
+from reelworks.llm.words import lowered_words, offsets_of, owners_of, scramble, text_slices
 
 # The most entries that a shard can expect; it needs about 50 bytes of memory for each.
 SHARD_ENTRIES = 1_500_000
 
-# Nearly all counts are below this, and travel as one byte.
-_LARGE = 255
-
 # No word holds white space, so neither mark can be a word.
 _START, _END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"\t", b"\n"))
-_BLOCKS = "doc_ids array<long>, trains array<boolean>, lengths array<long>, vocabulary binary, codes binary"
-_REQUESTS = "block long, shard long, keys binary, small binary, large binary"
-_ANSWERS = "block long, shard long, small binary, large binary, shard_grams long"
+
+DOCUMENTS = "doc_ids array<long>, trains array<boolean>, lengths array<long>"
+_BLOCKS = f"{DOCUMENTS}, vocabulary binary, codes binary"
 
 
-class Block:
+class Documents:
     """Some documents as one run of tokens: each document's words, then an end mark."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
+        self.columns = {name: row[name] for name in ("doc_ids", "trains", "lengths")}
         self.doc_ids = row["doc_ids"][0].values
         self.trains = row["trains"][0].values.to_numpy(zero_copy_only=False)
         self.offsets = offsets_of(row["lengths"][0].values.to_numpy())
         self.owners = owners_of(self.offsets)
-        self._vocabulary = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint64)
-        self._codes = np.frombuffer(row["codes"][0].as_buffer(), np.int32)
 
     def previous(self, values: np.ndarray, at_start) -> np.ndarray:
         """The value at the token before each token, and ``at_start`` for a document's first."""
@@ -51,6 +48,15 @@ class Block:
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
+
+class Block(Documents):
+    """Documents together with their tokens."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        super().__init__(row)
+        self._vocabulary = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint64)
+        self._codes = np.frombuffer(row["codes"][0].as_buffer(), np.int32)
+
     def grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams' hashes in ascending order, and which of them ends at each token."""
         if order == 1:
@@ -75,15 +81,15 @@ class NgramCounts:
     def __init__(self, docs: DataFrame, trains: Column, order: int):
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)), "text")
         blocks = texts.toDF("doc_id", "trains", "text").mapInArrow(_make_blocks, _BLOCKS)
-        self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self._blocks = store(blocks.withColumn("sender", F.monotonically_increasing_id()))
         self._order = order
         rows = self._blocks.select(F.inline(F.arrays_zip("trains", "lengths")))
         sums = F.sum("lengths"), F.count_if("trains"), F.sum(F.when(F.col("trains"), F.col("lengths")))
         all_tokens, documents, tokens = (value or 0 for value in rows.agg(*sums).first())
-        shards = max(math.ceil(all_tokens / SHARD_ENTRIES), 1)
-        answers = [self._count(n, shards).withColumn("order", F.lit(n)) for n in range(1, order + 1)]
-        self._answers = reduce(DataFrame.union, answers).drop("shard_grams")
-        self.size = CorpusSize(documents, tokens, answers[0].agg(F.sum("shard_grams")).first()[0] or 0)
+        route = Route.to(math.ceil(all_tokens / SHARD_ENTRIES))
+        totals = {n: total_counts(self._blocks, partial(_counted_grams, order=n), route) for n in range(1, order + 1)}
+        self._answers = reduce(DataFrame.union, [totals[n].answers.withColumn("order", F.lit(n)) for n in totals])
+        self.size = CorpusSize(documents, tokens, totals[1].counted_keys)
 
     def map_blocks(
         self, compute: Callable[[Block, list[np.ndarray], list[np.ndarray]], pa.Table], schema: str
@@ -93,20 +99,11 @@ class NgramCounts:
 
         def look_up(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block(row)
-            answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
-            totals, offsets = _unpack_counts(answers)
-            starts = offsets[np.searchsorted(answers["order"].to_numpy(), orders)]
             grams = [block.grams(order)[1] for order in orders]
-            return compute(block, grams, [totals[start + g] for start, g in zip(starts, grams, strict=True)])
-
-        return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(look_up, schema)
-
-    def _count(self, order: int, shards: int) -> DataFrame:
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (_requests(batch.slice(row, 1), order, shards) for row in range(batch.num_rows))
+            totals = [read_totals(answers.filter(pc.equal(answers["order"], order))) for order in orders]
+            return compute(block, grams, [own[places] for own, places in zip(totals, grams, strict=True)])
 
-        return store(self._blocks.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(_answer, _ANSWERS))
+        return self._blocks.groupBy("sender").cogroup(self._answers.groupBy("sender")).applyInArrow(look_up, schema)
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,44 +116,8 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**columns, "vocabulary": [vocabulary.tobytes()], "codes": [codes.tobytes()]})
 
 
-def _requests(row: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
+def _counted_grams(row: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct n-grams, and how often its training documents have each."""
     block = Block(row)
     keys, grams = block.grams(order)
-    counts = np.bincount(grams[block.trains[block.owners]], minlength=len(keys))
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
-    return pa.record_batch(
-        {
-            "block": pa.repeat(row["block"][0], len(offsets) - 1),
-            "shard": owners[offsets[:-1]],
-            "keys": cut_up(keys, offsets),
-            **_pack_counts(counts, offsets),
-        }
-    )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """The totals for each request to one shard. The first answer also says how many n-grams the shard counted."""
-    keys = bytes_of(requests["keys"].combine_chunks())[0].view(np.uint64)
-    counts, offsets = _unpack_counts(requests)
-    grams = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(grams, counts).astype(np.int64)
-    shard_grams = np.pad([np.count_nonzero(totals)], (0, requests.num_rows - 1))
-    address = {name: requests[name] for name in ("block", "shard")}
-    return pa.table({**address, **_pack_counts(totals[grams], offsets), "shard_grams": shard_grams})
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    """For each segment, a byte per count, and in full the counts that do not fit theirs."""
-    is_large = counts >= _LARGE
-    return {
-        "small": cut_up(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
-        "large": cut_up(counts[is_large], offsets_of(is_large)[offsets]),
-    }
-
-
-def _unpack_counts(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    small, offsets = bytes_of(messages["small"].combine_chunks())
-    counts = small.astype(np.int64)
-    counts[small == _LARGE] = bytes_of(messages["large"].combine_chunks())[0].view(np.int64)
-    return counts, offsets
+    return keys, np.bincount(grams[block.trains[block.owners]], minlength=len(keys))

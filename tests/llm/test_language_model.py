@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelworks.llm import ngram_counts, queries, words
+from reelworks.llm import count_routing, ngram_counts, queries, words
 from reelworks.llm.language_model import score_documents
 from tests.llm.corpus import frame, odd_documents, sample_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, many_partitions
@@ -53,7 +53,9 @@ def markov_corpus(documents: int) -> list[tuple]:
     return rows
 
 
-def test_scores_are_exact_across_many_blocks_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [2, 3, 512], ids=["three_levels", "two_levels", "one_level"])
+def test_scores_are_exact_across_many_blocks_and_shards(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(count_routing, "FAN_OUT", fan_out)
     monkeypatch.setattr(ngram_counts, "SHARD_ENTRIES", 9000)
     monkeypatch.setattr(words, "SLICE_BYTES", 3000)
     rows = [(*row, [True, False, None][place % 3]) for place, row in enumerate(odd_documents())] + markov_corpus(200)
@@ -69,6 +71,12 @@ def test_scores_are_exact_across_many_blocks_and_shards(spark, monkeypatch):
         assert sum(weights[buckets] @ estimates for buckets, estimates in each) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("owners", "levels"), [(0, 1), (512, 1), (513, 2), (9000, 2), (20_000_000, 3)])
+def test_no_sender_has_more_than_a_fixed_number_of_addressees(owners, levels):
+    route = count_routing.Route.to(owners)
+    assert route.levels == levels and route.fan_out <= 512 and owners <= route.nodes <= 1.1 * owners + 1
+
+
 def test_weights_are_as_likely_as_those_fitted_on_every_deleted_document(spark):
     rows = markov_corpus(80)
     scores, weights, _ = score_documents(frame(spark, rows, SCHEMA), F.col("trains"))
