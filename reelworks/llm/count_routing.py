@@ -26,9 +26,9 @@ FAN_OUT = 512
 # Nearly all counts are below this, and travel as one byte.
 _LARGE = 255
 _COUNTS = "small binary, large binary"
-_REQUESTS = f"sender long, node int, keys binary, {_COUNTS}"
-_RELAYS = f"sender long, keys binary, {_COUNTS}, askers binary, offsets binary, places binary"
-_ANSWERS = f"sender long, node int, {_COUNTS}, counted_keys long"
+_REQUESTS = f"sender int, node int, keys binary, {_COUNTS}"
+_RELAYS = f"sender int, keys binary, {_COUNTS}, askers binary, offsets binary, places binary"
+_ANSWERS = f"sender int, node int, {_COUNTS}, counted_keys long"
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -64,10 +64,10 @@ def total_counts(blocks: DataFrame, keys_of: KeysOf, route: Route) -> Totals:
 
 def read_totals(answers: pa.Table) -> np.ndarray:
     """The totals in all answers to one sender, in the order of its keys."""
-    return unpack_counts(answers.sort_by("node"))[0]
+    return _unpack_counts(answers.sort_by("node"))[0]
 
 
-def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     """For each segment, a byte per count, and in full the counts that do not fit theirs."""
     is_large = counts >= _LARGE
     return {
@@ -76,7 +76,7 @@ def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
-def unpack_counts(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _unpack_counts(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     small, offsets = _contents(messages["small"])
     counts = small.astype(np.int64)
     counts[small == _LARGE] = _contents(messages["large"])[0].view(np.int64)
@@ -111,12 +111,12 @@ def _requests(sender: pa.Scalar, first_node: int, ranges: int, keys: np.ndarray,
     owners = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
     offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=ranges))
     address = {"sender": pa.repeat(sender, len(offsets) - 1), "node": first_node + owners[offsets[:-1]]}
-    return pa.record_batch({**address, "keys": cut_up(keys, offsets), **pack_counts(counts, offsets)})
+    return pa.record_batch({**address, "keys": cut_up(keys, offsets), **_pack_counts(counts, offsets)})
 
 
 def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, their summed counts, which of them each entry is, and where each request's entries begin."""
-    counts, offsets = unpack_counts(requests)
+    counts, offsets = _unpack_counts(requests)
     keys, places = np.unique(_contents(requests["keys"])[0].view(np.uint64), return_inverse=True)
     return keys, np.bincount(places, counts).astype(np.int64), places.astype(np.int32), offsets
 
@@ -131,25 +131,25 @@ def _relay(requests: pa.Table) -> pa.Table:
     """One row with what a node passes on, and with what it needs to answer its askers later."""
     keys, sums, places, offsets = _merge(requests)
     kept = {"askers": requests["sender"].to_numpy(), "offsets": offsets, "places": places}
-    passed = {"keys": [keys.tobytes()], **pack_counts(sums, np.array([0, len(sums)]))}
-    return pa.table({"sender": [requests["node"][0].as_py()], **passed, **{n: [v.tobytes()] for n, v in kept.items()}})
+    passed = {"keys": [keys.tobytes()], **_pack_counts(sums, np.array([0, len(sums)]))}
+    return pa.table({"sender": requests["node"][:1], **passed, **{name: [own.tobytes()] for name, own in kept.items()}})
 
 
 def _relayed_keys(relay: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return _contents(relay["keys"])[0].view(np.uint64), unpack_counts(relay)[0]
+    return _contents(relay["keys"])[0].view(np.uint64), _unpack_counts(relay)[0]
 
 
 def _pass_back(relay: pa.Table, answers: pa.Table) -> pa.Table:
-    askers, offsets = (_contents(relay[name])[0].view(np.int64) for name in ("askers", "offsets"))
-    totals = read_totals(answers)[_contents(relay["places"])[0].view(np.int32)]
-    return _answers(relay["sender"][0].as_py(), askers, totals, offsets)
+    askers, places = (_contents(relay[name])[0].view(np.int32) for name in ("askers", "places"))
+    offsets = _contents(relay["offsets"])[0].view(np.int64)
+    return _answers(relay["sender"][0].as_py(), askers, read_totals(answers)[places], offsets)
 
 
 def _answers(node: int, askers: np.ndarray, totals: np.ndarray, offsets: np.ndarray, counted_keys: int = 0) -> pa.Table:
     """One answer for each asker. The first also says how many keys the node has counted."""
     address = {"sender": askers, "node": np.full(len(askers), node, np.int32)}
     counted = np.pad([counted_keys], (0, len(askers) - 1))
-    return pa.table({**address, **pack_counts(totals, offsets), "counted_keys": counted})
+    return pa.table({**address, **_pack_counts(totals, offsets), "counted_keys": counted})
 
 
 def _contents(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

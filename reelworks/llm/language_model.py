@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.llm.count_routing import pack_counts, unpack_counts
 from reelworks.llm.frames import store
 from reelworks.llm.ngram_counts import DOCUMENTS, Block, CorpusSize, Documents, NgramCounts
 from reelworks.llm.words import segment_sums
@@ -31,7 +30,7 @@ _BUCKETS = 16
 _LEVELS, _LEVEL_OF_ONE = 64, 20
 _GRID = (_BUCKETS,) * (ORDER - 1) + (_LEVELS,) * (ORDER - 1)
 _EM_STEPS, _EM_TOLERANCE = 500, 1e-7
-_COUNTED = f"{DOCUMENTS}, small binary, large binary, cell array<long>, tokens array<long>"
+_COUNTED = f"{DOCUMENTS}, counts array<long>, codes binary, cell array<long>, tokens array<long>"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -65,7 +64,7 @@ def score_documents(docs: DataFrame, trains: Column) -> Scored:
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
-                yield _score(Documents(row), np.split(unpack_counts(row)[0], ORDER), size, weights)
+                yield _score(Documents(row), np.split(_decoded(row), ORDER), size, weights)
 
         scores = store(counted.drop("cell", "tokens").mapInArrow(score_blocks, _SCORES), path)
     return Scored(scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))), weights, size)
@@ -102,13 +101,24 @@ def _count(docs: DataFrame, trains: Column) -> tuple[DataFrame, CorpusSize]:
         size = counts.size
 
         def summarise(block: Block, grams: list[np.ndarray], seen: list[np.ndarray]) -> pa.Table:
-            packed = pack_counts(np.concatenate(seen), np.array([0, ORDER * block.offsets[-1]]))
-            tally = _tally_deleted(block, grams, seen, size)
+            packed, tally = _encoded(np.concatenate(seen)), _tally_deleted(block, grams, seen, size)
             return pa.table({**block.columns, **packed, "cell": [np.flatnonzero(tally)], "tokens": [tally[tally > 0]]})
 
         return store(counts.map_blocks(summarise, _COUNTED), path), size
 
 
+def _encoded(counts: np.ndarray) -> dict[str, list]:
+    """The few different ``counts``, and each token's code for one of them, byte plane by plane to compress well."""
+    encoded = pa.array(counts).dictionary_encode()
+    planes = encoded.indices.to_numpy().view(np.uint8).reshape(len(counts), -1).T
+    return {"counts": [encoded.dictionary.to_numpy()], "codes": [planes.tobytes()]}
+
+
+def _decoded(row: pa.RecordBatch) -> np.ndarray:
+    planes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(np.int32().itemsize, -1)
+    return row["counts"][0].values.to_numpy()[planes.T.flatten().view(np.int32)]
+
+
 def _estimates(block: Documents, seen: list[np.ndarray], size: CorpusSize) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """At each token, the relative frequency of each order and the bucket of each context.
 

@@ -25,6 +25,9 @@ from reelworks.llm.words import lowered_words, offsets_of, owners_of, scramble,
 # The most entries that a shard can expect; it needs about 50 bytes of memory for each.
 SHARD_ENTRIES = 1_500_000
 
+# Spark's increasing ids hold the task above these bits.
+_PLACE_BITS = 33
+
 # No word holds white space, so neither mark can be a word.
 _START, _END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"\t", b"\n"))
 
@@ -81,7 +84,7 @@ class NgramCounts:
     def __init__(self, docs: DataFrame, trains: Column, order: int):
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)), "text")
         blocks = texts.toDF("doc_id", "trains", "text").mapInArrow(_make_blocks, _BLOCKS)
-        self._blocks = store(blocks.withColumn("sender", F.monotonically_increasing_id()))
+        self._blocks, self._block_count = _numbered(blocks)
         self._order = order
         rows = self._blocks.select(F.inline(F.arrays_zip("trains", "lengths")))
         sums = F.sum("lengths"), F.count_if("trains"), F.sum(F.when(F.col("trains"), F.col("lengths")))
@@ -103,7 +106,21 @@ class NgramCounts:
             totals = [read_totals(answers.filter(pc.equal(answers["order"], order))) for order in orders]
             return compute(block, grams, [own[places] for own, places in zip(totals, grams, strict=True)])
 
-        return self._blocks.groupBy("sender").cogroup(self._answers.groupBy("sender")).applyInArrow(look_up, schema)
+        blocks, answers = (side.repartitionById(self._block_count, "sender") for side in (self._blocks, self._answers))
+        return blocks.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(look_up, schema)
+
+
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The stored blocks and their count. ``sender`` runs through every task's first block, then the second ones.
+
+    These numbers have few gaps, so they deal the blocks out evenly, which a hash of so few rows would not.
+    """
+    task = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), _PLACE_BITS)
+    stored = store(blocks.withColumns({"task": task, "place": place}))
+    last_task, count = stored.agg(F.max("task"), F.count("*")).first()
+    sender = (F.col("place") * ((last_task or 0) + 1) + F.col("task")).cast("int")
+    return stored.withColumn("sender", sender).drop("task", "place"), max(count, 1)
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
