@@ -6,13 +6,15 @@ digest holds more than about ``7 / capacity`` of the rows, so an ordinary shuffl
 
 Texts are equal if they are identical after each run of ASCII white space has become one space, and
 null equals the empty text. Of equal texts the row with the smallest ``doc_id`` stays; a null id comes
-last. Exactly one row stays even if ids or whole rows repeat.
+last. Exactly one row stays even if ids or whole rows repeat. An empty table gives an empty one, and a
+very long text needs a few times its size in memory.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.llm.frames import store, text_or_empty, whole_row
+from reelworks.llm.frames import document_key, store, text_or_empty, whole_row
+from reelworks.llm.keeping import keep_rows
 from reelworks.operators.sketches import Staged, aggregate_in_stages
 
 # The counters of the summary, and so the most rows that are ever broadcast.
@@ -32,31 +34,26 @@ def mark_copies(docs: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
 
     Only digests are stored and shuffled, never texts. Other columns are ignored.
     """
-    digests = _digests(docs)
-    winners = F.broadcast(frequent_winners(digests, capacity))
-    group = Window.partitionBy("text_sha256")
-    frequent = digests.join(winners, "text_sha256")
-    others = digests.join(winners, "text_sha256", "left_anti").withColumns(
-        {"group_size": F.count(F.lit(1)).over(group), "winner": F.min(_seniority()).over(group)}
-    )
-    return frequent.unionByName(others).select(
-        "doc_id",
-        F.col("winner.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row_id") == F.col("winner.row_id")).alias("kept"),
-        "text_sha256",
-    )
+    grouped = _grouped(_digests(docs, F.col("doc_id").alias("doc_id")), capacity)
+    return grouped.select("doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """The rows that stay, with all their columns. Copies of frequent texts are removed as they are read."""
-    winners = F.broadcast(frequent_winners(_digests(docs), capacity))
-    rows = docs.select(whole_row(docs), F.col("doc_id").alias("doc_id"), text_digest().alias("text_sha256"))
-    contenders = rows.join(winners, "text_sha256", "left").where(
-        F.col("winner").isNull() | F.col("doc_id").eqNullSafe(F.col("winner.doc_id"))
-    )
-    place = F.row_number().over(Window.partitionBy("text_sha256").orderBy(F.col("doc_id").asc_nulls_last()))
-    return contenders.select("row", place.alias("place")).where(F.col("place") == 1).select("row.*")
+    """The rows that stay, with all their columns. They are chosen on digests alone.
+
+    Copies of the frequent winners are removed as they are read, and the other losers by their keys.
+    """
+    grouped = _grouped(_digests(docs, *document_key()), capacity)
+    frequent = grouped.where("is_frequent AND kept").select("doc_id", "text_key", "text_sha256")
+    winners = F.broadcast(store(frequent.toDF("winner_id", "winner_key", "winner_digest")))
+
+    def without_their_copies(rows: DataFrame, digest: Column) -> DataFrame:
+        # An equality would make the digest a join key, to be computed for every text and not just the matches.
+        is_other = (F.col("text_key") == F.col("winner_key")) & ~F.col("doc_id").eqNullSafe(F.col("winner_id"))
+        return rows.join(winners, is_other & digest.startswith(F.col("winner_digest")), "left_anti")
+
+    rows = without_their_copies(docs.select(whole_row(docs), *document_key(), "text"), text_digest())
+    return keep_rows(rows.select("row.*"), without_their_copies(grouped, F.col("text_sha256")), F.col("kept"))
 
 
 def frequent_winners(digests: DataFrame, capacity: int) -> DataFrame:
@@ -78,9 +75,21 @@ def frequent_winners(digests: DataFrame, capacity: int) -> DataFrame:
     return store(verified.where(F.col("group_size") > 1))
 
 
-def _digests(docs: DataFrame) -> DataFrame:
-    columns = F.col("doc_id"), text_digest(), F.monotonically_increasing_id()
-    return store(docs.select(*columns).toDF("doc_id", "text_sha256", "row_id"))
+def _grouped(digests: DataFrame, capacity: int) -> DataFrame:
+    """Each row with its ``group_size`` and ``winner``, and whether it ``is_frequent`` and is ``kept``."""
+    winners = F.broadcast(frequent_winners(digests, capacity))
+    group = Window.partitionBy("text_sha256")
+    frequent = digests.join(winners, "text_sha256").withColumn("is_frequent", F.lit(True))
+    others = digests.join(winners, "text_sha256", "left_anti").withColumns(
+        {"group_size": F.count(F.lit(1)).over(group), "winner": F.min(_seniority()).over(group)}
+    )
+    rows = frequent.unionByName(others.withColumn("is_frequent", F.lit(False)))
+    return rows.withColumn("kept", F.col("row_id") == F.col("winner.row_id"))
+
+
+def _digests(docs: DataFrame, *keys: Column) -> DataFrame:
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    return store(docs.select(*keys, text_digest().alias("text_sha256"), row_id))
 
 
 def _seniority() -> Column:

@@ -10,6 +10,7 @@
 Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than
 a shingle is one shingle. A null text or one without words has no shingles and is linked with nothing.
 Shingles are told apart by 64-bit hashes; apart from that, no link is missed and none is made up.
+An empty table gives an empty one, and a very long text needs about 60 bytes of memory per word.
 """
 
 from collections.abc import Iterator
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm import set_blocks, set_join
-from reelworks.llm.frames import broadcast_if_few, document_key, store, whole_row
+from reelworks.llm.frames import broadcast_if_few, document_key, store
+from reelworks.llm.keeping import keep_rows
 from reelworks.llm.words import lowered_words, shingle_sets, text_slices
 from reelworks.operators.dedupe import dedupe
 from reelworks.operators.graphs import connected_components
-from reelworks.operators.joins import attach, with_keys, without_keys
+from reelworks.operators.joins import attach, without_keys
 from reelworks.sources.scratch import new_path, scratch_scope
 
 _KEY = ["doc_id", "text_key"]
@@ -96,15 +98,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest ``doc_id``, and one of them if it repeats."""
-    is_first = F.col("first") == _seniority()
-    by_key = _grouped_rows(docs, similarity).groupBy(*_KEY)
-    decisions = by_key.agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
-    affected = store(decisions.where(~F.col("stays") | (F.col("rows") > 1)))
-    rows = docs.select(whole_row(docs), *document_key())
-    kept, repeated = without_keys(rows, broadcast_if_few(affected), _KEY), affected.where("stays")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(dedupe(with_keys(rows, repeated, _KEY), _KEY, ["doc_id"]))
-    return kept.select("row.*")
+    return keep_rows(docs, _grouped_rows(docs, similarity), F.col("first") == _seniority())
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:

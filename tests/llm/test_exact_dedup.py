@@ -6,10 +6,10 @@ from collections import defaultdict
 
 import pytest
 
-from reelworks.llm import queries
+from reelworks.llm import frames, queries
 from reelworks.llm.exact_dedup import drop_copies, frequent_winners, mark_copies, text_digest
 from tests.llm.corpus import CLASHING_COLUMNS, frame, nulls_last, odd_documents, with_clashing_columns
-from tests.support import assert_same_rows, many_partitions, plan_of, run_duckdb
+from tests.support import assert_same_rows, many_partitions, metrics_of, plan_of, run_duckdb
 
 # A third of the rows are one text, whose first row comes twice; small groups and lone texts make up the rest.
 SKEWED = [(100, "hot text"), *[(100 + i, "hot\n text") for i in range(300)]]
@@ -46,10 +46,16 @@ def test_a_small_summary_finds_the_hot_text_and_verifies_its_size(spark):
     assert (301, 100) in [(row.group_size, row.winner.doc_id) for row in winners]
 
 
-def test_frequent_copies_go_before_the_shuffle_and_no_python_runs(spark):
-    plan = plan_of(drop_copies(frame(spark, SKEWED)))
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
-    assert not re.search("Python|Arrow|Pandas", plan)
+def test_frequent_copies_go_before_the_shuffle_and_no_python_runs(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    with many_partitions(spark):
+        kept = drop_copies(frame(spark, SKEWED[1:]), capacity=32)
+        assert max(exchange["shuffleRecordsWritten"] for exchange in metrics_of(kept, "Exchange")) <= 601
+    assert kept.count() == 451 and not re.search("Python|Arrow|Pandas", plan_of(kept))
+
+
+def test_no_text_is_shuffled_while_the_losers_are_few(spark):
+    assert "Exchange hashpartitioning" not in plan_of(drop_copies(frame(spark, SKEWED[1:]), capacity=32))
 
 
 def test_no_documents_give_no_rows(spark):

@@ -1,12 +1,25 @@
 """The corpus pipeline on sample documents, with one made-up case for each stage to catch."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelworks.llm.frames import store
-from tests.llm.corpus import frame, odd_documents, sample_rows, shingles_of, with_clashing_columns, words_of
+from reelworks.llm import queries
+from reelworks.llm.frames import store, tokenizer_file
+from tests.llm.corpus import (
+    CLASHING_COLUMNS,
+    frame,
+    odd_documents,
+    sample_rows,
+    shingles_of,
+    with_clashing_columns,
+    words_of,
+)
+from tests.support import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -49,3 +62,31 @@ def test_the_stages_bear_odd_and_empty_tables(spark, small_sample_dir, rows):
         assert docs.columns == columns
         docs = store(stage(spark, docs, small_sample_dir))
     assert docs.isEmpty() == (not rows)
+
+
+ODD = odd_documents()
+LONG, LONGER = ODD[9], ODD[-1]
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [(0, None), (1, ""), (2, " \t\n"), (None, None)]),
+        ("exact_dedup", [(1, ""), (None, None), (5, "one two"), (6, "one\x0btwo"), (None, "no id here")]),
+        ("near_dedup", [(4, "One"), (5, "one two"), (6, "one\x0btwo"), (None, "no id here"), LONGER]),
+        ("decontamination", [(None, "no id here"), (None, "no id here"), LONG, LONGER]),
+    ],
+)
+def test_each_stage_drops_just_its_own_rows_of_an_odd_table(spark, tmp_path, name, dropped):
+    items = {"item_id": [1, None, 2], "text": ["ID, here!", LONG[1][-300:], None]}
+    pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(frame(spark, ODD)), str(tmp_path))
+    assert_same_rows(kept, [(*row, *CLASHING_COLUMNS) for row in (Counter(ODD) - Counter(dropped)).elements()])
+
+
+def test_the_last_stage_packs_every_token_of_an_odd_table(spark, tmp_path):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.BPE_TOKENIZER)), Counter()
+    for doc_id, text in ODD:
+        expected[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    packed = corpus_pipeline.pack_sequences(spark, with_clashing_columns(frame(spark, ODD)), str(tmp_path))
+    assert_same_rows(packed.groupBy("doc_id").sum("length"), list(expected.items()))
