@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from reelworks.functions.columns import as_column, if_present
 from reelworks.operators import sketches
@@ -48,6 +49,8 @@ def exact_quantiles(
     """
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"quantiles need fractions from 0 to 1: {fractions}")
+    if not isinstance(df.schema[column].dataType, NumericType):
+        raise TypeError(f"quantiles need a numeric column: {column}")
     group = F.struct(*map(as_column, keys)) if keys else F.lit(0)
     value = if_present(column, dict(df.dtypes)[column])
     values = df.select(group.alias("group"), value.alias("value")).where(F.col("value").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.numbers import round_half_up
 from reelworks.operators.aggregates import bucket_stats, group_stats
-from reelworks.operators.lists import explode_pairs, explode_values
+from reelworks.operators.lists import explode_labels, explode_pairs, explode_values
 from reelworks.operators.ranking import preview_and_count, top_k, top_per_group
 
 MIN_FILMS = 20
@@ -62,6 +62,12 @@ def country_top_movies(films: DataFrame, n: int = 3) -> DataFrame:
     return best.drop("movie_id").orderBy("country", "rank")
 
 
+def genre_longlists(films: DataFrame, n: int = 5000) -> DataFrame:
+    """The ``n`` best films of every genre, each film once, for pages that list far more than a top few."""
+    entries = explode_labels(films, "genres", "genre").select("genre", "movie_id", *_SHOWN)
+    return top_per_group(entries, ["genre"], best_first(), n).select("genre", "rank", "movie_id", *_SHOWN)
+
+
 def country_genre_pairs(films: DataFrame, min_count: int = MIN_FILMS) -> DataFrame:
     """Every pair of country and genre that occurs ``min_count`` times or more, with its mean score."""
     pairs = explode_pairs(films, {"countries": "country", "genres": "genre"})

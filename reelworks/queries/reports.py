@@ -51,6 +51,11 @@ def country_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_top_movies(analysis_films(spark, data_dir))
 
 
+def genre_longlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five thousand best-rated films of every genre."""
+    return reports.genre_longlists(analysis_films(spark, data_dir))
+
+
 def country_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent pairs of country and genre."""
     return reports.country_genre_stats(analysis_films(spark, data_dir))

@@ -28,5 +28,5 @@ SELECT
     CASE WHEN kind = 'access' THEN TRY_CAST(request.time AS TIMESTAMP) END AS logged_at,
     CASE WHEN kind = 'access' THEN request.method END AS http_method,
     CASE WHEN kind = 'access' THEN request.path END AS url_path,
-    CASE WHEN kind = 'access' THEN request.status::INTEGER END AS http_status
+    CASE WHEN kind = 'access' THEN TRY_CAST(request.status AS INTEGER) END AS http_status
 FROM matched

@@ -1,7 +1,7 @@
 """Starting a stream and publishing what it computes."""
 
-import json
 import posixpath
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -93,7 +93,7 @@ def files_of_batch(spark: SparkSession, state_dir: str, batch_id: int) -> list[s
     checkpoint = Location(spark, state_dir) / "checkpoint"
 
     def last_listing(batch: int) -> int:
-        return json.loads((checkpoint / f"offsets/{batch}").read_text().splitlines()[-1])["logOffset"]
+        return int(re.search(r'"logOffset":(\d+)', (checkpoint / f"offsets/{batch}").read_text())[1])
 
     listings = range(last_listing(batch_id - 1) + 1 if batch_id else 0, last_listing(batch_id) + 1)
     logs = [checkpoint / f"sources/0/{number}{ending}" for number in listings for ending in ("", ".compact")]

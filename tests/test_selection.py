@@ -72,7 +72,9 @@ def test_any_numeric_column_is_filled_with_its_exact_median(spark):
     assert rows_of(quantiles.exact_medians(df.limit(0), ["large"])) == [(None,)]
 
 
-def test_fractions_outside_the_unit_range_are_refused(spark):
+def test_text_columns_and_fractions_outside_the_unit_range_are_refused(spark):
+    with pytest.raises(TypeError, match="numeric"):
+        quantiles.exact_medians(spark.sql("SELECT '7' AS text"), ["text"])
     with pytest.raises(ValueError, match="from 0 to 1"):
         exact_quantiles(spark.range(3), "id", {"median": 50})
 
