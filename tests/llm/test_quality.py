@@ -77,8 +77,8 @@ def test_the_query_equals_plain_python_and_is_right_on_held_out_documents(spark,
     found = rows_of(queries.quality_scores(spark, sample_dir))
     assert_same_rows(found, expected, tolerance=1e-6)
     for label in (0, 1):
-        verdicts = [predicted for key, held_out, _, predicted in found if held_out and labels.get(key) == label]
-        assert verdicts.count(label) >= 0.75 * len(verdicts) > 0
+        guesses = [predicted for key, held_out, _, predicted in found if held_out and labels.get(key) == label]
+        assert guesses.count(label) >= 0.75 * len(guesses) > 0
 
 
 def test_odd_documents_and_labels(spark):
