@@ -2,8 +2,8 @@
 
 Spark's own CSV reader binds every file to the first file's header by position, and gives a file
 with line breaks inside its fields to a single task. Deliveries differ in their headers and one
-file can be most of the data, so records are found here with ordinary DataFrame operations. The
-same expression finds them in every file, so a file's size never changes how it is read.
+file can be most of the data, so records are found here with ordinary DataFrame operations. Large files
+are cut by :mod:`reelworks.sources.csv_blocks` under the same rules, so a file's size never changes a record.
 
 All readers return one row per record: ``file_id``, ``record_no`` (0 for the header), the ``record``
 as written, the file's ``header``, and the ``positions`` in it of the columns asked for (from 1, or 0
@@ -13,14 +13,12 @@ not read files of zero bytes; see :func:`listed_files`.
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.functions.columns import computed_once
 from reelworks.operators.joins import attach
+from reelworks.sources.csv_blocks import records_of_lines
 from reelworks.sources.scratch import materialize
 
 # Uncompressed files up to this size are split inside one task, which needs about five times as much memory.
@@ -36,7 +34,6 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?'
 _FIELD = rf'(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
 _RECORD = rf'(?!\A{_BYTE_ORDER_MARK}|\r?\n|\r?\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n|\z))*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 # These are SQL text because building them call by call takes longer than reading a small folder.
 # A field with a stray or unclosed quote stays as written.
@@ -77,8 +74,9 @@ def records_of_folder(
         return records
 
     lines = spark.read.text(path, lineSep="\n").where(in_blocks)
-    blocks = _blocks(lines.select(file_id, F.col("_metadata.file_block_start").alias("split"), "value"))
-    return records.unionByName(_records_of_blocks(materialize(blocks), columns))
+    large, firsts = records_of_lines(lines.select(file_id, F.col("_metadata.file_block_start").alias("split"), "value"))
+    headers = materialize(firsts.select("file_id", *_header_columns("record", columns)))
+    return records.unionByName(_in_layout(attach(large, headers, ["file_id"])))
 
 
 def listed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -113,90 +111,3 @@ def _header_columns(record: str, columns: Sequence[str]) -> list[Column]:
 
 def _in_layout(records: DataFrame, record: str = "record") -> DataFrame:
     return records.selectExpr("file_id", "bigint(record_no) record_no", f"{record} record", "header", "positions")
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Join the lines that a task reads together into one ``text``, without a shuffle.
-
-    A block ends with its file, its split or its Arrow batch, which Spark bounds in rows and bytes.
-    Within a file, ``split`` and ``block`` give the order.
-    """
-
-    def join_lines(batches):
-        for block, batch in enumerate(batches):
-            files = batch["file_id"].dictionary_encode().indices.to_numpy()
-            changes = np.diff(files, prepend=-1) | np.diff(batch["split"].to_numpy(), prepend=-1)
-            starts = np.flatnonzero(changes)
-            texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["value"]), "\n")
-            firsts = batch.select(["file_id", "split"]).take(starts)
-            yield firsts.append_column("block", pa.repeat(block, len(starts))).append_column("text", texts)
-
-    return lines.mapInArrow(join_lines, "file_id STRING, split BIGINT, block BIGINT, text STRING")
-
-
-def _records_of_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split blocks into records. Only the records that cross a block's edge are shuffled.
-
-    A task cannot see whether its block begins inside a quoted field. So each block is worked out
-    for both cases, and a pass over one summary row per block then tells which case is true. This
-    is the two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing" (SIGMOD 2019).
-    """
-    starts = materialize(_block_starts(blocks))
-    begins_quoted, crosses = F.col("begins_quoted"), F.col("crosses")
-
-    def pieces(wanted: Column) -> DataFrame:
-        split = blocks.join(starts.where(wanted), ["file_id", "split", "block"])
-        split = split.select("*", F.posexplode(_pieces(begins_quoted)).alias("place", "piece"))
-        continues = begins_quoted & (F.col("place") == 0)
-        record_no = F.col("records_before") + F.col("place") - begins_quoted.cast("int")
-        breaks_off = F.col("ends_quoted") & (record_no == F.col("records_before") + F.col("records") - 1)
-        record = F.when(continues, F.substr("piece", F.lit(2))).otherwise(F.col("piece"))
-        return split.withColumns({"record_no": record_no, "record": record, "crosses": continues | breaks_off})
-
-    first = _joined(pieces(F.col("records_before") <= begins_quoted.cast("int")).where(F.col("record_no") == 0))
-    headers = materialize(first.select("file_id", *_header_columns("record", columns)))
-    crossing = _joined(pieces(begins_quoted | F.col("ends_quoted")).where(crosses))
-    records = pieces(F.lit(True)).where(~crosses).select(*crossing.columns).union(crossing)
-    return _in_layout(attach(records, headers, ["file_id"]))
-
-
-def _pieces(begins_quoted: Column) -> Column:
-    """A block's records. If it begins inside quotes, the first is a quote and the rest of an earlier record."""
-    return _records(F.concat(F.when(begins_quoted, '"').otherwise("\n"), "text"))
-
-
-def _joined(pieces: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("split", "block", "record")))
-    return pieces.groupBy("file_id", "record_no").agg(F.array_join(in_order["record"], "\n").alias("record"))
-
-
-def _block_starts(blocks: DataFrame) -> DataFrame:
-    """For each block, whether it begins and ends inside quotes, and how many records begin in and before it.
-
-    A block that ends alike however it began settles the state; any other keeps or flips it. So the
-    state is that of the last settling block, flipped once for every flip since.
-    """
-    cases = {"outside": _pieces(F.lit(False)), "inside": _pieces(F.lit(True))}
-    outside, inside = (
-        F.struct(
-            F.coalesce(F.try_element_at(case, F.lit(-1)).rlike(_ENDS_IN_QUOTES), F.lit(False)).alias("ends_quoted"),
-            (F.size(case) - int(case == "inside")).alias("records"),
-        ).alias(case)
-        for case in cases
-    )
-    place = ["file_id", "split", "block"]
-    summaries = blocks.select(*place, computed_once(*[pieces.alias(case) for case, pieces in cases.items()]))
-
-    in_file = Window.partitionBy("file_id").orderBy("split", "block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside, flipped = F.col("outside.ends_quoted"), F.col("inside.ends_quoted"), F.col("flipped")
-    settled = F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(earlier)
-    true_case = F.when(F.col("begins_quoted"), F.col("inside")).otherwise(F.col("outside"))
-    return (
-        summaries.select(*place, outside, inside)
-        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
-        .withColumn("begins_quoted", F.coalesce(settled, F.lit(False)) != flipped)
-        .withColumn("true_case", true_case)
-        .select(*place, "begins_quoted", "true_case.*")
-        .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
-    )
