@@ -18,12 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-# The product of two residues fits a signed 64-bit integer.
-_PRIME_LIMIT = 2**31
+# Doubles hold every whole number up to this, so primes are chosen to keep a matrix product of residues below it.
+_EXACT_DOUBLES = 2**53
 # Roots are narrowed to this relative width; any that still share an interval count as one repeated root.
 _ROOT_WIDTH = Fraction(1, 2**128)
 _GUARD_DIGITS = 80
 _INVERSE_STEPS = 3
+# Doubles can steer the iteration where a root is this share of the trace away from zero and from all other roots.
+_LEAST_GAP = 2.0**-30
+_MAX_REFINEMENTS = 12
+# Binary places of a refined vector: those it is worked out to, those that must settle, and those that are kept.
+_WORKING_BITS, _SETTLED_BITS, _KEPT_BITS = 160, 120, 88
 
 
 class Root(NamedTuple):
@@ -57,27 +62,26 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     """The coefficients of ``det(x I - matrix)``, highest power first."""
     size = len(matrix)
     # Their magnitudes add up to the product of all (1 + eigenvalue), which is greatest for equal eigenvalues.
-    primes = _primes_with_product_above(2 * (2 + matrix.trace() // max(size, 1)) ** size)
+    primes = _primes_with_product_above(2 * (2 + matrix.trace() // max(size, 1)) ** size, size)
     residues = _map_on_executors(spark, lambda place: polynomial_modulo(matrix, primes[place]), len(primes))
     coefficients, modulus = np.zeros(size + 1, object), 1
     for prime, wanted in zip(primes, residues, strict=True):
-        coefficients += (wanted.astype(object) - coefficients) * pow(modulus, -1, prime) % prime * modulus
+        coefficients += (wanted.astype(object) - coefficients % prime) * pow(modulus, -1, prime) % prime * modulus
         modulus *= prime
     return [value - modulus if 2 * value > modulus else value for value in coefficients]
 
 
 def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     """The characteristic polynomial modulo a prime, by expanding the leading minors of the Hessenberg form."""
-    reduced, size = _hessenberg((matrix % prime).astype(np.int64), prime), len(matrix)
-    minors = np.zeros((size + 1, size + 1), np.int64)
-    minors[0, -1] = 1
-    chains = np.ones(size, np.int64)
+    reduced, size = _hessenberg((matrix % prime).astype(float), prime), len(matrix)
+    minors, chains = np.identity(size + 1), np.ones(size, np.int64)
     for last in range(size):
+        end = last + 1
         chains[:last] = chains[:last] * reduced[last, last - 1] % prime
-        factors = reduced[: last + 1, last] * chains[: last + 1] % prime
-        expansion = (factors[:, None] * minors[: last + 1] % prime).sum(axis=0)
-        minors[last + 1] = (np.roll(minors[last], -1) - expansion) % prime
-    return minors[-1]
+        minors[end, 1:end] = minors[last, :last]
+        expansion = _product(reduced[:end, last] * chains[:end] % prime, minors[:end, :end], prime)
+        minors[end, :end] = (minors[end, :end] - expansion) % prime
+    return minors[-1, ::-1].astype(np.int64)
 
 
 def isolate_root(polynomial: Sequence[int], place: int) -> Root:
@@ -103,7 +107,47 @@ def isolate_root(polynomial: Sequence[int], place: int) -> Root:
 
 
 def null_space(matrix: np.ndarray, eigenvalue: Fraction, count: int) -> np.ndarray:
-    """``count`` orthonormal rows that ``matrix - eigenvalue * I`` all but annihilates, by inverse iteration."""
+    """``count`` orthonormal rows that ``matrix - eigenvalue * I`` all but annihilates, by inverse iteration.
+
+    A root that stands apart from the others takes a few exact products with the matrix. Only a repeated,
+    crowded or tiny one needs the matrix factored in long decimals.
+    """
+    refined = _refined_null_vector(matrix, eigenvalue) if count == 1 else None
+    return _decimal_null_space(matrix, eigenvalue, count) if refined is None else refined[None]
+
+
+def _refined_null_vector(matrix: np.ndarray, eigenvalue: Fraction) -> np.ndarray | None:
+    """Residual inverse iteration (Neumaier, 1985), or None where doubles cannot tell the root from another.
+
+    Residuals are exact and only the corrections are doubles, so their rounding leaves no trace in the result.
+    """
+    trace, identity = matrix.trace(), np.identity(len(matrix))
+    shifted = (matrix / trace).astype(float) - float(eigenvalue / trace) * identity
+    rough = np.random.default_rng(0).normal(size=len(matrix))
+    try:
+        for _ in range(_INVERSE_STEPS):
+            rough = np.linalg.solve(shifted - np.finfo(float).resolution * identity, rough)
+            rough /= np.linalg.norm(rough)
+        inverse = np.linalg.inv(shifted + np.outer(rough, rough))
+    except np.linalg.LinAlgError:
+        return None
+    if min(eigenvalue / trace, 1 / np.linalg.norm(inverse)) < _LEAST_GAP:
+        return None
+
+    whole, (numerator, denominator) = np.frompyfunc(int, 1, 1), eigenvalue.as_integer_ratio()
+    vector = whole(rough * 2.0**_WORKING_BITS)
+    for _ in range(_MAX_REFINEMENTS):
+        residual = (matrix @ vector * denominator - vector * numerator) / (denominator * trace)
+        correction = inverse @ residual.astype(float)
+        vector -= whole(correction)
+        if np.abs(correction).max() < 2.0 ** (_WORKING_BITS - _SETTLED_BITS):
+            length = math.isqrt(vector @ vector)
+            kept = np.array([round(Fraction(entry << _KEPT_BITS, length)) for entry in vector], object)
+            return ((kept if max(kept, key=abs) > 0 else -kept) / 2**_KEPT_BITS).astype(float)
+    return None
+
+
+def _decimal_null_space(matrix: np.ndarray, eigenvalue: Fraction, count: int) -> np.ndarray:
     with localcontext() as context:
         context.prec = _GUARD_DIGITS + int(matrix.trace() / eigenvalue).bit_length() // 3
         shift = Decimal(eigenvalue.numerator) / eigenvalue.denominator
@@ -120,25 +164,39 @@ def null_space(matrix: np.ndarray, eigenvalue: Fraction, count: int) -> np.ndarr
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """A similar matrix with only zeros under its subdiagonal."""
-    for row in range(1, len(matrix) - 1):
-        pivot = row + (matrix[row:, row - 1] != 0).argmax()
-        if not matrix[pivot, row - 1]:
-            continue
-        matrix[[row, pivot]] = matrix[[pivot, row]]
-        matrix[:, [row, pivot]] = matrix[:, [pivot, row]]
-        factors = matrix[row + 1 :, row - 1] * pow(int(matrix[row, row - 1]), -1, prime) % prime
-        matrix[row + 1 :] = (matrix[row + 1 :] - np.outer(factors, matrix[row])) % prime
-        matrix[:, row] = (matrix[:, row] + (matrix[:, row + 1 :] * factors % prime).sum(axis=1)) % prime
-    return matrix
+    """A similar matrix with only zeros under its subdiagonal.
+
+    Each column says how the image of one basis vector combines those so far, and what is left over becomes the
+    next. ``inverse`` inverts the basis at its pivots, so every step is four products of a matrix and a vector.
+    """
+    size = len(matrix)
+    reduced, basis, inverse = np.zeros((size, size), np.int64), np.zeros((size, size)), np.identity(size)
+    pivots, is_free, rest = np.zeros(size, np.int64), np.ones(size, bool), np.zeros(size, np.int64)
+    for step in range(size):
+        end = step + 1
+        pivot = (rest if rest.any() else is_free).argmax()
+        if rest[pivot]:
+            reduced[step, step - 1] = rest[pivot]
+            basis[step] = rest * pow(int(rest[pivot]), -1, prime) % prime
+        pivots[step], is_free[pivot], basis[step, pivot] = pivot, False, 1
+        inverse[step, :step] = _product(-basis[:step, pivot], inverse[:step, :step], prime)
+        image = _product(basis[step], matrix.T, prime)
+        reduced[:end, step] = _product(image[pivots[:end]], inverse[:end, :end].T, prime)
+        rest = (image - _product(reduced[:end, step], basis[:end], prime)) % prime
+    return reduced
+
+
+def _product(vector: np.ndarray, matrix: np.ndarray, prime: int) -> np.ndarray:
+    return (vector.astype(float) @ matrix).astype(np.int64) % prime
 
 
 def _taylor_terms(polynomial: Sequence[int], point: Fraction) -> Iterator[int]:
-    """Integers with the signs of the polynomial's value and of each of its derivatives at ``point``."""
-    terms = [coefficient * point.denominator**place for place, coefficient in enumerate(polynomial)]
+    """Integers with the signs of the polynomial's value and of each of its derivatives at a binary fraction."""
+    numerator, places = point.numerator, point.denominator.bit_length() - 1
+    terms = [coefficient << places * power for power, coefficient in enumerate(polynomial)]
     while terms:
         for place in range(1, len(terms)):
-            terms[place] += terms[place - 1] * point.numerator
+            terms[place] += terms[place - 1] * numerator
         yield terms.pop()
 
 
@@ -165,10 +223,17 @@ def _solver(matrix: np.ndarray, least_pivot: Decimal) -> Callable[[np.ndarray],
     return solve
 
 
-def _primes_with_product_above(bound: int) -> list[int]:
-    divisors = np.arange(3, math.isqrt(_PRIME_LIMIT) + 1, 2)
-    candidates = (odd for odd in range(_PRIME_LIMIT - 1, _PRIME_LIMIT // 2, -2) if (odd % divisors).all())
-    return [next(candidates) for _ in range(int(bound).bit_length() // (_PRIME_LIMIT.bit_length() - 2) + 1)]
+def _primes_with_product_above(bound: int, size: int) -> list[int]:
+    """The largest primes for which ``size`` products of two residues add up exactly in a double."""
+    limit = math.isqrt(_EXACT_DOUBLES // max(size, 1))
+    divisors, primes, product = np.arange(2, math.isqrt(limit) + 1), [], 1
+    for candidate in range(limit, divisors[-1], -1):
+        if (candidate % divisors).all():
+            primes.append(candidate)
+            product *= candidate
+            if product > bound:
+                return primes
+    raise ValueError(f"{size} dimensions are too many for an exact polynomial")
 
 
 def _map_on_executors(spark: SparkSession, compute: Callable[[int], object], count: int) -> list:

@@ -68,6 +68,30 @@ def test_roots_are_told_apart_beyond_double_precision():
         assert (root.larger, root.multiplicity) == (roots.index(expected), roots.count(expected))
 
 
+def test_products_of_the_largest_residues_stay_exact():
+    [prime] = exact_spectrum._primes_with_product_above(1, 40)
+    matrix = prime - 1 - gram(3, 40, 2, seed=0) % 5
+    expected = [coefficient % prime for coefficient in polynomial_by_traces(matrix)]
+    assert exact_spectrum.polynomial_modulo(matrix, prime).tolist() == expected
+
+
+@pytest.mark.parametrize("largest", [9, 10**25])
+def test_refinement_gives_the_same_doubles_as_long_decimals(largest):
+    matrix = gram(40, 12, largest, seed=3)
+    polynomial = polynomial_by_traces(matrix)
+    for place in range(12):
+        root = exact_spectrum.isolate_root(polynomial, place).value
+        [expected] = exact_spectrum._decimal_null_space(matrix, root, 1)
+        assert exact_spectrum._refined_null_vector(matrix, root).tolist() == expected.tolist()
+
+
+def test_roots_that_doubles_cannot_tell_apart_get_their_own_vectors(spark):
+    turn = np.array([[3, -4], [4, 3]], object)
+    matrix = turn @ np.diag(np.array([10**24 + 1, 10**24], object)) @ turn.T
+    pairs = exact_spectrum.largest_eigenpairs(spark, matrix, 2)
+    assert [vector.tolist() for _, vector in pairs] == [[0.6, 0.8], [0.8, -0.6]]
+
+
 def test_the_query_matches_numpy(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings", "vec_id", "embedding")
     assert_matches_numpy(rows_of(queries.whitened_embeddings(spark, sample_dir)), rows)
