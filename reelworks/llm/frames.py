@@ -1,8 +1,8 @@
 """Storing intermediate tables, and adding columns to rows whose own columns are unknown."""
 
 import os
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +13,40 @@ from reelworks.sources.scratch import new_path
 # As a hash table, this many keys take about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may hold megabytes, so the writer has to look at its buffer from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let Spark release each step's shuffle files as the step ends, for the length of a job that takes a session.
+
+    Operators store what they use twice, so those files only fill the disks. A session that has made its own
+    choice is left alone, and the operators themselves never change a setting.
+    """
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(RELEASE_SHUFFLES, None) is not None:
+            return function(spark, *arguments, **options)
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            return function(spark, *arguments, **options)
+        finally:
+            spark.conf.unset(RELEASE_SHUFFLES)
+
+    return run
+
+
 def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path``, by default in the shared folder, and return a scan of it.
 
-    The scan survives the loss of any executor, so the shuffle files behind it are released at once.
+    The scan survives the loss of any executor, so the shuffle files behind it can go; see :func:`job`.
     """
     spark = df.sparkSession
     path = path or new_path(spark, "step")
-    with _releasing_shuffles(spark):
-        df.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+    df.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*map(as_column, df.columns))
 
 
@@ -61,13 +80,3 @@ def ceil_div(amount: Column, divisor: int) -> Column:
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -20,7 +20,7 @@ from reelworks.llm import (
     token_counts,
     whitening,
 )
-from reelworks.llm.frames import store, text_or_empty, tokenizer_file
+from reelworks.llm.frames import job, store, text_or_empty, tokenizer_file
 from reelworks.sources.tables import table_path
 
 BPE_TOKENIZER = "byte_bpe_50k.json"
@@ -58,6 +58,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack(read(spark, sf_dir)).drop("ids")
 
 
+@job
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group under links of 0.85 Jaccard similarity on four-word shingles."""
     return near_dedup.near_duplicate_groups(read(spark, sf_dir), near_dedup.Similarity(width=4, threshold=0.85))
@@ -88,11 +89,13 @@ def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.count_tokens(read(spark, sf_dir), token_counts.read_vocabulary(tokenizer_file(WORD_PIECES)))
 
 
+@job
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document that holds half or more of a benchmark item's five-word shingles, once per such item."""
     return decontamination.find_leaks(read(spark, sf_dir), read(spark, sf_dir, "benchmark"))
 
 
+@job
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's count and digest of the strict rules' matches, and all its spans of personal data."""
 
@@ -110,6 +113,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@job
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language by an identifier that has not seen a third of them."""
     docs = read(spark, sf_dir)
@@ -117,11 +121,13 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out(3).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+@job
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the size of its group of equal texts and the one of them that stays."""
     return exact_dedup.mark_copies(read(spark, sf_dir))
 
 
+@job
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model that has not seen a fifth of them."""
     scores, _, size = language_model.score_documents(read(spark, sf_dir), ~is_held_out(5))
@@ -129,6 +135,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
 
 
+@job
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in forty shuffled shards with equal numbers of rows, read back from their files."""
     return sharding.shuffle_into_shards(read(spark, sf_dir), SHARDS).select(
@@ -142,6 +149,7 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@job
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's whitened coordinate on each of the first four principal components."""
     vectors = read(spark, sf_dir, "embeddings")
