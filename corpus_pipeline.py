@@ -10,26 +10,30 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.llm import decontamination, exact_dedup, language, near_dedup, queries
-from reelworks.llm.frames import store
+from reelworks.llm.frames import job, store
 from reelworks.session import build_session
 from reelworks.sources.scratch import new_path, scratch_scope
 
 
+@job
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that have no letter or no clear language."""
     return language.drop_unidentified(docs, language.fit_identifier(docs))
 
 
+@job
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the one with the smallest id."""
     return exact_dedup.drop_copies(docs)
 
 
+@job
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
     return near_dedup.drop_near_duplicates(docs, near_dedup.Similarity(width=5, threshold=0.8))
 
 
+@job
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's ``benchmark`` table."""
     return decontamination.drop_leaks(docs, queries.read(spark, sf_dir, "benchmark"))
@@ -49,6 +53,7 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
