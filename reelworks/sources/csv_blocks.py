@@ -5,8 +5,10 @@ They usually agree after the first line with a quoted field, and from there on i
 One summary row per split then tells which case was true and how many records came before (Ge et al.,
 "Speculative Distributed CSV Data Parsing", SIGMOD 2019).
 
-The text is examined once and stored once. Whatever is uncertain, unfinished or perhaps a header goes to
-a column of its own, ``edge``, so the steps that settle those pieces do not read the others.
+The text is examined once and stored once. It is cut into pieces wherever a record ends in either case, and
+neighbouring pieces of one kind share a row, so file names and joins are paid for per run and not per record.
+Whatever is uncertain, unfinished or perhaps a header goes to a column of its own, ``edge``, so the steps
+that settle those runs do not read the others.
 """
 
 from collections.abc import Iterator
@@ -26,51 +28,58 @@ _REST_OF_FIELD = r'(?:[^",][^,]*)?,'
 _LEFT_OPEN = rf'(?:(?:"{_IN_QUOTES}")?{_REST_OF_FIELD})*"{_IN_QUOTES}'
 _ENDS_QUOTED = rf"\A{_LEFT_OPEN}\z", rf'\A{_IN_QUOTES}(?:"{_REST_OF_FIELD}{_LEFT_OPEN})?\z'
 
-# What holds for a piece in one case; ``records`` is how many have begun in its split, its own included.
+# Spark reads a few thousand rows at a time, so a run has to stay short.
+_RUN_BYTES = 8 * 1024
+
+# What holds for a run's first piece in one case; ``records`` is how many have begun in its split, its own included.
 _CASE = {"records": "BIGINT", "begins_quoted": "BOOLEAN", "ends_quoted": "BOOLEAN"}
-_CASES = [f"{case}_{name} {kind}" for case in ("outside", "inside") for name, kind in _CASE.items()]
-_PIECE = ["file_id STRING", "split BIGINT", "line BIGINT", "is_last BOOLEAN", "text STRING", "edge STRING", *_CASES]
+_RUN = [
+    *("file_id STRING", "split BIGINT", "line BIGINT", "is_blank BOOLEAN", "is_last BOOLEAN"),
+    *("text ARRAY<STRING>", "edge ARRAY<STRING>"),
+    *(f"{case}_{name} {kind}" for case in ("outside", "inside") for name, kind in _CASE.items()),
+]
 
 
-def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All records, and each file's first, as ``file_id``, ``record_no`` and ``record``.
+def runs_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records, and each file's first, in runs that have a ``file_id`` and that :func:`records_of_runs` opens.
 
     ``lines`` comes straight from a scan, with ``file_id``, the offset of the ``split`` and each line's ``value``
     up to its line feed. Only records that cross the edge of a split or an Arrow batch are put together by a shuffle.
     """
-    pieces = materialize(lines.mapInArrow(_cut_into_pieces, ", ".join(_PIECE)))
+    runs = materialize(lines.mapInArrow(_cut_into_runs, ", ".join(_RUN)))
     true_case = [f"if(begins_inside, inside_{name}, outside_{name}) AS {name}" for name in _CASE]
-    placed = pieces.join(materialize(_split_starts(pieces)), ["file_id", "split"]).selectExpr("*", *true_case)
+    placed = runs.join(materialize(_split_starts(runs)), ["file_id", "split"]).selectExpr("*", *true_case)
+    numbered = placed.where("begins_quoted OR NOT is_blank").selectExpr(
+        "*", "records_before + records - 1 AS first_no", "begins_quoted OR ends_quoted AS crosses"
+    )
+    whole = numbered.where("NOT crosses").selectExpr("file_id", "first_no", "coalesce(text, edge) run", "false is_open")
+    edges = numbered.where("edge IS NOT NULL")
+    return whole.union(_joined(edges.where("crosses"))), _joined(edges.where("first_no = 0"))
 
-    def numbered(text: str) -> DataFrame:
-        ends_line = f"NOT ends_quoted AND endswith({text}, chr(13))"
-        return placed.where(f"{text} IS NOT NULL AND (begins_quoted OR {text} NOT IN ('', chr(13)))").selectExpr(
-            "file_id",
-            "records_before + records - 1 AS record_no",
-            f"make_valid_utf8(if({ends_line}, string(left(binary({text}), octet_length({text}) - 1)), {text})) record",
-            "begins_quoted OR ends_quoted AS crosses",
-            "split",
-            "line",
-        )
 
-    edges = numbered("edge")
-    whole = numbered("coalesce(text, edge)").where("NOT crosses").drop("crosses", "split", "line")
-    return whole.union(_joined(edges.where("crosses"))), _joined(edges.where("record_no = 0"))
+def records_of_runs(runs: DataFrame) -> DataFrame:
+    """Each run once for every ``record`` in it, without the line end and with its ``record_no``."""
+    without_return = "string(left(binary(written), octet_length(written) - 1))"
+    record = f"make_valid_utf8(if(NOT is_open AND endswith(written, chr(13)), {without_return}, written)) AS record"
+    opened = runs.selectExpr("*", "posexplode(run) AS (place, written)")
+    return opened.selectExpr("*", "first_no + place AS record_no", record)
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    record = F.expr("array_join(sort_array(collect_list(struct(split, line, record))).record, chr(10)) AS record")
-    return pieces.groupBy("file_id", "record_no").agg(record)
+def _joined(edges: DataFrame) -> DataFrame:
+    """One run for the pieces of each record. It ``is_open`` if the file ends inside its quotes."""
+    record = "array_join(flatten(sort_array(collect_list(struct(split, line, edge))).edge), chr(10))"
+    is_open = F.bool_and("ends_quoted").alias("is_open")
+    return edges.groupBy("file_id", "first_no").agg(F.expr(f"array({record}) AS run"), is_open)
 
 
-def _split_starts(pieces: DataFrame) -> DataFrame:
+def _split_starts(runs: DataFrame) -> DataFrame:
     """For each split, whether it ``begins_inside`` quotes, and the number of ``records_before`` it.
 
     A split that ends alike however it began settles the state; any other keeps or flips it. So the
     state is that of the last settling split, flipped once for every flip since.
     """
     last = F.expr("max(struct(line, outside_records, outside_ends_quoted, inside_records, inside_ends_quoted)) AS last")
-    summaries = pieces.where("is_last").groupBy("file_id", "split").agg(last).selectExpr("file_id", "split", "last.*")
+    summaries = runs.where("is_last").groupBy("file_id", "split").agg(last).selectExpr("file_id", "split", "last.*")
     earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     flips = F.expr("count_if(outside_ends_quoted AND NOT inside_ends_quoted)").over(earlier)
     settled = F.expr("last(if(outside_ends_quoted = inside_ends_quoted, outside_ends_quoted != flipped, NULL), true)")
@@ -83,7 +92,7 @@ def _split_starts(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_into_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     key, split = None, None
     for batch in batches:
         files = batch["file_id"].dictionary_encode().indices.to_numpy()
@@ -101,7 +110,10 @@ class _Split:
         self._lines, self._records, self._quoted = 0, np.zeros((2, 1), np.int64), np.array([[False], [True]])
 
     def cut(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Join the split's next lines into pieces, which end wherever a record does in either case."""
+        """Join the split's next lines into pieces, and those into runs.
+
+        In each case, a run of several pieces is either as many whole records or lies inside one field.
+        """
         lines = batch["value"]
         raw = lines.cast(pa.large_binary())
         after = _quoted_after(raw, self._quoted)
@@ -111,19 +123,22 @@ class _Split:
 
         bounds = np.r_[0, np.flatnonzero(~after[:, :-1].all(axis=0)) + 1, len(lines)]
         firsts, lasts = bounds[:-1], bounds[1:] - 1
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar("\n", lines.type))
+        pieces = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar("\n", lines.type))
         numbers, begins, ends = records[:, firsts], before[:, firsts], after[:, lasts]
-        is_edge = (begins | ends | (numbers <= 1)).any(axis=0)
+        doubts, marks = np.vstack([begins, ends, numbers <= 1]), np.vstack([is_blank[firsts], lasts == len(lines) - 1])
+
+        stretches = np.cumsum(pc.binary_length(pieces)) // _RUN_BYTES
+        leads = np.flatnonzero(np.diff(np.vstack([doubts, marks, stretches]), prepend=-1).any(axis=0))
+        runs, is_edge = pa.ListArray.from_arrays(np.r_[leads, len(pieces)], pieces), doubts[:, leads].any(axis=0)
         columns = [
-            *batch.select(["file_id", "split"]).take(firsts).columns,
-            self._lines + firsts,
-            lasts == len(lines) - 1,
-            pc.if_else(is_edge, None, texts),
-            pc.if_else(is_edge, texts, None),
-            *(values[case] for case in range(2) for values in (numbers, begins, ends)),
+            *batch.select(["file_id", "split"]).take(leads).columns,
+            self._lines + firsts[leads],
+            *marks[:, leads],
+            *(runs.take(pa.array(np.arange(len(runs)), mask=absent)) for absent in (is_edge, ~is_edge)),
+            *(values[case, leads] for case in range(2) for values in (numbers, begins, ends)),
         ]
         self._lines, self._records, self._quoted = self._lines + len(lines), records[:, -1:], after[:, -1:]
-        return pa.record_batch(columns, [column.split()[0] for column in _PIECE])
+        return pa.record_batch(columns, [column.split()[0] for column in _RUN])
 
 
 def _quoted_after(lines: pa.Array, at_start: np.ndarray) -> np.ndarray:

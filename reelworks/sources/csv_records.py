@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import attach
-from reelworks.sources.csv_blocks import records_of_lines
+from reelworks.sources.csv_blocks import records_of_runs, runs_of_lines
 from reelworks.sources.scratch import materialize
 
 # Uncompressed files up to this size are split inside one task, which needs about five times as much memory.
@@ -74,9 +74,9 @@ def records_of_folder(
         return records
 
     lines = spark.read.text(path, lineSep="\n").where(in_blocks)
-    large, firsts = records_of_lines(lines.select(file_id, F.col("_metadata.file_block_start").alias("split"), "value"))
-    headers = materialize(firsts.select("file_id", *_header_columns("record", columns)))
-    return records.unionByName(_in_layout(attach(large, headers, ["file_id"])))
+    runs, firsts = runs_of_lines(lines.select(file_id, F.col("_metadata.file_block_start").alias("split"), "value"))
+    headers = materialize(records_of_runs(firsts).select("file_id", *_header_columns("record", columns)))
+    return records.unionByName(_in_layout(records_of_runs(attach(runs, headers, ["file_id"]))))
 
 
 def listed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
