@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelworks.jobs import access_log, analysis, cleaning, genre_means, history, publishing, typed_records, word_count
 from reelworks.jobs.merging import StoredCatalog
 from reelworks.jobs.reporting import log, report
+from reelworks.jobs.similar_films import SimilarFilms
 from reelworks.plans import preparation
 from reelworks.queries.registry import named_queries
 from reelworks.session import build_session
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "--output": {"help": "store the whole result in this folder"},
     "--start-from": {"metavar": "EXPORT", "help": "fill the catalogue from this export if it does not exist yet"},
     "--typed": {"action": "store_true", "help": "give further columns the type that fits all their values"},
+    "--reweigh": {"action": "store_true", "help": "weigh all features by their rarity now, and search from scratch"},
     "--every": {"help": "keep running and look for new files this often, such as '10 seconds'"},
     "--files-per-batch": {"type": int},
     "--rows": {"type": int, "default": 60, "help": "how many rows of a result to show"},
@@ -132,6 +134,14 @@ def _merge(spark, args):
     report("Films by origin", stored.films.read().groupBy("origin").count())
 
 
+@_command("similar", "catalog", "tables", "--reweigh", "--rows")
+def _similar(spark, args):
+    """Bring each film's most similar films up to date with a stored catalogue, searching only what changed."""
+    similar = SimilarFilms(spark, args.tables)
+    similar.update(StoredCatalog(spark, args.catalog).films.read(), args.reweigh)
+    report("Similar films", similar.read(), args.rows)
+
+
 @_command("history", "export", "updates", "tables", "--rows")
 def _history(spark, args):
     """Store every version of every film, and the genre figures after each daily delivery."""
