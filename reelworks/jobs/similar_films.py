@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelworks.functions.columns import row_hash
 from reelworks.models import similarity
 from reelworks.operators.joins import without_keys
-from reelworks.sources.scratch import materialize, scratch_scope
+from reelworks.sources.scratch import materialize, releasing_shuffles, scratch_scope
 from reelworks.sources.stored import StoredTable
 
 
@@ -40,7 +40,7 @@ class SimilarFilms:
         The first update searches from scratch with fresh weights, and so does one to ``reweigh`` or with another k.
         """
         compared = films.select("movie_id", "rating_count", *similarity.FACET_WEIGHTS)
-        with scratch_scope(films.sparkSession):
+        with scratch_scope(films.sparkSession), releasing_shuffles(films.sparkSession):
             films = materialize(compared.withColumn("digest", row_hash(compared)))
             if self._can_refresh() and not reweigh:
                 self._refresh(films)

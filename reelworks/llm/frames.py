@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.columns import as_column
-from reelworks.sources.scratch import new_path
+from reelworks.sources.scratch import RELEASE_SHUFFLES, new_path
 
 # As a hash table, this many keys take about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # Rows may hold megabytes, so the writer has to look at its buffer from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
