@@ -2,17 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import attach
+from reelworks.operators.ranking import top_k
 from reelworks.sources.scratch import cut_lineage, materialize
 
 MAX_STEPS = 500
 
-# The state, five numbers per unknown, is broadcast up to this many unknowns and shuffled beyond.
-MAX_BROADCAST_UNKNOWNS = 1_000_000
+# Each step broadcasts five numbers for at most this many unknowns, the hubs: those with the most entries.
+MAX_BROADCAST_UNKNOWNS = 10_000
 
 # Fewer entries than this are not worth a task of their own.
 _ENTRIES_PER_TASK = 20_000
@@ -33,6 +35,15 @@ class NotConvergedError(RuntimeError):
     """The solver ran out of steps before it reached the tolerance."""
 
 
+class _Layout(NamedTuple):
+    """The matrix in so many ``tasks``: the columns of the ``hubs`` dealt ``by_row``, and any others ``by_column``."""
+
+    tasks: int
+    by_row: DataFrame
+    hubs: DataFrame | None = None
+    by_column: DataFrame | None = None
+
+
 def solve(unknowns: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int = MAX_STEPS) -> DataFrame:
     """Solve ``A x = b`` for a symmetric, positive semi-definite ``A``; returns ``unknowns`` with ``x``.
 
@@ -41,25 +52,27 @@ def solve(unknowns: DataFrame, couplings: DataFrame, tolerance: float, max_steps
     The Euclidean norm of the residual ends at ``tolerance`` or below.
 
     This is the conjugate gradient method, scaled by the diagonal. It needs several times fewer steps
-    than plain iteration, each one join and one aggregation, and only a few sums leave the cluster.
-    While the state is small enough to broadcast, a step shuffles nothing.
+    than plain iteration. The matrix stays in place, and however large the system, only a few sums and the
+    hubs' numbers pass through the driver. While all unknowns are hubs, a step shuffles nothing.
     """
     unknowns = materialize(unknowns.withColumn("row", F.monotonically_increasing_id()))
     size, squared_norm = unknowns.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.pow("target", 2)), F.lit(0.0))).first()
     is_small = size <= MAX_BROADCAST_UNKNOWNS
+    # Stored unknowns compress so well that Spark would broadcast millions of them.
+    numbered = unknowns if is_small else unknowns.hint("merge")
     state = unknowns.selectExpr("row", "double(diagonal) AS diagonal", "0d AS x", "double(target) AS r")
     state = state.withColumn("d", F.col("r") / F.col("diagonal"))
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()]
 
-    with _laid_out(_numbered_matrix(unknowns, couplings), is_small) as matrix:
+    with _laid_out(_numbered_matrix(numbered, couplings), is_small) as matrix:
         steps = 0
         while not squared_norm <= tolerance**2:
             if steps == max_steps:
                 raise NotConvergedError(f"residual {squared_norm**0.5:.3g} is above {tolerance:.3g} at step {steps}")
-            state, dot = _checkpoint_and_sum(_with_product(state, matrix, is_small), sums)
+            state, dot = _checkpoint_and_sum(_with_product(state, matrix), sums)
             state, squared_norm = _advance(state, dot)
             steps += 1
-    return unknowns.join(state.select("row", "x"), "row").drop("row")
+    return numbered.join(state.select("row", "x"), "row").drop("row")
 
 
 def _advance(state: DataFrame, dot: dict[str, float]) -> tuple[DataFrame, float]:
@@ -87,28 +100,40 @@ def _numbered_matrix(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _laid_out(matrix: DataFrame, is_small: bool) -> Iterator[DataFrame]:
-    """Store the matrix so that a task's products fall into few rows.
+def _laid_out(matrix: DataFrame, is_small: bool) -> Iterator[_Layout]:
+    """Cache the matrix so that a task's products fall into few rows. A lost part is rebuilt from the stored matrix.
 
-    In a small system no row has more than ``MAX_BROADCAST_UNKNOWNS`` entries, so each can stay whole in
-    one task. A lost part of that cache is rebuilt from the stored matrix.
+    No row has more than one entry per hub, and no other column is longer than the shortest of the hubs'.
+    So both can stay whole in one task.
     """
-    if not is_small:
-        yield materialize(matrix.orderBy("row", "column"))
-        return
     stored = materialize(matrix)
     most_tasks = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_row = stored.repartition(min(stored.count() // _ENTRIES_PER_TASK + 1, most_tasks), "row").persist()
+    tasks = min(stored.count() // _ENTRIES_PER_TASK + 1, most_tasks)
+    if is_small:
+        layout = _Layout(tasks, stored.repartition(tasks, "row").persist())
+    else:
+        longest = top_k(stored.groupBy("column").count(), [F.desc("count"), "column"], MAX_BROADCAST_UNKNOWNS)
+        hubs = F.broadcast(materialize(longest.select("column")))
+        by_row = stored.join(hubs, "column", "left_semi").repartition(tasks, "row").persist()
+        by_column = stored.join(hubs, "column", "left_anti").repartition(tasks, "column").persist()
+        layout = _Layout(tasks, by_row, hubs, by_column)
     try:
-        yield by_row
+        yield layout
     finally:
-        by_row.unpersist()
+        layout.by_row.unpersist()
+        if layout.by_column is not None:
+            layout.by_column.unpersist()
 
 
-def _with_product(state: DataFrame, matrix: DataFrame, is_small: bool) -> DataFrame:
+def _with_product(state: DataFrame, matrix: _Layout) -> DataFrame:
     """The state with ``p``. Each unknown's own numbers come along with its entry on the diagonal."""
-    by_column = state.withColumnRenamed("row", "column")
-    entries = matrix.join(F.broadcast(by_column), "column") if is_small else attach(matrix, by_column, ["column"])
+    columns = state.withColumnRenamed("row", "column")
+    if matrix.hubs is None:
+        entries = matrix.by_row.join(F.broadcast(columns), "column")
+    else:
+        of_hubs = matrix.by_row.join(F.broadcast(columns.join(matrix.hubs, "column", "left_semi")), "column")
+        dealt = columns.repartition(matrix.tasks, "column").hint("shuffle_hash")
+        entries = of_hubs.unionByName(matrix.by_column.join(dealt, "column"))
     own = [F.expr(f"max(if(row = column, {name}, NULL)) AS {name}") for name in ("diagonal", "x", "r", "d")]
     return entries.groupBy("row").agg(*own, F.expr("sum(value * d) AS p"))
 

@@ -5,12 +5,13 @@ import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelworks.operators import aggregates, cleaning, dedupe, graphs, linear, profiling, quantiles, ranking, sequences
 from reelworks.operators.joins import attach, with_keys, without_keys
-from tests.support import assert_same_rows, many_partitions, plan_of, rows_of
+from tests.support import assert_same_rows, many_partitions, metrics_of, plan_of, rows_of
 
 NAN = float("nan")
 
@@ -157,6 +158,26 @@ def test_a_system_too_large_to_broadcast_is_solved_alike(spark, small_system, mo
         assert_same_rows(found, list(enumerate(expected.tolist())), tolerance=1e-5)
 
 
+def test_a_step_broadcasts_only_the_hubs_of_a_large_system(spark, monkeypatch):
+    # A chain whose links are all tied to unknown 0 as well. The targets make each x its id modulo 7.
+    ids = np.arange(25_000)
+    a, b = np.append(ids[1:], ids[2:]), np.append(0 * ids[1:], ids[1:-1])
+    x, diagonal = ids % 7, np.where(ids == 0, 100_000, 100)
+    target = diagonal * x + np.bincount(a, x[b], len(ids)) + np.bincount(b, x[a], len(ids))
+    unknowns = spark.createDataFrame(pa.table({"id": ids, "diagonal": diagonal, "target": target}))
+    couplings = spark.createDataFrame(pa.table({"a": a, "b": b})).withColumn("value", F.lit(1))
+    broadcast = []
+
+    def measure_and_cut(state):
+        broadcast.extend(step["numOutputRows"] for step in metrics_of(state, "BroadcastExchange"))
+        return state.checkpoint()
+
+    monkeypatch.setattr(linear, "cut_lineage", measure_and_cut)
+    found = linear.solve(unknowns, couplings, tolerance=1e-2).orderBy("id").toArrow()
+    assert found["x"].to_numpy() == pytest.approx(x, abs=2e-4)
+    assert 0 < max(broadcast) <= 10_000
+
+
 def test_a_step_on_a_small_system_shuffles_nothing(spark, small_system, monkeypatch):
     plans = []
     monkeypatch.setattr(linear, "cut_lineage", lambda state: plans.append(plan_of(state)) or state.checkpoint())
