@@ -1,6 +1,7 @@
 """Taking CSV exports into a stored catalogue as they land in a folder."""
 
 import posixpath
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from reelworks import catalog
 from reelworks.operators.dedupe import dedupe
 from reelworks.plans import preparation
 from reelworks.plans.quality import rejection_reason
+from reelworks.session import default_settings
 from reelworks.sources.csv_files import bind_columns, data_records
 from reelworks.sources.csv_records import listed_files, records_of_folder, records_of_texts
 from reelworks.sources.scratch import materialize, scratch_scope
@@ -51,7 +53,7 @@ class Landing:
     def take_in(self, paths: list[str]) -> None:
         """Merge these files' valid records and set the others aside. Only then does each file get its account."""
         patterns = [literal_path(path) for path in paths]
-        with scratch_scope(self._spark):
+        with scratch_scope(self._spark), default_settings(self._spark, _listing_by_core(self._spark)):
             judged = materialize(self._judged(records_of_folder(self._spark, patterns, catalog.COLUMNS)))
             self.quarantine.add(judged.where(F.col("reason").isNotNull()))
             firsts = materialize(_first_valid(judged))
@@ -103,8 +105,7 @@ def watch(
     A file has no account until its batch has been taken in.
     """
     landing = Landing(spark, state_dir, file_id)
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch or DEFAULT_FILES_PER_BATCH}
-    arrivals = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, maxFileAge="36500d", **options).select("path")
+    arrivals = _arrivals(spark, folder, files_per_batch or DEFAULT_FILES_PER_BATCH)
 
     def take_batch(_: DataFrame, batch_id: int) -> None:
         landing.take_in(files_of_batch(spark, state_dir, batch_id))
@@ -112,6 +113,33 @@ def watch(
     return RunningLanding(start(arrivals, state_dir, take_batch, every=every), landing)
 
 
+def _arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The stream of the files' paths.
+
+    For as long as it runs, it lists files under the settings of the session that opened it. So a copy
+    of ``spark`` opens it and hands it over as a view.
+    """
+    lister, view = spark.newSession(), f"arrivals_{uuid.uuid4().hex}"
+    for key, value in (_listing_by_core(spark) | spark.conf.getAll).items() - lister.conf.getAll.items():
+        # Besides SQL settings, a session can hold options of the storage. The application's own are fixed.
+        if lister.conf.isModifiable(key) or not key.startswith("spark."):
+            lister.conf.set(key, value)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    lister.readStream.load(folder, "binaryFile", _FILE_LISTING, **options).select("path").createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _listing_by_core(spark: SparkSession) -> dict[str, str]:
+    """The setting by which files are listed in one task per core.
+
+    Spark would start a task for each path, whose report to the driver is several times larger than what it found.
+    """
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def _first_valid(judged: DataFrame) -> DataFrame:
     valid = judged.where(F.col("reason").isNull()).drop("reason")
     return dedupe(preparation.convert(valid), ["movie_id"], catalog.FILE_ORDER)
