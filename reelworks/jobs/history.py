Shuffle the starting catalogue once in catalog_history_job

Symptom: catalog_history_job shuffled 446 MB for 0.09 GB of input.
Evidence: Every starting film, synopsis included, crossed three shuffles: to drop repeats (130 MB), to meet its fetches (148 MB) and to be gathered by day (143 MB).
Fix: Starting films stay in the partitions that drop their repeats, look up only their end date there, and are written directly. Only fetches are ordered and gathered by day. Nothing new is broadcast, and both parts appear in one step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 465 s, shuffle 4.46 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.95 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1393 -> 1390 s, shuffle 26.80 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.68 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 432 -> 477 s, shuffle 4.42 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.94 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,8 +25,10 @@ class CatalogHistory:
     def rebuild(self, films: DataFrame, raw_updates: DataFrame) -> None:
         """Store the history of the starting ``films`` under all fetches. After a stop, simply run it again."""
         with scratch_scope(films.sparkSession):
-            versions = history.film_versions(films, raw_updates).hint("rebalance", "valid_from")
-            self.versions.replace(versions, partition_by=["valid_from"])
+            starting, fetched = history.film_versions(films, raw_updates)
+            # All starting films go to one folder, so only the fetches need gathering by day.
+            parts = [starting, fetched.hint("rebalance", "valid_from")]
+            self.versions.replace_in_parts(parts, partition_by=["valid_from"])
             self.deliveries.replace(raw_updates.select("delivered_on").distinct())
             self.genre_figures.replace(history.genre_history(self.versions.read(), self.deliveries.read()))
 

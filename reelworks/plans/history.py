@@ -5,34 +5,54 @@ delivered by then. So a late fetch never changes an earlier day and never replac
 """
 
 import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks import catalog
 from reelworks.operators.dedupe import dedupe
-from reelworks.operators.joins import attach
+from reelworks.operators.joins import attach, without_keys
 from reelworks.operators.sequences import number_rows
 from reelworks.plans import genre_ledger
 from reelworks.plans.preparation import complete_records, convert
 from reelworks.plans.updates import VERSION, latest_first
+from reelworks.sources.scratch import materialize
 
 
-def film_versions(films: DataFrame, raw_updates: DataFrame) -> DataFrame:
+class Versions(NamedTuple):
+    """Two tables with the same columns, kept apart so that the starting catalogue need not move with the fetches."""
+
+    starting: DataFrame
+    fetched: DataFrame
+
+
+def film_versions(films: DataFrame, raw_updates: DataFrame) -> Versions:
     """Each version that was ever in force, from ``valid_from`` up to but not including ``valid_to``.
 
     The starting ``films`` have no ``valid_from`` and no ``update_id``, and current versions no ``valid_to``.
     Each task first cuts a film down to one fetch a day, so a much-fetched film's window holds only days.
+    A fetch without a delivery day counts from the start, in place of the starting record.
     """
     fetches = complete_records(convert(raw_updates), catalog.REQUIRED_FOR_CLEANING)
     dated = fetches.select(*catalog.COLUMNS, *VERSION, F.col("delivered_on").alias("valid_from"))
-    daily = dedupe(dated, ["movie_id", "valid_from"], latest_first())
-    candidates = daily.unionByName(films.select(*catalog.COLUMNS), allowMissingColumns=True)
+    first_fetches = materialize(
+        dated.groupBy("movie_id").agg(
+            F.min(F.when(_ends_starting_record(), F.col("valid_from"))).alias("valid_to"),
+            F.bool_or(F.col("valid_from").isNull()).alias("from_start"),
+            F.bool_and(_ends_starting_record()).alias("all_newer"),
+        )
+    )
+    if not first_fetches.where(~F.col("all_newer")).isEmpty():
+        of_new_films = without_keys(dated.where(~_ends_starting_record()), films, ["movie_id"])
+        dated = dated.where(_ends_starting_record()).unionByName(of_new_films)
 
-    by_day, version = Window.partitionBy("movie_id").orderBy("valid_from"), F.struct(*VERSION)
-    latest_before = F.max(version).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    in_force = candidates.withColumn("is_newer", F.coalesce(version > latest_before, F.lit(True))).where("is_newer")
-    return in_force.drop("is_newer").withColumn("valid_to", F.lead("valid_from").over(by_day))
+    # The films stay in the partitions in which they were de-duplicated; a task looks up one date per fetched film.
+    unique = dedupe(films.select(*catalog.COLUMNS), ["movie_id"])
+    ended = unique.join(first_fetches.hint("shuffle_hash"), "movie_id", "left")
+    unset = [F.lit(None).cast(dated.schema[name].dataType).alias(name) for name in (*VERSION, "valid_from")]
+    starting = ended.where(~F.col("from_start").eqNullSafe(True)).select(*catalog.COLUMNS, *unset, "valid_to")
+    return Versions(starting, _in_force(dedupe(dated, ["movie_id", "valid_from"], latest_first())))
 
 
 def catalog_as_of(versions: DataFrame, day: datetime.date) -> DataFrame:
@@ -61,3 +81,16 @@ def genre_history(versions: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.sequence("day_no", last_day).alias("days"),
     )
     return genre_ledger.figures(attach(balances.withColumn("day_no", F.explode("days")), days, ["day_no"]), ["as_of"])
+
+
+def _ends_starting_record() -> Column:
+    """A fetch with neither a time nor an id is no newer than a starting record that came before it."""
+    return F.col("fetched_at").isNotNull() | F.col("update_id").isNotNull() | F.col("valid_from").isNull()
+
+
+def _in_force(daily: DataFrame) -> DataFrame:
+    """Of each film's one fetch a day, those newer than all before them, with the day that ends each."""
+    by_day, version = Window.partitionBy("movie_id").orderBy("valid_from"), F.struct(*VERSION)
+    latest_before = F.max(version).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    in_force = daily.withColumn("is_newer", F.coalesce(version > latest_before, F.lit(True))).where("is_newer")
+    return in_force.drop("is_newer").withColumn("valid_to", F.lead("valid_from").over(by_day))

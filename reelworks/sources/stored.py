@@ -102,6 +102,12 @@ class StoredTable:
             check(self._combine(version, version.folders))
         self._commit(version)
 
+    def replace_in_parts(self, parts: Sequence[DataFrame], partition_by: Sequence[str] = ()) -> None:
+        """Make ``parts`` with the same columns the whole table. Each is written by itself, and all appear at once."""
+        number = self.version + 1 if self.exists() else 0
+        folders = [self._write(part, (), partition_by) for part in parts]
+        self._commit(_Version(number, parts[0].schema.jsonValue(), [], folders))
+
     def add(self, df: DataFrame, notes: dict | None = None) -> None:
         """Add rows. If the table has keys, ``df`` holds each once and replaces the stored row.
 

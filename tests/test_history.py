@@ -6,11 +6,15 @@ import sys
 from datetime import date, datetime
 from fractions import Fraction
 
+import pytest
+from pyspark.errors import PySparkException
+
 from reelworks.functions.numbers import exact_parts
 from reelworks.jobs.history import CatalogHistory
 from reelworks.plans import monitoring, outliers, preparation
+from reelworks.sources.stored import StoredTable
 from reelworks.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, rows_of, scanned
+from tests.support import assert_same_rows, many_partitions, metrics_of, rows_of, scanned
 
 FILM = {"title": "A", "year": "2000", "genres": "a"}
 
@@ -70,6 +74,56 @@ def test_versions_and_figures_by_hand(spark, tmp_path):
     assert scanned(history.as_of(day(1))).files == 1
 
 
+def test_the_starting_catalogue_is_shuffled_and_sorted_only_to_drop_repeats(spark, tmp_path, monkeypatch):
+    write, shuffled, sorts = StoredTable._write, [], []
+
+    def watched_write(table, df, *layout):
+        if "summary" in df.columns:
+            shuffled.extend(step["shuffleRecordsWritten"] for step in metrics_of(df, "Exchange"))
+            sorts.append(sum("sortTime" in step for step in metrics_of(df, "Sort")))
+        return write(table, df, *layout)
+
+    monkeypatch.setattr(StoredTable, "_write", watched_write)
+    history = CatalogHistory(spark, str(tmp_path))
+    with many_partitions(spark):
+        history.rebuild(films_of(spark, [{}] * 1000), fetches_of(spark, [(n, 2, 1, 7, {}) for n in range(500)]))
+    assert 1000 < sum(shuffled) < 1100
+    # Dropping repeats sorts once on either side of its shuffle.
+    assert sorts[0] == 2
+    assert history.versions.read().count() == 1001
+
+
+def test_versions_with_repeated_films_and_fetches_that_lack_a_day_a_time_or_an_id(spark, tmp_path):
+    films = films_of(spark, [{}, {}, {}, {"genres": None}, {"movie_id": None}, {"movie_id": "4"}])
+    fetches = [
+        (1, None, 1, 1, {}),
+        (2, 3, 2, 1, {}),
+        (None, 2, None, 2, {}),
+        (None, 4, 1, 2, {}),
+        (None, 2, None, 3, {}),
+        (3, 2, 1, 4, {"title": None}),
+        (None, 2, None, 9, {}),
+        (None, 3, None, 9, {}),
+        (4, 4, None, 9, {}),
+    ]
+    history = CatalogHistory(spark, str(tmp_path))
+    history.rebuild(films.union(films), fetches_of(spark, fetches))
+    versions = [(1, 1, None, 3), (1, 2, 3, None), (2, None, None, 4), (2, None, 4, None), (3, None, None, None)]
+    versions += [(4, None, None, None), (9, None, 2, 4), (9, 4, 4, None)]
+    assert_same_rows(
+        history.versions.read().select("movie_id", "update_id", "valid_from", "valid_to"),
+        [(film, update, day(first), day(end)) for film, update, first, end in versions],
+    )
+
+
+def test_no_part_of_a_table_shows_until_all_are_written(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace_in_parts([spark.range(2), spark.range(0), spark.range(2, 3)])
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace_in_parts([spark.range(9), spark.range(1).where("raise_error('stopped') IS NULL")])
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+
+
 def test_trending_movies_by_hand(spark):
     readings = {
         1: [(1, 100), (4, 120), (4, 130), (5, 125), (6, 126)],
