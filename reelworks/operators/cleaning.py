@@ -54,11 +54,15 @@ def fill_statistics(
     NaN is left out. A median is always one of the column's values: the exact lower median, or with
     a ``relative_error`` above 0 a value whose rank is that close to the middle.
     """
+    if median and not relative_error:
+        names = [*(f"{name}_mean" for name in mean), *(f"{name}_median" for name in median)]
+        found = exact_medians(df, median, mean).toDF(*names)
+        return found.select(*[F.coalesce(as_column(name), F.lit(0)).alias(name) for name in names])
+
     types = dict(df.dtypes)
     statistics = {f"{name}_mean": F.avg(if_present(name, types[name])) for name in mean}
     if median:
-        medians = approx_medians(df, median, relative_error) if relative_error else exact_medians(df, median)
-        found = medians.select(F.struct("*")).scalar()
+        found = approx_medians(df, median, relative_error).select(F.struct("*")).scalar()
         statistics |= {f"{name}_median": found[name] for name in median}
     return df.agg(*[F.coalesce(value, F.lit(0)).alias(alias) for alias, value in statistics.items()])
 

@@ -62,13 +62,23 @@ def exact_quantiles(
     return found.select(*(["group.*"] if keys else []), "quantiles.*")
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the lower median of each numeric column, NaN left out; null where it has no values."""
+def exact_medians(df: DataFrame, columns: Sequence[str], mean: Sequence[str] = ()) -> DataFrame:
+    """One row with the lower median of each numeric column, NaN left out; null where it has no values.
+
+    Before them stands a ``<column>_mean`` for each of ``mean``, taken in the same scan as the 32-bit medians.
+    """
     types = dict(df.dtypes)
     small = [name for name in columns if types[name] in _32_BIT_TYPES]
     selected = {name: exact_quantiles(df, name, {"median": 0.5}).scalar() for name in columns if name not in small}
-    paged = _paged_medians(df, small) if small else df.sparkSession.range(1, numPartitions=1)
-    return paged.select(*[selected.get(name, as_column(name)).alias(name) for name in columns])
+    averaged = {f"_mean_{place}": if_present(name, types[name]) for place, name in enumerate(mean)}
+    if small:
+        found = _paged_medians(df, small, averaged)
+    elif averaged:
+        found = df.agg(*[F.avg(value).alias(alias) for alias, value in averaged.items()])
+    else:
+        found = df.sparkSession.range(1, numPartitions=1)
+    means = [F.col(alias).alias(f"{name}_mean") for alias, name in zip(averaged, mean, strict=True)]
+    return found.select(*means, *[selected.get(name, as_column(name)).alias(name) for name in columns])
 
 
 def _bracketed(values: DataFrame, fractions: list[float], margin: float) -> DataFrame:
@@ -105,35 +115,42 @@ def _position(fraction: float) -> Column:
     return F.greatest(rounded_up, F.lit(1))
 
 
-def _paged_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _paged_medians(df: DataFrame, columns: Sequence[str], averaged: Mapping[str, Column]) -> DataFrame:
     """One row with the lower medians of integer columns of up to 32 bits, which need just one scan.
 
     Values are counted and the counts summed per page of 65,536 neighbouring values. The page
     totals tell which page holds the middle, and only that page is searched. A 32-bit column has
     at most 65,536 pages, so neither window grows with the data.
+
+    The means of ``averaged`` go with a further, constant column, whose one value is counted over all rows.
     """
+    values = F.array(*map(as_column, columns), F.lit(0 if averaged else None))
+    means = [F.avg(F.when(F.col("column_no") == len(columns), F.col(alias))).alias(alias) for alias in averaged]
     counts = (
-        df.unpivot([], [as_column(name) for name in columns], "column_name", "value")
+        df.withColumns(dict(averaged))
+        .select(F.posexplode(values).alias("column_no", "value"), *averaged)
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("column_no", "value")
+        .agg(F.count(F.lit(1)).alias("rows"), *means)
         .withColumn("page", F.shiftright("value", _PAGE_BITS))
     )
-    per_column = Window.partitionBy("column_name")
+    per_column = Window.partitionBy("column_no")
     middle = F.shiftright(F.sum("rows").over(per_column) + 1, 1)
     rows_before = F.sum("rows").over(per_column.orderBy("page")) - F.col("rows")
     middle_pages = (
-        counts.groupBy("column_name", "page")
-        .agg(F.sum("rows").alias("rows"))
+        counts.groupBy("column_no", "page")
+        .agg(F.sum("rows").alias("rows"), *[F.min(alias).alias(f"page{alias}") for alias in averaged])
         .withColumn("place_in_page", middle - rows_before)
         .where(F.col("place_in_page").between(1, F.col("rows")))
-        .select(F.struct("column_name", "page").alias("wanted"), "place_in_page")
+        .withColumn("wanted", F.struct("column_no", "page"))
+        .drop("column_no", "page", "rows")
     )
-    # One row per column is broadcast. Matching on a struct keeps Spark from adding null filters to
-    # this side only, so both uses of the counts share one scan.
+    # One row per column is broadcast. Both uses of the counts share one scan only while they are alike. So they
+    # match on a struct, for which Spark adds no null filter to this side, and the means are taken from both.
     reached = (
-        counts.join(F.broadcast(middle_pages), F.struct("column_name", "page").eqNullSafe(F.col("wanted")))
+        counts.join(F.broadcast(middle_pages), F.struct("column_no", "page").eqNullSafe(F.col("wanted")))
         .withColumn("place", F.sum("rows").over(per_column.orderBy("value")))
         .where(F.col("place") >= F.col("place_in_page"))
     )
-    return reached.agg(*[F.min(F.when(F.col("column_name") == name, F.col("value"))).alias(name) for name in columns])
+    medians = [F.min(F.when(F.col("column_no") == n, F.col("value"))).alias(name) for n, name in enumerate(columns)]
+    return reached.agg(*medians, *[F.min(F.coalesce(alias, f"page{alias}")).alias(alias) for alias in averaged])
